@@ -1,0 +1,56 @@
+"""The report job's input: a folder with sales, calendar and prices as CSV."""
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators.reshape import day_label
+from tillroll.session import run_together
+from tillroll.sources.calendar import SalesCalendar
+from tillroll.sources.csv_files import read_csv, write_csv
+from tillroll.sources.tables import RetailTables
+
+# The names of the three inputs inside a dataset folder. Each can be a file or a folder of files.
+SALES_FILE = "sales_train_validation.csv"
+CALENDAR_FILE = "calendar.csv"
+PRICES_FILE = "sell_prices.csv"
+
+
+@dataclass(frozen=True)
+class CsvDataset:
+    """Reads the columns that the reports need, typed and by header name."""
+
+    spark: SparkSession
+    path: str
+    multiline: bool = False
+
+    def units(self, days: range) -> DataFrame:
+        day_fields = ", ".join(f"{day_label(day_no)} int" for day_no in days)
+        return self._read(SALES_FILE, f"store_id string, item_id string, {day_fields}")
+
+    def calendar(self) -> SalesCalendar:
+        return SalesCalendar(self._read(CALENDAR_FILE, "d string, wm_yr_wk int"))
+
+    def prices(self) -> DataFrame:
+        columns = "store_id string, item_id string, wm_yr_wk int, sell_price double"
+        return self._read(PRICES_FILE, columns).withColumnRenamed("wm_yr_wk", "week")
+
+    def _read(self, name: str, columns: str) -> DataFrame:
+        return read_csv(self.spark, f"{self.path}/{name}", columns, multiline=self.multiline)
+
+
+def export_dataset(
+    spark: SparkSession, data_dir: str, path: str, *, sales_only: bool = False
+) -> CsvDataset:
+    """Write the Parquet tables of ``data_dir``, unchanged, as a CSV dataset at ``path``."""
+    tables = RetailTables(spark, data_dir)
+    files = {"daily_units": SALES_FILE}
+    if not sales_only:
+        files |= {"sales_calendar": CALENDAR_FILE, "sell_prices": PRICES_FILE}
+
+    def export(table: str) -> None:
+        write_csv(tables.read(table), f"{path}/{files[table]}")
+
+    run_together(spark, [partial(export, table) for table in files])
+    return CsvDataset(spark, path, multiline=True)
