@@ -13,6 +13,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A dense product does about this many multiplications in the time that a sparse one takes for one.
+DENSE_SPEED_UP = 200
+DENSE_ROWS_PER_STEP = 4096
+
 
 class Entries(NamedTuple):
     """A sparse matrix: ``values`` at ``rows`` and ``columns``."""
@@ -21,6 +25,9 @@ class Entries(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def take(self, which: np.ndarray | slice) -> "Entries":
+        return Entries(self.rows[which], self.columns[which], self.values[which])
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists, as a matrix with one row for each."""
@@ -30,17 +37,41 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_entries(lists: pa.Array) -> Entries:
-    """An Arrow column of lists of (column, value), as a sparse matrix with one row for each."""
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    return Entries(lists.value_parent_indices().to_numpy(), columns, values)
+    """An Arrow column of lists of (column, values), as a sparse matrix without the null values.
+
+    Each list fills as many rows as ``values`` is long.
+    """
+    columns, values = lists.flatten().flatten()
+    matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+    owners, places = np.nonzero(~np.isnan(matrix))
+    rows = lists.value_parent_indices().to_numpy()[owners] * matrix.shape[1] + places
+    return Entries(rows, columns.to_numpy()[owners], matrix[owners, places])
 
 
 def column_products(left: Entries, right: Entries, width: int) -> np.ndarray:
     """The dot product of every column of ``left`` with every column of ``right``."""
-    dense = np.zeros((2, max(left.rows.max(), right.rows.max()) + 1, width))
-    dense[0, left.rows, left.columns] = left.values
-    dense[1, right.rows, right.columns] = right.values
-    return dense[0].T @ dense[1]
+    left, right = (side.take(side.rows.argsort(kind="stable")) for side in (left, right))
+    first_partners = right.rows.searchsorted(left.rows)
+    n_partners = right.rows.searchsorted(left.rows, side="right") - first_partners
+    n_rows = left.rows[-1] + 1
+    totals = np.zeros((width, width))
+    if n_partners.sum() * DENSE_SPEED_UP > n_rows * width**2:
+        for start in range(0, n_rows, DENSE_ROWS_PER_STEP):
+            stop = min(start + DENSE_ROWS_PER_STEP, n_rows)
+            totals += _dense(left, start, stop, width).T @ _dense(right, start, stop, width)
+    else:
+        for turn in range(n_partners.max()):
+            due = n_partners > turn
+            own, partners = left.take(due), right.take(first_partners[due] + turn)
+            np.add.at(totals, (own.columns, partners.columns), own.values * partners.values)
+    return totals
+
+
+def _dense(ordered: Entries, start: int, stop: int, width: int) -> np.ndarray:
+    part = ordered.take(slice(*ordered.rows.searchsorted([start, stop])))
+    matrix = np.zeros((stop - start, width))
+    matrix[part.rows - start, part.columns] = part.values
+    return matrix
 
 
 def column_agreements(left: Entries, right: Entries, width: int) -> np.ndarray:
@@ -50,10 +81,11 @@ def column_agreements(left: Entries, right: Entries, width: int) -> np.ndarray:
     _, row_values = np.unique(rows * len(value_nos) + value_nos, return_inverse=True)
 
     def overlaps(labels: np.ndarray) -> np.ndarray:
-        of_left, of_right = np.split(labels, [len(left.rows)])
-        return column_products(
-            Entries(of_left, left.columns, 1), Entries(of_right, right.columns, 1), width
-        )
+        marks = [
+            Entries(own_labels, side.columns, np.ones(len(own_labels)))
+            for side, own_labels in zip((left, right), np.split(labels, [len(left.rows)]))
+        ]
+        return column_products(*marks, width)
 
     return np.stack([overlaps(rows), overlaps(row_values)])
 

@@ -2,3 +2,5 @@
 
 PAIR = ("store_id", "item_id")
 PRICE_KEY = (*PAIR, "week")
+
+KNOWN_PAIR = "(store_id is not null and item_id is not null)"

@@ -5,31 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.instants import MICROS_PER_HOUR, period_number
+from tillroll.sources.scratch import checkpoint
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], instant: str, tie_break: str, event: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], event: str
 ) -> DataFrame:
-    """Add ``previous``: the last non-null ``event`` among the key's earlier rows.
+    """Add ``previous``: the last non-null ``event`` among the key's earlier rows in ``order``.
 
-    Rows are ordered by ``instant``, then ``tie_break``. ``event`` is a struct that sorts in that
-    same order. Keys must not be null.
+    ``event`` is a struct that sorts in that same order. Keys must not be null.
 
-    Each hour of a key is sorted on its own. What happened before that hour comes from a summary
-    with one row per key and hour, so a busy key is spread over as many tasks as it has hours.
+    All timelines are laid end to end and cut into stretches of about equal size, so a busy key is
+    spread over many tasks even if its rows share one instant. Each stretch is sorted on its own,
+    and is handed the last event before it.
     """
-    hourly = rows.withColumn("hour", period_number(instant, MICROS_PER_HOUR))
-    earlier_hours = (
-        hourly.groupBy(*keys, "hour")
+    ranged = rows.repartitionByRange(*keys, *order)
+    cut = checkpoint(ranged.withColumn("stretch", F.spark_partition_id()))
+    handed_over = (
+        cut.groupBy(*keys, "stretch")
         .agg(F.max(event).alias(event))
-        .select(*keys, "hour", _last_before(event, keys, ["hour"]).alias("before_hour"))
+        .select(*keys, "stretch", _last_before(event, keys, ["stretch"]).alias("handed_over"))
+        .where("handed_over is not null")
     )
-    within_hour = _last_before(event, [*keys, "hour"], [instant, tie_break])
+    # Only a stretch's first key can have begun before it, so this is one row per task at most.
     return (
-        hourly.join(earlier_hours, [*keys, "hour"])
-        .withColumn("previous", F.coalesce(within_hour, "before_hour"))
-        .drop("hour", "before_hour")
+        cut.withColumn("previous", _last_before(event, [*keys, "stretch"], order))
+        .join(F.broadcast(handed_over), [*keys, "stretch"], "left")
+        .select(*rows.columns, F.coalesce("previous", "handed_over").alias("previous"))
     )
 
 

@@ -15,6 +15,16 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to rows of which one key may hold a large share.
+
+    Adaptive execution broadcasts it if it turns out small, and otherwise splits the hot key's rows
+    over many tasks. It can't split a join that reuses the aggregate's own partitioning, so that
+    partitioning is given up here.
+    """
+    return totals.hint("rebalance")
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact comparison of all stores with each other, as a tiled matrix product.
 
 Joining stores on the items they share would emit every pair of stores once per item. Instead the
-stores are put into blocks, and each pair of blocks is a tile whose totals are summed as one small
+stores are put into panels, and each pair of panels is a tile whose totals are summed as one small
 matrix. Only the few pairs that a tile picks ever become rows, and no task holds more than a tile.
 """
 
@@ -18,9 +18,9 @@ from tillroll.operators.joins import never_broadcast
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import checkpoint
 
-BLOCK_STORES = 256
+PANEL_STORES = 256
 FEATURES_PER_STEP = 512
-TILE = ("left_block", "right_block")
+TILE = ("left_panel", "right_panel")
 
 Measure = Callable[[Entries, Entries, int], np.ndarray]
 Pick = Callable[[np.ndarray], np.ndarray]
@@ -32,22 +32,23 @@ def compare_stores(
     feature: Sequence[str],
     measure: Measure,
     pick: Pick,
-    block_stores: int = BLOCK_STORES,
+    panel_stores: int = PANEL_STORES,
 ) -> DataFrame:
     """``store_id, other_store_id, total`` for the picked pairs, in one or both directions.
 
-    ``entries`` has one ``value`` per ``store_id`` and ``feature``; ``stores`` lists those stores.
-    ``measure`` turns two blocks' entries for some features into one or more store-by-store
-    matrices, which are summed over all features. ``pick`` gets the stack of a tile's finished
-    matrices and marks the pairs to keep. ``total`` is a pair's figure in the first matrix.
+    ``entries`` has one row per ``store_id`` and ``feature``, with equally long arrays ``values``;
+    ``stores`` lists those stores. ``measure`` turns two panels' entries for some features into
+    one or more store-by-store matrices, which are summed over all features. ``pick`` gets the
+    stack of a tile's finished matrices and marks the pairs to keep. ``total`` is a pair's figure
+    in the first matrix.
     """
-    seats, n_blocks, width = _seat_stores(stores, block_stores)
-    blocks = (
+    seats, n_panels, width = _seat_stores(stores, panel_stores)
+    panels = (
         entries.join(seats, "store_id")
-        .groupBy(*feature, "block")
-        .agg(F.expr("collect_list(struct(slot, double(value)))").alias("entries"))
+        .groupBy(*feature, "panel")
+        .agg(F.expr("collect_list(struct(slot, values))").alias("entries"))
     )
-    n_shards = math.ceil(shuffle_partitions(entries.sparkSession) / math.comb(n_blocks + 1, 2))
+    n_shards = math.ceil(shuffle_partitions(entries.sparkSession) / math.comb(n_panels + 1, 2))
 
     def sum_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = (
@@ -56,25 +57,25 @@ def compare_stores(
             for start in range(0, len(batch), FEATURES_PER_STEP)
         )
         totals = sum(measure(as_entries(s["left"]), as_entries(s["right"]), width) for s in steps)
-        tile = {name: [block.as_py()] for name, block in zip(TILE, key)}
+        tile = {name: [panel.as_py()] for name, panel in zip(TILE, key)}
         yield pa.record_batch({**tile, "totals": [totals.tobytes()]})
 
     def pick_pairs(key: tuple, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left_block, right_block = (block.as_py() for block in key)
+        left_panel, right_panel = (panel.as_py() for panel in key)
         parts = (np.frombuffer(part.as_buffer()) for batch in shards for part in batch["totals"])
         totals = sum(parts).reshape(-1, width, width)
-        if left_block == right_block:
+        if left_panel == right_panel:
             totals[:, range(width), range(width)] = 0
         rows, columns = np.nonzero(pick(totals))
-        seat_nos = {"seat": left_block * width + rows, "other_seat": right_block * width + columns}
+        seat_nos = {"seat": left_panel * width + rows, "other_seat": right_panel * width + columns}
         yield pa.record_batch({**seat_nos, "total": totals[0, rows, columns]})
 
-    names = seats.select((F.col("block") * width + F.col("slot")).alias("seat"), "store_id")
+    names = seats.select((F.col("panel") * width + F.col("slot")).alias("seat"), "store_id")
     return (
-        _block_pairs(blocks, feature, n_blocks)
+        _panel_pairs(panels, feature, n_panels)
         .select(*TILE, "left", "right", F.pmod(F.xxhash64(*feature), n_shards).alias("shard"))
         .groupBy(*TILE, "shard")
-        .applyInArrow(sum_shard, "left_block bigint, right_block bigint, totals binary")
+        .applyInArrow(sum_shard, "left_panel bigint, right_panel bigint, totals binary")
         .groupBy(*TILE)
         .applyInArrow(pick_pairs, "seat bigint, other_seat bigint, total double")
         .join(names, "seat")
@@ -83,23 +84,23 @@ def compare_stores(
     )
 
 
-def _seat_stores(stores: DataFrame, block_stores: int) -> tuple[DataFrame, int, int]:
-    """Each store's ``block`` and ``slot`` in it, the number of blocks, and the largest one's size."""
-    n_blocks = max(1, math.ceil(stores.count() / block_stores))
-    seats = stores.select("store_id", F.pmod(F.xxhash64("store_id"), n_blocks).alias("block"))
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("store_id")) - 1
+def _seat_stores(stores: DataFrame, panel_stores: int) -> tuple[DataFrame, int, int]:
+    """Each store's ``panel`` and ``slot`` in it, the number of panels, and the largest one's size."""
+    n_panels = max(1, math.ceil(stores.count() / panel_stores))
+    seats = stores.select("store_id", F.pmod(F.xxhash64("store_id"), n_panels).alias("panel"))
+    slot = F.row_number().over(Window.partitionBy("panel").orderBy("store_id")) - 1
     seats = checkpoint(seats.withColumn("slot", slot))
-    return seats, n_blocks, (seats.agg(F.max("slot")).first()[0] or 0) + 1
+    return seats, n_panels, (seats.agg(F.max("slot")).first()[0] or 0) + 1
 
 
-def _block_pairs(blocks: DataFrame, feature: Sequence[str], n_blocks: int) -> DataFrame:
-    """For each feature, the entries of every two blocks, or one block twice, that share it."""
-    left = ["block as left_block", "entries as left"]
-    right = ["block as right_block", "entries as right"]
-    within = blocks.where("size(entries) > 1").selectExpr(*feature, *left, *right)
-    if n_blocks == 1:
+def _panel_pairs(panels: DataFrame, feature: Sequence[str], n_panels: int) -> DataFrame:
+    """For each feature, the entries of every two panels, or one panel twice, that share it."""
+    left = ["panel as left_panel", "entries as left"]
+    right = ["panel as right_panel", "entries as right"]
+    within = panels.where("size(entries) > 1").selectExpr(*feature, *left, *right)
+    if n_panels == 1:
         return within
-    across = blocks.selectExpr(*feature, *left).join(
-        never_broadcast(blocks.selectExpr(*feature, *right)), list(feature)
+    across = panels.selectExpr(*feature, *left).join(
+        never_broadcast(panels.selectExpr(*feature, *right)), list(feature)
     )
-    return within.unionByName(across.where("left_block < right_block"))
+    return within.unionByName(across.where("left_panel < right_panel"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
+from tillroll.operators import blocks
 from tillroll.operators.reshape import STRIP_DAYS, chunks, day_strips
 from tillroll.sources.calendar import DAYS_PER_WEEK, LABEL_TYPES, SalesCalendar
 
@@ -68,16 +69,13 @@ def period_pieces(
     )
 
 
-def units_by_period(
-    wide: DataFrame,
-    calendar: SalesCalendar,
-    days: Sequence[int],
-    by: Sequence[str],
-    keep: Sequence[str] = PAIR,
+def pack_sales(pieces: DataFrame, by: Sequence[str], position: str) -> DataFrame:
+    """Add up ``period_pieces`` into blocks of ``units`` and ``n_sales``; null without a sale."""
+    return blocks.pack(pieces, by, position, units="sum(units)", n_sales="sum(n_sales)")
+
+
+def weekly_sales(
+    wide: DataFrame, calendar: SalesCalendar, days: Sequence[int], position: str = "week"
 ) -> DataFrame:
-    """``units`` and ``n_sales`` for each value of ``keep`` and ``by`` that has a sale."""
-    return (
-        period_pieces(wide, calendar, days, by, keep)
-        .groupBy(*keep, *by)
-        .agg(F.sum("units").alias("units"), F.sum("n_sales").alias("n_sales"))
-    )
+    """Blocks of each store and item's sales, by ``week`` or by ``week_no``."""
+    return pack_sales(period_pieces(wide, calendar, days, [position]), PAIR, position)

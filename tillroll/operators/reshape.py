@@ -18,6 +18,9 @@ from tillroll.keys import PAIR
 DAY_COLUMN = re.compile(r"d_([0-9]+)", re.IGNORECASE)
 STRIP_DAYS = 364
 
+# Where a row lies in a Parquet table. Unlike its ids, this tells repeated rows apart.
+ROW_PLACE = ("file_path", "row_index")
+
 
 def day_label(day_no: int) -> str:
     return f"d_{day_no}"
@@ -76,11 +79,12 @@ def day_strips(wide: DataFrame, days: Sequence[int], keep: Sequence[str] = PAIR)
     but by tasks that hold one year's column buffers instead of all years', which is several times
     faster. A row format such as CSV should be persisted first, or it is parsed once per strip.
     """
-    strips = [
-        wide.selectExpr(*_quoted(keep), f"{number * STRIP_DAYS} as offset", _as_cells(names))
-        for number, names in enumerate(chunks(day_columns(wide, days), STRIP_DAYS))
-    ]
-    return reduce(DataFrame.union, strips)
+    return _strips(wide, days, _quoted(keep))
+
+
+def placed_strips(stored: DataFrame, days: Sequence[int], keep: Sequence[str] = PAIR) -> DataFrame:
+    """``day_strips`` of a table read straight from Parquet, with the ``ROW_PLACE`` of their row."""
+    return _strips(stored, days, [*_quoted(keep), *[f"_metadata.{name}" for name in ROW_PLACE]])
 
 
 def day_cells(wide: DataFrame, days: range, keep: Sequence[str] = PAIR) -> DataFrame:
@@ -105,6 +109,17 @@ def only_sales(long: DataFrame) -> DataFrame:
     return long.where(F.col("unit_sales") > 0)
 
 
+def _strips(wide: DataFrame, days: Sequence[int], kept: Sequence[str]) -> DataFrame:
+    # A bare number would be compiled into each strip's code. In an array it is data, so that all
+    # full strips share one generated class.
+    strips = [
+        wide.selectExpr(*kept, f"array({number * STRIP_DAYS}) as offsets", _as_cells(names))
+        for number, names in enumerate(chunks(day_columns(wide, days), STRIP_DAYS))
+    ]
+    stacked = reduce(DataFrame.union, strips)
+    return stacked.selectExpr("* except (offsets)", "explode(offsets) as offset")
+
+
 def _as_cells(names: Sequence[str]) -> str:
     return f"array({', '.join(names)}) as cells"
 

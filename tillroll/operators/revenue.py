@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.literals import lookup_table, one_of
 from tillroll.functions.money import to_amount, to_cents
 from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.operators import blocks
 from tillroll.operators.joins import never_broadcast
-from tillroll.operators.periods import group_days, label_fields, units_by_period
+from tillroll.operators.periods import group_days, label_fields, pack_sales, period_pieces
 from tillroll.sources.calendar import SalesCalendar
 
 
@@ -37,19 +38,17 @@ def with_total_price(priced: DataFrame) -> DataFrame:
     return priced.withColumn("total_price", F.col("unit_sales") * F.col("sell_price"))
 
 
-def with_earnings(sold: DataFrame, prices: DataFrame, key: Sequence[str] = PRICE_KEY) -> DataFrame:
-    """Add ``cents``, what each row's ``units`` earn, and ``n_prices``; both null without a price.
+def earnings(sold: DataFrame, prices: DataFrame, position: str = "week") -> DataFrame:
+    """Unpack blocks of ``units`` sold, with their ``n_prices`` and the ``cents`` that these earn.
 
-    The sum over all matches is sum(units) * sum(prices), so prices are reduced to one row per key
-    before the join, as ``sold`` should be. Repeated keys then never multiply rows or load one task.
+    The sum over all matches is sum(units) * sum(prices), so both sides are reduced before the join.
+    Repeated keys then never multiply rows or load one task. Without a price, ``cents`` is null.
     """
-    listed = (
-        prices.dropna(subset=[*key, "sell_price"])
-        .groupBy(*key)
-        .agg(F.sum(to_cents("sell_price")).alias("unit_cents"), F.count("*").alias("n_prices"))
-    )
+    in_cents = prices.where("sell_price is not null").withColumn("cents", to_cents("sell_price"))
+    listed = blocks.pack(in_cents, PAIR, position, unit_cents="sum(cents)", n_prices="count(*)")
     return (
-        sold.join(never_broadcast(listed), list(key), "left")
+        blocks.unpack(blocks.join(sold, listed), position)
+        .where("units is not null")
         .selectExpr("* except (unit_cents)", "units * unit_cents as cents")
     )
 
@@ -62,31 +61,28 @@ def weekly_earnings(
     periods: Sequence[str] = (),
     attributes: Sequence[str] = (),
 ) -> DataFrame:
-    """What each store and item sold and earned in each week of ``days`` in which it had a sale.
+    """The ``earnings`` of each store and item in each week of ``days`` in which it had a sale.
 
     Rows are split further by the calendar labels ``periods`` and by the id columns ``attributes``.
-    They hold ``units`` and ``n_sales``, each sale counted once, and what ``with_earnings`` adds.
+    Their ``units`` and ``n_sales`` count each sale once, however many prices it has.
     """
-    labels = ("week", *periods)
-    sold = units_by_period(units, calendar, days, labels, keep=(*PAIR, *attributes))
-    return with_earnings(sold, _prices_in_periods(prices, calendar, days, labels), (*PAIR, *labels))
+    ids, labels = [*PAIR, *attributes], ["week", *periods]
+    pieces = period_pieces(units, calendar, days, labels, ids)
+    parts = [
+        {"part_no": number, **dict(zip(labels, values))}
+        for number, values in enumerate(group_days(calendar, days, labels))
+    ]
+    usable = prices.where(one_of("week", {part["week"] for part in parts} - {None}))
+    if not periods:
+        return earnings(pack_sales(pieces, ids, "week"), usable)
+
+    # A week that straddles two periods has two parts, and its prices apply in both.
+    numbered = lookup_table(units.sparkSession, parts, f"part_no int, {label_fields(labels)}")
+    sold = pack_sales(pieces.join(numbered, labels), ids, "part_no")
+    earned = earnings(sold, usable.join(numbered, "week"), "part_no")
+    return earned.join(numbered, "part_no").drop("part_no")
 
 
 def total_revenue() -> Column:
-    """The aggregate over ``weekly_earnings``: rounded to cents, null if nothing had a price."""
+    """The aggregate over ``earnings``: rounded to cents, null if nothing had a price."""
     return to_amount(F.sum("cents"))
-
-
-def _prices_in_periods(
-    prices: DataFrame, calendar: SalesCalendar, days: Sequence[int], labels: Sequence[str]
-) -> DataFrame:
-    """The complete price rows of the days' weeks, once for each period that the week touches.
-
-    With the same labels as the sales, prices are joined on the partitioning of their aggregation.
-    """
-    periods = [dict(zip(labels, values)) for values in group_days(calendar, days, labels)]
-    weeks = {period["week"] for period in periods} - {None}
-    usable = prices.where(one_of("week", weeks))
-    if len(labels) == 1:
-        return usable
-    return usable.join(lookup_table(prices.sparkSession, periods, label_fields(labels)), "week")

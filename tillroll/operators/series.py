@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.keys import PAIR
+from tillroll.keys import KNOWN_PAIR, PAIR
 from tillroll.operators.reshape import all_days, day_cells, day_strips
 
 BLOCK_DAYS = 28
@@ -42,7 +42,7 @@ def sum_by_day(
 
 def daily_series(wide: DataFrame, days: range | None = None) -> DataFrame:
     """``store_id, item_id, units``: the units sold on each day by every known store and item."""
-    return sum_by_day(wide.dropna(subset=PAIR), days or all_days(wide), PAIR)
+    return sum_by_day(wide.where(KNOWN_PAIR), days or all_days(wide), PAIR)
 
 
 def selling_spans(wide: DataFrame, by: Sequence[str] = PAIR) -> DataFrame:

@@ -1,34 +1,53 @@
-"""One clean price per store, item and week, for the jobs that study prices themselves."""
+"""One clean price per store, item and week, for the jobs that study prices themselves.
+
+That is the highest positive price listed for a known store and item in a week of the calendar.
+Weeks are counted by ``week_no``, which runs on across year ends.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.literals import one_of
-from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.keys import KNOWN_PAIR, PAIR
+from tillroll.operators import blocks
 from tillroll.sources.calendar import SalesCalendar
 
 
-def usable_prices(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
-    """The rows with a known store and item, a week of the calendar and a positive price."""
-    complete = prices.where("store_id is not null and item_id is not null and sell_price > 0")
-    return complete.where(one_of("week", calendar.weeks))
+def weekly_price_blocks(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
+    """Blocks of each store and item's clean ``prices`` by week number."""
+    usable = prices.where(f"{KNOWN_PAIR} and sell_price > 0").join(calendar.week_numbers(), "week")
+    return blocks.pack(usable, PAIR, "week_no", prices="max(sell_price)")
+
+
+def price_histories(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
+    """``store_id, item_id, prices``: an array with each week's clean price, or null without one."""
+    return blocks.concatenate(weekly_price_blocks(prices, calendar), PAIR, len(calendar.weeks))
 
 
-def weekly_prices(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
-    """The highest usable ``sell_price`` of each store, item and week, with its ``week_no``.
+def priced_weeks(histories: DataFrame) -> DataFrame:
+    """Each history once for every ``week_no`` with a ``sell_price``.
 
-    A store and item has at most one row per calendar week from here on, so windows over a pair are
-    bounded however many rows it had.
+    The arrays stay in the row, so earlier weeks can be looked up without a window or a sort.
     """
-    return (
-        usable_prices(prices, calendar)
-        .groupBy(*PRICE_KEY)
-        .agg(F.max("sell_price").alias("sell_price"))
-        .join(calendar.week_numbers(), "week")
-    )
+    weeks = histories.selectExpr("*", "posexplode_outer(prices) as (week_no, sell_price)")
+    return weeks.where("sell_price is not null")
 
 
-def price_histories(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
-    """Each store and item's weekly prices as one array ``history`` of (week, sell_price), sorted."""
-    history = F.expr("sort_array(collect_list(struct(week, sell_price)))")
-    return weekly_prices(prices, calendar).groupBy(*PAIR).agg(history.alias("history"))
+def price_stretches(histories: DataFrame) -> DataFrame:
+    """Each history from its first to its last price, cut wherever the price changes.
+
+    A stretch has its first ``week_no``, ``n_weeks``, its ``sell_price``, which is null for a gap,
+    and the ``previous_price`` of the week before it.
+    """
+    changes = "filter(sequence(0, size(prices)), i -> not get(prices, i) <=> get(prices, i - 1))"
+    return (
+        histories.withColumn("changes", F.expr(changes))
+        .selectExpr("*", "posexplode_outer(changes) as (number, week_no)")
+        .selectExpr(
+            *PAIR,
+            "week_no",
+            "get(changes, number + 1) - week_no as n_weeks",
+            "get(prices, week_no) as sell_price",
+            "get(prices, week_no - 1) as previous_price",
+        )
+        .where("n_weeks is not null")
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import one_of
-from tillroll.keys import PAIR, PRICE_KEY
-from tillroll.operators.reshape import all_days, day_cells, pack_days
+from tillroll.keys import KNOWN_PAIR, PAIR
+from tillroll.operators import blocks
+from tillroll.operators.reshape import ROW_PLACE, all_days, day_cells, placed_strips
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
 
@@ -30,14 +31,17 @@ CHECKS = {
 
 
 def quality_checks(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
-    """``bad_rows`` and ``total_rows`` for every one of ``CHECKS``, from one pass over each table."""
+    """``bad_rows`` and ``total_rows`` for each of the ``CHECKS``, from one pass over each table.
+
+    ``units`` comes straight from Parquet.
+    """
     counts = _unit_row_counts(units).unionByName(
         _price_row_counts(prices, calendar), allowMissingColumns=True
     )
     by_pair = (
         counts.groupBy(*PAIR)
         .agg(*[F.sum(name).alias(name) for name in counts.columns if name not in PAIR])
-        .withColumn("known_pair", F.expr("store_id is not null and item_id is not null"))
+        .withColumn("known_pair", F.expr(KNOWN_PAIR))
     )
     results = [
         f"""struct('{table}' as table_name, '{check}' as check_name,
@@ -49,27 +53,39 @@ def quality_checks(units: DataFrame, calendar: SalesCalendar, prices: DataFrame)
 
 
 def _unit_row_counts(units: DataFrame) -> DataFrame:
-    return pack_days(units, all_days(units)).selectExpr(
-        *PAIR,
-        "1 as daily_units",
-        "int(exists(cells, cell -> cell is null)) as null_cell",
-        "int(array_min(cells) < 0) as negative_cell",
+    return (
+        placed_strips(units, all_days(units))
+        .groupBy(*ROW_PLACE, *PAIR)
+        .agg(
+            F.lit(1).alias("daily_units"),
+            F.expr("int(bool_or(exists(cells, cell -> cell is null))) as null_cell"),
+            F.expr("int(min(array_min(cells)) < 0) as negative_cell"),
+        )
+        .drop(*ROW_PLACE)
     )
 
 
 def _price_row_counts(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
-    n_rows = F.count("*")
+    by_week = blocks.pack(
+        prices,
+        PAIR,
+        "week",
+        sell_prices="count(*)",
+        n_priced="count(sell_price)",
+        non_positive_price="sum(int(sell_price <= 0))",
+    )
     return (
-        prices.groupBy(*PRICE_KEY)
-        .agg(
-            n_rows.alias("sell_prices"),
-            F.expr("count_if(sell_price is null)").alias("null_price"),
-            F.expr("count_if(sell_price <= 0)").alias("non_positive_price"),
-            F.when(F.isnull("week"), n_rows).alias("null_week"),
-            F.when(F.isnotnull("week") & (n_rows > 1), n_rows).alias("repeated_week"),
-            F.when(~one_of("week", calendar.weeks), n_rows).alias("unknown_week"),
+        blocks.unpack(by_week, "week")
+        .withColumn("known_week", one_of("week", calendar.weeks))
+        .selectExpr(
+            *PAIR,
+            "sell_prices",
+            "sell_prices - n_priced as null_price",
+            "non_positive_price",
+            "if(week is null, sell_prices, 0) as null_week",
+            "if(week is not null and sell_prices > 1, sell_prices, 0) as repeated_week",
+            "if(not known_week, sell_prices, 0) as unknown_week",
         )
-        .drop("week")
     )
 
 

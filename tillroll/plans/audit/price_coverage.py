@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_amount, to_cents
 from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.operators import blocks
 from tillroll.operators.joins import never_broadcast
-from tillroll.operators.periods import units_by_period
+from tillroll.operators.periods import weekly_sales
 from tillroll.operators.reshape import all_days
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
@@ -22,24 +23,30 @@ end"""
 def repeated_prices(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
     """Each store, item and week with several price rows, and the units sold there.
 
-    ``excess_revenue`` is what the reports count beyond pricing each sale once, at the highest price.
+    ``excess_revenue`` is what the reports count beyond pricing each sale once at the highest price.
     """
-    repeated = (
-        prices.dropna(subset=[*PRICE_KEY, "sell_price"])
-        .groupBy(*PRICE_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("sell_price").alias("n_prices"),
-            F.min("sell_price").alias("min_price"),
-            F.max("sell_price").alias("max_price"),
-            F.sum(to_cents("sell_price")).alias("summed_cents"),
-        )
-        .where("n_rows > 1")
+    complete = prices.dropna(subset=[*PRICE_KEY, "sell_price"])
+    copies = blocks.pack(complete, [*PAIR, "sell_price"], "week", n_copies="count(*)")
+    distinct_prices = (
+        blocks.unpack(copies, "week")
+        .where("n_copies > 0")
+        .withColumn("cents", F.col("n_copies") * to_cents("sell_price"))
     )
-    sold = units_by_period(units, calendar, all_days(units), ["week"]).drop("n_sales")
+    listed = blocks.pack(
+        distinct_prices,
+        PAIR,
+        "week",
+        n_rows="sum(n_copies)",
+        n_prices="count(*)",
+        min_price="min(sell_price)",
+        max_price="max(sell_price)",
+        summed_cents="sum(cents)",
+    )
+    sold = weekly_sales(units, calendar, all_days(units)).drop("n_sales")
     excess_cents = F.col("units") * (F.col("summed_cents") - to_cents("max_price"))
     return (
-        repeated.join(never_broadcast(sold), list(PRICE_KEY), "left")
+        blocks.unpack(blocks.join(listed.where("array_max(n_rows) > 1"), sold), "week")
+        .where("n_rows > 1")
         .fillna({"units": 0})
         .withColumn("excess_revenue", to_amount(excess_cents))
         .drop("summed_cents")
@@ -48,12 +55,12 @@ def repeated_prices(units: DataFrame, calendar: SalesCalendar, prices: DataFrame
 
 def sales_without_price(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
     """The sales that earn nothing for lack of a price, by store, item and ``reason``."""
-    sold = units_by_period(units, calendar, all_days(units), ["week"])
-    weeks = prices.groupBy(*PRICE_KEY).agg(F.expr("count(sell_price) > 0").alias("has_price"))
+    sold = weekly_sales(units, calendar, all_days(units))
+    listed = blocks.pack(prices, PAIR, "week", has_price="bool_or(sell_price is not null)")
     pairs = prices.select(*PAIR).distinct().withColumn("pair_listed", F.lit(True))
     return (
-        sold.join(never_broadcast(weeks), list(PRICE_KEY), "left")
-        .where("has_price is not true")
+        blocks.unpack(blocks.join(sold, listed), "week")
+        .where("units > 0 and has_price is not true")
         .groupBy(*PAIR, "has_price")
         .agg(
             F.sum("n_sales").alias("n_sales"),
@@ -61,7 +68,7 @@ def sales_without_price(units: DataFrame, calendar: SalesCalendar, prices: DataF
             F.min("week").alias("first_week"),
             F.max("week").alias("last_week"),
         )
-        .join(pairs, list(PAIR), "left")
+        .join(never_broadcast(pairs), list(PAIR), "left")
         .withColumn("reason", F.expr(UNPRICED_REASON))
         .select(*PAIR, "reason", "n_sales", "units", "first_week", "last_week")
     )

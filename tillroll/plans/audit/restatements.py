@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.keys import PAIR
+from tillroll.keys import KNOWN_PAIR, PAIR
 from tillroll.operators.compare import row_differences
 from tillroll.operators.ranking import rank_all
 from tillroll.operators.reshape import first_days, select_days
@@ -21,7 +21,7 @@ def changed_cells(old: DataFrame, new: DataFrame, n_days: int = REPORT_DAYS) ->
     Pairs are compared as whole arrays, so only those that changed are taken apart into days.
     """
     before, after = (
-        sum_by_day(export.dropna(subset=PAIR), first_days(n_days), PAIR, net=True).toDF(*PAIR, name)
+        sum_by_day(export.where(KNOWN_PAIR), first_days(n_days), PAIR, net=True).toDF(*PAIR, name)
         for name, export in (("old", old), ("new", new))
     )
     return (

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
-from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
 from tillroll.operators.joins import never_broadcast
 from tillroll.operators.reshape import all_days
@@ -17,6 +16,9 @@ from tillroll.sources.tables import RetailTables
 MIN_SPELL_DAYS = 3
 NEARBY_DAYS = 56
 
+KNOWN_PRICE = """coalesce(
+    try_element_at(array_compact(slice(prices, 1, week_no + 1)), -1), array_compact(prices)[0])"""
+
 
 def stock_outs(
     units: DataFrame, calendar: SalesCalendar, prices: DataFrame, max_chance: float = 1e-4
@@ -51,10 +53,9 @@ def stock_outs(
         .where(F.col("chance") <= max_chance)
         .withColumn("lost_units", F.expr("trading_days * nearby_units / n_nearby"))
     )
-    week_of_day = constant([calendar.day(day_no).week for day_no in days], "int")
-    known_price = "coalesce(try_element_at(filter(history, h -> h.week <= week), -1), history[0])"
+    week_no = F.element_at(calendar.labels("week_no", days), F.col("first_day"))
     return (
-        spells.withColumn("week", F.element_at(week_of_day, F.col("first_day")))
+        spells.withColumn("week_no", week_no)
         .join(never_broadcast(price_histories(prices, calendar)), list(PAIR), "left")
         .selectExpr(
             *PAIR,
@@ -64,7 +65,7 @@ def stock_outs(
             "trading_days",
             "chance",
             "lost_units",
-            f"round(lost_units * {known_price}.sell_price, 2) as lost_revenue",
+            f"round(lost_units * {KNOWN_PRICE}, 2) as lost_revenue",
         )
     )
 

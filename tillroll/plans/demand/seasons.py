@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
-from tillroll.functions.literals import constant
-from tillroll.keys import PAIR
+from tillroll.keys import KNOWN_PAIR, PAIR
 from tillroll.operators.reshape import all_days, day_cells
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
@@ -23,14 +22,13 @@ def seasonal_profiles(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     It holds the mean daily units in each month of the year, over that span, scaled to sum 1.
     """
     days = all_days(units)
-    month_of = [calendar.day(day_no).cal_date.month for day_no in days]
+    months = calendar.labels("month_no", days)
     by_month = ", ".join(f"sum(if(month = {month}, unit_sales, 0))" for month in MONTHS)
     days_in_month = "size(span_months) - size(array_remove(span_months, i + 1))"
     return (
-        day_cells(units, days)
-        .dropna(subset=PAIR)
+        day_cells(units.where(KNOWN_PAIR), days)
         .where("unit_sales > 0")
-        .withColumn("month", F.element_at(constant(month_of, "int"), F.col("day_no")))
+        .withColumn("month", F.element_at(months, F.col("day_no")))
         .groupBy(*PAIR)
         .agg(
             F.expr(f"array({by_month})").alias("units"),
@@ -38,7 +36,7 @@ def seasonal_profiles(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
             (F.max("day_no") - F.min("day_no") + 1).alias("n_days"),
         )
         .where(F.col("n_days") > MIN_SPAN_DAYS)
-        .withColumn("span_months", F.slice(constant(month_of, "int"), "first_day", "n_days"))
+        .withColumn("span_months", F.slice(months, "first_day", "n_days"))
         .withColumn("rates", F.expr(f"transform(units, (sold, i) -> sold / ({days_in_month}))"))
         .selectExpr(*PAIR, f"transform(rates, r -> r / {arrays.float_total('rates')}) as profile")
     )

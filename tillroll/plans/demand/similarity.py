@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import arrays
 from tillroll.functions.matrices import among_best, column_products
 from tillroll.operators.neighbours import nearest_neighbours
-from tillroll.operators.pairwise import BLOCK_STORES, compare_stores
+from tillroll.operators.pairwise import PANEL_STORES, compare_stores
 from tillroll.operators.ranking import top_n
 from tillroll.operators.reshape import all_days
 from tillroll.operators.series import selling_spans, sum_by_day
@@ -18,7 +18,9 @@ from tillroll.sources.tables import RetailTables
 SIMILARITY_DECIMALS = 9
 
 
-def closest_peers(units: DataFrame, n_peers: int = 5, block_stores: int = BLOCK_STORES) -> DataFrame:
+def closest_peers(
+    units: DataFrame, n_peers: int = 5, panel_stores: int = PANEL_STORES
+) -> DataFrame:
     """Each store's peers with the highest cosine between their total units of every item.
 
     The result is exact. Stores that share no item aren't peers, and ties all stay.
@@ -29,8 +31,8 @@ def closest_peers(units: DataFrame, n_peers: int = 5, block_stores: int = BLOCK_
 
     totals = checkpoint(selling_spans(units).selectExpr("store_id", "item_id", "double(units)"))
     stores = checkpoint(totals.groupBy("store_id").agg(F.expr("sqrt(sum(units * units)) as norm")))
-    entries = totals.join(stores, "store_id").withColumn("value", F.expr("units / norm"))
-    pairs = compare_stores(entries, stores, ["item_id"], column_products, contenders, block_stores)
+    entries = totals.join(stores, "store_id").withColumn("values", F.expr("array(units / norm)"))
+    pairs = compare_stores(entries, stores, ["item_id"], column_products, contenders, panel_stores)
     both_ways = "stack(2, store_id, other_store_id, other_store_id, store_id)"
     peers = (
         pairs.selectExpr(f"{both_ways} as (store_id, peer_store_id)", "total")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.keys import PAIR
+from tillroll.keys import KNOWN_PAIR
 from tillroll.operators.periods import period_pieces
 from tillroll.operators.reshape import all_days
 from tillroll.sources.calendar import SalesCalendar
@@ -16,7 +16,7 @@ SKETCH_PRECISION = 14
 
 def monthly_item_sketches(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """``store_id, month_start, sketch`` of the items that each store sold in each month."""
-    sales = period_pieces(units.dropna(subset=PAIR), calendar, all_days(units), ["month_start"])
+    sales = period_pieces(units.where(KNOWN_PAIR), calendar, all_days(units), ["month_start"])
     # Ids are hashed first because the sketch would skip an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("item_id"), SKETCH_PRECISION)
     return sales.groupBy("store_id", "month_start").agg(sketch.alias("sketch"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.literals import constant
 from tillroll.functions.money import to_amount, to_cents
-from tillroll.keys import PRICE_KEY
-from tillroll.operators.joins import never_broadcast
+from tillroll.keys import PAIR
+from tillroll.operators import blocks
 from tillroll.operators.ranking import with_total_above
 from tillroll.operators.reshape import all_days, day_cells, only_sales
 from tillroll.sources.calendar import SalesCalendar
@@ -22,20 +21,14 @@ def value_histogram(units: DataFrame, calendar: SalesCalendar, prices: DataFrame
     Equal sales and equal prices are counted before the join, and their counts multiplied after it.
     """
     days = all_days(units)
-    week_of_day = constant([calendar.day(day_no).week for day_no in days], "int")
-    sales = (
-        only_sales(day_cells(units, days))
-        .withColumn("week", F.element_at(week_of_day, F.col("day_no")))
-        .groupBy(*PRICE_KEY, "unit_sales")
-        .agg(F.count("*").alias("n_sales"))
-    )
-    listed = (
-        prices.dropna(subset="sell_price")
-        .groupBy(*PRICE_KEY, "sell_price")
-        .agg(F.count("*").alias("n_prices"))
-    )
+    week = F.element_at(calendar.labels("week", days), F.col("day_no"))
+    sales = only_sales(day_cells(units, days)).withColumn("week", week)
+    sold = blocks.pack(sales, [*PAIR, "unit_sales"], "week", n_sales="count(*)")
+    priced = prices.where("sell_price is not null")
+    listed = blocks.pack(priced, [*PAIR, "sell_price"], "week", n_prices="count(*)")
     return (
-        sales.join(never_broadcast(listed), list(PRICE_KEY))
+        blocks.unpack(blocks.join(sold, listed, "inner"), "week")
+        .where("n_sales > 0 and n_prices > 0")
         .groupBy("store_id", F.rint(F.col("unit_sales") * to_cents("sell_price")).alias("cents"))
         .agg(F.expr("sum(n_sales * n_prices)").alias("n_values"))
     )
@@ -47,14 +40,16 @@ def value_percentiles(histogram: DataFrame, percents: Sequence[int] = (50, 90, 9
     Sales repeat a few amounts very often, so a histogram in cents is about as small as a quantile
     sketch. Unlike Spark's sketches it takes counts as weights, and it leaves no error at all.
     """
-    ordered = with_total_above(checkpoint(histogram), "cents", "n_values", by=["store_id"])
-    percentiles = [
-        to_amount(
-            F.expr(f"min(if(100 * (group_total - total_above) >= {percent} * group_total, cents, null))")
-        ).alias(f"p{percent}")
-        for percent in percents
-    ]
-    return ordered.groupBy("store_id").agg(F.sum("n_values").alias("n_values"), *percentiles)
+
+    def percentile(percent: int) -> Column:
+        reached = F.expr(f"100 * (group_total - total_above) >= {percent} * group_total")
+        return to_amount(F.min(F.when(reached, F.col("cents")))).alias(f"p{percent}")
+
+    return (
+        with_total_above(checkpoint(histogram), "cents", "n_values", by=["store_id"])
+        .groupBy("store_id")
+        .agg(F.sum("n_values").alias("n_values"), *map(percentile, percents))
+    )
 
 
 def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

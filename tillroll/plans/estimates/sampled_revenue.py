@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.literals import constant
-from tillroll.functions.money import to_amount, to_cents
-from tillroll.keys import PRICE_KEY
-from tillroll.operators.joins import never_broadcast
+from tillroll.functions.money import to_amount
+from tillroll.keys import PAIR
+from tillroll.operators import blocks
 from tillroll.operators.numbering import numbered_copies
 from tillroll.operators.reshape import all_days, day_strips
+from tillroll.operators.revenue import earnings
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
 
@@ -31,30 +31,25 @@ def estimated_revenue(
     days = all_days(units)
     strips = day_strips(units, days)
     distinct_strips = strips.groupBy(strips.columns).agg(F.count("*").alias("n_copies"))
-    week_of_day = constant([calendar.day(day_no).week for day_no in days], "int")
+    content = F.to_json(F.struct(strips.columns))
     drawn = F.pmod(F.xxhash64("strip_hash", "position"), DRAW_RANGE) < fraction * DRAW_RANGE
+    week = calendar.labels("week", days)[F.expr("offset + position")]
     # Sales that aren't drawn lose their item and week, and so shrink to one row per store.
     sample = (
         numbered_copies(distinct_strips, "n_copies", "copy_no")
-        .withColumn("strip_hash", F.xxhash64(F.lit(seed), "copy_no", F.to_json(F.struct(strips.columns))))
+        .withColumn("strip_hash", F.xxhash64(F.lit(seed), "copy_no", content))
         .selectExpr("*", "posexplode_outer(cells) as (position, unit_sales)")
         .where("unit_sales > 0")
-        .groupBy(
-            "store_id",
-            F.when(drawn, F.col("item_id")).alias("item_id"),
-            F.when(drawn, week_of_day[F.expr("offset + position")]).alias("week"),
-        )
-        .agg(F.count("*").alias("n_sales"), F.sum("unit_sales").alias("units"))
+        .withColumns({"item_id": F.when(drawn, F.col("item_id")), "week": F.when(drawn, week)})
     )
-    listed = prices.groupBy(*PRICE_KEY).agg(F.sum(to_cents("sell_price")).alias("unit_cents"))
-    sampled_cents = F.expr("coalesce(sum(units * unit_cents), 0)")
+    sold = blocks.pack(sample, PAIR, "week", units="sum(unit_sales)", n_sales="count(*)")
     return (
-        sample.join(never_broadcast(listed), list(PRICE_KEY), "left")
+        earnings(sold, prices)
         .groupBy("store_id")
         .agg(
             F.sum("n_sales").alias("n_sales"),
             F.expr("sum(if(week is null, 0, n_sales))").alias("n_sampled"),
-            to_amount(sampled_cents / fraction).alias("estimated_revenue"),
+            to_amount(F.expr("coalesce(sum(cents), 0)") / fraction).alias("estimated_revenue"),
         )
     )
 

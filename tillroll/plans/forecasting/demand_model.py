@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
@@ -28,7 +28,8 @@ from tillroll.sources.tables import RetailTables
 log = logging.getLogger(__name__)
 
 QUARTER = 13 * DAYS_PER_WEEK
-USUAL_DAYS = 8 * DAYS_PER_WEEK
+USUAL_WEEKS = 8
+USUAL_DAYS = USUAL_WEEKS * DAYS_PER_WEEK
 LOOKBACK_DAYS = YEAR + USUAL_DAYS
 RIDGE_PENALTY = 0.3
 # A price that more than halves or doubles is taken for a typing error.
@@ -100,7 +101,7 @@ def _examples(
             "actuals[ahead] as actual_units",
             "final_week[ahead % 7] as last_week",
             "(mean_28 + mean_quarter) / 2 as level",
-            "ln(coming_prices[day.week]) - usual_log_price as price_move",
+            "ln(coming_prices[ahead]) - usual_log_price as price_move",
         )
         .withColumns(
             {
@@ -113,25 +114,28 @@ def _examples(
     )
 
 
-def _periods(calendar: SalesCalendar, days: range, cutoffs: list[int]):
-    """For each cut-off, the weeks that set the usual price and the calendar of the days ahead."""
+def _periods(calendar: SalesCalendar, days: range, cutoffs: list[int]) -> Column:
+    """For each cut-off, the first of the weeks that set the usual price, and the days ahead."""
 
     def describe(day_no: int) -> dict:
         day = calendar.day(day_no)
-        known = {"week": day.week, "weekday_no": day.weekday_no, "is_event": bool(day.event_name)}
-        return {"day_no": day_no, **known}
+        return {
+            "day_no": day_no,
+            "week_no": day.week_no,
+            "weekday_no": day.weekday_no,
+            "is_event": day.event_name is not None,
+        }
 
     periods = [
         {
             "cutoff": cutoff,
-            "usual_from": calendar.day(days[cutoff - USUAL_DAYS]).week,
-            "usual_until": calendar.day(days[cutoff - 1]).week,
+            "usual_from": calendar.day(days[cutoff - USUAL_DAYS]).week_no,
             "days_ahead": [describe(day_no) for day_no in days[cutoff : cutoff + HORIZON]],
         }
         for cutoff in cutoffs
     ]
-    ahead = "array<struct<day_no int, week int, weekday_no int, is_event boolean>>"
-    return constant(periods, f"struct<cutoff int, usual_from int, usual_until int, days_ahead {ahead}>")
+    ahead = "array<struct<day_no int, week_no int, weekday_no int, is_event boolean>>"
+    return constant(periods, f"struct<cutoff int, usual_from int, days_ahead {ahead}>")
 
 
 def _state_at_cutoff(periods: DataFrame) -> DataFrame:
@@ -147,12 +151,12 @@ def _state_at_cutoff(periods: DataFrame) -> DataFrame:
     usual_a_year_ago = f"({sold_in_last(USUAL_DAYS, f'cutoff - {YEAR}')} / {USUAL_DAYS} + 0.5)"
     season = f"ln(greatest(0.5, least(2, {ahead_a_year_ago} / {usual_a_year_ago})))"
     on_weekday = arrays.total(f"transform(sequence(cutoff - {QUARTER} + k, cutoff - 1, 7), i -> units[i])")
-    usual_logs = "transform(usual_prices, h -> ln(h.sell_price))"
+    usual_logs = "transform(usual_prices, price -> ln(price))"
     return periods.selectExpr(
         "*",
         f"{arrays.first_selling_day('slice(units, 1, cutoff)')} as launch",
         f"transform(sequence(0, 6), k -> {on_weekday} / 13) as by_weekday",
-        "filter(history, h -> h.week >= usual_from and h.week <= usual_until) as usual_prices",
+        f"array_compact(slice(prices, usual_from + 1, {USUAL_WEEKS})) as usual_prices",
     ).selectExpr(
         *PAIR,
         "days_ahead",
@@ -165,7 +169,7 @@ def _state_at_cutoff(periods: DataFrame) -> DataFrame:
         f"transform(by_weekday, mean -> mean - {arrays.float_total('by_weekday')} / 7) as weekday_excess",
         f"if(cutoff - launch >= {YEAR}, {season}, 0) as season",
         f"try_divide({arrays.float_total(usual_logs)}, size(usual_prices)) as usual_log_price",
-        "map_from_entries(filter(history, h -> h.week >= usual_until)) as coming_prices",
+        "transform(days_ahead, day -> prices[day.week_no]) as coming_prices",
     )
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillroll.functions import arrays
 from tillroll.keys import PAIR
 from tillroll.operators.joins import never_broadcast
-from tillroll.operators.reshape import all_days, day_label, first_days, id_columns, pack_days
+from tillroll.operators.reshape import (
+    ROW_PLACE,
+    all_days,
+    day_label,
+    first_days,
+    id_columns,
+    placed_strips,
+)
 from tillroll.operators.unit_reports import checked_reports, valid_reports, winning_reports
 from tillroll.session import run_together
 from tillroll.sources.calendar import SalesCalendar
@@ -20,13 +27,15 @@ PATCHED_CELLS = """if(patches is null, cells, concat(
               patch.day_no - coalesce(get(patches, i - 1).day_no, 0) - 1),
         array(patch.unit_sales)))),
     slice(cells, element_at(patches, -1).day_no + 1, size(cells))))"""
+JOINED_STRIPS = "flatten(sort_array(collect_list(struct(offset, cells))).cells)"
 
 
 def with_reported_days(units: DataFrame, reports: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """The wide table, extended with zeros to the calendar's end, with the winning reports applied.
 
     A report replaces its cell, old or new, in every row of its store and item. A reported pair
-    without a row gets one. Applying the same reports to the result changes nothing.
+    without a row gets one. Applying the same reports to the result changes nothing. ``units``
+    comes straight from Parquet.
     """
     ids = id_columns(units)
     old_days = all_days(units)
@@ -36,8 +45,11 @@ def with_reported_days(units: DataFrame, reports: DataFrame, calendar: SalesCale
         .groupBy(*PAIR)
         .agg(F.expr("sort_array(collect_list(struct(day_no, unit_sales)))").alias("patches"))
     )
-    old_rows = pack_days(units, old_days, ids).withColumn(
-        "cells", F.expr(f"concat(cells, array_repeat(0, {len(days) - len(old_days)}))")
+    zeros = f"array_repeat(0, {len(days) - len(old_days)})"
+    old_rows = (
+        placed_strips(units, old_days, ids)
+        .groupBy(*ROW_PLACE, *ids)
+        .agg(F.expr(f"concat({JOINED_STRIPS}, {zeros}) as cells"))
     )
     new_rows = (
         patches.select(*PAIR)
@@ -75,10 +87,13 @@ def append_reported_days(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RetailTables(spark, data_dir)
     path = scratch_path(spark, "wide-table")
     written = publish_reported_days(tables.units, tables.unit_reports, tables.calendar, path)
-    n_old = len(all_days(tables.units))
-    history_units = arrays.total(f"array_compact(array_remove(slice(cells, 1, {n_old}), 0))")
-    return pack_days(written, all_days(written)).selectExpr(
-        *PAIR,
-        f"{history_units} as history_units",
-        f"slice(cells, {n_old + 1}, size(cells)) as new_days",
+    n_old = f"greatest({len(all_days(tables.units))} - offset, 0)"
+    old_units = arrays.total(f"array_compact(array_remove(slice(cells, 1, {n_old}), 0))")
+    return (
+        placed_strips(written, all_days(written))
+        .withColumn("old_units", F.expr(old_units))
+        .withColumn("cells", F.expr(f"slice(cells, {n_old} + 1, size(cells))"))
+        .groupBy(*ROW_PLACE, *PAIR)
+        .agg(F.sum("old_units").alias("history_units"), F.expr(JOINED_STRIPS).alias("new_days"))
+        .drop(*ROW_PLACE)
     )

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.matrices import column_agreements, spanning_links
+from tillroll.operators import blocks
 from tillroll.operators.components import component_roots
-from tillroll.operators.pairwise import BLOCK_STORES, compare_stores
-from tillroll.operators.weekly_prices import usable_prices, weekly_prices
+from tillroll.operators.joins import splittable
+from tillroll.operators.pairwise import PANEL_STORES, compare_stores
+from tillroll.operators.weekly_prices import weekly_price_blocks
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
@@ -24,7 +26,9 @@ def price_spreads(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
     lower_middle = F.expr("min(if(2 * n_up_to >= n_stores, sell_price, null))")
     upper_middle = F.expr("min(if(2 * n_up_to > n_stores, sell_price, null))")
     return (
-        weekly_prices(prices, calendar)
+        blocks.unpack(weekly_price_blocks(prices, calendar), "week_no")
+        .where("prices is not null")
+        .withColumns({"week": calendar.week_code("week_no"), "sell_price": F.col("prices")})
         .groupBy(*ITEM_WEEK, "sell_price")
         .agg(F.count("*").alias("n_at_price"), F.min("store_id").alias("store_id"))
         .withColumn("n_up_to", F.sum("n_at_price").over(offers.orderBy("sell_price")))
@@ -46,7 +50,7 @@ def shared_price_lists(
     calendar: SalesCalendar,
     min_shared: int = 50,
     min_equal_percent: int = 80,
-    block_stores: int = BLOCK_STORES,
+    panel_stores: int = PANEL_STORES,
 ) -> DataFrame:
     """Each priced store's zone, named after its smallest store, and the zone's size.
 
@@ -58,15 +62,16 @@ def shared_price_lists(
         shared, equal = counts
         return spanning_links((shared >= min_shared) & (100 * equal >= min_equal_percent * shared))
 
-    stores = checkpoint(usable_prices(prices, calendar).select("store_id").distinct())
-    entries = weekly_prices(prices, calendar).withColumnRenamed("sell_price", "value")
-    links = compare_stores(entries, stores, ITEM_WEEK, column_agreements, linked, block_stores)
+    entries = checkpoint(weekly_price_blocks(prices, calendar).withColumnRenamed("prices", "values"))
+    stores = checkpoint(entries.select("store_id").distinct())
+    feature = ["item_id", "block"]
+    links = compare_stores(entries, stores, feature, column_agreements, linked, panel_stores)
     roots = component_roots(links.drop("total")).withColumnRenamed("node", "store_id")
     zones = stores.join(roots, "store_id", "left").select(
         "store_id", F.coalesce("root", "store_id").alias("zone_id")
     )
     sizes = zones.groupBy("zone_id").agg(F.count("*").alias("zone_size"))
-    return zones.join(sizes, "zone_id").select("store_id", "zone_id", "zone_size")
+    return zones.join(splittable(sizes), "zone_id").select("store_id", "zone_id", "zone_size")
 
 
 def price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,45 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.keys import KNOWN_PAIR, PAIR, PRICE_KEY
+from tillroll.operators import blocks
 from tillroll.operators.as_of import with_previous
 from tillroll.operators.price_edits import valid_changes
 from tillroll.operators.revenue import with_total_price
-from tillroll.operators.runs import consecutive_runs
 from tillroll.operators.unit_reports import checked_reports
-from tillroll.operators.weekly_prices import weekly_prices
+from tillroll.operators.weekly_prices import price_histories, price_stretches, priced_weeks
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
 
 
 def validity_periods(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """One row for each stretch of consecutive weeks in which a store and item kept its price."""
-    runs = consecutive_runs(weekly_prices(prices, calendar), [*PAIR, "sell_price"], "week_no")
-    return runs.select(
+    stretches = price_stretches(price_histories(prices, calendar))
+    return stretches.where("sell_price is not null").select(
         *PAIR,
-        calendar.week_code("run_start").alias("first_week"),
-        calendar.week_code("run_end").alias("last_week"),
-        F.col("run_length").alias("n_weeks"),
+        calendar.week_code("week_no").alias("first_week"),
+        calendar.week_code("week_no + n_weeks - 1").alias("last_week"),
+        "n_weeks",
         "sell_price",
     )
 
 
 def filled_weeks(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """The unpriced weeks between two priced ones, with the last known price and its age."""
-    weeks = Window.partitionBy(*PAIR).orderBy("week_no")
-    return (
-        weekly_prices(prices, calendar)
-        .withColumn("n_missing", F.lead("week_no").over(weeks) - F.col("week_no") - 1)
-        .where("n_missing > 0")
-        .withColumn("weeks_stale", F.expr("explode(sequence(1, n_missing))"))
-        .withColumn("filled_week_no", F.expr("week_no + weeks_stale"))
-        .select(
-            *PAIR,
-            calendar.week_code("filled_week_no").alias("week"),
-            F.col("week").alias("source_week"),
-            "sell_price",
-            "weeks_stale",
-        )
+    gaps = price_stretches(price_histories(prices, calendar)).where("sell_price is null")
+    return gaps.withColumn("weeks_stale", F.expr("explode(sequence(1, n_weeks))")).select(
+        *PAIR,
+        calendar.week_code("week_no - 1 + weeks_stale").alias("week"),
+        calendar.week_code("week_no - 1").alias("source_week"),
+        F.col("previous_price").alias("sell_price"),
+        "weeks_stale",
     )
 
 
@@ -51,13 +44,10 @@ def store_price_levels(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
     A week's ``link_ratio`` is the geometric mean of the price ratios of the items priced in it and
     in the week before, so items that come and go don't move the index.
     """
-    item_weeks = Window.partitionBy(*PAIR).orderBy("week_no")
     store_weeks = Window.partitionBy("store_id").orderBy("week_no")
-    follows_on = F.lag("week_no").over(item_weeks) == F.col("week_no") - 1
-    log_ratio = F.log(F.col("sell_price") / F.lag("sell_price").over(item_weeks))
     links = (
-        weekly_prices(prices, calendar)
-        .withColumn("log_ratio", F.when(follows_on, log_ratio))
+        priced_weeks(price_histories(prices, calendar))
+        .withColumn("log_ratio", F.expr("ln(sell_price / get(prices, week_no - 1))"))
         .groupBy("store_id", "week_no")
         .agg(F.count("log_ratio").alias("n_items"), F.avg("log_ratio").alias("log_link"))
         .fillna({"log_link": 0.0})
@@ -86,33 +76,31 @@ def value_as_sent(
     """
     dated = checked_reports(reports, calendar)
     sent = dated.selectExpr(*PRICE_KEY, "report_id", "unit_sales", "reported_at as at").distinct()
-    keyed = F.expr("store_id is not null and item_id is not null and week is not null")
-    edits = valid_changes(changes).selectExpr(
-        *PRICE_KEY, "changed_at as at", "struct(changed_at, change_id, sell_price) as edit"
-    )
-    timeline = sent.where(keyed).unionByName(edits.distinct(), allowMissingColumns=True)
-    # Edits have no report_id, and nulls sort first: an edit precedes a report of the same instant.
-    looked_up = with_previous(timeline, PRICE_KEY, "at", "report_id", "edit")
-
-    # Reported weeks come from the calendar, which bounds their number.
-    reported_weeks = F.broadcast(dated.select("week").distinct())
-    listed = (
-        prices.join(reported_weeks, "week", "left_semi")
-        .groupBy(*PRICE_KEY)
-        .agg(F.max("sell_price").alias("listed_price"))
+    keyed = F.expr(f"{KNOWN_PAIR} and week is not null")
+    listed = _listed_prices(prices, dated.where(keyed).select(*PRICE_KEY).distinct())
+    events = (
+        valid_changes(changes)
+        .distinct()
+        .unionByName(listed, allowMissingColumns=True)
+        .selectExpr(*PRICE_KEY, "changed_at as at", "(changed_at, change_id, sell_price) as event")
     )
+    # Nulls sort first. A listed price has no time, so it precedes all edits, and an edit has no
+    # report_id, so it precedes the reports of its instant.
+    timeline = sent.where(keyed).unionByName(events, allowMissingColumns=True)
     priced = (
-        looked_up.where("report_id is not null")
-        .join(listed, list(PRICE_KEY), "left")
-        .selectExpr(
-            "report_id",
-            "previous.change_id",
-            "if(previous is null, listed_price, previous.sell_price) as sell_price",
-            "unit_sales",
-        )
+        with_previous(timeline, PRICE_KEY, ["at", "report_id", "event"], "event")
+        .where("report_id is not null")
+        .select("report_id", "previous.change_id", "previous.sell_price", "unit_sales")
     )
-    unkeyed = sent.where(~keyed).select("report_id")
-    return with_total_price(priced).drop("unit_sales").unionByName(unkeyed, allowMissingColumns=True)
+    valued = with_total_price(priced).drop("unit_sales")
+    return valued.unionByName(sent.where(~keyed).select("report_id"), allowMissingColumns=True)
+
+
+def _listed_prices(prices: DataFrame, keys: DataFrame) -> DataFrame:
+    """The highest ``sell_price`` of each of the distinct ``keys``."""
+    listed = blocks.pack(prices, PAIR, "week", highest="max(sell_price)")
+    found = blocks.join(blocks.with_slot(keys, "week"), listed, "inner")
+    return found.selectExpr(*PRICE_KEY, "highest[slot] as sell_price")
 
 
 def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """How sales respond to prices: to a cut, to the price in general, and to a neighbour's cut."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import one_of
 from tillroll.functions.money import to_cents
 from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.operators import blocks
 from tillroll.operators.joins import never_broadcast
-from tillroll.operators.periods import units_by_period
+from tillroll.operators.periods import weekly_sales
 from tillroll.operators.reshape import all_days
-from tillroll.operators.weekly_prices import weekly_prices
+from tillroll.operators.weekly_prices import priced_weeks, weekly_price_blocks
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
 
@@ -20,54 +21,52 @@ NEGLIGIBLE_SLOPE = 1e-9
 TRAFFIC_SMOOTHING_UNITS = 20
 
 
-def priced_weeks(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
-    """``weekly_prices`` of the weeks that the sales cover in full, with the ``units`` sold."""
+def prices_and_units(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
+    """Blocks of clean ``prices``, in the weeks that the sales cover in full, with the ``units``."""
     days = calendar.whole_week_days(all_days(units))
     covered = prices.where(one_of("week", {calendar.day(day_no).week for day_no in days}))
-    sold = units_by_period(units, calendar, days, ["week"]).drop("n_sales")
-    return (
-        weekly_prices(covered, calendar)
-        .join(never_broadcast(sold), list(PRICE_KEY), "left")
-        .fillna({"units": 0})
-    )
+    sold = weekly_sales(units, calendar, days, "week_no").drop("n_sales")
+    return blocks.join(weekly_price_blocks(covered, calendar), sold)
 
 
-def with_prior_weeks(weeks: DataFrame) -> DataFrame:
-    """The ``priced_weeks`` that follow four priced weeks, compared with those four.
+def compared_weeks(histories: DataFrame, calendar: SalesCalendar) -> DataFrame:
+    """The priced weeks that follow four others, from arrays of weekly ``prices`` and ``units``.
 
-    Adds their lowest price as ``prior_price``, their mean units as ``prior_units``, ``is_cut`` for a
-    price at least 10% below that, and ``is_steady`` for one price throughout all five.
+    Beside ``sell_price`` and ``units`` stand the lowest price of those four as ``prior_price``,
+    their mean units as ``prior_units``, ``is_cut`` for a price at least 10% below ``prior_price``,
+    and ``is_steady`` for one price throughout all five weeks.
     """
-    before = Window.partitionBy(*PAIR).orderBy("week_no").rangeBetween(-PRIOR_WEEKS, -1)
+    earlier = [f"week_no - {back}" for back in range(1, PRIOR_WEEKS + 1)]
+    prior_prices = [f"get(prices, {week_no})" for week_no in earlier]
+    prior_units = [f"coalesce(get(units, {week_no}), 0)" for week_no in earlier]
     cut_limit = to_cents("prior_price") * (100 - MIN_CUT_PERCENT)
     return (
-        weeks.withColumns(
-            {
-                "n_prior": F.count("*").over(before),
-                "prior_price": F.min("sell_price").over(before),
-                "prior_peak": F.max("sell_price").over(before),
-                "prior_units": F.sum("units").over(before) / PRIOR_WEEKS,
-            }
+        priced_weeks(histories)
+        .where(" and ".join(f"{price} is not null" for price in prior_prices))
+        .selectExpr(
+            "* except (prices, units)",
+            "coalesce(units[week_no], 0) as units",
+            f"least({', '.join(prior_prices)}) as prior_price",
+            f"({' + '.join(prior_units)}) / {PRIOR_WEEKS} as prior_units",
+            " and ".join(f"{price} = sell_price" for price in prior_prices) + " as is_steady",
         )
-        .where(F.col("n_prior") == PRIOR_WEEKS)
         .withColumn("is_cut", to_cents("sell_price") * 100 <= cut_limit)
-        .withColumn("is_steady", F.expr("sell_price = prior_price and sell_price = prior_peak"))
-        .drop("n_prior", "prior_peak")
+        .withColumn("week", calendar.week_code("week_no"))
     )
 
 
-def price_cuts(weeks: DataFrame) -> DataFrame:
-    """The ``priced_weeks`` in which a cut began, with their units over those before as ``lift``."""
+def price_cuts(traded: DataFrame, calendar: SalesCalendar) -> DataFrame:
+    """The weeks of ``prices_and_units`` in which a cut began, and the ``lift`` in their units."""
     return (
-        with_prior_weeks(weeks)
+        compared_weeks(blocks.concatenate(traded, PAIR, len(calendar.weeks)), calendar)
         .where("is_cut")
         .select(*PRICE_KEY, "sell_price", "prior_price", "units", "prior_units")
         .withColumn("lift", F.try_divide("units", "prior_units"))
     )
 
 
-def elasticities(weeks: DataFrame, min_observations: int = 30) -> DataFrame:
-    """Each item's slope of log units on log price over its ``priced_weeks`` with sales.
+def elasticities(traded: DataFrame, min_observations: int = 30) -> DataFrame:
+    """Each item's slope of log units on log price over its ``prices_and_units`` with sales.
 
     Every store has its own intercept, so only price changes within a store count. The least-squares
     slope is then the ratio of the stores' pooled co-moments, which two aggregations give exactly.
@@ -75,7 +74,9 @@ def elasticities(weeks: DataFrame, min_observations: int = 30) -> DataFrame:
     n_weeks = F.count("*")
     slope = F.try_divide(F.sum("co_moment"), F.sum("price_moment"))
     return (
-        weeks.where("units > 0")
+        blocks.unpack(traded, "week_no")
+        .selectExpr(*PAIR, "prices as sell_price", "units")
+        .where("sell_price is not null and units > 0")
         .groupBy(*PAIR)
         .agg(
             n_weeks.alias("n_weeks"),
@@ -95,7 +96,7 @@ def elasticities(weeks: DataFrame, min_observations: int = 30) -> DataFrame:
     )
 
 
-def cannibalised_shares(weeks: DataFrame, units: DataFrame) -> DataFrame:
+def cannibalised_shares(traded: DataFrame, calendar: SalesCalendar, units: DataFrame) -> DataFrame:
     """For each store and department, the share of the cuts' extra units that its other items lost.
 
     An item is expected to sell its mean of the four weeks before, scaled by how the steady-priced
@@ -108,10 +109,10 @@ def cannibalised_shares(weeks: DataFrame, units: DataFrame) -> DataFrame:
     The share isn't clipped: a negative one means that cuts drew buyers to the other items too. Read
     it with its ``standard_error``. Both are null where the cuts didn't raise sales.
     """
-    departments = units.dropna(subset="dept_id").groupBy(*PAIR).agg(F.min("dept_id").alias("dept_id"))
+    departments = units.groupBy(*PAIR).agg(F.min("dept_id").alias("dept_id")).dropna()
+    histories = blocks.concatenate(traded, PAIR, len(calendar.weeks))
     department_weeks = (
-        with_prior_weeks(weeks)
-        .join(departments, list(PAIR))
+        compared_weeks(histories.join(never_broadcast(departments), list(PAIR)), calendar)
         .groupBy("store_id", "dept_id", "week")
         .agg(
             F.expr("count_if(is_cut) as n_cuts"),
@@ -160,17 +161,18 @@ def cannibalised_shares(weeks: DataFrame, units: DataFrame) -> DataFrame:
 def markdown_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price cut of at least 10%, and how unit sales responded."""
     tables = RetailTables(spark, data_dir)
-    return price_cuts(priced_weeks(tables.units, tables.calendar, tables.prices))
+    traded = prices_and_units(tables.units, tables.calendar, tables.prices)
+    return price_cuts(traded, tables.calendar)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price elasticity of every item with at least 30 observed weeks."""
     tables = RetailTables(spark, data_dir)
-    return elasticities(priced_weeks(tables.units, tables.calendar, tables.prices))
+    return elasticities(prices_and_units(tables.units, tables.calendar, tables.prices))
 
 
 def markdown_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the price cuts' extra sales came from the same store and department."""
     tables = RetailTables(spark, data_dir)
-    weeks = priced_weeks(tables.units, tables.calendar, tables.prices)
-    return cannibalised_shares(weeks, tables.units)
+    traded = prices_and_units(tables.units, tables.calendar, tables.prices)
+    return cannibalised_shares(traded, tables.calendar, tables.units)

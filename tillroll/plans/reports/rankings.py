@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import arrays
 from tillroll.keys import PAIR
 from tillroll.operators.ranking import rank_all, top_n
-from tillroll.operators.reshape import all_days, first_days, pack_days
+from tillroll.operators.reshape import ROW_PLACE, all_days, first_days, pack_days, placed_strips
 from tillroll.operators.revenue import total_revenue, weekly_earnings
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
@@ -59,8 +59,8 @@ def row_totals(units: DataFrame, n_days: int = REPORT_DAYS, total_type: str = "i
     Returns count against the total, and one unknown cell makes it unknown. A total that doesn't
     fit ``total_type`` is an error.
     """
-    packed = pack_days(units, first_days(n_days))
-    return packed.select(*PAIR, _checked_total("cells", total_type).alias(ITEM_TOTAL))
+    totals = pack_days(units, first_days(n_days)).withColumn("total", F.expr(arrays.total("cells")))
+    return totals.select(*PAIR, _narrowed("total", total_type).alias(ITEM_TOTAL))
 
 
 def top_items(
@@ -70,23 +70,32 @@ def top_items(
     return top_n(row_totals(units, n_days), ITEM_TOTAL, n_items, "item_rank", by=["store_id"])
 
 
-def early_and_overall_totals(units: DataFrame, n_days: int = REPORT_DAYS) -> DataFrame:
-    """``row_totals`` beside the total of all days, and the number of unknown cells that void it."""
-    return pack_days(units, all_days(units)).select(
-        *PAIR,
-        _checked_total(f"slice(cells, 1, {n_days})", "int").alias(ITEM_TOTAL),
-        F.expr(arrays.total("cells")).alias("sum_all_days"),
-        F.expr("size(filter(cells, cell -> cell is null))").alias("null_days"),
+def early_and_overall_totals(stored: DataFrame, n_days: int = REPORT_DAYS) -> DataFrame:
+    """``row_totals`` beside the total of all days, and the number of unknown cells that void it.
+
+    ``stored`` comes straight from Parquet. Only three numbers per row and year are shuffled.
+    """
+    early = arrays.span_total("cells", 1, f"greatest({n_days} - offset, 0)")
+    unknown = "if(overall is null, size(filter(cells, cell -> cell is null)), 0)"
+    return (
+        placed_strips(stored, all_days(stored))
+        .selectExpr("*", f"{early} as early", f"{arrays.total('cells')} as overall")
+        .withColumn("null_days", F.expr(unknown))
+        .groupBy(*ROW_PLACE, *PAIR)
+        .agg(
+            F.expr("if(count(early) = count(*), sum(early), null) as early"),
+            F.expr("if(count(overall) = count(*), sum(overall), null) as sum_all_days"),
+            F.expr("int(sum(null_days)) as null_days"),
+        )
+        .select(*PAIR, _narrowed("early", "int").alias(ITEM_TOTAL), "sum_all_days", "null_days")
     )
 
 
-def _checked_total(cells: str, total_type: str) -> Column:
-    """Adds in 64 bits and then narrows, so that only the final total has to fit."""
-    too_large = f"concat('The units of ', concat_ws('/', store_id, item_id), ' overflow {total_type}')"
-    return F.expr(f"""aggregate({cells}, 0L, (total, cell) -> total + cell, total -> case
-        when total is not null
-        then coalesce(try_cast(total as {total_type}), raise_error({too_large}))
-    end)""")
+def _narrowed(total: str, total_type: str) -> Column:
+    """Totals are added in 64 bits, so only the result has to fit. The error names the row."""
+    row = F.concat_ws("/", *PAIR)
+    too_large = F.raise_error(F.format_string(f"The units of %s overflow {total_type}", row))
+    return F.when(F.isnotnull(total), F.coalesce(F.col(total).try_cast(total_type), too_large))
 
 
 def store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

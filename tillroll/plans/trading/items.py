@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import exact
 from tillroll.functions.money import to_amount
-from tillroll.keys import PAIR
-from tillroll.operators.periods import period_pieces, units_by_period
+from tillroll.keys import KNOWN_PAIR, PAIR
+from tillroll.operators import blocks
+from tillroll.operators.periods import period_pieces, weekly_sales
 from tillroll.operators.ranking import top_n, with_total_above
 from tillroll.operators.reshape import all_days
 from tillroll.operators.revenue import weekly_earnings
@@ -88,10 +89,11 @@ def department_leaders(units: DataFrame, calendar: SalesCalendar, n_items: int =
 
 def weeks_in_the_lead(units: DataFrame, calendar: SalesCalendar, n_items: int = 2) -> DataFrame:
     """How often, when, and how long in a row each item was among its store's weekly best sellers."""
-    weekly = units_by_period(units.dropna(subset=PAIR), calendar, all_days(units), ["week"])
-    leaders = top_n(weekly, "units", n_items, "item_rank", by=["store_id", "week"])
+    sold = weekly_sales(units.where(KNOWN_PAIR), calendar, all_days(units), "week_no")
+    weekly = blocks.unpack(sold, "week_no").where("units > 0")
+    leaders = top_n(weekly, "units", n_items, "item_rank", by=["week_no", "store_id"])
     return (
-        consecutive_runs(leaders.join(calendar.week_numbers(), "week"), PAIR, "week_no")
+        consecutive_runs(leaders, PAIR, "week_no")
         .groupBy(*PAIR)
         .agg(
             F.sum("run_length").cast("int").alias("n_weeks"),

@@ -17,7 +17,9 @@ MAX_CALENDAR_ROWS = 30_000
 # The labels of a day by which sales can be grouped, with their Spark types.
 LABEL_TYPES = {
     "week": "int",
+    "week_no": "int",
     "month_start": "date",
+    "month_no": "int",
     "sales_year": "int",
     "weekday_no": "int",
 }
@@ -27,6 +29,7 @@ class CalendarDay(NamedTuple):
     """One row of the calendar. A calendar that only maps days to weeks has no dates or events."""
 
     week: int | None = None
+    week_no: int | None = None
     cal_date: date | None = None
     event_name: str | None = None
 
@@ -34,6 +37,10 @@ class CalendarDay(NamedTuple):
     def month_start(self) -> date:
         return self.cal_date.replace(day=1)
 
+    @property
+    def month_no(self) -> int:
+        return self.cal_date.month
+
     @property
     def sales_year(self) -> int:
         return self.cal_date.year
@@ -59,10 +66,11 @@ class SalesCalendar:
         if len(rows) > MAX_CALENDAR_ROWS:
             raise ValueError(f"The calendar has more than {MAX_CALENDAR_ROWS} rows")
         self._frame = frame
-        self._entries = defaultdict(list)
-        for label, *values in rows:
-            self._entries[label].append(CalendarDay(*values))
         self.weeks: list[int] = sorted({row[1] for row in rows} - {None})
+        self._week_nos = {week: number for number, week in enumerate(self.weeks)}
+        self._entries = defaultdict(list)
+        for label, week, *details in rows:
+            self._entries[label].append(CalendarDay(week, self._week_nos.get(week), *details))
 
     def entries(self, day_no: int) -> list[CalendarDay]:
         """What a left join would find for a day: all its rows, or one empty row."""
@@ -97,12 +105,16 @@ class SalesCalendar:
 
     def week_numbers(self) -> DataFrame:
         """``week, week_no``: unlike the codes, the numbers run on without a jump at year ends."""
-        rows = [{"week": week, "week_no": number} for number, week in enumerate(self.weeks)]
+        rows = [{"week": week, "week_no": number} for week, number in self._week_nos.items()]
         return lookup_table(self._frame.sparkSession, rows, "week int, week_no int")
 
     def week_code(self, week_no: str) -> Column:
-        """The week code of a column of week numbers."""
-        return constant(self.weeks, "int")[F.col(week_no)]
+        """The week code of a SQL expression for a week number."""
+        return constant(self.weeks, "int")[F.expr(week_no)]
+
+    def labels(self, name: str, days: Iterable[int]) -> Column:
+        """One of the ``LABEL_TYPES`` for each of the days, as a constant array."""
+        return constant([getattr(self.day(day_no), name) for day_no in days], LABEL_TYPES[name])
 
     def date_of(self, day_no: str) -> Column:
         """The date of a column of day numbers. Dates follow one another from the first day on."""

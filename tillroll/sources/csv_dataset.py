@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.reshape import day_label
-from tillroll.session import run_together
+from tillroll.session import on_all_cores, run_together
 from tillroll.sources.calendar import SalesCalendar
-from tillroll.sources.csv_files import read_csv, write_csv
+from tillroll.sources.csv_files import has_line_breaks, read_csv, write_csv
 from tillroll.sources.tables import RetailTables
 
 # The names of the three inputs inside a dataset folder. Each can be a file or a folder of files.
@@ -49,8 +49,11 @@ def export_dataset(
     if not sales_only:
         files |= {"sales_calendar": CALENDAR_FILE, "sell_prices": PRICES_FILE}
 
-    def export(table: str) -> None:
-        write_csv(tables.read(table), f"{path}/{files[table]}")
+    def export(table: str) -> bool:
+        rows = tables.read(table)
+        multiline = has_line_breaks(rows)
+        write_csv(on_all_cores(rows) if table == "daily_units" else rows, f"{path}/{files[table]}")
+        return multiline
 
-    run_together(spark, [partial(export, table) for table in files])
-    return CsvDataset(spark, path, multiline=True)
+    multiline = run_together(spark, [partial(export, table) for table in files])
+    return CsvDataset(spark, path, multiline=any(multiline))

@@ -27,6 +27,13 @@ def write_single_csv(frame: DataFrame, path: str, order: Sequence[str] = ()) ->
     write_csv(gathered.sortWithinPartitions(*order) if order else gathered, path)
 
 
+def has_line_breaks(frame: DataFrame) -> bool:
+    """Whether any text holds a line break, so that its CSV has to be read with ``multiline``."""
+    texts = [f"`{name}`" for name, data_type in frame.dtypes if data_type == "string"]
+    joined = f"concat_ws('', array({', '.join(texts)}))"
+    return not frame.where(rf"contains({joined}, '\n') or contains({joined}, '\r')").isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

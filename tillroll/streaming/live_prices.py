@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.instants import MICROS_PER_HOUR, period_number, utc_day
-from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.keys import KNOWN_PAIR, PAIR, PRICE_KEY
 from tillroll.operators.as_of import with_previous
 from tillroll.operators.price_edits import valid_changes
 from tillroll.operators.unit_reports import valid_reports
@@ -21,14 +21,15 @@ from tillroll.streaming.feeds import PRICE_CHANGES, UNIT_REPORTS, replay
 def price_jumps(entries: DataFrame, factor: float = 2.0) -> DataFrame:
     """The entered prices that are ``factor`` times above or below the pair's previous entry."""
     timeline = entries.withColumn("entry", F.struct("changed_at", "change_id", "sell_price"))
+    price, previous_price = F.col("sell_price"), F.col("previous_price")
     return (
-        with_previous(timeline, PAIR, "changed_at", "change_id", "entry")
+        with_previous(timeline, PAIR, ["changed_at", "change_id"], "entry")
         .selectExpr(
             *entries.columns,
             "previous.change_id as previous_change_id",
             "previous.sell_price as previous_price",
         )
-        .where(f"sell_price >= {factor}D * previous_price or {factor}D * sell_price <= previous_price")
+        .where((price >= factor * previous_price) | (factor * price <= previous_price))
     )
 
 
@@ -40,7 +41,7 @@ class PriceJumpAlerts:
     """
 
     feeds = (PRICE_CHANGES,)
-    n_buckets = 4096
+    n_buckets = 256
 
     def __init__(self, spark: SparkSession, path: str):
         entry = """change_id bigint, store_id string, item_id string, sell_price double,
@@ -50,11 +51,8 @@ class PriceJumpAlerts:
         self._alerts = SlicedTable(spark, f"{path}/alerts", alert, slice_by="bucket")
 
     def apply(self, changes: DataFrame) -> None:
-        entered = (
-            changes.dropna(subset=PAIR)
-            .where("change_kind = 'set' and sell_price > 0")
-            .withColumn("bucket", F.pmod(F.hash(*PAIR), self.n_buckets))
-        )
+        priced = changes.where(f"{KNOWN_PAIR} and change_kind = 'set' and sell_price > 0")
+        entered = priced.withColumn("bucket", F.pmod(F.hash(*PAIR), self.n_buckets))
         buckets = self._entries.add_new(entered, "change_id")
         pairs = entered.select(*PAIR).distinct()
         revised = price_jumps(self._entries.read(buckets).join(pairs, list(PAIR), "left_semi"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.operators import blocks
 from tillroll.operators.ranking import top_n
-from tillroll.operators.revenue import total_revenue, with_earnings
+from tillroll.operators.revenue import earnings, total_revenue
 from tillroll.operators.unit_reports import valid_reports, winning_reports
 from tillroll.plans.reports.rankings import REPORT_ITEMS, REPORT_STORES
 from tillroll.sources.calendar import SalesCalendar
@@ -78,12 +79,12 @@ class LiveTopStores:
 
     def apply(self, reports: DataFrame) -> None:
         winners, weeks = self._record.add(reports)
-        sales = winners.where("unit_sales > 0")
-        sold = sales.groupBy(*PRICE_KEY).agg(F.sum("unit_sales").alias("units"))
-        earned = with_earnings(sold, within_slices(self._prices, "week", weeks))
+        sold = blocks.pack(winners.where("unit_sales > 0"), PAIR, "week", units="sum(unit_sales)")
+        earned = earnings(sold, within_slices(self._prices, "week", weeks))
         by_store = earned.groupBy("store_id", "week").agg(F.sum("cents").alias("cents"))
         self._weekly.replace(by_store, weeks)
-        revenue = self._weekly.read().groupBy("store_id").agg(total_revenue().alias("store_revenue"))
+        all_weeks = self._weekly.read()
+        revenue = all_weeks.groupBy("store_id").agg(total_revenue().alias("store_revenue"))
         self._ranking.replace(top_n(revenue, "store_revenue", self._n_stores, "store_rank"))
 
     def read(self) -> DataFrame:
