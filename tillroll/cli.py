@@ -1,13 +1,11 @@
 """Write the top-stores and top-items reports from a CSV dataset."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from tillroll.plans.reports.job import ReportFolders, run_report_job
 from tillroll.plans.reports.rankings import REPORT_DAYS, REPORT_ITEMS, REPORT_STORES
+from tillroll.session import command_session
 from tillroll.sources.csv_dataset import CALENDAR_FILE, PRICES_FILE, SALES_FILE, CsvDataset
 
 
@@ -31,9 +29,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job in a session of its own, which is stopped whether or not the job succeeds."""
     arguments = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tillroll").setLevel(logging.INFO)
-    with SparkSession.builder.appName("tillroll sales reports").getOrCreate() as spark:
+    with command_session("sales reports") as spark:
         run_report_job(
             CsvDataset(spark, arguments.dataset, arguments.multiline),
             ReportFolders(spark, arguments.output),

@@ -19,7 +19,7 @@ UNIT_COUNT = r"\A-?[0-9]{1,9}\z"
 
 
 def split_line(line: str) -> Column:
-    """The line's fields, unquoted and untrimmed, null where empty; null if its quoting is broken."""
+    """The line's fields, unquoted and untrimmed, null where empty; null if quoting is broken."""
     text = F.col(line)
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(

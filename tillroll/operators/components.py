@@ -7,6 +7,7 @@ number of steps grows with the logarithm of a chain's length, and links never mu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import splittable
 from tillroll.sources.scratch import checkpoint
 
 
@@ -28,7 +29,7 @@ def _downwards(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour, if that is below the node."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    smallest = splittable(edges.groupBy("high").agg(F.min("low"))).toDF("low", "smallest")
     moved = edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low"))
     return _downwards(moved)
 
@@ -36,7 +37,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    return _downwards(edges.join(smallest, "high").select("low", "smallest").union(smallest))
+    moved = edges.join(splittable(smallest), "high").select("low", "smallest")
+    return _downwards(moved.union(smallest))
 
 
 def _is_stars(edges: DataFrame) -> bool:

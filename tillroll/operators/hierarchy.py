@@ -1,7 +1,6 @@
 """The store and product hierarchies, crossed into twelve levels."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Each level with the column that names its groups. The top levels have one group, without a name.
 GEO_LEVELS = {"chain": None, "state": "state_id", "store": "store_id"}
@@ -14,9 +13,7 @@ PARENT_IDS = ("state_id", "cat_id", "dept_id")
 def at_every_level(frame: DataFrame) -> DataFrame:
     """Each row twelve times, with the ``NODE`` columns of the group it belongs to at that level."""
     for prefix, levels in (("geo", GEO_LEVELS), ("product", PRODUCT_LEVELS)):
-        groups = [
-            F.expr(f"struct('{level}' as {prefix}_level, string({column or 'null'}) as {prefix}_id)")
-            for level, column in levels.items()
-        ]
-        frame = frame.select("*", F.inline(F.array(*groups)))
+        groups = ", ".join(f"'{level}', string({ids or 'null'})" for level, ids in levels.items())
+        copies = f"stack({len(levels)}, {groups}) as ({prefix}_level, {prefix}_id)"
+        frame = frame.selectExpr("*", copies)
     return frame

@@ -41,10 +41,8 @@ def nearest_neighbours(
     def nearest_cells(vector: pa.Array) -> pa.Array:
         return pa.array(list(centres_by_distance(as_matrix(vector), centres)[:, :n_probes]))
 
-    if len(centres) > 1:
-        placed = checkpoint(points.withColumn("cells", nearest_cells("vector")))
-    else:
-        placed = points.withColumn("cells", F.array(F.lit(0)))
+    cells = nearest_cells("vector") if len(centres) > 1 else F.array(F.lit(0))
+    placed = checkpoint(points.withColumn("cells", cells))
     # Of equal vectors, any beyond n + 1 could only tie with those kept.
     members = first_n(placed, ["id"], n + 1, "copy_no", by=["vector"])
     candidates = _search_cells(
@@ -122,4 +120,5 @@ def _search_cells(queries: DataFrame, members: DataFrame, n: int) -> DataFrame:
         .groupBy("cell", "query_shard", "member_shard")
         for side, other in (("query", "member"), ("member", "query"))
     )
-    return asking.cogroup(offered).applyInArrow(search, "id string, neighbour_id string, score double")
+    schema = "id string, neighbour_id string, score double"
+    return asking.cogroup(offered).applyInArrow(search, schema)

@@ -85,7 +85,7 @@ def compare_stores(
 
 
 def _seat_stores(stores: DataFrame, panel_stores: int) -> tuple[DataFrame, int, int]:
-    """Each store's ``panel`` and ``slot`` in it, the number of panels, and the largest one's size."""
+    """Each store's ``panel`` and ``slot`` in it, the number of panels, and their greatest size."""
     n_panels = max(1, math.ceil(stores.count() / panel_stores))
     seats = stores.select("store_id", F.pmod(F.xxhash64("store_id"), n_panels).alias("panel"))
     slot = F.row_number().over(Window.partitionBy("panel").orderBy("store_id")) - 1

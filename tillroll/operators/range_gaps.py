@@ -12,7 +12,7 @@ from tillroll.operators.ranking import first_n, with_total_above
 def best_missing_items(
     carried: DataFrame, catalogue: DataFrame, score: str, n: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each store, the ``catalogue`` rows that it lacks and that rank among the top ``n`` of those.
+    """For each store, the top ``n`` by ``score`` of the ``catalogue`` rows that it lacks.
 
     ``carried`` has one row per group ``by``, store and item, and ``catalogue`` one per group and
     item. Both are read several times, so they should be checkpointed. Adds ``gap_rank``.

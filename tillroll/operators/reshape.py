@@ -41,6 +41,14 @@ def all_days(wide: DataFrame) -> range:
     return first_days(max(numbers))
 
 
+def last_days(wide: DataFrame, n_days: int) -> range:
+    """The table's last ``n_days`` day numbers; an error if it has fewer."""
+    days = all_days(wide)
+    if len(days) < n_days:
+        raise ValueError(f"This job needs {n_days} days of sales; the table has {len(days)}")
+    return days[-n_days:]
+
+
 def id_columns(wide: DataFrame) -> list[str]:
     """The columns that aren't days, in the table's order."""
     return [name for name in wide.columns if not DAY_COLUMN.fullmatch(name)]

@@ -1,4 +1,4 @@
-"""Completeness of the feed of sales reports."""
+"""Days for which a whole store's figures are missing, from the feed or from the wide table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.literals import lookup_table
 from tillroll.operators.reshape import all_days, day_label, pack_days
 from tillroll.operators.runs import consecutive_runs
+from tillroll.operators.series import sum_by_day
 from tillroll.sources.tables import RetailTables
 
 
@@ -34,7 +35,26 @@ def silent_spells(
     missing = trading.withColumn(
         "day_no", F.expr(f"explode(sequence({expected[0]}, {expected[-1]}))")
     ).join(reported, ["store_id", "day_no"], "left_anti")
-    runs = consecutive_runs(missing, ["store_id"], "day_no")
+    return _store_runs(missing)
+
+
+def unknown_spells(units: DataFrame) -> DataFrame:
+    """The runs of days on which every cell of a store is null.
+
+    The revenue report takes such a day for one without sales, and it voids all the store's totals
+    in the best-seller report.
+    """
+    known = units.where("store_id is not null")
+    unknown_days = (
+        sum_by_day(known, all_days(units), ["store_id"], net=True)
+        .selectExpr("store_id", "posexplode_outer(units) as (position, net_units)")
+        .where("net_units is null")
+    )
+    return _store_runs(unknown_days.withColumn("day_no", F.col("position") + 1))
+
+
+def _store_runs(store_days: DataFrame) -> DataFrame:
+    runs = consecutive_runs(store_days, ["store_id"], "day_no")
     return runs.toDF("store_id", "first_day", "last_day", "n_days")
 
 
@@ -42,3 +62,8 @@ def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the feed's eight weeks on which a trading store sent nothing."""
     tables = RetailTables(spark, data_dir)
     return silent_spells(tables.units, tables.unit_reports)
+
+
+def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the sales table for which nothing is known of a store."""
+    return unknown_spells(RetailTables(spark, data_dir).units)

@@ -3,13 +3,16 @@
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR
 from tillroll.sources.tables import RetailTables
 
-NORMAL_FORM = f"translate(trim(spelling), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+def normal_form(column: str) -> Column:
+    """An id without outer spaces and with a-z in upper case. Other letters stay as they are."""
+    return F.translate(F.trim(column), ascii_lowercase, ascii_uppercase)
 
 
 def spelling_variants(*tables: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def spelling_variants(*tables: DataFrame) -> DataFrame:
         .where("spelling is not null")
         .groupBy("id_column", "spelling")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("normal_form", F.expr(NORMAL_FORM))
+        .withColumn("normal_form", normal_form("spelling"))
     )
     disputed = (
         spellings.groupBy("id_column", "normal_form")

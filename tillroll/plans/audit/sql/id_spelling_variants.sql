@@ -1,14 +1,8 @@
 -- The spellings of ids that have several, with the most frequent one.
-WITH pairs AS (
-    SELECT store_id, item_id FROM daily_units UNION ALL SELECT store_id, item_id FROM sell_prices
-),
-spellings AS (
-    SELECT id_column, spelling,
-           translate(trim(spelling, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
-               AS normal_form,
-           count(*) AS n_rows
-    FROM pairs UNPIVOT (spelling FOR id_column IN (store_id, item_id)) GROUP BY id_column, spelling
+WITH counted AS (
+    SELECT id_column, spelling, normal_form, count(*) AS n_rows
+    FROM spellings JOIN normal_forms USING (spelling) GROUP BY ALL
 )
 SELECT *, first_value(spelling) OVER (
     PARTITION BY id_column, normal_form ORDER BY n_rows DESC, spelling) AS preferred
-FROM spellings QUALIFY count(*) OVER (PARTITION BY id_column, normal_form) > 1
+FROM counted QUALIFY count(*) OVER (PARTITION BY id_column, normal_form) > 1

@@ -1,13 +1,14 @@
-"""What a store doesn't sell but should: its state's best sellers, and items that suit its taste."""
+"""What a store should start selling: its state's best sellers, and items that suit its taste."""
 
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
 from tillroll.keys import PAIR
+from tillroll.operators.joins import splittable
 from tillroll.operators.numbering import with_row_key
 from tillroll.operators.range_gaps import best_missing_items
 from tillroll.operators.ranking import first_n
@@ -39,12 +40,6 @@ class TasteModel(NamedTuple):
     stores: DataFrame
     items: DataFrame
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``predicted_daily_units`` to the rows whose store and item the model knows."""
-        known = pairs.join(self.stores, "store_id").join(self.items, "item_id")
-        predicted = f"exp(store_effect + item_effect + {TASTE_MATCH}) as predicted_daily_units"
-        return known.selectExpr(*pairs.columns, predicted)
-
 
 def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteModel:
     """Fit a ``TasteModel`` to checkpointed ``selling_spans``.
@@ -53,7 +48,7 @@ def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteMod
     items, and is factorised by alternating least squares.
     """
 
-    def effect(unexplained: str, name: str):
+    def effect(unexplained: str, name: str) -> Column:
         return F.expr(f"sum({unexplained}) / (count(*) + {EFFECT_SHRINKAGE})").alias(name)
 
     rates = spans.selectExpr(*PAIR, "ln(units / days_on_sale) as log_rate")
@@ -61,7 +56,7 @@ def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteMod
     rates = rates.withColumn("log_rate", F.col("log_rate") - average)
     rough_items = rates.groupBy("item_id").agg(effect("log_rate", "item_effect"))
     stores = (
-        rates.join(rough_items, "item_id")
+        rates.join(splittable(rough_items), "item_id")
         .groupBy("store_id")
         .agg(effect("log_rate - item_effect", "store_effect"))
     )
@@ -81,14 +76,11 @@ def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteMod
     factors = als.setNumBlocks(spans.sparkSession.sparkContext.defaultParallelism).fit(
         checkpoint(residuals)
     )
-    return TasteModel(
-        stores=checkpoint(
-            stores.join(factors.userFactors.toDF("user", "taste"), "user").select(
-                "store_id", (F.col("store_effect") + average).alias("store_effect"), "taste"
-            )
-        ),
-        items=checkpoint(items.join(factors.itemFactors.toDF("item", "traits"), "item").drop("item")),
+    tastes = stores.join(factors.userFactors.toDF("user", "taste"), "user").select(
+        "store_id", (F.col("store_effect") + average).alias("store_effect"), "taste"
     )
+    traits = items.join(factors.itemFactors.toDF("item", "traits"), "item").drop("item")
+    return TasteModel(checkpoint(tastes), checkpoint(traits))
 
 
 def best_new_items(model: TasteModel, carried: DataFrame, n_items: int = 5) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR
+from tillroll.operators.joins import splittable
 from tillroll.operators.series import selling_spans
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
@@ -25,14 +26,12 @@ def fitted_effects(units: DataFrame, tolerance: float = 0.001, max_sweeps: int =
     cells = checkpoint(selling_spans(units).select(*PAIR, "units", "days_on_sale"))
     stores = cells.select("store_id").distinct().withColumn("store_factor", F.lit(1.0))
     for _ in range(max_sweeps):
-        items = (
-            cells.join(stores, "store_id")
-            .groupBy("item_id")
-            .agg(F.expr("sum(units) / sum(days_on_sale * store_factor)").alias("item_factor"))
+        scaled = cells.join(stores, "store_id")
+        items = scaled.groupBy("item_id").agg(
+            F.expr("sum(units) / sum(days_on_sale * store_factor)").alias("item_factor")
         )
         fitted = (
-            cells.join(stores, "store_id")
-            .join(items, "item_id")
+            scaled.join(splittable(items), "item_id")
             .select(*cells.columns, "store_factor", "item_factor")
             .withColumn("expected_units", F.expr("days_on_sale * store_factor * item_factor"))
         )
@@ -45,7 +44,7 @@ def fitted_effects(units: DataFrame, tolerance: float = 0.001, max_sweeps: int =
         )
         if progress.get["error"] < tolerance:
             return fitted
-    raise ConvergenceError(f"Store totals are still over {tolerance:.2%} off after {max_sweeps} sweeps")
+    raise ConvergenceError(f"Store totals are over {tolerance:.2%} off after {max_sweeps} sweeps")
 
 
 def store_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:

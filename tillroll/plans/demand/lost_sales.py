@@ -71,7 +71,7 @@ def stock_outs(
 
 
 def _gaps_with_surroundings(series: DataFrame) -> DataFrame:
-    """Gaps of three usual intervals between sales or more, and the sales on the days around them."""
+    """Gaps of three usual intervals between sales or more, and the sales around them."""
     shortest = f"greatest({MIN_SPELL_DAYS}, 3 * (array_max(days) - days[0]) div size(days))"
     start = f"greatest(1, gap.first_day - {NEARBY_DAYS})"
     described = f"""transform({arrays.gaps_between("days", "shortest")}, gap -> struct(

@@ -22,7 +22,7 @@ VARIATION_LIMIT = 49
 
 
 def best_spans(series: DataFrame, n_days: int = 100) -> DataFrame:
-    """Each series' best ``n_days`` in a row, the earliest of equals, beside its first ``n_days``."""
+    """Each series' best ``n_days`` in a row, the earliest of equals, beside its first ones."""
 
     @F.arrow_udf("start_day int, peak_units bigint, first_units bigint")
     def best_span(units: pa.Array) -> pa.Array:
@@ -38,7 +38,7 @@ def best_spans(series: DataFrame, n_days: int = 100) -> DataFrame:
 
 
 def unlikely_gaps(series: DataFrame, min_days: int = 7, min_expected_units: int = 10) -> DataFrame:
-    """Long runs without a sale, between two sales, in which the series' usual rate promised many."""
+    """Long runs without a sale, between two sales, in which the usual rate promised many."""
     return (
         series.selectExpr(
             *PAIR, f"{arrays.selling_days('units')} as days", f"{arrays.total('units')} as total"
@@ -51,18 +51,17 @@ def unlikely_gaps(series: DataFrame, min_days: int = 7, min_expected_units: int
         )
         .withColumn("n_days", F.expr("last_day - first_day + 1"))
         .where(f"{arrays.exact('total')} * n_days >= {min_expected_units} * span")
-        .selectExpr(
-            *PAIR, "first_day", "last_day", "n_days", "double(total) * n_days / span as expected_units"
-        )
+        .withColumn("expected_units", F.expr("double(total) * n_days / span"))
+        .drop("total", "span")
     )
 
 
 def spikes(
     series: DataFrame, prior_days: int = 28, min_units: int = 10, deviations: int = 5
 ) -> DataFrame:
-    """Days more than ``deviations`` standard deviations above a positive mean of the days before."""
-    large_days = f"""array_remove(
-        transform(units, (sold, i) -> if(sold >= {min_units} and i >= {prior_days}, i + 1, 0)), 0)"""
+    """Days more than ``deviations`` standard deviations above the prior days' positive mean."""
+    large = f"sold >= {min_units} and i >= {prior_days}"
+    large_days = f"array_remove(transform(units, (sold, i) -> if({large}, i + 1, 0)), 0)"
     with_prior = f"""transform({large_days}, day_no -> struct(
         day_no as day_no,
         units[day_no - 1] as sold,
@@ -73,7 +72,8 @@ def spikes(
         .withColumn("total", F.expr(arrays.total("prior")))
         .withColumn("excess", F.expr(f"{prior_days} * sold - total"))
         .withColumn("spread", F.expr(arrays.scaled_variance("prior")))
-        .where(f"total > 0 and excess > 0 and {arrays.exact('excess')} * excess > {deviations**2} * spread")
+        .where("total > 0 and excess > 0")
+        .where(f"{arrays.exact('excess')} * excess > {deviations**2} * spread")
         .selectExpr(
             *PAIR,
             "day_no",
@@ -85,7 +85,7 @@ def spikes(
 
 
 def demand_classes(series: DataFrame) -> DataFrame:
-    """Each series as smooth, erratic, intermittent or lumpy, by how often and how evenly it sells."""
+    """Each series as smooth, erratic, intermittent or lumpy, by how often and evenly it sells."""
     frequent = f"100 * span < {INTERVAL_LIMIT} * (selling_days - 1)"
     even = f"100 * spread < {VARIATION_LIMIT} * {arrays.exact('total')} * total"
     span = f"{arrays.last_selling_day('units')} - {arrays.first_selling_day('units')}"
@@ -111,9 +111,10 @@ def demand_classes(series: DataFrame) -> DataFrame:
 
 
 def cohort_ageing(series: DataFrame, calendar: SalesCalendar, period_days: int = 28) -> DataFrame:
-    """Series by quarter of their first sale: how many sell, and how much, in each full period since.
+    """Series by quarter of their first sale: how many sell, and how much, in each later period.
 
-    Those that sold in the table's first period were on sale before it, and are left out.
+    Only full periods count. Series that sold in the table's first period were on sale before it,
+    and are left out.
     """
     n_periods = f"int((size(units) - launch + 1) div {period_days})"
     period_units = arrays.span_total("units", f"launch + {period_days} * age", period_days)

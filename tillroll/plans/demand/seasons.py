@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
+from tillroll.functions.literals import constant
 from tillroll.keys import KNOWN_PAIR, PAIR
 from tillroll.operators.reshape import all_days, day_cells
 from tillroll.sources.calendar import SalesCalendar
@@ -61,9 +62,12 @@ def cluster_profiles(
         F.count("*").alias("n_series"), mean_profile.alias("mean_profile")
     )
     summary.write.parquet(summary_path)
-    means = F.broadcast(profiles.sparkSession.read.schema(summary.schema).parquet(summary_path))
+    written = profiles.sparkSession.read.schema(summary.schema).parquet(summary_path)
+    means = dict(written.select("cluster_no", "mean_profile").take(n_clusters))
+    by_number = constant([means.get(number) for number in range(n_clusters)], "array<double>")
     distance = f"sqrt({arrays.squared_distance('profile', 'mean_profile')}) as distance"
-    return assigned.join(means, "cluster_no").selectExpr(*PAIR, "cluster_no", distance)
+    with_means = assigned.withColumn("mean_profile", by_number[F.col("cluster_no")])
+    return with_means.selectExpr(*PAIR, "cluster_no", distance)
 
 
 def seasonal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

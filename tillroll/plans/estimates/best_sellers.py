@@ -20,8 +20,8 @@ def summarise_items(sales: DataFrame, n_counters: int) -> DataFrame:
     """Reduce each task's rows ``sales_year, item_id, units`` to ``n_counters`` items a year.
 
     Whenever a year has more, all its counts are lowered by the first that doesn't fit. Over all
-    tasks an item loses at most the share 1 / (n_counters + 1) of its year's units, in any row order.
-    The units taken off are kept under a null item, so that each year's total stays exact.
+    tasks an item loses at most the share 1 / (n_counters + 1) of its year's units, in any row
+    order. The units taken off are kept under a null item, so that each year's total stays exact.
     """
 
     def shrink(counts: pa.Table) -> Iterator[pa.Table]:
@@ -40,8 +40,9 @@ def summarise_items(sales: DataFrame, n_counters: int) -> DataFrame:
         summary = []
         for batch in batches:
             rows = pa.concat_tables([*summary, pa.table(batch)], promote_options="default")
-            counts = rows.group_by(["sales_year", "item_id"], use_threads=False)
-            summary = list(shrink(counts.aggregate([("units", "sum")]).rename_columns(rows.schema.names)))
+            by_item = rows.group_by(["sales_year", "item_id"], use_threads=False)
+            counts = by_item.aggregate([("units", "sum")]).rename_columns({"units_sum": "units"})
+            summary = list(shrink(counts))
         for part in summary:
             yield from part.to_batches()
 

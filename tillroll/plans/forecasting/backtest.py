@@ -4,29 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
-from tillroll.operators.reshape import all_days
+from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
+from tillroll.plans.forecasting.holdout import ACTUALS, HORIZON, YEAR, sold_in_last
 from tillroll.sources.calendar import DAYS_PER_WEEK
 from tillroll.sources.tables import RetailTables
 
-HORIZON = 28
-YEAR = 52 * DAYS_PER_WEEK
-
 # Each baseline's forecasts for the horizon, from the array `units` up to position `cutoff`.
 BASELINES = {
     "last_week": f"flatten(array_repeat(slice(units, cutoff - 6, 7), {HORIZON // DAYS_PER_WEEK}))",
-    "mean_28": f"array_repeat({arrays.span_total('units', 'cutoff - 27', 28)} / 28, {HORIZON})",
+    "mean_28": f"array_repeat({sold_in_last(28)} / 28, {HORIZON})",
     "last_year": f"slice(units, cutoff + 1 - {YEAR}, {HORIZON})",
 }
-ACTUALS = f"slice(units, cutoff + 1, {HORIZON})"
-
-
-def last_days(units: DataFrame, n_days: int) -> range:
-    """The table's last ``n_days`` day numbers; an error if it has fewer."""
-    days = all_days(units)
-    if len(days) < n_days:
-        raise ValueError(f"This forecast needs {n_days} days of sales; the table has {len(days)}")
-    return days[-n_days:]
 
 
 def baseline_scores(units: DataFrame, n_periods: int = 3) -> DataFrame:
@@ -40,11 +29,11 @@ def baseline_scores(units: DataFrame, n_periods: int = 3) -> DataFrame:
 
     def squared_changes(first_day: str, last_day: str) -> str:
         n_changes = f"greatest({last_day} - {first_day}, 0)"
-        return arrays.squared_distance(
-            f"slice(units, {first_day}, {n_changes})", f"slice(units, {first_day} + 1, {n_changes})"
-        )
+        days, next_days = (f"slice(units, {first_day} + {shift}, {n_changes})" for shift in (0, 1))
+        return arrays.squared_distance(days, next_days)
 
     later_changes = squared_changes(f"greatest(launch, {first_cutoff})", "cutoff")
+    scale = f"try_divide(early_changes + {later_changes}, cutoff - launch) as scale"
     errors = ", ".join(
         f"'{method}', {arrays.squared_distance(forecasts, ACTUALS)} / {HORIZON}"
         for method, forecasts in BASELINES.items()
@@ -54,8 +43,8 @@ def baseline_scores(units: DataFrame, n_periods: int = 3) -> DataFrame:
         .withColumn("launch", F.expr(arrays.first_selling_day("units")))
         .withColumn("early_changes", F.expr(squared_changes("launch", str(first_cutoff))))
         .withColumn("cutoff", F.expr(f"explode(array({cutoffs}))"))
-        .withColumn("scale", F.expr(f"try_divide(early_changes + {later_changes}, cutoff - launch)"))
-        .selectExpr("store_id", "cutoff", "scale", f"explode(map({errors})) as (method, error)")
+        .selectExpr("store_id", "cutoff", scale, f"map({errors}) as errors")
+        .selectExpr("*", "explode_outer(errors) as (method, error)")
         .withColumn("score", F.expr("sqrt(try_divide(error, scale))"))
         .groupBy("store_id", F.col("cutoff").alias("cutoff_day"), "method")
         .agg(F.count("score").alias("n_series"), F.avg("score").alias("mean_score"))

@@ -6,9 +6,6 @@ serves large and small sellers alike. A ridge penalty keeps the forecast near th
 evidence is weak. The table's last 28 days are held out.
 """
 
-import logging
-from typing import NamedTuple
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,18 +15,18 @@ from tillroll.functions import arrays
 from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
 from tillroll.operators.joins import never_broadcast
+from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
 from tillroll.operators.weekly_prices import price_histories
-from tillroll.plans.forecasting.backtest import ACTUALS, HORIZON, YEAR, last_days
+from tillroll.plans.forecasting.holdout import ACTUALS, HORIZON, YEAR, report_scores, sold_in_last
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
 
-log = logging.getLogger(__name__)
-
 QUARTER = 13 * DAYS_PER_WEEK
 USUAL_WEEKS = 8
 USUAL_DAYS = USUAL_WEEKS * DAYS_PER_WEEK
+SEASON_DAYS = 6 * DAYS_PER_WEEK
 LOOKBACK_DAYS = YEAR + USUAL_DAYS
 RIDGE_PENALTY = 0.3
 # A price that more than halves or doubles is taken for a typing error.
@@ -40,78 +37,53 @@ FEATURES = {
     "last quarter against the mean": "mean_quarter - mean_28",
     "last year against the mean, while selling": "if(mean_28 > 0, mean_year - mean_28, 0)",
     "return after four weeks without sales": "if(mean_28 = 0, mean_quarter, 0)",
-    "the series' own weekday pattern": "weekday_excess[ahead % 7]",
+    "the series' own weekday pattern": "by_weekday[ahead % 7] - mean_weekday",
     "the season a year ago": "level * season",
     "price move": f"if(abs(price_move) < {MAX_LOG_PRICE_MOVE}, level * price_move, 0)",
     "price withdrawn": "if(usual_log_price is not null and price_move is null, level, 0)",
     "event day": "if(day.is_event, level, 0)",
     **{f"weekday {n}": f"level * (int(day.weekday_no = {n}) - 1 / 7)" for n in range(1, 8)},
 }
-
-
-class HeldOutForecast(NamedTuple):
-    """The forecast rows, and the mean squared errors of the model and of two baselines."""
-
-    rows: DataFrame
-    errors: dict[str, float | None]
+# Noise grows with the level. Unweighted, a few staples would decide the fit.
+WEIGHT = "pow(1 + greatest(level, mean_year), -1.5)"
 
 
 def forecast_demand(
     units: DataFrame,
     calendar: SalesCalendar,
     prices: DataFrame,
-    model_path: str,
+    path: str,
     training_periods: int = 6,
-) -> HeldOutForecast:
-    """Train on the periods before the last, save to a new ``model_path``, and forecast from there."""
+) -> DataFrame:
+    """``actual_units`` and ``forecast_units`` of every series on each of the last 28 days.
+
+    The model is trained on the periods before them, saved under the new folder ``path``, and used
+    from there. Its mean squared error and that of two baselines are reported beside it.
+    """
     days = last_days(units, LOOKBACK_DAYS + (training_periods + 1) * HORIZON)
     *training_cutoffs, last_cutoff = range(LOOKBACK_DAYS, len(days), HORIZON)
     recent_prices = prices.where(F.col("week") >= calendar.day(days[YEAR]).week)
     histories = never_broadcast(price_histories(recent_prices, calendar))
     series = checkpoint(daily_series(units, days).join(histories, list(PAIR), "left"))
 
-    held_out = _examples(series, calendar, days, [last_cutoff])
+    held_out = _examples(series, _periods(calendar, days, [last_cutoff]))
     if series.isEmpty():
         predicted = held_out.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(
             regParam=RIDGE_PENALTY, fitIntercept=False, solver="normal", weightCol="weight"
         )
-        regression.fit(_examples(series, calendar, days, training_cutoffs)).save(model_path)
-        predicted = LinearRegressionModel.load(model_path).transform(held_out)
+        training = _examples(series, _periods(calendar, days, training_cutoffs))
+        regression.fit(training).save(f"{path}/model")
+        predicted = LinearRegressionModel.load(f"{path}/model").transform(held_out)
 
     scored = predicted.withColumn("model", F.expr("greatest(mean_28 + prediction, 0D)"))
-    errors = scored.selectExpr(
-        *[f"avg(pow({name} - actual_units, 2)) as {name}" for name in ("model", "last_week", "mean_28")]
-    ).first()
-    log.info("Held-out mean squared error: model %s, last week %s, 28-day mean %s", *errors)
-    rows = scored.selectExpr(*PAIR, "day.day_no", "actual_units", "model as forecast_units")
-    return HeldOutForecast(rows, errors.asDict())
-
-
-def _examples(
-    series: DataFrame, calendar: SalesCalendar, days: range, cutoffs: list[int]
-) -> DataFrame:
-    """One row per series, cut-off and day ahead. Cut-offs are positions in the series' arrays."""
-    return (
-        _state_at_cutoff(series.select("*", F.inline(_periods(calendar, days, cutoffs))))
-        .selectExpr("*", "posexplode_outer(days_ahead) as (ahead, day)")
-        .selectExpr(
-            "*",
-            "actuals[ahead] as actual_units",
-            "final_week[ahead % 7] as last_week",
-            "(mean_28 + mean_quarter) / 2 as level",
-            "ln(coming_prices[ahead]) - usual_log_price as price_move",
-        )
-        .withColumns(
-            {
-                "features": array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")),
-                "label": F.expr("actual_units - mean_28"),
-                # Noise grows with the level. Unweighted, a few staples would decide the fit.
-                "weight": F.expr("pow(1 + greatest(level, mean_year), -1.5)"),
-            }
-        )
-    )
+    errors = {
+        f"{method}_error": f"avg(pow({method} - actual_units, 2))"
+        for method in ("model", "last_week", "mean_28")
+    }
+    report_scores(scored, path, errors)
+    return scored.selectExpr(*PAIR, "day.day_no", "actual_units", "model as forecast_units")
 
 
 def _periods(calendar: SalesCalendar, days: range, cutoffs: list[int]) -> Column:
@@ -138,37 +110,59 @@ def _periods(calendar: SalesCalendar, days: range, cutoffs: list[int]) -> Column
     return constant(periods, f"struct<cutoff int, usual_from int, days_ahead {ahead}>")
 
 
+def _examples(series: DataFrame, periods: Column) -> DataFrame:
+    """One row per series, cut-off and day ahead, with ``features``, ``label`` and ``weight``."""
+    return (
+        _state_at_cutoff(series.select("*", F.inline(periods)))
+        .selectExpr("*", "posexplode_outer(days_ahead) as (ahead, day)")
+        .selectExpr(
+            "*",
+            "actuals[ahead] as actual_units",
+            "final_week[ahead % 7] as last_week",
+            "(mean_28 + mean_quarter) / 2 as level",
+            "ln(coming_prices[ahead]) - usual_log_price as price_move",
+        )
+        .withColumns(
+            {
+                "features": array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")),
+                "label": F.expr("actual_units - mean_28"),
+                "weight": F.expr(WEIGHT),
+            }
+        )
+    )
+
+
 def _state_at_cutoff(periods: DataFrame) -> DataFrame:
     """What is known of a series at a cut-off, and the ``actuals`` that followed."""
 
-    def sold_in_last(n_days: int, until: str = "cutoff") -> str:
-        return arrays.span_total("units", f"{until} - {n_days - 1}", n_days)
-
     def mean_since_launch(n_days: int) -> str:
         return f"{sold_in_last(n_days)} / greatest(28, least({n_days}, cutoff - launch + 1))"
 
-    ahead_a_year_ago = f"({sold_in_last(42, f'cutoff + 42 - {YEAR}')} / 42 + 0.5)"
-    usual_a_year_ago = f"({sold_in_last(USUAL_DAYS, f'cutoff - {YEAR}')} / {USUAL_DAYS} + 0.5)"
-    season = f"ln(greatest(0.5, least(2, {ahead_a_year_ago} / {usual_a_year_ago})))"
-    on_weekday = arrays.total(f"transform(sequence(cutoff - {QUARTER} + k, cutoff - 1, 7), i -> units[i])")
-    usual_logs = "transform(usual_prices, price -> ln(price))"
+    def rate_a_year_ago(n_days: int, until: str) -> str:
+        """Half a unit a day is added, so that thin series get almost no season."""
+        return f"({sold_in_last(n_days, f'{until} - {YEAR}')} / {n_days} + 0.5)"
+
+    coming = rate_a_year_ago(SEASON_DAYS, f"cutoff + {SEASON_DAYS}")
+    season = f"ln(greatest(0.5, least(2, {coming} / {rate_a_year_ago(USUAL_DAYS, 'cutoff')})))"
+    same_weekday = f"transform(sequence(cutoff - {QUARTER} + k, cutoff - 1, 7), i -> units[i])"
     return periods.selectExpr(
         "*",
         f"{arrays.first_selling_day('slice(units, 1, cutoff)')} as launch",
-        f"transform(sequence(0, 6), k -> {on_weekday} / 13) as by_weekday",
-        f"array_compact(slice(prices, usual_from + 1, {USUAL_WEEKS})) as usual_prices",
+        f"transform(sequence(0, 6), k -> {arrays.total(same_weekday)} / 13) as by_weekday",
+        f"transform(array_compact(slice(prices, usual_from + 1, {USUAL_WEEKS})), p -> ln(p)) logs",
     ).selectExpr(
         *PAIR,
         "days_ahead",
+        "by_weekday",
         f"{ACTUALS} as actuals",
         "slice(units, cutoff - 6, 7) as final_week",
         f"{sold_in_last(7)} / 7 as mean_7",
         f"{sold_in_last(28)} / 28 as mean_28",
         f"{mean_since_launch(QUARTER)} as mean_quarter",
         f"{mean_since_launch(YEAR)} as mean_year",
-        f"transform(by_weekday, mean -> mean - {arrays.float_total('by_weekday')} / 7) as weekday_excess",
+        f"{arrays.float_total('by_weekday')} / 7 as mean_weekday",
         f"if(cutoff - launch >= {YEAR}, {season}, 0) as season",
-        f"try_divide({arrays.float_total(usual_logs)}, size(usual_prices)) as usual_log_price",
+        f"try_divide({arrays.float_total('logs')}, size(logs)) as usual_log_price",
         "transform(days_ahead, day -> prices[day.week_no]) as coming_prices",
     )
 
@@ -176,5 +170,5 @@ def _state_at_cutoff(periods: DataFrame) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store and item's forecast for the last 28 days, beside what it really sold."""
     tables = RetailTables(spark, data_dir)
-    model_path = scratch_path(spark, "demand-model")
-    return forecast_demand(tables.units, tables.calendar, tables.prices, model_path).rows
+    path = scratch_path(spark, "demand-model")
+    return forecast_demand(tables.units, tables.calendar, tables.prices, path)

@@ -13,8 +13,9 @@ from tillroll.functions import arrays
 from tillroll.keys import PAIR
 from tillroll.operators.hierarchy import NODE, PARENT_IDS, at_every_level
 from tillroll.operators.joins import join_groups
+from tillroll.operators.reshape import last_days
 from tillroll.operators.series import sum_by_day
-from tillroll.plans.forecasting.backtest import YEAR, last_days
+from tillroll.plans.forecasting.holdout import YEAR
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
@@ -52,14 +53,15 @@ def coherent_forecasts(units: DataFrame, calendar: SalesCalendar, n_weeks: int =
         .groupBy(*node_week)
         .agg(*[F.sum(name).alias(name) for name in (*inputs, "leaf_forecast")])
         .withColumn("base_forecast", F.expr(BASE_FORECAST))
-        .selectExpr(*node_week, "base_forecast", "try_divide(base_forecast, leaf_forecast) as ratio")
+        .withColumn("ratio", F.try_divide("base_forecast", "leaf_forecast"))
+        .select(*node_week, "base_forecast", "ratio")
     )
     combined = (
         join_groups(at_every_level(leaves.where("leaf_forecast > 0")), nodes, node_week)
         .groupBy(*leaf, "weeks_ahead")
         .agg(F.expr("avg(leaf_forecast * ratio)").alias("forecast"))
     )
-    reconciled = at_every_level(combined).groupBy(*node_week).agg(F.sum("forecast").alias("forecast"))
+    reconciled = at_every_level(combined).groupBy(*node_week).agg(F.sum("forecast").alias("total"))
     return (
         join_groups(nodes, reconciled, node_week, "left")
         .withColumn("first_day", days.stop + DAYS_PER_WEEK * (F.col("weeks_ahead") - 1))
@@ -67,7 +69,7 @@ def coherent_forecasts(units: DataFrame, calendar: SalesCalendar, n_weeks: int =
             *node_week,
             calendar.date_of("first_day").alias("week_start"),
             "base_forecast",
-            F.coalesce("forecast", F.lit(0.0)).alias("reconciled_forecast"),
+            F.coalesce("total", F.lit(0.0)).alias("reconciled_forecast"),
         )
     )
 

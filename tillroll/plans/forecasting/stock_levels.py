@@ -1,8 +1,6 @@
 """The stock that covers the next 28 days of demand with a given probability."""
 
-import logging
 from statistics import NormalDist
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,77 +8,71 @@ from pyspark.sql import functions as F
 from tillroll.functions import arrays
 from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
+from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
-from tillroll.plans.forecasting.backtest import ACTUALS, HORIZON, last_days
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.forecasting.holdout import ACTUALS, HORIZON, report_scores, sold_in_last
+from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
 
-log = logging.getLogger(__name__)
-
 LOOKBACK_DAYS = 6 * HORIZON
 # Series are banded by expected units: under 4, under 16, under 64, under 256, and more.
 N_VOLUME_BANDS = 5
+VOLUME_BAND = f"least({N_VOLUME_BANDS - 1}, int(log(4, greatest(expected, 1))))"
 MIN_CASES_PER_BAND = 100
 
 
-class StockPlan(NamedTuple):
-    """The stock levels, the share of held-out totals that they covered, and their pinball loss."""
-
-    rows: DataFrame
-    coverage: float | None
-    loss: float | None
-    loss_of_recent_units: float | None
-
-
-def plan_stock(units: DataFrame, service_level: float = 0.9, training_periods: int = 13) -> StockPlan:
+def plan_stock(
+    units: DataFrame, path: str, service_level: float = 0.9, training_periods: int = 13
+) -> DataFrame:
     """Stock levels for the table's last 28 days, learnt from the periods before them.
 
     A level is the expected demand plus a safety factor times the series' own spread. Demand is
     skewed, so the factor doesn't come from a normal table. It is the quantile of the standardised
     errors that series of like volume had in the training periods.
+
+    The share of held-out totals that were covered is reported in the folder ``path``, with the
+    pinball loss of these levels and of simply stocking the recent units.
     """
     days = last_days(units, LOOKBACK_DAYS + (training_periods + 1) * HORIZON)
     *training_cutoffs, last_cutoff = range(LOOKBACK_DAYS, len(days), HORIZON)
     series = checkpoint(daily_series(units, days))
-    factors = constant(_safety_factors(_outlooks(series, training_cutoffs), service_level), "double")
-    level = F.greatest(F.col("expected") + factors[F.col("band")] * F.col("spread"), F.lit(0.0))
-    rows = _outlooks(series, [last_cutoff]).select(
-        *PAIR, "recent_units", "actual_units", level.alias("stock_level")
-    )
+    factors = _safety_factors(_outlooks(series, training_cutoffs), service_level)
+    margin = constant(factors, "double")[F.col("band")] * F.col("spread")
+    level = F.greatest(F.col("expected") + margin, F.lit(0.0)).alias("stock_level")
+    rows = _outlooks(series, [last_cutoff]).select(*PAIR, "recent_units", "actual_units", level)
 
     def loss(stock: str) -> str:
         short = f"(actual_units - {stock})"
         return f"sum(greatest({service_level}D * {short}, ({service_level}D - 1) * {short}))"
 
-    scores = rows.selectExpr(
-        "avg(int(actual_units <= stock_level))", loss("stock_level"), loss("recent_units")
-    ).first()
-    log.info("Held-out coverage %s and loss %s; stocking the recent units would lose %s", *scores)
-    return StockPlan(rows, *scores)
+    scores = {
+        "coverage": "avg(int(actual_units <= stock_level))",
+        "loss": loss("stock_level"),
+        "loss_of_recent_units": loss("recent_units"),
+    }
+    report_scores(rows, path, scores)
+    return rows
 
 
 def _outlooks(series: DataFrame, cutoffs: list[int]) -> DataFrame:
-    """At each cut-off, the ``expected`` demand and its ``spread`` for the series that are selling."""
-    recent_units = arrays.span_total("units", f"cutoff - {HORIZON - 1}", HORIZON)
+    """At each cut-off, the ``expected`` demand and its ``spread`` for the series that then sell."""
+    launch = f"least({arrays.first_selling_day('past')}, size(past) - {HORIZON - 1})"
     long_run = f"{HORIZON} * {arrays.total('on_sale')} / size(on_sale)"
     daily_variance = f"double({arrays.scaled_variance('on_sale')}) / pow(size(on_sale), 2)"
     return (
-        series.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        series.withColumn("cutoff", F.explode(constant(cutoffs, "int")))
         .selectExpr(
             *PAIR,
             f"slice(units, cutoff - {LOOKBACK_DAYS - 1}, {LOOKBACK_DAYS}) as past",
-            f"{recent_units} as recent_units",
+            f"{sold_in_last(HORIZON)} as recent_units",
             f"{arrays.total(ACTUALS)} as actual_units",
         )
         .where("recent_units > 0")
-        .withColumn(
-            "start", F.expr(f"least({arrays.first_selling_day('past')}, size(past) - {HORIZON - 1})")
-        )
-        .withColumn("on_sale", F.expr("slice(past, start, size(past))"))
+        .withColumn("on_sale", F.expr(f"slice(past, {launch}, size(past))"))
         .withColumn("expected", F.expr(f"(recent_units + {long_run}) / 2"))
         # Day-to-day noise, plus a fifth of the level for how far that may drift.
         .withColumn("spread", F.expr(f"sqrt({HORIZON} * {daily_variance} + pow(expected / 5, 2))"))
-        .withColumn("band", F.expr(f"least({N_VOLUME_BANDS - 1}, int(log(4, greatest(expected, 1))))"))
+        .withColumn("band", F.expr(VOLUME_BAND))
     )
 
 
@@ -99,4 +91,4 @@ def _safety_factors(training: DataFrame, service_level: float) -> list[float]:
 
 def stock_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each selling store and item, the stock that covers 28 days nine times in ten."""
-    return plan_stock(RetailTables(spark, data_dir).units).rows
+    return plan_stock(RetailTables(spark, data_dir).units, scratch_path(spark, "stock-levels"))

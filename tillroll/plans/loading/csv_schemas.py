@@ -32,7 +32,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     observed = (
         data_lines(lines)
         .join(headers.selectExpr("file_name", "size(header) as n_fields"), "file_name")
-        .selectExpr("file_name", "posexplode(if(size(fields) = n_fields, fields, null)) as (i, value)")
+        .selectExpr("*", "posexplode(if(size(fields) = n_fields, fields, null)) as (i, value)")
         .groupBy("file_name", "i")
         .agg(F.count(value).alias("n_values"), F.max(width).alias("width"))
     )

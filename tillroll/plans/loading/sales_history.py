@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.literals import constant
+from tillroll.functions.literals import constant, one_of
 from tillroll.keys import PAIR
 from tillroll.operators.periods import group_days
 from tillroll.operators.reshape import all_days, day_label, only_sales, pack_days
@@ -55,7 +55,9 @@ class SalesHistory:
         return years
 
     def read(self) -> DataFrame:
-        return self._units.sparkSession.read.schema(HISTORY_SCHEMA).parquet(self._folder.path)
+        """The finished years. What a stopped write has left of another one stays out of sight."""
+        stored = self._units.sparkSession.read.schema(HISTORY_SCHEMA).parquet(self._folder.path)
+        return stored.where(~one_of("sales_year", self.unfinished_years()))
 
     def _write_year(self, year: int) -> None:
         days = self._days_by_year[year]

@@ -62,7 +62,8 @@ def shared_price_lists(
         shared, equal = counts
         return spanning_links((shared >= min_shared) & (100 * equal >= min_equal_percent * shared))
 
-    entries = checkpoint(weekly_price_blocks(prices, calendar).withColumnRenamed("prices", "values"))
+    price_blocks = weekly_price_blocks(prices, calendar)
+    entries = checkpoint(price_blocks.withColumnRenamed("prices", "values"))
     stores = checkpoint(entries.select("store_id").distinct())
     feature = ["item_id", "block"]
     links = compare_stores(entries, stores, feature, column_agreements, linked, panel_stores)

@@ -1,4 +1,4 @@
-"""How sales respond to prices: to a cut, to the price in general, and to a neighbour's cut."""
+"""How an item's sales respond to its price: to a cut, and to the price in general."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from tillroll.functions.literals import one_of
 from tillroll.functions.money import to_cents
 from tillroll.keys import PAIR, PRICE_KEY
 from tillroll.operators import blocks
-from tillroll.operators.joins import never_broadcast
 from tillroll.operators.periods import weekly_sales
 from tillroll.operators.reshape import all_days
 from tillroll.operators.weekly_prices import priced_weeks, weekly_price_blocks
@@ -17,8 +16,6 @@ from tillroll.sources.tables import RetailTables
 PRIOR_WEEKS = 4
 MIN_CUT_PERCENT = 10
 NEGLIGIBLE_SLOPE = 1e-9
-# Units added to both sides of a traffic ratio, which pull it towards 1 where sales are thin.
-TRAFFIC_SMOOTHING_UNITS = 20
 
 
 def prices_and_units(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
@@ -96,68 +93,6 @@ def elasticities(traded: DataFrame, min_observations: int = 30) -> DataFrame:
     )
 
 
-def cannibalised_shares(traded: DataFrame, calendar: SalesCalendar, units: DataFrame) -> DataFrame:
-    """For each store and department, the share of the cuts' extra units that its other items lost.
-
-    An item is expected to sell its mean of the four weeks before, scaled by how the steady-priced
-    items of the store's other departments did that week. Beyond that, cut items have a ``gain`` and
-    the department's steady-priced items a ``loss``. A busy week raises the one and lowers the other,
-    so they aren't compared directly. Both are regressed on the ``pull`` of the week's cuts, their
-    depth times their usual units, which is fixed before the week begins. The ratio of the two
-    slopes is the instrumental-variable estimate ``cannibalised_share``.
-
-    The share isn't clipped: a negative one means that cuts drew buyers to the other items too. Read
-    it with its ``standard_error``. Both are null where the cuts didn't raise sales.
-    """
-    departments = units.groupBy(*PAIR).agg(F.min("dept_id").alias("dept_id")).dropna()
-    histories = blocks.concatenate(traded, PAIR, len(calendar.weeks))
-    department_weeks = (
-        compared_weeks(histories.join(never_broadcast(departments), list(PAIR)), calendar)
-        .groupBy("store_id", "dept_id", "week")
-        .agg(
-            F.expr("count_if(is_cut) as n_cuts"),
-            F.expr("sum(if(is_cut, prior_units * ln(prior_price / sell_price), 0)) as pull"),
-            F.expr("sum(if(is_cut, units, 0)) as cut_units"),
-            F.expr("sum(if(is_cut, prior_units, 0)) as cut_prior"),
-            F.expr("sum(if(is_steady, units, 0)) as steady_units"),
-            F.expr("sum(if(is_steady, prior_units, 0)) as steady_prior"),
-        )
-    )
-    sold_elsewhere, usual_elsewhere = (
-        f"(sum({name}) over (partition by store_id, week) - {name} + {TRAFFIC_SMOOTHING_UNITS})"
-        for name in ("steady_units", "steady_prior")
-    )
-    moments = (
-        department_weeks.withColumn("traffic", F.expr(f"{sold_elsewhere} / {usual_elsewhere}"))
-        .withColumn("gain", F.expr("cut_units - traffic * cut_prior"))
-        .withColumn("loss", F.expr("traffic * steady_prior - steady_units"))
-        .groupBy("store_id", "dept_id")
-        .agg(
-            F.count("*").alias("n_weeks"),
-            F.sum("n_cuts").alias("n_cuts"),
-            F.sum("gain").alias("extra_units"),
-            *[F.var_pop(name).alias(f"var_{name}") for name in ("pull", "gain", "loss")],
-            F.covar_pop("pull", "gain").alias("pull_gain"),
-            F.covar_pop("pull", "loss").alias("pull_loss"),
-            F.covar_pop("gain", "loss").alias("gain_loss"),
-        )
-    )
-    residual_variance = "abs(var_loss - 2 * share * gain_loss + share * share * var_gain)"
-    return (
-        moments.where("n_cuts > 0")
-        .withColumn("share", F.expr("if(pull_gain > 0, pull_loss / pull_gain, null)"))
-        .selectExpr(
-            "store_id",
-            "dept_id",
-            "n_cuts",
-            "extra_units",
-            "share * extra_units as cannibalised_units",
-            "share as cannibalised_share",
-            f"try_divide(sqrt({residual_variance} * var_pull / n_weeks), pull_gain) as standard_error",
-        )
-    )
-
-
 def markdown_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price cut of at least 10%, and how unit sales responded."""
     tables = RetailTables(spark, data_dir)
@@ -169,10 +104,3 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price elasticity of every item with at least 30 observed weeks."""
     tables = RetailTables(spark, data_dir)
     return elasticities(prices_and_units(tables.units, tables.calendar, tables.prices))
-
-
-def markdown_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the price cuts' extra sales came from the same store and department."""
-    tables = RetailTables(spark, data_dir)
-    traded = prices_and_units(tables.units, tables.calendar, tables.prices)
-    return cannibalised_shares(traded, tables.calendar, tables.units)

@@ -20,6 +20,7 @@ from tillroll.plans.reports.rankings import (
     top_items,
     top_stores,
 )
+from tillroll.session import persisted
 from tillroll.sources.csv_dataset import CsvDataset, export_dataset
 from tillroll.sources.csv_files import read_csv, write_single_csv
 from tillroll.sources.scratch import scratch_path
@@ -73,17 +74,20 @@ def run_report_job(
     n_stores: int = REPORT_STORES,
     n_items: int = REPORT_ITEMS,
 ) -> None:
-    """Write both reports. All three inputs are checked before either folder is touched."""
+    """Write both reports. They are computed first, so faulty input leaves the last ones intact."""
     started = time.monotonic()
     log.info("Reading the dataset in %s; writing the reports to %s", dataset.path, output.path)
     calendar, prices = dataset.calendar(), dataset.prices()
     # Parsing the wide file is most of the work, so both reports share one pass over it.
-    units = dataset.units(first_days(n_days)).persist()
-    try:
-        output.write_stores(top_stores(units, calendar, prices, n_days, n_stores))
-        output.write_items(top_items(units, n_days, n_items))
-    finally:
-        units.unpersist()
+    with (
+        persisted(dataset.units(first_days(n_days))) as units,
+        persisted(top_stores(units, calendar, prices, n_days, n_stores)) as stores,
+        persisted(top_items(units, n_days, n_items)) as items,
+    ):
+        n_store_lines, n_item_lines = stores.count(), items.count()
+        log.info("The reports list %d stores and %d items", n_store_lines, n_item_lines)
+        output.write_stores(stores)
+        output.write_items(items)
     log.info("Wrote both reports in %.1f s", time.monotonic() - started)
 
 
@@ -110,7 +114,7 @@ def sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the yearly reports over what a standard run left when it stopped after its first write."""
+    """Run the yearly reports over the output of a standard run that stopped half-way."""
     dataset, output = _workspace(spark, data_dir)
     units = dataset.units(first_days(REPORT_DAYS))
     output.write_stores(top_stores(units, dataset.calendar(), dataset.prices()))

@@ -32,7 +32,7 @@ def trailing_means(units: DataFrame, lengths: Sequence[int] = (7, 28)) -> DataFr
 
 
 def weekday_indexes(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
-    """Units of each store and category by weekday, and that weekday's mean over the overall mean."""
+    """Units of each store and category by weekday, and its mean over the overall mean."""
     days = all_days(units)
     group = ("store_id", "cat_id")
     weekdays = [

@@ -88,7 +88,7 @@ def department_leaders(units: DataFrame, calendar: SalesCalendar, n_items: int =
 
 
 def weeks_in_the_lead(units: DataFrame, calendar: SalesCalendar, n_items: int = 2) -> DataFrame:
-    """How often, when, and how long in a row each item was among its store's weekly best sellers."""
+    """How often, when and how long in a row an item was among its store's weekly best sellers."""
     sold = weekly_sales(units.where(KNOWN_PAIR), calendar, all_days(units), "week_no")
     weekly = blocks.unpack(sold, "week_no").where("units > 0")
     leaders = top_n(weekly, "units", n_items, "item_rank", by=["week_no", "store_id"])

@@ -12,7 +12,7 @@ from tillroll.functions.money import to_amount
 from tillroll.keys import PAIR
 from tillroll.operators.periods import group_days
 from tillroll.operators.ranking import rank_all
-from tillroll.operators.reshape import all_days
+from tillroll.operators.reshape import all_days, chunks, last_days
 from tillroll.operators.revenue import total_revenue, weekly_earnings
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
@@ -96,14 +96,12 @@ def revenue_bridge(
     effects of the items sold in both periods, is the current revenue. The volume effect values the
     change in units at the base period's mean price; the price effect is the rest.
     """
-    history = all_days(units)
-    if len(history) < 2 * period_days:
-        raise ValueError(f"Two periods need {2 * period_days} days; the table has {len(history)}")
+    periods = chunks(last_days(units, 2 * period_days), period_days)
     base, current = (
         weekly_earnings(units, calendar, prices, days)
         .where("cents is not null")
         .selectExpr(*PAIR, f"cents as r{period}", f"units * n_prices as u{period}")
-        for period, days in enumerate([history[-2 * period_days : -period_days], history[-period_days:]])
+        for period, days in enumerate(periods)
     )
     return (
         base.unionByName(current, allowMissingColumns=True)

@@ -1,7 +1,9 @@
 """Small helpers around the running Spark session."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Lets Spark split a hot key of a join even where that costs the next step a shuffle.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+
+def command_session(job: str) -> SparkSession:
+    """The session of a command, with its progress logged. ``spark-submit`` chooses the cluster."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"tillroll {job}").config("spark.ui.enabled", False)
+    spark = builder.getOrCreate()
+    spark.conf.set(SPLIT_HOT_KEYS, spark.conf.get(SPLIT_HOT_KEYS, "true"))
+    return spark
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -23,6 +38,15 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame's rows for the actions in a block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

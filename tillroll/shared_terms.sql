@@ -44,6 +44,16 @@ weekly_prices AS (
     FROM prices JOIN weeks USING (week)
     WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND sell_price > 0 GROUP BY ALL
 ),
+spellings AS (
+    FROM (SELECT store_id, item_id FROM daily_units UNION ALL SELECT store_id, item_id FROM prices)
+    UNPIVOT (spelling FOR id_column IN (store_id, item_id))
+),
+normal_forms AS (
+    SELECT DISTINCT spelling,
+           translate(trim(spelling, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+               AS normal_form
+    FROM spellings
+),
 whole_weeks AS (SELECT week FROM calendar GROUP BY week HAVING max(day_no) <= 1913),
 valid_changes AS (
     SELECT DISTINCT change_id, store_id, item_id, wm_yr_wk AS week, changed_at,

@@ -19,8 +19,6 @@ from tillroll.sources.files import Folder
 
 # A change that touches more slices than this is treated as touching the whole table.
 MAX_SLICES = 5_000
-# Slices that are spread over this many folders are rewritten into one by the next addition.
-MAX_SEGMENTS = 32
 
 # Values of the slicing column; None stands for the whole table.
 Slices = list[int] | None
@@ -53,14 +51,23 @@ class SlicedTable:
     """The table as it was when opened, plus the changes made through this object.
 
     If another writer has committed in the meantime, the next commit fails instead of undoing that
-    writer's work. A table without ``slice_by`` is always read and replaced whole.
+    writer's work. A table without ``slice_by`` is always read and replaced whole. Slices that are
+    spread over ``max_segments`` folders are rewritten into one by the next addition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, slice_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        slice_by: str | None = None,
+        max_segments: int = 32,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._slice_by = slice_by
+        self._max_segments = max_segments
         manifests = [name for name in self._folder.names("manifests") if name.endswith(".json")]
         self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
         listed = json.loads(self._folder.read_text(_manifest(self.version))) if manifests else []
@@ -101,10 +108,10 @@ class SlicedTable:
         stored = self.read(slices)
         fresh = (
             rows.select(stored.columns)
-            .dropDuplicates(list(id_columns))
+            .distinct()
             .join(stored.select(*id_columns), list(id_columns), "left_anti")
         )
-        if sum(segment.serves(slices) for segment in self._segments) >= MAX_SEGMENTS:
+        if sum(segment.serves(slices) for segment in self._segments) >= self._max_segments:
             self.replace(stored.unionByName(fresh), slices)
         else:
             self._commit([*self._segments, self._write(fresh, slices)])

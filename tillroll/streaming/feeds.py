@@ -90,12 +90,12 @@ def replay(spark: SparkSession, job: LiveJob, tables: RetailTables, n_runs: int
     arrivals = reduce(DataFrame.union, [log.select("arrival") for log in logs.values()])
     first, last = arrivals.agg(F.min("arrival"), F.max("arrival")).fillna(0).first()
     span = (last - first) // n_runs + 1
+
+    def deliver(name: str, since: int) -> None:
+        due = logs[name].where(F.col("arrival").between(since, since + span - 1))
+        due.drop("arrival").write.parquet(f"{folder}/inbox/{name}", mode="append")
+
     for since in range(first, first + n_runs * span, span):
-        due = F.col("arrival").between(since, since + span - 1)
-        deliveries = [
-            partial(log.where(due).drop("arrival").write.parquet, f"{folder}/inbox/{name}", "append")
-            for name, log in logs.items()
-        ]
-        run_together(spark, deliveries)
+        run_together(spark, [partial(deliver, name, since) for name in logs])
         start(spark, job, f"{folder}/inbox", f"{folder}/progress").awaitTermination()
     return job.read()

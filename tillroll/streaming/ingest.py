@@ -28,7 +28,8 @@ class ReportIngest:
         self.quarantine = SlicedTable(spark, f"{path}/quarantine", schema, slice_by="sent_on")
 
     def apply(self, reports: DataFrame) -> None:
-        checked = checked_reports(reports, self._calendar).withColumn("sent_on", utc_day("reported_at"))
+        dated = reports.withColumn("sent_on", utc_day("reported_at"))
+        checked = checked_reports(dated, self._calendar)
         run_together(
             reports.sparkSession,
             [
@@ -42,7 +43,7 @@ class ReportIngest:
 
 
 class FeedLateness:
-    """By store and UTC hour of sending: how many reports came, how many late, and the worst delay."""
+    """By store and UTC hour of sending: all reports, the late ones, and the worst delay."""
 
     feeds = (UNIT_REPORTS,)
 
@@ -82,7 +83,8 @@ class FeedLateness:
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reports into their table and quarantine, and read both back."""
     tables = RetailTables(spark, data_dir)
-    return replay(spark, ReportIngest(spark, scratch_path(spark, "ingest"), tables.calendar), tables)
+    job = ReportIngest(spark, scratch_path(spark, "ingest"), tables.calendar)
+    return replay(spark, job, tables)
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.instants import MICROS_PER_HOUR, period_number, utc_day
+from tillroll.functions.instants import MICROS_PER_HOUR, period_number
 from tillroll.keys import KNOWN_PAIR, PAIR, PRICE_KEY
 from tillroll.operators.as_of import with_previous
 from tillroll.operators.price_edits import valid_changes
 from tillroll.operators.unit_reports import valid_reports
-from tillroll.session import run_together
+from tillroll.session import persisted, run_together
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.sliced_table import SlicedTable
@@ -106,11 +106,8 @@ class RepricingMatches:
         )
         of_new_sales = edits_after_sending(sales.distinct(), self._edits.read(sold_weeks))
         of_new_edits = edits_after_sending(self._sales.read(edited_weeks), edits.distinct())
-        matches = of_new_sales.union(of_new_edits).persist()
-        try:
+        with persisted(of_new_sales.union(of_new_edits)) as matches:
             self._matches.add_new(matches, "report_id", "change_id")
-        finally:
-            matches.unpersist()
 
     def read(self) -> DataFrame:
         return self._matches.read()
