@@ -7,11 +7,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tillroll.sql_specs import with_shared_terms
 
 FIRST_DATE = date(2019, 2, 2)
+PRICES = "store_id string, item_id string, week int, sell_price double"
+
+
+def runs(*jobs: str) -> pytest.MarkDecorator:
+    """Marks a test as one of the ``result`` of each of those jobs."""
+    return pytest.mark.parametrize("job", jobs)
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def week_of(day_no: int) -> int:
@@ -49,7 +60,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
