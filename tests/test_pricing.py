@@ -69,10 +69,10 @@ def test_a_planted_share_of_cannibalised_sales_is_recovered(wide, frame, calenda
     prices = price_rows("N", "TEA", [1.0 if is_cut else 2.0 for is_cut in cut])
     prices += price_rows("N", "JAM", [2.0] * 48) + price_rows("N", "SOAP", [2.0] * 48)
 
-    (estimate,) = cannibalised_shares(units, calendar, frame(PRICES, prices)).collect()
+    estimates = cannibalised_shares(units, calendar, frame(PRICES, prices)).collect()
 
-    assert (estimate.dept_id, estimate.n_cuts) == ("FOOD", 8)
-    assert estimate.cannibalised_share == pytest.approx(0.4, abs=0.02)
+    assert {row[:3] for row in estimates} == {("N", "FOOD", 8), (None, "FOOD", 8)}
+    assert [row.cannibalised_share for row in estimates] == pytest.approx([0.4, 0.4], abs=0.02)
 
 
 @runs("markdown_cannibalisation")

@@ -14,7 +14,8 @@ from tillroll.plans.reports.job import ITEMS_FOLDER, STORES_FOLDER, ReportFolder
 from tillroll.plans.reports.rankings import row_totals, top_items, top_stores
 from tillroll.plans.reports.sale_lines import priced_sale_lines, prices_until_week
 from tillroll.sources.calendar import SalesCalendar
-from tillroll.sources.csv_dataset import CALENDAR_FILE, PRICES_FILE, SALES_FILE, CsvDataset
+from tillroll.sources.csv_files import read_csv
+from tillroll.sources.datasets import CALENDAR_FILE, PRICES_FILE, SALES_FILE, CsvDataset
 from tillroll.sources.tables import RetailTables
 
 WEEK = week_of(1)
@@ -158,6 +159,17 @@ def test_the_command_writes_both_reports_and_logs_paths_and_time(csv_dir, tmp_pa
     assert str(csv_dir) in finished.stderr and "Wrote both reports in" in finished.stderr
 
 
+def test_the_command_gives_the_same_reports_from_parquet(spark, csv_dir, monkeypatch, tmp_path):
+    files = {"daily_units": SALES_FILE, "sales_calendar": CALENDAR_FILE, "sell_prices": PRICES_FILE}
+    for table, name in files.items():
+        read_csv(spark, str(csv_dir / name)).write.parquet(f"{tmp_path}/tables/{table}.parquet")
+    monkeypatch.setattr(cli, "command_session", lambda job: contextlib.nullcontext(spark))
+
+    cli.main([f"{tmp_path}/tables", str(tmp_path), "--parquet", "--days=2", "--items=1"])
+
+    assert published(tmp_path) == [[STORES_REPORT], [ITEMS_REPORT]]
+
+
 def test_the_command_needs_both_paths():
     with pytest.raises(SystemExit):
         cli.main(["dataset"])

@@ -1,4 +1,4 @@
-"""Write the top-stores and top-items reports from a CSV dataset."""
+"""Write the top-stores and top-items reports from a dataset of sales, calendar and prices."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,7 +6,13 @@ from collections.abc import Sequence
 from tillroll.plans.reports.job import ReportFolders, run_report_job
 from tillroll.plans.reports.rankings import REPORT_DAYS, REPORT_ITEMS, REPORT_STORES
 from tillroll.session import command_session
-from tillroll.sources.csv_dataset import CALENDAR_FILE, PRICES_FILE, SALES_FILE, CsvDataset
+from tillroll.sources.datasets import (
+    CALENDAR_FILE,
+    PRICES_FILE,
+    SALES_FILE,
+    CsvDataset,
+    ParquetDataset,
+)
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -18,7 +24,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--days", type=int, default=REPORT_DAYS, help="days covered, from d_1 on")
     parser.add_argument("--stores", type=int, default=REPORT_STORES, help="stores to list")
     parser.add_argument("--items", type=int, default=REPORT_ITEMS, help="items to list per store")
-    parser.add_argument(
+    layout = parser.add_mutually_exclusive_group()
+    layout.add_argument("--parquet", action="store_true", help="read Parquet tables instead of CSV")
+    layout.add_argument(
         "--multiline",
         action="store_true",
         help="allow line breaks inside quoted fields; each file is then read by a single task",
@@ -30,10 +38,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job in a session of its own, which is stopped whether or not the job succeeds."""
     arguments = parse_arguments(argv)
     with command_session("sales reports") as spark:
-        run_report_job(
-            CsvDataset(spark, arguments.dataset, arguments.multiline),
-            ReportFolders(spark, arguments.output),
-            n_days=arguments.days,
-            n_stores=arguments.stores,
-            n_items=arguments.items,
-        )
+        if arguments.parquet:
+            dataset = ParquetDataset(spark, arguments.dataset)
+        else:
+            dataset = CsvDataset(spark, arguments.dataset, arguments.multiline)
+        output = ReportFolders(spark, arguments.output)
+        run_report_job(dataset, output, arguments.days, arguments.stores, arguments.items)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.operators.joins import splittable
 
 REJECTION_REASON = """case
     when store_id is null or item_id is null or wm_yr_wk is null then 'null_key'
@@ -37,8 +38,13 @@ def winning_changes(valid: DataFrame) -> DataFrame:
     )
 
 
+def untouched_prices(prices: DataFrame, valid: DataFrame) -> DataFrame:
+    """The price rows whose store, item and week have no edit."""
+    edited_keys = splittable(valid.select(*PRICE_KEY).distinct())
+    return prices.join(edited_keys, list(PRICE_KEY), "left_anti")
+
+
 def edited_prices(prices: DataFrame, valid: DataFrame) -> DataFrame:
     """The prices after the edits: a key's winner replaces all its rows by one, or by none."""
-    untouched = prices.join(valid.select(*PRICE_KEY), list(PRICE_KEY), "left_anti")
     edited = winning_changes(valid).where("sell_price is not null")
-    return untouched.unionByName(edited.select(*PRICE_KEY, "sell_price"))
+    return untouched_prices(prices, valid).unionByName(edited.select(*PRICE_KEY, "sell_price"))

@@ -22,10 +22,12 @@ def spelling_variants(*tables: DataFrame) -> DataFrame:
     """
     ids = reduce(DataFrame.union, [table.select(*PAIR) for table in tables])
     spellings = (
-        ids.unpivot([], list(PAIR), "id_column", "spelling")
+        ids.groupBy(*PAIR)
+        .count()
+        .unpivot("count", list(PAIR), "id_column", "spelling")
         .where("spelling is not null")
         .groupBy("id_column", "spelling")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
         .withColumn("normal_form", normal_form("spelling"))
     )
     disputed = (

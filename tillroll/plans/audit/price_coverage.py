@@ -26,30 +26,24 @@ def repeated_prices(units: DataFrame, calendar: SalesCalendar, prices: DataFrame
     ``excess_revenue`` is what the reports count beyond pricing each sale once at the highest price.
     """
     complete = prices.dropna(subset=[*PRICE_KEY, "sell_price"])
-    copies = blocks.pack(complete, [*PAIR, "sell_price"], "week", n_copies="count(*)")
-    distinct_prices = (
-        blocks.unpack(copies, "week")
-        .where("n_copies > 0")
-        .withColumn("cents", F.col("n_copies") * to_cents("sell_price"))
-    )
-    listed = blocks.pack(
-        distinct_prices,
-        PAIR,
-        "week",
-        n_rows="sum(n_copies)",
-        n_prices="count(*)",
-        min_price="min(sell_price)",
-        max_price="max(sell_price)",
-        summed_cents="sum(cents)",
-    )
+    counts = blocks.pack(complete, PAIR, "week", n_rows="count(*)")
     sold = weekly_sales(units, calendar, all_days(units)).drop("n_sales")
-    excess_cents = F.col("units") * (F.col("summed_cents") - to_cents("max_price"))
+    repeated = blocks.join(counts.where("array_max(n_rows) > 1"), sold)
+    by_price = blocks.pack(complete, [*PAIR, "sell_price"], "week", n_copies="count(*)")
+    cents = to_cents("sell_price")
+    units_sold = F.expr("coalesce(max(units), 0)")
+    excess_cents = units_sold * (F.sum(F.col("n_copies") * cents) - F.max(cents))
     return (
-        blocks.unpack(blocks.join(listed.where("array_max(n_rows) > 1"), sold), "week")
-        .where("n_rows > 1")
-        .fillna({"units": 0})
-        .withColumn("excess_revenue", to_amount(excess_cents))
-        .drop("summed_cents")
+        blocks.unpack(blocks.join(by_price, repeated, "inner"), "week")
+        .where("n_rows > 1 and n_copies > 0")
+        .groupBy(*PRICE_KEY, "n_rows")
+        .agg(
+            F.count("*").alias("n_prices"),
+            F.min("sell_price").alias("min_price"),
+            F.max("sell_price").alias("max_price"),
+            units_sold.alias("units"),
+            to_amount(excess_cents).alias("excess_revenue"),
+        )
     )
 
 

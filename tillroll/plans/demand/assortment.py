@@ -19,6 +19,8 @@ from tillroll.sources.tables import RetailTables
 TASTE_MATCH = arrays.float_total("zip_with(taste, traits, (a, b) -> double(a) * b)")
 # An effect is estimated as if it had this many further observations, all of them average.
 EFFECT_SHRINKAGE = 0.5
+# Most items are in few stores. With a weaker penalty their traits would fit noise.
+TASTE_PENALTY = 0.15
 BANDS_PER_LOG_UNIT = 16
 
 
@@ -72,7 +74,7 @@ def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteMod
         .join(items, "item_id")
         .selectExpr("user", "item", "log_rate - store_effect - item_effect as rating")
     )
-    als = ALS(rank=n_tastes, maxIter=8, regParam=0.05, seed=seed)
+    als = ALS(rank=n_tastes, maxIter=8, regParam=TASTE_PENALTY, seed=seed)
     factors = als.setNumBlocks(spans.sparkSession.sparkContext.defaultParallelism).fit(
         checkpoint(residuals)
     )

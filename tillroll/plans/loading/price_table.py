@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.keys import PRICE_KEY
-from tillroll.operators.price_edits import rejected_changes, valid_changes, winning_changes
+from tillroll.operators.price_edits import (
+    rejected_changes,
+    untouched_prices,
+    valid_changes,
+    winning_changes,
+)
 from tillroll.session import run_together
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.sliced_table import SlicedTable, distinct_slices
@@ -54,9 +59,7 @@ class PriceTable:
         weeks = distinct_slices(valid, "week")
         stored = self._stored.read(weeks)
         winners = winning_changes(stored.where("change_id is not null").unionByName(valid))
-        untouched = stored.where("change_id is null").join(
-            valid.select(*PRICE_KEY), list(PRICE_KEY), "left_anti"
-        )
+        untouched = untouched_prices(stored.where("change_id is null"), valid)
         self._stored.replace(untouched.unionByName(winners), weeks)
 
 

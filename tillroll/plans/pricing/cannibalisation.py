@@ -26,23 +26,28 @@ TRAFFIC_SMOOTHING_UNITS = 20
 def cannibalised_shares(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
     """For each store and department, the share of the cuts' extra units that its other items lost.
 
-    The share isn't clipped: a negative one means that cuts drew buyers to the other items too. Read
-    it with its ``standard_error``. Both are null where the cuts didn't raise sales.
+    A row with a null ``store_id`` pools a department over all stores, and is far more precise. The
+    share isn't clipped: a negative one means that cuts drew buyers to the other items too. Read it
+    with its ``standard_error``. Both are null where the cuts didn't raise sales.
     """
-    weeks = _with_gain_and_loss(_department_weeks(units, calendar, prices))
-    moments = weeks.groupBy(*DEPARTMENT).agg(
-        F.count("*").alias("n_weeks"),
-        F.sum("n_cuts").alias("n_cuts"),
-        F.sum("extra_units").alias("extra_units"),
-        *[F.var_pop(name).alias(f"var_{name}") for name in ("pull", "gain", "loss")],
-        F.covar_pop("pull", "gain").alias("pull_gain"),
-        F.covar_pop("pull", "loss").alias("pull_loss"),
-        F.covar_pop("gain", "loss").alias("gain_loss"),
-    )
-    residual_variance = "abs(var_loss - 2 * share * gain_loss + share * share * var_gain)"
-    standard_error = f"try_divide(sqrt({residual_variance} * var_pull / n_weeks), pull_gain)"
+    # Sums of products within a store, which add up over stores.
+    moments = {
+        "n_cuts": "sum(n_cuts)",
+        "extra_units": "sum(extra_units)",
+        "pull_gain": "regr_sxy(gain, pull)",
+        "pull_loss": "regr_sxy(loss, pull)",
+        "gain_noise": "regr_sxx(gain, pull) * var_pop(gain)",
+        "loss_noise": "regr_sxx(gain, pull) * var_pop(loss)",
+        "joint_noise": "regr_sxx(gain, pull) * covar_pop(gain, loss)",
+    }
+    noise = "abs(loss_noise - 2 * share * joint_noise + share * share * gain_noise)"
     return (
-        moments.where("n_cuts > 0")
+        _with_gain_and_loss(_department_weeks(units, calendar, prices))
+        .groupBy(*DEPARTMENT)
+        .agg(*[F.expr(sql).alias(name) for name, sql in moments.items()])
+        .groupingSets([DEPARTMENT, ["dept_id"]], *DEPARTMENT)
+        .agg(*[F.sum(name).alias(name) for name in moments])
+        .where("n_cuts > 0")
         .withColumn("share", F.expr("if(pull_gain > 0, pull_loss / pull_gain, null)"))
         .selectExpr(
             *DEPARTMENT,
@@ -50,7 +55,7 @@ def cannibalised_shares(units: DataFrame, calendar: SalesCalendar, prices: DataF
             "extra_units",
             "share * extra_units as cannibalised_units",
             "share as cannibalised_share",
-            f"{standard_error} as standard_error",
+            f"try_divide(sqrt({noise}), pull_gain) as standard_error",
         )
     )
 

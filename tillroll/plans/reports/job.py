@@ -1,4 +1,4 @@
-"""The report job: from a CSV dataset to one CSV file for each of the two standard reports.
+"""The report job: from a dataset to one CSV file for each of the two standard reports.
 
 A run replaces the two report folders, with whatever an earlier or stopped run left in them, and
 touches nothing else under the output path. To recover from a failure, run the job again.
@@ -21,8 +21,8 @@ from tillroll.plans.reports.rankings import (
     top_stores,
 )
 from tillroll.session import persisted
-from tillroll.sources.csv_dataset import CsvDataset, export_dataset
 from tillroll.sources.csv_files import read_csv, write_single_csv
+from tillroll.sources.datasets import CsvDataset, ParquetDataset, export_dataset
 from tillroll.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ class ReportFolders:
 
 
 def run_report_job(
-    dataset: CsvDataset,
+    dataset: CsvDataset | ParquetDataset,
     output: ReportFolders,
     n_days: int = REPORT_DAYS,
     n_stores: int = REPORT_STORES,

@@ -1,8 +1,11 @@
 """CSV files and folders with a header line, written and read without loss."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Inner quotes are doubled, blanks belong to the value, and timestamps keep their microseconds.
@@ -29,9 +32,9 @@ def write_single_csv(frame: DataFrame, path: str, order: Sequence[str] = ()) ->
 
 def has_line_breaks(frame: DataFrame) -> bool:
     """Whether any text holds a line break, so that its CSV has to be read with ``multiline``."""
-    texts = [f"`{name}`" for name, data_type in frame.dtypes if data_type == "string"]
-    joined = f"concat_ws('', array({', '.join(texts)}))"
-    return not frame.where(rf"contains({joined}, '\n') or contains({joined}, '\r')").isEmpty()
+    texts = [frame[name] for name, data_type in frame.dtypes if data_type == "string"]
+    breaks = [text.contains(mark) for text in texts for mark in "\n\r"]
+    return not frame.where(reduce(operator.or_, breaks, F.lit(False))).isEmpty()
 
 
 def read_csv(

@@ -1,11 +1,11 @@
-"""The report job's input: a folder with sales, calendar and prices as CSV."""
+"""The report job's input: a folder with sales, calendar and prices, as CSV or as Parquet."""
 
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.reshape import day_label
+from tillroll.operators.reshape import day_label, select_days
 from tillroll.session import on_all_cores, run_together
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.csv_files import has_line_breaks, read_csv, write_csv
@@ -40,20 +40,40 @@ class CsvDataset:
         return read_csv(self.spark, f"{self.path}/{name}", columns, multiline=self.multiline)
 
 
+@dataclass(frozen=True)
+class ParquetDataset:
+    """The same inputs from ``RetailTables``, of which only the wanted days are read at all."""
+
+    spark: SparkSession
+    path: str
+
+    def units(self, days: range) -> DataFrame:
+        return select_days(RetailTables(self.spark, self.path).units, days)
+
+    def calendar(self) -> SalesCalendar:
+        return RetailTables(self.spark, self.path).calendar
+
+    def prices(self) -> DataFrame:
+        return RetailTables(self.spark, self.path).prices
+
+
 def export_dataset(
     spark: SparkSession, data_dir: str, path: str, *, sales_only: bool = False
 ) -> CsvDataset:
     """Write the Parquet tables of ``data_dir``, unchanged, as a CSV dataset at ``path``."""
     tables = RetailTables(spark, data_dir)
-    files = {"daily_units": SALES_FILE}
+    files = {SALES_FILE: tables.units}
     if not sales_only:
-        files |= {"sales_calendar": CALENDAR_FILE, "sell_prices": PRICES_FILE}
+        files[CALENDAR_FILE] = tables.read("sales_calendar")
+        files[PRICES_FILE] = tables.read("sell_prices")
+
+    def export(name: str) -> None:
+        rows = on_all_cores(files[name]) if name == SALES_FILE else files[name]
+        write_csv(rows, f"{path}/{name}")
 
-    def export(table: str) -> bool:
-        rows = tables.read(table)
-        multiline = has_line_breaks(rows)
-        write_csv(on_all_cores(rows) if table == "daily_units" else rows, f"{path}/{files[table]}")
-        return multiline
+    def needs_multiline() -> bool:
+        return any(map(has_line_breaks, files.values()))
 
-    multiline = run_together(spark, [partial(export, table) for table in files])
-    return CsvDataset(spark, path, multiline=any(multiline))
+    exports = [partial(export, name) for name in files]
+    multiline, *_ = run_together(spark, [needs_multiline, *exports])
+    return CsvDataset(spark, path, multiline)
