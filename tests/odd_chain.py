@@ -35,9 +35,9 @@ EDGE_SERIES = {
 }
 
 
-def tables() -> dict[str, pa.Table]:
-    chance = random.Random(7)
-    rows = _unit_rows(chance)
+def tables(seed: int = 7) -> dict[str, pa.Table]:
+    chance = random.Random(seed)
+    rows = _unit_rows(chance, np.random.default_rng(seed))
     return {
         "daily_units": wide_table(rows, ID_COLUMNS),
         "restated_units": wide_table(_restated(rows, chance), ID_COLUMNS, n_days=100),
@@ -56,9 +56,7 @@ def write(named: dict[str, pa.Table], folder: Path) -> str:
     return str(folder)
 
 
-def _unit_rows(chance: random.Random) -> list[tuple]:
-    draws = np.random.default_rng(7)
-
+def _unit_rows(chance: random.Random, draws: np.random.Generator) -> list[tuple]:
     def cells() -> list:
         sold = draws.poisson(chance.choice([0.03, 0.5, 2, 15]), N_DAYS)
         sold[: chance.choice([0, 0, 20, 300])] = 0

@@ -9,6 +9,7 @@ from tillroll.plans.demand.assortment import TasteModel, best_new_items, recomme
 from tillroll.plans.demand.effects import ConvergenceError, fitted_effects
 from tillroll.plans.demand.lost_sales import stock_outs
 from tillroll.plans.demand.patterns import best_spans, demand_classes, spikes, unlikely_gaps
+from tillroll.plans.demand.seasons import cluster_profiles
 from tillroll.plans.demand.similarity import closest_peers
 
 SPANS = """SELECT store_id, item_id, sum(units) AS units, min(day_no) AS first_day,
@@ -83,6 +84,19 @@ def test_series_lie_in_the_cluster_with_the_nearest_mean(result, data_dir):
     assert (own**2).sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("n_shapes", [1, 2])
+def test_each_of_a_few_shapes_is_one_cluster(spark, frame, tmp_path, n_shapes):
+    shapes = np.eye(12)[:n_shapes].tolist()
+    rows = [(store, f"I{n}", shape) for store in "NS" for n, shape in enumerate(shapes)]
+    profiles = frame("store_id string, item_id string, profile array<double>", rows)
+
+    clustered = cluster_profiles(profiles, f"{tmp_path}/summary")
+
+    assert_rows(clustered.select("distance"), [(0.0,)] * len(rows))
+    summary = spark.read.parquet(f"{tmp_path}/summary")
+    assert_rows(summary.drop("cluster_no"), [(2, shape) for shape in shapes])
+
+
 @runs("similar_demand_items")
 def test_a_small_range_gets_its_truly_closest_items(result, data_dir):
     curves = query(

@@ -134,6 +134,12 @@ def test_neighbours_from_many_cells_reach_the_wanted_recall(frame):
     assert np.mean([score >= fifth_best[int(a)] - 1e-9 for a, _, score, _ in found]) >= 0.85
 
 
+def test_copies_of_one_vector_are_each_others_neighbours(frame):
+    points = frame("id string, vector array<double>", [(str(n), [0.6, 0.8]) for n in range(50)])
+    found = nearest_neighbours(points, 2, cell_size=10).where("id != neighbour_id")
+    assert_rows(found.drop("neighbour_id"), [(str(n), 1.0, r) for n in range(50) for r in (1, 2)])
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=30)
 @given(st.integers(0, 999), st.sampled_from([0.01, 0.9]), st.sampled_from([3, 40, 1500]))
 def test_sparse_and_dense_tiles_equal_a_direct_comparison(seed, density, n_rows):

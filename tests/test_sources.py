@@ -9,7 +9,7 @@ from tests.support import assert_rows
 from tillroll.sources.calendar import MAX_CALENDAR_ROWS, SalesCalendar
 from tillroll.sources.csv_files import has_line_breaks, read_csv, write_csv, write_single_csv
 from tillroll.sources.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder
-from tillroll.sources.sliced_table import SlicedTable
+from tillroll.sources.sliced_table import Groups, SlicedTable
 
 CALENDAR = "d string, wm_yr_wk int"
 SLICED = "id int, week int"
@@ -102,6 +102,13 @@ def test_replacing_a_slice_leaves_other_slices_and_earlier_readers_alone(reopen,
     assert_rows(earlier, [(1, 1), (2, 2), (3, None)])
 
 
+def test_replacing_a_group_keeps_the_rest_of_its_slice(reopen, frame):
+    groups = Groups([1, 2], frame("id int", [(1,), (4,), (4,)]))
+    assert_rows(reopen().read_groups(groups), [(1, 1)])
+    reopen().replace_groups(frame(SLICED, [(4, 2)]), groups)
+    assert_rows(reopen().read(), [(2, 2), (4, 2), (3, None)])
+
+
 def test_a_failed_write_changes_nothing(reopen, spark):
     failing = spark.range(9).selectExpr("if(id < 8, int(id), raise_error('lost')) id", "2 week")
     with pytest.raises(Exception, match="lost"):

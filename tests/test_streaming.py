@@ -1,5 +1,6 @@
 """The live jobs under shuffled batches, copies and stops."""
 
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -8,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, query
-from tillroll.sources.tables import RetailTables
+from tests.support import PRICES, assert_rows, query, week_of
+from tillroll.sources.tables import PRICE_CHANGES_SCHEMA, UNIT_REPORTS_SCHEMA, RetailTables
 from tillroll.sql_specs import spec_files
 from tillroll.streaming.feeds import LiveJob, start
 from tillroll.streaming.ingest import FeedLateness, ReportIngest
@@ -80,3 +81,42 @@ def test_a_stop_between_two_writes_of_a_batch_loses_nothing(spark, folders, tmp_
 
     expected = query(folders["odd"], spec_files()["stream_top_stores"].read_text())
     assert_rows(opened(tables.prices).read(), expected)
+
+
+def report(report_id: int, store: str, item: str, units: int, hour: int) -> tuple:
+    sent = datetime(2024, 5, 1, hour, tzinfo=UTC)
+    return report_id, store, item, "d_1", units, sent, sent
+
+
+def test_a_correction_brings_an_item_back_and_an_older_report_does_not(
+    spark, frame, calendar, tmp_path
+):
+    job = LiveTopItems(spark, str(tmp_path), calendar, n_items=1)
+    leader_after_batch = [
+        ("TEA", [report(1, "N", "TEA", 9, hour=2), report(2, "N", "JAM", 5, hour=2)]),
+        ("JAM", [report(3, "N", "TEA", 1, hour=3)]),
+        ("JAM", [report(4, "N", "TEA", 99, hour=1)]),
+    ]
+    for leader, batch in leader_after_batch:
+        job.apply(frame(UNIT_REPORTS_SCHEMA, batch))
+        assert_rows(job.read().select("item_id"), [(leader,)])
+
+
+def test_a_store_whose_only_sale_is_withdrawn_leaves_the_ranking(spark, frame, calendar, tmp_path):
+    prices = frame(PRICES, [(store, "TEA", week_of(1), 2.0) for store in "NS"])
+    job = LiveTopStores(spark, str(tmp_path), calendar, prices)
+    sales = [report(1, "N", "TEA", 9, hour=1), report(2, "S", "TEA", 5, hour=1)]
+    job.apply(frame(UNIT_REPORTS_SCHEMA, sales))
+    job.apply(frame(UNIT_REPORTS_SCHEMA, [report(3, "N", "TEA", 0, hour=2)]))
+    assert_rows(job.read(), [("S", 10.0, 1)])
+
+
+def test_a_late_edit_between_two_others_withdraws_their_alert(spark, frame, tmp_path):
+    def edit(day: int, price: float) -> tuple:
+        return day, "N", "TEA", None, price, "set", datetime(2024, 5, day, tzinfo=UTC), None
+
+    job = PriceJumpAlerts(spark, str(tmp_path))
+    job.apply(frame(PRICE_CHANGES_SCHEMA, [edit(1, 1.0), edit(3, 2.0)]))
+    assert_rows(job.read(), [(3, "N", "TEA", 2.0, 1, 1.0)])
+    job.apply(frame(PRICE_CHANGES_SCHEMA, [edit(2, 1.5)]))
+    assert_rows(job.read(), [])

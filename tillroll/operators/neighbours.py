@@ -10,12 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.matrices import as_matrix, best_columns, centres_by_distance
+from tillroll.operators.clustering import fit_k_means
 from tillroll.operators.ranking import first_n
 from tillroll.sources.scratch import checkpoint
 
@@ -62,9 +61,9 @@ def _cell_centres(points: DataFrame, n: int, cell_size: int, seed: int) -> np.nd
         return np.empty(0)
     one_in = max(1, n_points // (n_cells * TRAINING_POINTS_PER_CELL))
     training = points.where(F.pmod(F.xxhash64("id", F.lit(seed)), one_in) == 0)
-    model = KMeans(k=n_cells, maxIter=8, seed=seed).fit(
-        training.select(array_to_vector("vector").alias("features"))
-    )
+    model = fit_k_means(training, "vector", k=n_cells, maxIter=8, seed=seed)
+    if model is None:
+        return np.empty(0)
     centres = zip(model.clusterCenters(), model.summary.clusterSizes)
     return np.array([centre for centre, size in centres if size > 2 * n])
 

@@ -1,6 +1,6 @@
 """Telling empty shelves from low demand, and what the empty shelves cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
@@ -40,16 +40,15 @@ def stock_outs(
     around = arrays.span_total("store_units", "nearby_start", "n_nearby + n_days")
     # One unit a day is added on both sides, so that a store with no other sales counts as open.
     traffic = "(others_during / n_days + 1) / (others_nearby / n_nearby + 1)"
-    chance = """aggregate(
-        sequence(1, greatest(1, int(round(least(n_days, trading_days))))), 1D,
-        (so_far, k) -> so_far * (n_nearby - n_selling + k) / (n_nearby + 1 + k))"""
     spells = (
         _gaps_with_surroundings(daily_series(units))
+        # Most gaps are likely even at their full length, and need no look at the store.
+        .where(_chance("n_days") <= max_chance)
         .join(stores, "store_id")
         .withColumn("others_during", F.expr(during))
         .withColumn("others_nearby", F.expr(f"{around} - others_during - nearby_units"))
         .withColumn("trading_days", F.expr(f"n_days * {traffic}"))
-        .withColumn("chance", F.expr(chance))
+        .withColumn("chance", _chance("greatest(1, int(round(least(n_days, trading_days))))"))
         .where(F.col("chance") <= max_chance)
         .withColumn("lost_units", F.expr("trading_days * nearby_units / n_nearby"))
     )
@@ -70,6 +69,11 @@ def stock_outs(
     )
 
 
+def _chance(n_days: str) -> Column:
+    no_sale = "(n_nearby - n_selling + k) / (n_nearby + 1 + k)"
+    return F.expr(f"aggregate(sequence(1, {n_days}), 1D, (so_far, k) -> so_far * {no_sale})")
+
+
 def _gaps_with_surroundings(series: DataFrame) -> DataFrame:
     """Gaps of three usual intervals between sales or more, and the sales around them."""
     shortest = f"greatest({MIN_SPELL_DAYS}, 3 * (array_max(days) - days[0]) div size(days))"

@@ -1,14 +1,14 @@
 """Clusters of store and item series by the shape of their selling year."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
 from tillroll.functions.literals import constant
 from tillroll.keys import KNOWN_PAIR, PAIR
-from tillroll.operators.reshape import all_days, day_cells
+from tillroll.operators.clustering import fit_k_means, with_cluster
+from tillroll.operators.periods import group_days
+from tillroll.operators.reshape import all_days, day_cells, only_sales
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
@@ -23,26 +23,33 @@ def seasonal_profiles(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     It holds the mean daily units in each month of the year, over that span, scaled to sum 1.
     """
     days = all_days(units)
-    months = calendar.labels("month_no", days)
     by_month = ", ".join(f"sum(if(month = {month}, unit_sales, 0))" for month in MONTHS)
-    days_in_month = "size(span_months) - size(array_remove(span_months, i + 1))"
+    overlap = "greatest(0, least(last_day, run.last) - greatest(first_day, run.first) + 1)"
+    days_in_month = arrays.total(f"transform(month_runs[i], run -> {overlap})")
     return (
-        day_cells(units.where(KNOWN_PAIR), days)
-        .where("unit_sales > 0")
-        .withColumn("month", F.element_at(months, F.col("day_no")))
+        only_sales(day_cells(units.where(KNOWN_PAIR), days))
+        .withColumn("month", F.element_at(calendar.labels("month_no", days), F.col("day_no")))
         .groupBy(*PAIR)
         .agg(
             F.expr(f"array({by_month})").alias("units"),
             F.min("day_no").alias("first_day"),
-            (F.max("day_no") - F.min("day_no") + 1).alias("n_days"),
+            F.max("day_no").alias("last_day"),
         )
-        .where(F.col("n_days") > MIN_SPAN_DAYS)
-        .withColumn("span_months", F.slice(months, "first_day", "n_days"))
-        .withColumn("rates", F.expr(f"transform(units, (sold, i) -> sold / ({days_in_month}))"))
+        .where(F.col("last_day") - F.col("first_day") >= MIN_SPAN_DAYS)
+        .withColumn("month_runs", _month_runs(calendar, days))
+        .withColumn("rates", F.expr(f"transform(units, (sold, i) -> sold / {days_in_month})"))
         .selectExpr(*PAIR, f"transform(rates, r -> r / {arrays.float_total('rates')}) as profile")
     )
 
 
+def _month_runs(calendar: SalesCalendar, days: range) -> Column:
+    """For each month of the year, its ``first`` and ``last`` day number in every year."""
+    runs = {month: [] for month in MONTHS}
+    for (start,), positions in group_days(calendar, days, ["month_start"]).items():
+        runs[start.month].append({"first": days[positions[0]], "last": days[positions[-1]]})
+    return constant(list(runs.values()), "array<struct<first int, last int>>")
+
+
 def cluster_profiles(
     profiles: DataFrame, summary_path: str, n_clusters: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -50,12 +57,9 @@ def cluster_profiles(
 
     Writes ``cluster_no, n_series, mean_profile`` as Parquet to the new folder ``summary_path``.
     """
-    points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster_no", F.lit(0))
-    else:
-        k_means = KMeans(k=n_clusters, maxIter=40, tol=5e-4, seed=seed, predictionCol="cluster_no")
-        assigned = k_means.fit(points).transform(points)
+    points = checkpoint(profiles)
+    model = fit_k_means(points, "profile", k=n_clusters, maxIter=40, tol=5e-4, seed=seed)
+    assigned = with_cluster(points, "profile", model)
 
     mean_profile = F.array(*[F.avg(F.element_at("profile", month)) for month in MONTHS])
     summary = assigned.groupBy("cluster_no").agg(

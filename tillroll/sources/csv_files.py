@@ -58,12 +58,10 @@ def read_csv(
         return reader.csv(path, inferSchema=True)
 
     wanted = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    types = {field.name.lower(): field.dataType for field in wanted}
-    header = {name.lower(): name for name in reader.csv(path).columns}
-    if missing := [name for name in types if name not in header]:
+    fields = {field.name.lower(): field for field in wanted}
+    header = {name.lower(): StructField(name, StringType()) for name in reader.csv(path).columns}
+    if missing := [name for name in fields if name not in header]:
         raise ValueError(f"{path} lacks {len(missing)} column(s): {', '.join(missing[:10])}")
-    schema = StructType(
-        [StructField(name, types.get(key, StringType())) for key, name in header.items()]
-    )
+    schema = StructType(list((header | fields).values()))
     typed = reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
-    return typed.selectExpr(*[f"`{header[name.lower()]}` as `{name}`" for name in wanted.names])
+    return typed.selectExpr(*[f"`{name}`" for name in wanted.names])

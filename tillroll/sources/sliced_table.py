@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import one_of
+from tillroll.operators.joins import splittable
 from tillroll.sources.files import Folder
 
 # A change that touches more slices than this is treated as touching the whole table.
@@ -37,6 +38,16 @@ class Segment(NamedTuple):
         return not limits or bool(set.intersection(*limits).difference(self.replaced))
 
 
+class Groups(NamedTuple):
+    """Some groups of a table's rows: the slices that they lie in, and their non-null ``keys``."""
+
+    slices: Slices
+    keys: DataFrame
+
+    def match(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(splittable(self.keys.distinct()), self.keys.columns, how)
+
+
 def distinct_slices(rows: DataFrame, column: str) -> Slices:
     """The values in a column of whole numbers; None if they are too many or include null."""
     values = [row[0] for row in rows.select(column).distinct().take(MAX_SLICES + 1)]
@@ -96,6 +107,14 @@ class SlicedTable:
             ]
             self._commit([*older, self._write(rows, slices)])
 
+    def read_groups(self, groups: Groups) -> DataFrame:
+        return groups.match(self.read(groups.slices), "left_semi")
+
+    def replace_groups(self, rows: DataFrame, groups: Groups) -> None:
+        """Make ``rows`` the whole content of the groups, and keep the rest of their slices."""
+        kept = groups.match(self.read(groups.slices), "left_anti")
+        self.replace(kept.unionByName(rows), groups.slices)
+
     def add_new(self, rows: DataFrame, *id_columns: str) -> Slices:
         """Store each id once, and return the slices of all ``rows``, whether new or not.
 

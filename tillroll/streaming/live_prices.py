@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.instants import MICROS_PER_HOUR, period_number
 from tillroll.keys import KNOWN_PAIR, PAIR, PRICE_KEY
 from tillroll.operators.as_of import with_previous
-from tillroll.operators.joins import splittable
 from tillroll.operators.price_edits import valid_changes
 from tillroll.operators.unit_reports import valid_reports
 from tillroll.session import persisted, run_together
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.sliced_table import SlicedTable
+from tillroll.sources.sliced_table import Groups, SlicedTable
 from tillroll.sources.tables import RetailTables
 from tillroll.streaming.feeds import PRICE_CHANGES, UNIT_REPORTS, replay
 
@@ -54,11 +53,8 @@ class PriceJumpAlerts:
     def apply(self, changes: DataFrame) -> None:
         priced = changes.where(f"{KNOWN_PAIR} and change_kind = 'set' and sell_price > 0")
         entered = priced.withColumn("bucket", F.pmod(F.hash(*PAIR), self.n_buckets))
-        buckets = self._entries.add_new(entered, "change_id")
-        pairs = splittable(entered.select(*PAIR).distinct())
-        revised = price_jumps(self._entries.read(buckets).join(pairs, list(PAIR), "left_semi"))
-        unaffected = self._alerts.read(buckets).join(pairs, list(PAIR), "left_anti")
-        self._alerts.replace(unaffected.unionByName(revised), buckets)
+        pairs = Groups(self._entries.add_new(entered, "change_id"), entered.select(*PAIR))
+        self._alerts.replace_groups(price_jumps(self._entries.read_groups(pairs)), pairs)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("changed_at", "bucket")

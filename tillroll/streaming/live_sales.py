@@ -1,9 +1,11 @@
 """Current daily units, and the two standard reports, revised as reports and corrections arrive.
 
 A correction can lower a figure as well as raise it, so nothing is patched with differences. The
-days or weeks that a batch touches are derived again from their recorded reports.
+cells or store weeks that a batch touches are derived again from their recorded reports.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +17,33 @@ from tillroll.operators.unit_reports import valid_reports, winning_reports
 from tillroll.plans.reports.rankings import REPORT_ITEMS, REPORT_STORES
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.sliced_table import SlicedTable, Slices, within_slices
+from tillroll.sources.sliced_table import Groups, SlicedTable, within_slices
 from tillroll.sources.tables import RetailTables
 from tillroll.streaming.feeds import UNIT_REPORTS, replay
 
 
 class ReportRecord:
-    """Every valid report so far, once, sliced by ``day_no`` or by ``week``."""
+    """Every valid report so far, once, in groups of the ids ``by`` and a day or week ``period``."""
 
-    def __init__(self, spark: SparkSession, path: str, calendar: SalesCalendar, slice_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        calendar: SalesCalendar,
+        by: Sequence[str],
+        period: str,
+    ):
         schema = """report_id bigint, store_id string, item_id string, day_no int, week int,
             unit_sales int, reported_at timestamp"""
         self._calendar = calendar
-        self._reports = SlicedTable(spark, f"{path}/reports", schema, slice_by)
+        self._group = [*by, period]
+        self._reports = SlicedTable(spark, f"{path}/reports", schema, slice_by=period)
 
-    def add(self, reports: DataFrame) -> tuple[DataFrame, Slices]:
-        """Record a batch; return all winning reports of the slices it touches, and those slices."""
-        touched = self._reports.add_new(valid_reports(reports, self._calendar), "report_id")
-        return winning_reports(self._reports.read(touched)), touched
+    def add(self, reports: DataFrame) -> tuple[DataFrame, Groups]:
+        """Record a batch; return all winning reports of the groups it touches, and those groups."""
+        valid = valid_reports(reports, self._calendar)
+        touched = Groups(self._reports.add_new(valid, "report_id"), valid.select(self._group))
+        return winning_reports(self._reports.read_groups(touched)), touched
 
 
 class LatestUnits:
@@ -43,12 +54,12 @@ class LatestUnits:
     def __init__(self, spark: SparkSession, path: str, calendar: SalesCalendar):
         schema = """store_id string, item_id string, day_no int, unit_sales int,
             report_id bigint, n_reports bigint"""
-        self._record = ReportRecord(spark, path, calendar, slice_by="day_no")
+        self._record = ReportRecord(spark, path, calendar, by=PAIR, period="day_no")
         self._latest = SlicedTable(spark, f"{path}/latest", schema, slice_by="day_no")
 
     def apply(self, reports: DataFrame) -> None:
-        winners, days = self._record.add(reports)
-        self._latest.replace(winners.drop("week"), days)
+        winners, cells = self._record.add(reports)
+        self._latest.replace_groups(winners.drop("week"), cells)
 
     def read(self) -> DataFrame:
         return self._latest.read().selectExpr(
@@ -73,16 +84,16 @@ class LiveTopStores:
         ranking = "store_id string, store_revenue double, store_rank int"
         self._prices = prices
         self._n_stores = n_stores
-        self._record = ReportRecord(spark, path, calendar, slice_by="week")
+        self._record = ReportRecord(spark, path, calendar, by=["store_id"], period="week")
         self._weekly = SlicedTable(spark, f"{path}/weekly", weekly, slice_by="week")
         self._ranking = SlicedTable(spark, f"{path}/ranking", ranking)
 
     def apply(self, reports: DataFrame) -> None:
-        winners, weeks = self._record.add(reports)
+        winners, store_weeks = self._record.add(reports)
         sold = blocks.pack(winners.where("unit_sales > 0"), PAIR, "week", units="sum(unit_sales)")
-        earned = earnings(sold, within_slices(self._prices, "week", weeks))
+        earned = earnings(sold, within_slices(self._prices, "week", store_weeks.slices))
         by_store = earned.groupBy("store_id", "week").agg(F.sum("cents").alias("cents"))
-        self._weekly.replace(by_store, weeks)
+        self._weekly.replace_groups(by_store, store_weeks)
         all_weeks = self._weekly.read()
         revenue = all_weeks.groupBy("store_id").agg(total_revenue().alias("store_revenue"))
         self._ranking.replace(top_n(revenue, "store_revenue", self._n_stores, "store_rank"))
@@ -101,14 +112,14 @@ class LiveTopItems:
     ):
         schema = "store_id string, week int, item_id string, units bigint, item_rank int"
         self._n_items = n_items
-        self._record = ReportRecord(spark, path, calendar, slice_by="week")
+        self._record = ReportRecord(spark, path, calendar, by=["store_id"], period="week")
         self._rankings = SlicedTable(spark, f"{path}/rankings", schema, slice_by="week")
 
     def apply(self, reports: DataFrame) -> None:
-        winners, weeks = self._record.add(reports)
+        winners, store_weeks = self._record.add(reports)
         sold = winners.groupBy(*PRICE_KEY).agg(F.sum("unit_sales").alias("units"))
         leaders = top_n(sold, "units", self._n_items, "item_rank", by=["store_id", "week"])
-        self._rankings.replace(leaders, weeks)
+        self._rankings.replace_groups(leaders, store_weeks)
 
     def read(self) -> DataFrame:
         return self._rankings.read()
