@@ -1,87 +1,98 @@
-"""SQL expressions over an array of daily units that holds no nulls. Positions count from 1.
+"""Column expressions over arrays of numbers, such as daily units. Positions count from 1."""
 
-They take and return SQL text, so that they nest freely inside ``selectExpr`` and SQL lambdas.
-"""
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
 
 # Squares of values below this can be added over any calendar without leaving 64 bits.
 SMALL_UNITS = 2**24
 
 
-def total(array: str) -> str:
-    """The sum of the whole numbers in the array."""
-    return f"aggregate({array}, 0L, (so_far, element) -> so_far + element)"
+def total(values: ColumnOrName, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The sum of whole numbers, in 64 bits; null if one of them is."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, x: so_far + x, finish)
 
 
-def span_total(array: str, start: str | int, length: str | int) -> str:
-    """The sum of ``length`` elements from position ``start`` on."""
-    return total(f"slice({array}, {start}, {length})")
+def span_total(values: ColumnOrName, start: ColumnOrName | int, size: ColumnOrName | int) -> Column:
+    """The ``total`` of ``size`` elements from position ``start`` on."""
+    return total(F.slice(values, start, size))
 
 
-def float_total(array: str) -> str:
-    """The sum of the array in floating point."""
-    return f"aggregate({array}, 0D, (so_far, element) -> so_far + element)"
+def float_total(values: ColumnOrName) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
 
 
-def exact(number: str) -> str:
-    """A whole number as a decimal, in which products of 64-bit values don't overflow."""
-    return f"cast({number} as decimal(38, 0))"
+def mean(values: ColumnOrName) -> Column:
+    """The mean; null for an empty array."""
+    return F.try_divide(float_total(values), F.size(values))
 
 
-def sum_of_squares(array: str) -> str:
-    """The exact sum of squares of values that aren't negative; in decimals only where needed."""
-    return f"""if(
-        array_max({array}) < {SMALL_UNITS},
-        {exact(f"aggregate({array}, 0L, (so_far, x) -> so_far + x * x)")},
-        aggregate({array}, {exact("0")}, (so_far, x) -> so_far + {exact("x")} * x))"""
+def exact(number: Column) -> Column:
+    """A whole number as a decimal, in which products of 64-bit values don't overflow."""
+    return number.cast("decimal(38, 0)")
 
 
-def scaled_variance(array: str) -> str:
+def scaled_variance(units: ColumnOrName) -> Column:
     """The population variance times the squared length, which makes it an exact whole number."""
-    squared_total = f"aggregate({array}, 0L, (so_far, x) -> so_far + x, t -> {exact('t')} * t)"
-    return f"(size({array}) * {sum_of_squares(array)} - {squared_total})"
+    in_64_bits = F.aggregate(units, F.lit(0).cast("bigint"), lambda so_far, x: so_far + x * x)
+    in_decimals = F.aggregate(units, exact(F.lit(0)), lambda so_far, x: so_far + exact(x) * x)
+    squares = F.when(F.array_max(units) < SMALL_UNITS, exact(in_64_bits)).otherwise(in_decimals)
+    return F.size(units) * squares - total(units, lambda summed: exact(summed) * summed)
 
 
-def standardised(array: str) -> str:
+def standardised(units: ColumnOrName) -> Column:
     """An array that isn't constant, less its mean and scaled to length 1."""
-    length = f"sqrt(double({scaled_variance(array)}) / size({array}))"
-    moments = f"struct({total(array)} / size({array}) as mean, {length} as length)"
+    length = F.sqrt(scaled_variance(units).cast("double") / F.size(units))
+    moments = F.array(F.struct(mean(units).alias("centre"), length.alias("scale")))
     # The outer lambda binds the moments, which would otherwise be computed for every element.
-    return f"transform(array({moments}), m -> transform({array}, x -> (x - m.mean) / m.length))[0]"
+    return F.transform(moments, lambda m: F.transform(units, lambda x: (x - m.centre) / m.scale))[0]
 
 
-def norm(array: str) -> str:
-    """The Euclidean length of the array."""
-    return f"sqrt({float_total(f'transform({array}, x -> double(x) * x)')})"
+def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return float_total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
-def squared_distance(left: str, right: str) -> str:
-    """The sum of squared differences between two arrays of one length."""
-    return float_total(f"zip_with({left}, {right}, (a, b) -> double(a - b) * (a - b))")
+def norm(values: ColumnOrName) -> Column:
+    return F.sqrt(dot(values, values))
 
 
-def sale_sizes(array: str) -> str:
-    """The elements that aren't 0, in order."""
-    return f"array_remove({array}, 0L)"
+def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return float_total(F.zip_with(left, right, lambda a, b: (a - b) ** 2))
 
 
-def selling_days(array: str) -> str:
-    """The positions of the positive elements, in order."""
-    return f"array_remove(transform({array}, (sold, i) -> if(sold > 0, i + 1, 0)), 0)"
+def sale_sizes(units: ColumnOrName) -> Column:
+    """The elements that aren't 0, in order."""
+    return F.array_remove(units, 0)
 
 
-def gaps_between(days: str, min_days: str | int) -> str:
-    """``first_day, last_day`` of each run of at least ``min_days`` that sorted ``days`` skip."""
-    long_enough = f"get({days}, i + 1) - day_no > {min_days}"
-    before = f"array_remove(transform({days}, (day_no, i) -> if({long_enough}, i, -1)), -1)"
-    bounds = f"struct({days}[i] + 1 as first_day, {days}[i + 1] - 1 as last_day)"
-    return f"transform({before}, i -> {bounds})"
+def selling_days(units: ColumnOrName, min_units: int = 1) -> Column:
+    """The positions of the elements with at least ``min_units``, in order."""
+    marked = F.transform(units, lambda sold, i: F.when(sold >= min_units, i + 1).otherwise(0))
+    return F.array_remove(marked, 0)
 
 
-def first_selling_day(array: str) -> str:
+def first_selling_day(units: ColumnOrName) -> Column:
     """The position of the first element that isn't 0; null if there is none."""
-    return f"int(array_position({array}, get({sale_sizes(array)}, 0)))"
+    return F.array_position(units, F.get(sale_sizes(units), 0)).cast("int")
 
 
-def last_selling_day(array: str) -> str:
+def last_selling_day(units: ColumnOrName) -> Column:
     """The position of the last element that isn't 0; null if there is none."""
-    return f"(size({array}) + 1 - {first_selling_day(f'reverse({array})')})"
+    return F.size(units) + 1 - first_selling_day(F.reverse(units))
+
+
+def gaps_between(days: ColumnOrName, min_days: Column | int) -> Column:
+    """``first_day, last_day, n_days`` of each run of ``min_days`` or more that ``days`` skip."""
+
+    def place_before_gap(day_no: Column, i: Column) -> Column:
+        return F.when(F.get(days, i + 1) - day_no > min_days, i).otherwise(-1)
+
+    def gap_after(i: Column) -> Column:
+        first, last = F.get(days, i) + 1, F.get(days, i + 1) - 1
+        n_days = last - first + 1
+        return F.struct(first.alias("first_day"), last.alias("last_day"), n_days.alias("n_days"))
+
+    return F.transform(F.array_remove(F.transform(days, place_before_gap), -1), gap_after)

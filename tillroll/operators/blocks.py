@@ -8,7 +8,7 @@ aggregation with map-side combining, so a key may have any number of rows.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -62,17 +62,18 @@ def concatenate(blocks: DataFrame, by: Sequence[str], length: int) -> DataFrame:
 
     The slots of missing blocks are null. A group has one row per block, so its size is bounded.
     """
+    numbers = F.sequence(F.lit(0), F.lit(math.ceil(length / SLOTS) - 1))
+    missing = F.array_repeat(F.lit(None), SLOTS)
 
-    def whole(figure: str) -> str:
-        block = f"coalesce({figure}[number], array_repeat(null, {SLOTS}))"
-        numbers = f"sequence(0, {math.ceil(length / SLOTS) - 1})"
-        return f"slice(flatten(transform({numbers}, number -> {block})), 1, {length}) as {figure}"
+    def whole(figure: str) -> Column:
+        in_order = F.transform(numbers, lambda number: F.coalesce(F.col(figure)[number], missing))
+        return F.slice(F.flatten(in_order), 1, length).alias(figure)
 
     figures = _figures(blocks)
     by_number = [
         F.map_from_entries(F.collect_list(F.struct("block", name))).alias(name) for name in figures
     ]
-    return blocks.groupBy(*by).agg(*by_number).selectExpr(*by, *map(whole, figures))
+    return blocks.groupBy(*by).agg(*by_number).select(*by, *map(whole, figures))
 
 
 def _figures(blocks: DataFrame) -> list[str]:

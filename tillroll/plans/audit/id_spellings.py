@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR
+from tillroll.operators.joins import splittable
 from tillroll.sources.tables import RetailTables
 
 
@@ -38,7 +39,7 @@ def spelling_variants(*tables: DataFrame) -> DataFrame:
         )
         .where("n_spellings > 1")
     )
-    return spellings.join(disputed, ["id_column", "normal_form"]).select(
+    return spellings.join(splittable(disputed), ["id_column", "normal_form"]).select(
         "id_column", "spelling", "normal_form", "n_rows", "preferred"
     )
 

@@ -16,7 +16,6 @@ from tillroll.operators.series import selling_spans
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
-TASTE_MATCH = arrays.float_total("zip_with(taste, traits, (a, b) -> double(a) * b)")
 # An effect is estimated as if it had this many further observations, all of them average.
 EFFECT_SHRINKAGE = 0.5
 # Most items are in few stores. With a weaker penalty their traits would fit noise.
@@ -93,17 +92,16 @@ def best_new_items(model: TasteModel, carried: DataFrame, n_items: int = 5) -> D
     give each store a bar to beat, and only items whose ceiling reaches that bar are scored.
     ``taste_lift`` is the factor by which the store's taste moves the prediction.
     """
-    strongest_taste = model.stores.selectExpr(f"max({arrays.norm('taste')})").first()[0]
-    ceiling = F.col("item_effect") + F.expr(arrays.norm("traits")) * strongest_taste + 1e-9
+    strongest_taste = model.stores.agg(F.max(arrays.norm("taste"))).first()[0]
+    ceiling = F.col("item_effect") + arrays.norm("traits") * strongest_taste + 1e-9
     items = model.items.withColumn("ceiling", ceiling).withColumn(
         "band", F.floor(F.col("ceiling") * BANDS_PER_LOG_UNIT)
     )
     top_band = items.agg(F.max("band")).first()[0]
 
     def best_of(candidates: DataFrame) -> DataFrame:
-        scored = candidates.join(model.stores, "store_id").withColumn(
-            "appeal", F.expr(f"item_effect + {TASTE_MATCH}")
-        )
+        appeal = F.col("item_effect") + arrays.dot("taste", "traits")
+        scored = candidates.join(model.stores, "store_id").withColumn("appeal", appeal)
         return first_n(scored, [F.desc("appeal"), "item_id"], n_items, "item_rank", ["store_id"])
 
     contenders = (

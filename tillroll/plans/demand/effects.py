@@ -24,7 +24,7 @@ def fitted_effects(units: DataFrame, tolerance: float = 0.001, max_sweeps: int =
     in DataFrames, and only the worst remaining error is looked at between sweeps.
     """
     cells = checkpoint(selling_spans(units).select(*PAIR, "units", "days_on_sale"))
-    stores = cells.select("store_id").distinct().withColumn("store_factor", F.lit(1.0))
+    stores = splittable(cells.select("store_id").distinct()).withColumn("store_factor", F.lit(1.0))
     for _ in range(max_sweeps):
         scaled = cells.join(stores, "store_id")
         items = scaled.groupBy("item_id").agg(

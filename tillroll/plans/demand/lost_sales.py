@@ -16,9 +16,6 @@ from tillroll.sources.tables import RetailTables
 MIN_SPELL_DAYS = 3
 NEARBY_DAYS = 56
 
-KNOWN_PRICE = """coalesce(
-    try_element_at(array_compact(slice(prices, 1, week_no + 1)), -1), array_compact(prices)[0])"""
-
 
 def stock_outs(
     units: DataFrame, calendar: SalesCalendar, prices: DataFrame, max_chance: float = 1e-4
@@ -36,68 +33,74 @@ def stock_outs(
     """
     days = all_days(units)
     stores = checkpoint(sum_by_day(units, days, ["store_id"]).toDF("store_id", "store_units"))
-    during = arrays.span_total("store_units", "first_day", "n_days")
-    around = arrays.span_total("store_units", "nearby_start", "n_nearby + n_days")
-    # One unit a day is added on both sides, so that a store with no other sales counts as open.
-    traffic = "(others_during / n_days + 1) / (others_nearby / n_nearby + 1)"
+    # Most gaps are likely even at their full length, and need no look at the store.
+    gaps = _gaps_with_surroundings(daily_series(units)).where(_chance("n_days") <= max_chance)
     spells = (
-        _gaps_with_surroundings(daily_series(units))
-        # Most gaps are likely even at their full length, and need no look at the store.
-        .where(_chance("n_days") <= max_chance)
-        .join(stores, "store_id")
-        .withColumn("others_during", F.expr(during))
-        .withColumn("others_nearby", F.expr(f"{around} - others_during - nearby_units"))
-        .withColumn("trading_days", F.expr(f"n_days * {traffic}"))
-        .withColumn("chance", _chance("greatest(1, int(round(least(n_days, trading_days))))"))
+        _with_trading_days(gaps.join(stores, "store_id"))
+        .withColumn("chance", _chance(F.least("n_days", "trading_days")))
         .where(F.col("chance") <= max_chance)
         .withColumn("lost_units", F.expr("trading_days * nearby_units / n_nearby"))
+        .select(*PAIR, "first_day", "last_day", "n_days", "trading_days", "chance", "lost_units")
     )
     week_no = F.element_at(calendar.labels("week_no", days), F.col("first_day"))
+    prices_so_far = F.array_compact(F.slice("prices", 1, week_no + 1))
+    price = F.coalesce(F.try_element_at(prices_so_far, F.lit(-1)), F.array_compact("prices")[0])
     return (
-        spells.withColumn("week_no", week_no)
-        .join(never_broadcast(price_histories(prices, calendar)), list(PAIR), "left")
-        .selectExpr(
-            *PAIR,
-            "first_day",
-            "last_day",
-            "n_days",
-            "trading_days",
-            "chance",
-            "lost_units",
-            f"round(lost_units * {KNOWN_PRICE}, 2) as lost_revenue",
-        )
+        spells.join(never_broadcast(price_histories(prices, calendar)), list(PAIR), "left")
+        .withColumn("lost_revenue", F.round(F.col("lost_units") * price, 2))
+        .drop("prices")
     )
 
 
-def _chance(n_days: str) -> Column:
-    no_sale = "(n_nearby - n_selling + k) / (n_nearby + 1 + k)"
-    return F.expr(f"aggregate(sequence(1, {n_days}), 1D, (so_far, k) -> so_far * {no_sale})")
-
-
 def _gaps_with_surroundings(series: DataFrame) -> DataFrame:
     """Gaps of three usual intervals between sales or more, and the sales around them."""
-    shortest = f"greatest({MIN_SPELL_DAYS}, 3 * (array_max(days) - days[0]) div size(days))"
-    start = f"greatest(1, gap.first_day - {NEARBY_DAYS})"
-    described = f"""transform({arrays.gaps_between("days", "shortest")}, gap -> struct(
-        gap.first_day as first_day,
-        gap.last_day as last_day,
-        {start} as nearby_start,
-        concat(slice(units, {start}, gap.first_day - {start}),
-               slice(units, gap.last_day + 1, {NEARBY_DAYS})) as nearby))"""
+
+    def with_nearby(gap: Column) -> Column:
+        start = F.greatest(F.lit(1), gap.first_day - NEARBY_DAYS)
+        before = F.slice("units", start, gap.first_day - start)
+        after = F.slice("units", gap.last_day + 1, NEARBY_DAYS)
+        return gap.withField("nearby_start", start).withField("nearby", F.concat(before, after))
+
+    usual_interval = F.try_divide(F.array_max("days") - F.array_min("days"), F.size("days"))
+    gaps = arrays.gaps_between("days", F.col("shortest"))
     return (
-        series.withColumn("days", F.expr(arrays.selling_days("units")))
-        .withColumn("shortest", F.expr(f"if(size(days) > 1, {shortest}, null)"))
-        .selectExpr(*PAIR, f"inline({described})")
-        .selectExpr(
-            "* except (nearby)",
-            "last_day - first_day + 1 as n_days",
-            "size(nearby) as n_nearby",
-            f"size({arrays.sale_sizes('nearby')}) as n_selling",
-            f"{arrays.total('nearby')} as nearby_units",
+        series.withColumn("days", arrays.selling_days("units"))
+        .withColumn("shortest", F.greatest(F.lit(MIN_SPELL_DAYS), (3 * usual_interval).cast("int")))
+        .select(*PAIR, F.inline(F.transform(gaps, with_nearby)))
+        .withColumns(
+            {
+                "n_nearby": F.size("nearby"),
+                "n_selling": F.size(arrays.sale_sizes("nearby")),
+                "nearby_units": arrays.total("nearby"),
+            }
         )
     )
 
 
+def _with_trading_days(gaps: DataFrame) -> DataFrame:
+    during = arrays.span_total("store_units", "first_day", "n_days")
+    around = arrays.span_total("store_units", "nearby_start", F.col("n_nearby") + F.col("n_days"))
+    # One unit a day is added on both sides, so that a store with no other sales counts as open.
+    traffic = F.expr("(others_during / n_days + 1) / (others_nearby / n_nearby + 1)")
+    return (
+        gaps.withColumn("others_during", during)
+        .withColumn("others_nearby", around - F.col("others_during") - F.col("nearby_units"))
+        .withColumn("trading_days", F.col("n_days") * traffic)
+    )
+
+
+def _chance(n_days: Column | str) -> Column:
+    """Each further day without a sale is as likely as the share of such days so far."""
+    n_seen = F.col("n_nearby") + 1
+    n_whole_days = F.greatest(F.lit(1), F.round(n_days).cast("int"))
+    without_sale, seen = (
+        F.sequence(count + 1, count + n_whole_days)
+        for count in (n_seen - F.col("n_selling"), n_seen)
+    )
+    shares = F.zip_with(without_sale, seen, lambda part, whole: part / whole)
+    return F.aggregate(shares, F.lit(1.0), lambda so_far, share: so_far * share)
+
+
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely out-of-stock spells, with the units and revenue that each lost."""
     tables = RetailTables(spark, data_dir)

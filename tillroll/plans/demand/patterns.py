@@ -5,7 +5,7 @@ Thresholds are compared in whole numbers, so a case right at a limit never depen
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
@@ -39,19 +39,13 @@ def best_spans(series: DataFrame, n_days: int = 100) -> DataFrame:
 
 def unlikely_gaps(series: DataFrame, min_days: int = 7, min_expected_units: int = 10) -> DataFrame:
     """Long runs without a sale, between two sales, in which the usual rate promised many."""
+    total, span, n_days = F.col("total"), F.col("span"), F.col("n_days")
     return (
-        series.selectExpr(
-            *PAIR, f"{arrays.selling_days('units')} as days", f"{arrays.total('units')} as total"
-        )
-        .selectExpr(
-            *PAIR,
-            "total",
-            "array_max(days) - array_min(days) + 1 as span",
-            f"inline({arrays.gaps_between('days', min_days)})",
-        )
-        .withColumn("n_days", F.expr("last_day - first_day + 1"))
-        .where(f"{arrays.exact('total')} * n_days >= {min_expected_units} * span")
-        .withColumn("expected_units", F.expr("double(total) * n_days / span"))
+        series.withColumns({"days": arrays.selling_days("units"), "total": arrays.total("units")})
+        .withColumn("span", F.array_max("days") - F.array_min("days") + 1)
+        .select(*PAIR, total, span, F.inline(arrays.gaps_between("days", min_days)))
+        .where(arrays.exact(total) * n_days >= min_expected_units * span)
+        .withColumn("expected_units", total.cast("double") * n_days / span)
         .drop("total", "span")
     )
 
@@ -60,52 +54,54 @@ def spikes(
     series: DataFrame, prior_days: int = 28, min_units: int = 10, deviations: int = 5
 ) -> DataFrame:
     """Days more than ``deviations`` standard deviations above the prior days' positive mean."""
-    large = f"sold >= {min_units} and i >= {prior_days}"
-    large_days = f"array_remove(transform(units, (sold, i) -> if({large}, i + 1, 0)), 0)"
-    with_prior = f"""transform({large_days}, day_no -> struct(
-        day_no as day_no,
-        units[day_no - 1] as sold,
-        slice(units, day_no - {prior_days}, {prior_days}) as prior))"""
+
+    def with_prior(day_no: Column) -> Column:
+        return F.struct(
+            day_no.alias("day_no"),
+            F.element_at("units", day_no).alias("sold"),
+            F.slice("units", day_no - prior_days, prior_days).alias("prior"),
+        )
+
+    large_days = F.filter(arrays.selling_days("units", min_units), lambda day: day > prior_days)
     # Scaled by the number of days, the excess over the mean and the variance are whole numbers.
+    total, spread = F.col("total"), F.col("spread")
+    excess = prior_days * F.col("sold") - total
     return (
-        series.selectExpr(*PAIR, f"inline({with_prior})")
-        .withColumn("total", F.expr(arrays.total("prior")))
-        .withColumn("excess", F.expr(f"{prior_days} * sold - total"))
-        .withColumn("spread", F.expr(arrays.scaled_variance("prior")))
-        .where("total > 0 and excess > 0")
-        .where(f"{arrays.exact('excess')} * excess > {deviations**2} * spread")
-        .selectExpr(
+        series.select(*PAIR, F.inline(F.transform(large_days, with_prior)))
+        .withColumns({"total": arrays.total("prior"), "spread": arrays.scaled_variance("prior")})
+        .where((F.array_max("prior") > 0) & (excess > 0))
+        .where(arrays.exact(excess) * excess > deviations**2 * spread)
+        .select(
             *PAIR,
             "day_no",
-            "sold as units",
-            f"total / {prior_days} as prior_mean",
-            f"sqrt(spread) / {prior_days} as prior_sd",
+            F.col("sold").alias("units"),
+            (total / prior_days).alias("prior_mean"),
+            (F.sqrt(spread) / prior_days).alias("prior_sd"),
         )
     )
 
 
 def demand_classes(series: DataFrame) -> DataFrame:
     """Each series as smooth, erratic, intermittent or lumpy, by how often and evenly it sells."""
-    frequent = f"100 * span < {INTERVAL_LIMIT} * (selling_days - 1)"
-    even = f"100 * spread < {VARIATION_LIMIT} * {arrays.exact('total')} * total"
-    span = f"{arrays.last_selling_day('units')} - {arrays.first_selling_day('units')}"
+    span, total, spread = F.col("span"), F.col("total"), F.col("spread")
+    n_intervals = F.size("sizes") - 1
+    frequent = 100 * span < INTERVAL_LIMIT * n_intervals
+    even = 100 * spread < VARIATION_LIMIT * arrays.exact(total) * total
+    demand_class = (
+        F.when(n_intervals < 1, "too_few")
+        .when(frequent, F.when(even, "smooth").otherwise("erratic"))
+        .otherwise(F.when(even, "intermittent").otherwise("lumpy"))
+    )
     return (
-        series.selectExpr(*PAIR, f"{arrays.sale_sizes('units')} as sizes", f"{span} as span")
-        .selectExpr(
-            *PAIR,
-            "span",
-            "size(sizes) as selling_days",
-            f"{arrays.total('sizes')} as total",
-            f"{arrays.scaled_variance('sizes')} as spread",
-        )
-        .selectExpr(
+        series.withColumn("sizes", arrays.sale_sizes("units"))
+        .withColumn("span", arrays.last_selling_day("units") - arrays.first_selling_day("units"))
+        .withColumns({"total": arrays.total("sizes"), "spread": arrays.scaled_variance("sizes")})
+        .select(
             *PAIR,
-            "selling_days",
-            "if(selling_days > 1, span / (selling_days - 1), null) as mean_interval",
-            "if(selling_days > 1, double(spread) / total / total, null) as cv2",
-            f"""case when selling_days < 2 then 'too_few'
-                     when {frequent} then if({even}, 'smooth', 'erratic')
-                     else if({even}, 'intermittent', 'lumpy') end as demand_class""",
+            F.size("sizes").alias("selling_days"),
+            F.when(n_intervals > 0, span / n_intervals).alias("mean_interval"),
+            F.when(n_intervals > 0, spread.cast("double") / total / total).alias("cv2"),
+            demand_class.alias("demand_class"),
         )
     )
 
@@ -116,17 +112,18 @@ def cohort_ageing(series: DataFrame, calendar: SalesCalendar, period_days: int =
     Only full periods count. Series that sold in the table's first period were on sale before it,
     and are left out.
     """
-    n_periods = f"int((size(units) - launch + 1) div {period_days})"
-    period_units = arrays.span_total("units", f"launch + {period_days} * age", period_days)
+    launch = F.col("launch")
+    last_start = F.size("units") - period_days + 1
+    starts = F.sequence(launch, last_start, F.lit(period_days))
+    period_units = F.transform(starts, lambda start: arrays.span_total("units", start, period_days))
     return (
-        series.withColumn("launch", F.expr(arrays.first_selling_day("units")))
-        .where(f"launch > {period_days} and {n_periods} > 0")
+        series.withColumn("launch", arrays.first_selling_day("units"))
+        .where(launch.between(period_days + 1, last_start))
         .select(
             F.trunc(calendar.date_of("launch"), "quarter").alias("cohort_start"),
-            F.posexplode(
-                F.expr(f"transform(sequence(0, {n_periods} - 1), age -> {period_units})")
-            ).alias("age_period", "sold"),
+            period_units.alias("period_units"),
         )
+        .select("cohort_start", F.posexplode_outer("period_units").alias("age_period", "sold"))
         .groupBy("cohort_start", "age_period")
         .agg(
             F.count("*").alias("n_series"),

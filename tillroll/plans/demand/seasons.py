@@ -23,22 +23,29 @@ def seasonal_profiles(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     It holds the mean daily units in each month of the year, over that span, scaled to sum 1.
     """
     days = all_days(units)
-    by_month = ", ".join(f"sum(if(month = {month}, unit_sales, 0))" for month in MONTHS)
-    overlap = "greatest(0, least(last_day, run.last) - greatest(first_day, run.first) + 1)"
-    days_in_month = arrays.total(f"transform(month_runs[i], run -> {overlap})")
+    first_day, last_day = F.col("first_day"), F.col("last_day")
+
+    def days_in_span(run: Column) -> Column:
+        n_days = F.least(last_day, run.last) - F.greatest(first_day, run.first) + 1
+        return F.greatest(n_days, F.lit(0))
+
+    def daily_rate(sold: Column, runs: Column) -> Column:
+        return sold / arrays.total(F.transform(runs, days_in_span))
+
+    by_month = [F.expr(f"sum(if(month = {month}, unit_sales, 0))") for month in MONTHS]
+    profile = F.transform("rates", lambda rate: rate / arrays.float_total("rates"))
     return (
         only_sales(day_cells(units.where(KNOWN_PAIR), days))
         .withColumn("month", F.element_at(calendar.labels("month_no", days), F.col("day_no")))
         .groupBy(*PAIR)
         .agg(
-            F.expr(f"array({by_month})").alias("units"),
+            F.array(by_month).alias("units"),
             F.min("day_no").alias("first_day"),
             F.max("day_no").alias("last_day"),
         )
-        .where(F.col("last_day") - F.col("first_day") >= MIN_SPAN_DAYS)
-        .withColumn("month_runs", _month_runs(calendar, days))
-        .withColumn("rates", F.expr(f"transform(units, (sold, i) -> sold / {days_in_month})"))
-        .selectExpr(*PAIR, f"transform(rates, r -> r / {arrays.float_total('rates')}) as profile")
+        .where(last_day - first_day >= MIN_SPAN_DAYS)
+        .withColumn("rates", F.zip_with("units", _month_runs(calendar, days), daily_rate))
+        .select(*PAIR, profile.alias("profile"))
     )
 
 
@@ -69,9 +76,8 @@ def cluster_profiles(
     written = profiles.sparkSession.read.schema(summary.schema).parquet(summary_path)
     means = dict(written.select("cluster_no", "mean_profile").take(n_clusters))
     by_number = constant([means.get(number) for number in range(n_clusters)], "array<double>")
-    distance = f"sqrt({arrays.squared_distance('profile', 'mean_profile')}) as distance"
-    with_means = assigned.withColumn("mean_profile", by_number[F.col("cluster_no")])
-    return with_means.selectExpr(*PAIR, "cluster_no", distance)
+    distance = F.sqrt(arrays.squared_distance("profile", by_number[F.col("cluster_no")]))
+    return assigned.select(*PAIR, "cluster_no", distance.alias("distance"))
 
 
 def seasonal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def correlated_items(units: DataFrame, n_neighbours: int = 5, cell_size: int = 1
     history = all_days(units)
     days = history[: len(history) - len(history) % DAYS_PER_WEEK]
     curves = sum_by_day(units.dropna(subset="item_id"), days, ["item_id"], step=DAYS_PER_WEEK)
-    vectors = curves.where("array_min(units) < array_max(units)").selectExpr(
-        "item_id as id", f"{arrays.standardised('units')} as vector"
+    vectors = curves.where("array_min(units) < array_max(units)").select(
+        F.col("item_id").alias("id"), arrays.standardised("units").alias("vector")
     )
     return nearest_neighbours(vectors, n_neighbours, cell_size=cell_size).selectExpr(
         "id as item_id",

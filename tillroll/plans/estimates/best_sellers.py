@@ -60,7 +60,8 @@ def yearly_heavy_hitters(
     known = units.dropna(subset="item_id")
     sales = period_pieces(known, calendar, all_days(units), ["sales_year"], keep=["item_id"])
     counts = checkpoint(summarise_items(sales, n_counters))
-    totals = counts.groupBy("sales_year").agg(F.sum("units").alias("total_units"))
+    # One row per year of the calendar.
+    totals = F.broadcast(counts.groupBy("sales_year").agg(F.sum("units").alias("total_units")))
     return (
         counts.dropna(subset="item_id")
         .groupBy("sales_year", "item_id")

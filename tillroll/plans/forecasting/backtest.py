@@ -1,22 +1,15 @@
 """Scores of three simple forecasts, as the bar that any model must clear."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
 from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
-from tillroll.plans.forecasting.holdout import ACTUALS, HORIZON, YEAR, sold_in_last
+from tillroll.plans.forecasting.holdout import HORIZON, YEAR, actuals, at_cutoffs, last_known
 from tillroll.sources.calendar import DAYS_PER_WEEK
 from tillroll.sources.tables import RetailTables
 
-# Each baseline's forecasts for the horizon, from the array `units` up to position `cutoff`.
-BASELINES = {
-    "last_week": f"flatten(array_repeat(slice(units, cutoff - 6, 7), {HORIZON // DAYS_PER_WEEK}))",
-    "mean_28": f"array_repeat({sold_in_last(28)} / 28, {HORIZON})",
-    "last_year": f"slice(units, cutoff + 1 - {YEAR}, {HORIZON})",
-}
-
 
 def baseline_scores(units: DataFrame, n_periods: int = 3) -> DataFrame:
     """Each store's mean root mean squared scaled error, by baseline, on the last 28-day periods.
@@ -24,34 +17,48 @@ def baseline_scores(units: DataFrame, n_periods: int = 3) -> DataFrame:
     A series' errors are scaled by its mean squared day-to-day change between its first sale and the
     cut-off, so that large and small sellers weigh alike. Without such a change it isn't scored.
     """
-    first_cutoff = last_days(units, YEAR + n_periods * HORIZON)[YEAR - 1]
-    cutoffs = ", ".join(str(first_cutoff + period * HORIZON) for period in range(n_periods))
-
-    def squared_changes(first_day: str, last_day: str) -> str:
-        n_changes = f"greatest({last_day} - {first_day}, 0)"
-        days, next_days = (f"slice(units, {first_day} + {shift}, {n_changes})" for shift in (0, 1))
-        return arrays.squared_distance(days, next_days)
-
-    later_changes = squared_changes(f"greatest(launch, {first_cutoff})", "cutoff")
-    scale = f"try_divide(early_changes + {later_changes}, cutoff - launch) as scale"
-    errors = ", ".join(
-        f"'{method}', {arrays.squared_distance(forecasts, ACTUALS)} / {HORIZON}"
-        for method, forecasts in BASELINES.items()
+    cutoffs = last_days(units, YEAR + n_periods * HORIZON)[YEAR - 1 : -1 : HORIZON]
+    launch, cutoff, first_cutoff = F.col("launch"), F.col("cutoff"), F.lit(cutoffs[0])
+    # The years before the first cut-off are the same for all of them, and are added up only once.
+    changes = F.col("early_changes") + _squared_changes(F.greatest(launch, first_cutoff), cutoff)
+    errors = [
+        F.struct(
+            F.lit(method).alias("method"),
+            (arrays.squared_distance(forecasts, actuals()) / HORIZON).alias("error"),
+        )
+        for method, forecasts in _baselines().items()
+    ]
+    series = (
+        daily_series(units)
+        .withColumn("launch", arrays.first_selling_day("units"))
+        .withColumn("early_changes", _squared_changes(launch, first_cutoff))
     )
     return (
-        daily_series(units)
-        .withColumn("launch", F.expr(arrays.first_selling_day("units")))
-        .withColumn("early_changes", F.expr(squared_changes("launch", str(first_cutoff))))
-        .withColumn("cutoff", F.expr(f"explode(array({cutoffs}))"))
-        .selectExpr("store_id", "cutoff", scale, f"map({errors}) as errors")
-        .selectExpr("*", "explode_outer(errors) as (method, error)")
-        .withColumn("score", F.expr("sqrt(try_divide(error, scale))"))
-        .groupBy("store_id", F.col("cutoff").alias("cutoff_day"), "method")
+        at_cutoffs(series, cutoffs)
+        .withColumns({"scale": F.try_divide(changes, cutoff - launch), "errors": F.array(errors)})
+        .select("store_id", cutoff.alias("cutoff_day"), "scale", F.inline_outer("errors"))
+        .withColumn("score", F.sqrt(F.try_divide("error", "scale")))
+        .groupBy("store_id", "cutoff_day", "method")
         .agg(F.count("score").alias("n_series"), F.avg("score").alias("mean_score"))
         .where("n_series > 0")
     )
 
 
+def _baselines() -> dict[str, Column]:
+    """Each method's forecasts for the days after the cut-off."""
+    return {
+        "last_week": F.flatten(F.array_repeat(last_known(DAYS_PER_WEEK), HORIZON // DAYS_PER_WEEK)),
+        "mean_28": F.array_repeat(arrays.mean(last_known(28)), HORIZON),
+        "last_year": last_known(HORIZON, days_ago=YEAR - HORIZON),
+    }
+
+
+def _squared_changes(first_day: Column, last_day: Column) -> Column:
+    n_changes = F.greatest(last_day - first_day, F.lit(0))
+    days, next_days = (F.slice("units", first_day + shift, n_changes) for shift in (0, 1))
+    return arrays.squared_distance(days, next_days)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three baselines' scores on the last three 28-day periods, by store."""
     return baseline_scores(RetailTables(spark, data_dir).units)

@@ -18,12 +18,13 @@ from tillroll.operators.joins import never_broadcast
 from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
 from tillroll.operators.weekly_prices import price_histories
-from tillroll.plans.forecasting.holdout import ACTUALS, HORIZON, YEAR, report_scores, sold_in_last
+from tillroll.plans.forecasting.holdout import HORIZON, YEAR, actuals, last_known, report_scores
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
 
-QUARTER = 13 * DAYS_PER_WEEK
+QUARTER_WEEKS = 13
+QUARTER = QUARTER_WEEKS * DAYS_PER_WEEK
 USUAL_WEEKS = 8
 USUAL_DAYS = USUAL_WEEKS * DAYS_PER_WEEK
 SEASON_DAYS = 6 * DAYS_PER_WEEK
@@ -79,7 +80,7 @@ def forecast_demand(
 
     scored = predicted.withColumn("model", F.expr("greatest(mean_28 + prediction, 0D)"))
     errors = {
-        f"{method}_error": f"avg(pow({method} - actual_units, 2))"
+        f"{method}_error": F.avg((F.col(method) - F.col("actual_units")) ** 2)
         for method in ("model", "last_week", "mean_28")
     }
     report_scores(scored, path, errors)
@@ -134,39 +135,50 @@ def _examples(series: DataFrame, periods: Column) -> DataFrame:
 
 def _state_at_cutoff(periods: DataFrame) -> DataFrame:
     """What is known of a series at a cut-off, and the ``actuals`` that followed."""
+    cutoff, age = F.col("cutoff"), F.col("age")
 
-    def mean_since_launch(n_days: int) -> str:
-        return f"{sold_in_last(n_days)} / greatest(28, least({n_days}, cutoff - launch + 1))"
-
-    def rate_a_year_ago(n_days: int, until: str) -> str:
-        """Half a unit a day is added, so that thin series get almost no season."""
-        return f"({sold_in_last(n_days, f'{until} - {YEAR}')} / {n_days} + 0.5)"
-
-    coming = rate_a_year_ago(SEASON_DAYS, f"cutoff + {SEASON_DAYS}")
-    season = f"ln(greatest(0.5, least(2, {coming} / {rate_a_year_ago(USUAL_DAYS, 'cutoff')})))"
-    same_weekday = f"transform(sequence(cutoff - {QUARTER} + k, cutoff - 1, 7), i -> units[i])"
-    return periods.selectExpr(
-        "*",
-        f"{arrays.first_selling_day('slice(units, 1, cutoff)')} as launch",
-        f"transform(sequence(0, 6), k -> {arrays.total(same_weekday)} / 13) as by_weekday",
-        f"transform(array_compact(slice(prices, usual_from + 1, {USUAL_WEEKS})), p -> ln(p)) logs",
-    ).selectExpr(
+    def mean_since_launch(n_days: int) -> Column:
+        n_days_on_sale = F.greatest(F.lit(28), F.least(F.lit(n_days), age + 1))
+        return arrays.total(last_known(n_days)) / n_days_on_sale
+
+    def weekday_mean(ahead: Column) -> Column:
+        same_weekdays = F.sequence(cutoff - QUARTER + ahead, cutoff - 1, F.lit(DAYS_PER_WEEK))
+        return arrays.total(F.transform(same_weekdays, lambda i: F.get("units", i))) / QUARTER_WEEKS
+
+    usual_prices = F.array_compact(F.slice("prices", F.col("usual_from") + 1, USUAL_WEEKS))
+    measured = periods.withColumns(
+        {
+            "age": cutoff - arrays.first_selling_day(F.slice("units", 1, cutoff)),
+            "by_weekday": F.transform(F.lit(list(range(DAYS_PER_WEEK))), weekday_mean),
+        }
+    )
+    return measured.select(
         *PAIR,
         "days_ahead",
         "by_weekday",
-        f"{ACTUALS} as actuals",
-        "slice(units, cutoff - 6, 7) as final_week",
-        f"{sold_in_last(7)} / 7 as mean_7",
-        f"{sold_in_last(28)} / 28 as mean_28",
-        f"{mean_since_launch(QUARTER)} as mean_quarter",
-        f"{mean_since_launch(YEAR)} as mean_year",
-        f"{arrays.float_total('by_weekday')} / 7 as mean_weekday",
-        f"if(cutoff - launch >= {YEAR}, {season}, 0) as season",
-        f"try_divide({arrays.float_total('logs')}, size(logs)) as usual_log_price",
-        "transform(days_ahead, day -> prices[day.week_no]) as coming_prices",
+        actuals().alias("actuals"),
+        last_known(7).alias("final_week"),
+        arrays.mean(last_known(7)).alias("mean_7"),
+        arrays.mean(last_known(28)).alias("mean_28"),
+        mean_since_launch(QUARTER).alias("mean_quarter"),
+        mean_since_launch(YEAR).alias("mean_year"),
+        arrays.mean("by_weekday").alias("mean_weekday"),
+        F.when(age >= YEAR, _season()).otherwise(0).alias("season"),
+        arrays.mean(F.transform(usual_prices, F.ln)).alias("usual_log_price"),
+        F.transform("days_ahead", lambda day: F.get("prices", day.week_no)).alias("coming_prices"),
     )
 
 
+def _season() -> Column:
+    """The log of how sales moved at this time last year, within a half and twice.
+
+    Half a unit a day is added to both sides, so that thin series get almost no season.
+    """
+    coming = arrays.mean(last_known(SEASON_DAYS, days_ago=YEAR - SEASON_DAYS)) + 0.5
+    usual = arrays.mean(last_known(USUAL_DAYS, days_ago=YEAR)) + 0.5
+    return F.ln(F.greatest(F.lit(0.5), F.least(F.lit(2.0), coming / usual)))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store and item's forecast for the last 28 days, beside what it really sold."""
     tables = RetailTables(spark, data_dir)

@@ -1,16 +1,17 @@
 """What the forecasts share: their horizon, and the scoring on held-out days.
 
-The SQL expressions read the array ``units`` of a series, in which ``cutoff`` is the position of
-the last day that a forecast may know.
+The expressions read the array ``units`` of a series, in which ``cutoff`` is the position of the
+last day that a forecast may know.
 """
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions import arrays
+from tillroll.functions.literals import constant
 from tillroll.sources.calendar import DAYS_PER_WEEK
 from tillroll.sources.files import Folder
 
@@ -20,16 +21,24 @@ HORIZON = 28
 YEAR = 52 * DAYS_PER_WEEK
 SCORES_FILE = "held_out_scores.json"
 
-ACTUALS = f"slice(units, cutoff + 1, {HORIZON})"
 
+def at_cutoffs(series: DataFrame, cutoffs: Iterable[int]) -> DataFrame:
+    """Each series once for every ``cutoff``."""
+    return series.withColumn("cutoff", F.explode(constant(list(cutoffs), "int")))
 
-def sold_in_last(n_days: int, until: str = "cutoff") -> str:
-    """The units of the ``n_days`` that end at position ``until``."""
-    return arrays.span_total("units", f"{until} - {n_days - 1}", n_days)
 
+def last_known(n_days: int, days_ago: int = 0) -> Column:
+    """The units of each of the ``n_days`` that end ``days_ago`` before the cut-off."""
+    return F.slice("units", F.col("cutoff") - (days_ago + n_days - 1), n_days)
 
-def report_scores(held_out: DataFrame, path: str, scores: Mapping[str, str]) -> None:
-    """Compute the named SQL aggregates, log them, and write them to ``SCORES_FILE`` in ``path``."""
-    report = json.dumps(dict(zip(scores, held_out.selectExpr(*scores.values()).first())))
+
+def actuals() -> Column:
+    """The units of each day of the horizon after the cut-off."""
+    return F.slice("units", F.col("cutoff") + 1, HORIZON)
+
+
+def report_scores(held_out: DataFrame, path: str, scores: Mapping[str, Column]) -> None:
+    """Compute the named aggregates, log them, and write them to ``SCORES_FILE`` in ``path``."""
+    report = json.dumps(dict(zip(scores, held_out.agg(*scores.values()).first())))
     log.info("Held-out scores: %s", report)
     Folder(held_out.sparkSession, path).publish_text(SCORES_FILE, report)

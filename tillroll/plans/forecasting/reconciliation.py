@@ -38,14 +38,15 @@ def coherent_forecasts(units: DataFrame, calendar: SalesCalendar, n_weeks: int =
     leaf = [*PAIR, *PARENT_IDS]
     node_week = [*NODE, "weeks_ahead"]
     inputs = {
-        "recent_level": f"{arrays.span_total('units', -LEVEL_WEEKS, LEVEL_WEEKS)} / {LEVEL_WEEKS}",
-        "level_a_year_ago": f"{arrays.span_total('units', 1, LEVEL_WEEKS)} / {LEVEL_WEEKS}",
-        "a_year_ago": f"element_at(units, {LEVEL_WEEKS} + weeks_ahead)",
+        "recent_level": arrays.mean(F.slice("units", -LEVEL_WEEKS, LEVEL_WEEKS)),
+        "level_a_year_ago": arrays.mean(F.slice("units", 1, LEVEL_WEEKS)),
+        "a_year_ago": F.element_at("units", LEVEL_WEEKS + F.col("weeks_ahead")),
     }
     leaves = checkpoint(
         sum_by_day(units, days, leaf, step=DAYS_PER_WEEK)
         .withColumn("weeks_ahead", F.expr(f"explode(sequence(1, {n_weeks}))"))
-        .selectExpr(*leaf, "weeks_ahead", *[f"{sql} as {name}" for name, sql in inputs.items()])
+        .withColumns(inputs)
+        .drop("units")
         .withColumn("leaf_forecast", F.expr(BASE_FORECAST))
     )
     nodes = checkpoint(

@@ -1,10 +1,10 @@
 """Exponential smoothing of each series on its own. The functions take ``daily_series``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
@@ -47,21 +47,24 @@ def croston_rates(series: DataFrame, alpha: float = 0.1) -> DataFrame:
     Unlike plain smoothing it doesn't decay between sales, which suits slow sellers. It starts at a
     series' second sale.
     """
+    days = F.col("days")
 
-    def smoothed(value: str) -> str:
-        """Smooths an expression of ``i``, the position of a sale in ``days``."""
-        step = f"if(i = 1, {value}, {1 - alpha}D * level + {alpha}D * ({value}))"
-        return f"aggregate(sequence(1, size(days) - 1), 0D, (level, i) -> {step})"
+    def smoothed(value_of_sale: Callable[[Column], Column]) -> Column:
+        def step(level: Column, sale: Column) -> Column:
+            value = value_of_sale(sale)
+            return F.when(sale == 1, value).otherwise((1 - alpha) * level + alpha * value)
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(days) - 1), F.lit(0.0), step)
 
     return (
-        series.where(f"size({arrays.sale_sizes('units')}) > 1")
-        .withColumn("days", F.expr(arrays.selling_days("units")))
-        .selectExpr(
+        series.where(F.size(arrays.sale_sizes("units")) > 1)
+        .withColumn("days", arrays.selling_days("units"))
+        .select(
             *PAIR,
-            f"{smoothed('units[days[i] - 1]')} as smoothed_size",
-            f"{smoothed('days[i] - days[i - 1]')} as smoothed_interval",
+            smoothed(lambda sale: F.element_at("units", days[sale])).alias("smoothed_size"),
+            smoothed(lambda sale: days[sale] - days[sale - 1]).alias("smoothed_interval"),
         )
-        .withColumn("daily_forecast", F.expr("smoothed_size / smoothed_interval"))
+        .withColumn("daily_forecast", F.col("smoothed_size") / F.col("smoothed_interval"))
     )
 
 

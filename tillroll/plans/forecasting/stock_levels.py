@@ -2,7 +2,7 @@
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
@@ -10,14 +10,21 @@ from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
 from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
-from tillroll.plans.forecasting.holdout import ACTUALS, HORIZON, report_scores, sold_in_last
+from tillroll.plans.forecasting.holdout import (
+    HORIZON,
+    actuals,
+    at_cutoffs,
+    last_known,
+    report_scores,
+)
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
 
 LOOKBACK_DAYS = 6 * HORIZON
+# How far a series' level may drift within the horizon, as a share of that level.
+DRIFT = 0.2
 # Series are banded by expected units: under 4, under 16, under 64, under 256, and more.
 N_VOLUME_BANDS = 5
-VOLUME_BAND = f"least({N_VOLUME_BANDS - 1}, int(log(4, greatest(expected, 1))))"
 MIN_CASES_PER_BAND = 100
 
 
@@ -41,12 +48,12 @@ def plan_stock(
     level = F.greatest(F.col("expected") + margin, F.lit(0.0)).alias("stock_level")
     rows = _outlooks(series, [last_cutoff]).select(*PAIR, "recent_units", "actual_units", level)
 
-    def loss(stock: str) -> str:
-        short = f"(actual_units - {stock})"
-        return f"sum(greatest({service_level}D * {short}, ({service_level}D - 1) * {short}))"
+    def loss(stock: str) -> Column:
+        short = F.col("actual_units") - F.col(stock)
+        return F.sum(F.greatest(service_level * short, (service_level - 1) * short))
 
     scores = {
-        "coverage": "avg(int(actual_units <= stock_level))",
+        "coverage": F.expr("avg(int(actual_units <= stock_level))"),
         "loss": loss("stock_level"),
         "loss_of_recent_units": loss("recent_units"),
     }
@@ -56,23 +63,23 @@ def plan_stock(
 
 def _outlooks(series: DataFrame, cutoffs: list[int]) -> DataFrame:
     """At each cut-off, the ``expected`` demand and its ``spread`` for the series that then sell."""
-    launch = f"least({arrays.first_selling_day('past')}, size(past) - {HORIZON - 1})"
-    long_run = f"{HORIZON} * {arrays.total('on_sale')} / size(on_sale)"
-    daily_variance = f"double({arrays.scaled_variance('on_sale')}) / pow(size(on_sale), 2)"
+    launch = F.least(arrays.first_selling_day("past"), F.lit(LOOKBACK_DAYS - HORIZON + 1))
+    daily_variance = arrays.scaled_variance("on_sale").cast("double") / F.size("on_sale") ** 2
+    expected = F.col("expected")
+    band = F.log(4.0, F.greatest(expected, F.lit(1))).cast("int")
     return (
-        series.withColumn("cutoff", F.explode(constant(cutoffs, "int")))
-        .selectExpr(
+        at_cutoffs(series, cutoffs)
+        .where(F.array_max(last_known(HORIZON)) > 0)
+        .select(
             *PAIR,
-            f"slice(units, cutoff - {LOOKBACK_DAYS - 1}, {LOOKBACK_DAYS}) as past",
-            f"{sold_in_last(HORIZON)} as recent_units",
-            f"{arrays.total(ACTUALS)} as actual_units",
+            last_known(LOOKBACK_DAYS).alias("past"),
+            arrays.total(last_known(HORIZON)).alias("recent_units"),
+            arrays.total(actuals()).alias("actual_units"),
         )
-        .where("recent_units > 0")
-        .withColumn("on_sale", F.expr(f"slice(past, {launch}, size(past))"))
-        .withColumn("expected", F.expr(f"(recent_units + {long_run}) / 2"))
-        # Day-to-day noise, plus a fifth of the level for how far that may drift.
-        .withColumn("spread", F.expr(f"sqrt({HORIZON} * {daily_variance} + pow(expected / 5, 2))"))
-        .withColumn("band", F.expr(VOLUME_BAND))
+        .withColumn("on_sale", F.slice("past", launch, LOOKBACK_DAYS))
+        .withColumn("expected", (F.col("recent_units") + HORIZON * arrays.mean("on_sale")) / 2)
+        .withColumn("spread", F.sqrt(HORIZON * daily_variance + (DRIFT * expected) ** 2))
+        .withColumn("band", F.least(band, F.lit(N_VOLUME_BANDS - 1)))
     )
 
 

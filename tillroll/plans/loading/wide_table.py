@@ -1,6 +1,6 @@
 """Bringing the wide sales table up to date from the feed of sales reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
@@ -20,15 +20,6 @@ from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
 
-# Merges a pair's reports, sorted by day, into its cells by copying the stretches between them.
-PATCHED_CELLS = """if(patches is null, cells, concat(
-    flatten(transform(patches, (patch, i) -> concat(
-        slice(cells, coalesce(get(patches, i - 1).day_no, 0) + 1,
-              patch.day_no - coalesce(get(patches, i - 1).day_no, 0) - 1),
-        array(patch.unit_sales)))),
-    slice(cells, element_at(patches, -1).day_no + 1, size(cells))))"""
-JOINED_STRIPS = "flatten(sort_array(collect_list(struct(offset, cells))).cells)"
-
 
 def with_reported_days(units: DataFrame, reports: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """The wide table, extended with zeros to the calendar's end, with the winning reports applied.
@@ -45,11 +36,11 @@ def with_reported_days(units: DataFrame, reports: DataFrame, calendar: SalesCale
         .groupBy(*PAIR)
         .agg(F.expr("sort_array(collect_list(struct(day_no, unit_sales)))").alias("patches"))
     )
-    zeros = f"array_repeat(0, {len(days) - len(old_days)})"
+    zeros = F.array_repeat(F.lit(0), len(days) - len(old_days))
     old_rows = (
         placed_strips(units, old_days, ids)
         .groupBy(*ROW_PLACE, *ids)
-        .agg(F.expr(f"concat({JOINED_STRIPS}, {zeros}) as cells"))
+        .agg(F.concat(_joined_strips(), zeros).alias("cells"))
     )
     new_rows = (
         patches.select(*PAIR)
@@ -60,11 +51,27 @@ def with_reported_days(units: DataFrame, reports: DataFrame, calendar: SalesCale
     return (
         old_rows.unionByName(new_rows, allowMissingColumns=True)
         .join(never_broadcast(patches), list(PAIR), "left")
-        .withColumn("cells", F.expr(PATCHED_CELLS))
+        .withColumn("cells", F.coalesce(_patched_cells(), "cells"))
         .selectExpr(*ids, *[f"get(cells, {day_no - 1}) as {day_label(day_no)}" for day_no in days])
     )
 
 
+def _joined_strips() -> Column:
+    """The aggregate that puts the ``cells`` of a row's strips together again."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("offset", "cells"))).cells)
+
+
+def _patched_cells() -> Column:
+    """Merges ``patches``, sorted by day, into ``cells`` by copying the stretches between them."""
+
+    def up_to_patch(patch: Column, i: Column) -> Column:
+        start = F.coalesce(F.get("patches", i - 1).day_no, F.lit(0)) + 1
+        return F.concat(F.slice("cells", start, patch.day_no - start), F.array(patch.unit_sales))
+
+    rest = F.slice("cells", F.element_at("patches", -1).day_no + 1, F.size("cells"))
+    return F.concat(F.flatten(F.transform("patches", up_to_patch)), rest)
+
+
 def publish_reported_days(
     units: DataFrame, reports: DataFrame, calendar: SalesCalendar, path: str
 ) -> DataFrame:
@@ -87,13 +94,13 @@ def append_reported_days(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RetailTables(spark, data_dir)
     path = scratch_path(spark, "wide-table")
     written = publish_reported_days(tables.units, tables.unit_reports, tables.calendar, path)
-    n_old = f"greatest({len(all_days(tables.units))} - offset, 0)"
-    old_units = arrays.total(f"array_compact(array_remove(slice(cells, 1, {n_old}), 0))")
+    n_old = F.greatest(len(all_days(tables.units)) - F.col("offset"), F.lit(0))
+    old_cells = F.array_compact(arrays.sale_sizes(F.slice("cells", 1, n_old)))
     return (
         placed_strips(written, all_days(written))
-        .withColumn("old_units", F.expr(old_units))
-        .withColumn("cells", F.expr(f"slice(cells, {n_old} + 1, size(cells))"))
+        .withColumn("old_units", arrays.total(old_cells))
+        .withColumn("cells", F.slice("cells", n_old + 1, F.size("cells")))
         .groupBy(*ROW_PLACE, *PAIR)
-        .agg(F.sum("old_units").alias("history_units"), F.expr(JOINED_STRIPS).alias("new_days"))
+        .agg(F.sum("old_units").alias("history_units"), _joined_strips().alias("new_days"))
         .drop(*ROW_PLACE)
     )

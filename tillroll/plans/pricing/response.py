@@ -33,19 +33,20 @@ def compared_weeks(histories: DataFrame, calendar: SalesCalendar) -> DataFrame:
     their mean units as ``prior_units``, ``is_cut`` for a price at least 10% below ``prior_price``,
     and ``is_steady`` for one price throughout all five weeks.
     """
-    earlier = [f"week_no - {back}" for back in range(1, PRIOR_WEEKS + 1)]
-    prior_prices = [f"get(prices, {week_no})" for week_no in earlier]
-    prior_units = [f"coalesce(get(units, {week_no}), 0)" for week_no in earlier]
+    week_nos = [F.col("week_no") - back for back in range(PRIOR_WEEKS + 1)]
+    price, *prior_prices = (F.get("prices", week_no) for week_no in week_nos)
+    sold, *prior_sold = (F.coalesce(F.get("units", week_no), F.lit(0)) for week_no in week_nos)
     cut_limit = to_cents("prior_price") * (100 - MIN_CUT_PERCENT)
     return (
         priced_weeks(histories)
-        .where(" and ".join(f"{price} is not null" for price in prior_prices))
-        .selectExpr(
-            "* except (prices, units)",
-            "coalesce(units[week_no], 0) as units",
-            f"least({', '.join(prior_prices)}) as prior_price",
-            f"({' + '.join(prior_units)}) / {PRIOR_WEEKS} as prior_units",
-            " and ".join(f"{price} = sell_price" for price in prior_prices) + " as is_steady",
+        .where(sum(prior_prices).isNotNull())
+        .withColumns(
+            {
+                "units": sold,
+                "prior_price": F.least(*prior_prices),
+                "prior_units": sum(prior_sold) / PRIOR_WEEKS,
+                "is_steady": F.least(price, *prior_prices) == F.greatest(price, *prior_prices),
+            }
         )
         .withColumn("is_cut", to_cents("sell_price") * 100 <= cut_limit)
         .withColumn("week", calendar.week_code("week_no"))

@@ -59,7 +59,7 @@ def row_totals(units: DataFrame, n_days: int = REPORT_DAYS, total_type: str = "i
     Returns count against the total, and one unknown cell makes it unknown. A total that doesn't
     fit ``total_type`` is an error.
     """
-    totals = pack_days(units, first_days(n_days)).withColumn("total", F.expr(arrays.total("cells")))
+    totals = pack_days(units, first_days(n_days)).withColumn("total", arrays.total("cells"))
     return totals.select(*PAIR, _narrowed("total", total_type).alias(ITEM_TOTAL))
 
 
@@ -75,12 +75,12 @@ def early_and_overall_totals(stored: DataFrame, n_days: int = REPORT_DAYS) -> Da
 
     ``stored`` comes straight from Parquet. Only three numbers per row and year are shuffled.
     """
-    early = arrays.span_total("cells", 1, f"greatest({n_days} - offset, 0)")
-    unknown = "if(overall is null, size(filter(cells, cell -> cell is null)), 0)"
+    early = arrays.span_total("cells", 1, F.greatest(n_days - F.col("offset"), F.lit(0)))
+    n_unknown = F.size("cells") - F.size(F.array_compact("cells"))
     return (
         placed_strips(stored, all_days(stored))
-        .selectExpr("*", f"{early} as early", f"{arrays.total('cells')} as overall")
-        .withColumn("null_days", F.expr(unknown))
+        .withColumns({"early": early, "overall": arrays.total("cells")})
+        .withColumn("null_days", F.when(F.isnull("overall"), n_unknown).otherwise(0))
         .groupBy(*ROW_PLACE, *PAIR)
         .agg(
             F.expr("if(count(early) = count(*), sum(early), null) as early"),

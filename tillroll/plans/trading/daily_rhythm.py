@@ -36,15 +36,18 @@ def weekday_indexes(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     days = all_days(units)
     group = ("store_id", "cat_id")
     weekdays = [
-        f"""struct({number} as weekday_no, sum(if(weekday_no = {number}, units, 0)) as units,
-            {len(positions)} as n_days)"""
+        F.struct(
+            F.lit(number).alias("weekday_no"),
+            F.lit(len(positions)).alias("n_days"),
+            F.expr(f"sum(if(weekday_no = {number}, units, 0))").alias("units"),
+        )
         for (number,), positions in group_days(calendar, days, ["weekday_no"]).items()
     ]
     return (
         period_pieces(units, calendar, days, ["weekday_no"], group)
         .groupBy(*group)
         .agg(
-            F.expr(f"array({', '.join(weekdays)})").alias("weekdays"),
+            F.array(weekdays).alias("weekdays"),
             (F.sum("units") / len(days)).alias("daily_mean"),
         )
         .select(*group, "daily_mean", F.inline_outer("weekdays"))
@@ -57,17 +60,21 @@ def event_effects(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
 
     An event day is compared with the mean of the event-free days one and two weeks around it.
     """
+
+    def measured(event: Column) -> Column:
+        nearby_units = F.transform(event.nearby, lambda day_no: F.element_at("units", day_no))
+        return F.struct(
+            event.event_name.alias("event_name"),
+            F.element_at("units", event.day_no).alias("sold"),
+            arrays.mean(nearby_units).alias("baseline"),
+        )
+
     days = all_days(units)
     fields = "event_name string, day_no int, nearby array<int>"
-    nearby_units = arrays.total("transform(event.nearby, day_no -> units[day_no - 1])")
-    measured = f"""transform(events, event -> struct(
-        event.event_name as event_name,
-        units[event.day_no - 1] as sold,
-        {nearby_units} / size(event.nearby) as baseline))"""
+    events = constant(_event_days(calendar, days), f"struct<{fields}>")
     return (
         sum_by_day(units, days, ["cat_id"])
-        .withColumn("events", constant(_event_days(calendar, days), f"struct<{fields}>"))
-        .selectExpr("cat_id", f"inline({measured})")
+        .select("cat_id", F.inline(F.transform(events, measured)))
         .groupBy("event_name", "cat_id")
         .agg(
             F.count("*").cast("int").alias("n_days"),

@@ -50,13 +50,16 @@ def revenue_classes(
     """
     items = _cents_earned(units, calendar, prices, ["item_id"]).where("cents > 0")
     levels = items.groupBy("cents").agg(F.sum("cents").alias("level_cents"))
-    percent_above = f"{exact('total_above')} * 100"
-    classes = with_total_above(levels, "cents", "level_cents").selectExpr(
+    percent_above, total = 100 * exact(F.col("total_above")), exact(F.col("group_total"))
+    abc_class = (
+        F.when(percent_above < a_percent * total, "A")
+        .when(percent_above < b_percent * total, "B")
+        .otherwise("C")
+    )
+    classes = with_total_above(levels, "cents", "level_cents").select(
         "cents",
-        "(total_above + level_cents) / group_total as cumulative_share",
-        f"""case when {percent_above} < {exact("group_total")} * {a_percent} then 'A'
-                 when {percent_above} < {exact("group_total")} * {b_percent} then 'B'
-                 else 'C' end as abc_class""",
+        F.expr("(total_above + level_cents) / group_total").alias("cumulative_share"),
+        abc_class.alias("abc_class"),
     )
     return items.join(classes, "cents").select(
         "item_id", to_amount("cents").alias("revenue"), "cumulative_share", "abc_class"
