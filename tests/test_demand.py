@@ -53,6 +53,13 @@ def test_fitted_units_add_up_for_every_store_and_item(result, data_dir):
         assert (rows[f"{side}_factor"] > 0).all()
 
 
+def test_stores_that_share_only_one_item_each_are_fitted_in_few_sweeps(wide):
+    # Plain proportional fitting needs 181 sweeps here.
+    rows = [(f"S{n}", f"I{n + k}", [sold]) for n in range(6) for k, sold in enumerate([1000, 100])]
+    fitted = fitted_effects(wide(rows), max_sweeps=25).toPandas()
+    assert np.allclose(fitted.groupby("store_id").expected_units.sum(), 1100, rtol=0.001)
+
+
 def test_a_fit_that_has_not_converged_is_an_error(wide):
     with pytest.raises(ConvergenceError):
         fitted_effects(wide([("N", "TEA", [1]), ("S", "TEA", [9])]), max_sweeps=1)

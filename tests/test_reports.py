@@ -6,6 +6,9 @@ import sys
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import PRICES, assert_rows, plan_of, week_of
 from tillroll import cli, run
@@ -20,6 +23,13 @@ from tillroll.sources.tables import RetailTables
 
 WEEK = week_of(1)
 
+IDS = st.sampled_from(["A", "a", None])
+CELLS = st.sampled_from([1, 0, 7, -2, None])
+UNIT_ROWS = st.tuples(IDS, IDS, st.lists(CELLS, min_size=9, max_size=9))
+PRICE_ROWS = st.tuples(
+    IDS, IDS, st.sampled_from([WEEK, WEEK + 1, None]), st.sampled_from([0.1, 2.35, -1.0, 0.0, None])
+)
+
 STORES_REPORT = "store_id,store_revenue,store_rank\nS,50000000.00,1\nN,4.50,2\n"
 ITEMS_REPORT = "store_id,item_id,sum_n_days_item_sales,item_rank\nN,JAM,4,1\nS,TEA,5,1\n"
 
@@ -66,6 +76,15 @@ def test_a_sale_is_listed_with_each_of_its_prices_or_with_none(wide, frame, cale
     )
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=8)
+@given(st.lists(UNIT_ROWS, min_size=6, max_size=12), st.lists(PRICE_ROWS, min_size=12, max_size=30))
+def test_the_report_equals_the_sum_of_its_lines(wide, frame, calendar, unit_rows, price_rows):
+    inputs = wide(unit_rows), calendar, frame(PRICES, price_rows)
+    lines = with_total_price(priced_sale_lines(*inputs, n_days=9))
+    by_store = lines.groupBy("store_id").agg(F.round(F.sum("total_price"), 2))
+    assert_rows(top_stores(*inputs, n_days=9).drop("store_rank"), by_store)
+
+
 def test_equal_revenues_tie_however_they_were_added_up(wide, frame, calendar):
     listed = [("A", "TEA", 0.1), ("A", "JAM", 0.2), ("B", "TEA", 0.3), ("C", "TEA", -1.0)]
     units = wide([(store, item, [1]) for store, item, _ in listed] + [("UNPRICED", "TEA", [9])])

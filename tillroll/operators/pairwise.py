@@ -19,11 +19,12 @@ from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import checkpoint
 
 PANEL_STORES = 256
-FEATURES_PER_STEP = 512
+FEATURES_PER_STEP = 256
 TILE = ("left_panel", "right_panel")
 
 Measure = Callable[[Entries, Entries, int], np.ndarray]
 Pick = Callable[[np.ndarray], np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 
 def compare_stores(
@@ -49,8 +50,24 @@ def compare_stores(
         .agg(F.expr("collect_list(struct(slot, values))").alias("entries"))
     )
     n_shards = math.ceil(shuffle_partitions(entries.sparkSession) / math.comb(n_panels + 1, 2))
+    names = seats.select((F.col("panel") * width + F.col("slot")).alias("seat"), "store_id")
+    tiles = _panel_pairs(panels, feature, n_panels).select(
+        *TILE, "left", "right", F.pmod(F.xxhash64(*feature), n_shards).alias("shard")
+    )
+    return (
+        _picked_seats(tiles, n_shards, width, measure, pick)
+        .join(names, "seat")
+        .join(names.toDF("other_seat", "other_store_id"), "other_seat")
+        .select("store_id", "other_store_id", "total")
+    )
+
 
-    def sum_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _picked_seats(
+    tiles: DataFrame, n_shards: int, width: int, measure: Measure, pick: Pick
+) -> DataFrame:
+    """Sum each tile and pick its pairs. Tiles too few to fill the cluster are summed in shards."""
+
+    def sum_features(key: tuple, batches: Batches) -> Batches:
         steps = (
             batch.slice(start, FEATURES_PER_STEP)
             for batch in batches
@@ -60,9 +77,9 @@ def compare_stores(
         tile = {name: [panel.as_py()] for name, panel in zip(TILE, key)}
         yield pa.record_batch({**tile, "totals": [totals.tobytes()]})
 
-    def pick_pairs(key: tuple, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left_panel, right_panel = (panel.as_py() for panel in key)
-        parts = (np.frombuffer(part.as_buffer()) for batch in shards for part in batch["totals"])
+    def pick_pairs(key: tuple, sums: Batches) -> Batches:
+        left_panel, right_panel = (panel.as_py() for panel in key[: len(TILE)])
+        parts = (np.frombuffer(part.as_buffer()) for batch in sums for part in batch["totals"])
         totals = sum(parts).reshape(-1, width, width)
         if left_panel == right_panel:
             totals[:, range(width), range(width)] = 0
@@ -70,18 +87,17 @@ def compare_stores(
         seat_nos = {"seat": left_panel * width + rows, "other_seat": right_panel * width + columns}
         yield pa.record_batch({**seat_nos, "total": totals[0, rows, columns]})
 
-    names = seats.select((F.col("panel") * width + F.col("slot")).alias("seat"), "store_id")
-    return (
-        _panel_pairs(panels, feature, n_panels)
-        .select(*TILE, "left", "right", F.pmod(F.xxhash64(*feature), n_shards).alias("shard"))
-        .groupBy(*TILE, "shard")
-        .applyInArrow(sum_shard, "left_panel bigint, right_panel bigint, totals binary")
-        .groupBy(*TILE)
-        .applyInArrow(pick_pairs, "seat bigint, other_seat bigint, total double")
-        .join(names, "seat")
-        .join(names.toDF("other_seat", "other_store_id"), "other_seat")
-        .select("store_id", "other_store_id", "total")
-    )
+    def sum_and_pick(key: tuple, batches: Batches) -> Batches:
+        return pick_pairs(key, sum_features(key, batches))
+
+    schema = "seat bigint, other_seat bigint, total double"
+    # Spark would merge these tasks for their few bytes, though each tile is much work.
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE, "shard")
+    shards = spread.groupBy(*TILE, "shard")
+    if n_shards == 1:
+        return shards.applyInArrow(sum_and_pick, schema)
+    sums = shards.applyInArrow(sum_features, "left_panel bigint, right_panel bigint, totals binary")
+    return sums.groupBy(*TILE).applyInArrow(pick_pairs, schema)
 
 
 def _seat_stores(stores: DataFrame, panel_stores: int) -> tuple[DataFrame, int, int]:

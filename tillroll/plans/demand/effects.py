@@ -1,4 +1,10 @@
-"""Store strength and item popularity, separated by iterative proportional fitting."""
+"""Store strength and item popularity, separated by iterative proportional fitting.
+
+A sweep fits the items to the stores, and then the stores to those items. Where stores share few
+items, that alone takes a thousand sweeps or more. Each store is therefore carried on past its fit
+by Nesterov's momentum, which starts again from nothing once it has overshot (O'Donoghue and Candès,
+"Adaptive Restart for Accelerated Gradient Schemes", 2015).
+"""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,34 +25,50 @@ def fitted_effects(units: DataFrame, tolerance: float = 0.001, max_sweeps: int =
 
     For every store and item, expected units add up to its true units within ``tolerance``. This is
     the maximum-likelihood Poisson fit; a series far from it sells unusually well or badly there.
-
-    A sweep fits the items to the stores and then the stores to the items. Both sets of factors stay
-    in DataFrames, and only the worst remaining error is looked at between sweeps.
+    Both sets of factors stay in DataFrames, and only two figures are looked at between sweeps.
     """
     cells = checkpoint(selling_spans(units).select(*PAIR, "units", "days_on_sale"))
-    stores = splittable(cells.select("store_id").distinct()).withColumn("store_factor", F.lit(1.0))
+    store_ids = splittable(cells.select("store_id").distinct())
+    stores = store_ids.selectExpr("store_id", "1D as store_factor", "1D as last_fit")
+    run_up = 0
     for _ in range(max_sweeps):
-        scaled = cells.join(stores, "store_id")
-        items = scaled.groupBy("item_id").agg(
-            F.expr("sum(units) / sum(days_on_sale * store_factor)").alias("item_factor")
-        )
-        fitted = (
-            scaled.join(splittable(items), "item_id")
-            .select(*cells.columns, "store_factor", "item_factor")
-            .withColumn("expected_units", F.expr("days_on_sale * store_factor * item_factor"))
-        )
-        progress = Observation()
-        stores = checkpoint(
-            fitted.groupBy("store_id", "store_factor")
-            .agg(F.expr("sum(expected_units) / sum(units)").alias("excess"))
-            .observe(progress, F.expr("coalesce(max(abs(excess - 1)), 0)").alias("error"))
-            .selectExpr("store_id", "store_factor / excess as store_factor")
-        )
-        if progress.get["error"] < tolerance:
-            return fitted
+        fitted = _fit_items(cells.join(stores, "store_id"))
+        refitted, progress = _fit_stores(fitted)
+        if progress["error"] < tolerance:
+            return fitted.select(*cells.columns, "store_factor", "item_factor", "expected_units")
+        if progress["overshot"]:
+            run_up = 0
+        carried_on = F.col("last_fit") * F.col("move") ** (run_up / (run_up + 3))
+        stores = refitted.select("store_id", carried_on.alias("store_factor"), "last_fit")
+        run_up += 1
     raise ConvergenceError(f"Store totals are over {tolerance:.2%} off after {max_sweeps} sweeps")
 
 
+def _fit_items(cells: DataFrame) -> DataFrame:
+    items = cells.groupBy("item_id").agg(
+        F.expr("sum(units) / sum(days_on_sale * store_factor)").alias("item_factor")
+    )
+    expected = F.expr("days_on_sale * store_factor * item_factor")
+    return cells.join(splittable(items), "item_id").withColumn("expected_units", expected)
+
+
+def _fit_stores(fitted: DataFrame) -> tuple[DataFrame, dict]:
+    """Each store's new ``last_fit`` and its ratio to the one before; and how the sweep went."""
+    progress = Observation()
+    stores = checkpoint(
+        fitted.groupBy("store_id", "store_factor", "last_fit")
+        .agg(F.sum("units").alias("units"), F.expr("sum(expected_units) / sum(units) as excess"))
+        .withColumn("move", F.expr("store_factor / excess / last_fit"))
+        .observe(
+            progress,
+            F.expr("coalesce(max(abs(excess - 1)), 0)").alias("error"),
+            F.expr("sum(units * ln(excess) * ln(move)) > 0").alias("overshot"),
+        )
+        .selectExpr("store_id", "store_factor / excess as last_fit", "move")
+    )
+    return stores, progress.get
+
+
 def store_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store and item's units beside what its store and its item would suggest."""
     return fitted_effects(RetailTables(spark, data_dir).units)
