@@ -23,9 +23,10 @@ def series_of(data_dir: str) -> dict[tuple, np.ndarray]:
 
 
 def weekly_rhythm(held_out_factor: int = 1) -> list[tuple]:
-    """Series that sell three times as much on two days of each week."""
+    """Series that sell three times as much on two days of each week; two have a bulk order."""
     rates = np.outer(np.linspace(0.5, 12, 24), np.resize([3, 3, 1, 1, 1, 1, 1], 476))
     cells = np.random.default_rng(3).poisson(rates)
+    cells[[0, 9], [-60, -90]] = 50_000
     cells[:, -28:] *= held_out_factor
     return [("N", f"I{number}", sold) for number, sold in enumerate(cells.tolist())]
 
@@ -94,6 +95,7 @@ def test_held_out_days_move_the_reported_coverage_but_not_the_stock(wide, tmp_pa
         for factor in (1, 10)
     )
     assert_rows(tenfold.drop("actual_units"), usual.drop("actual_units"))
+    assert all(row.stock_level < 2 * row.recent_units + 20 for row in usual.collect())
     assert json.loads((tmp_path / "1" / SCORES_FILE).read_text())["coverage"] > 0.7
     assert json.loads((tmp_path / "10" / SCORES_FILE).read_text())["coverage"] == 0
 

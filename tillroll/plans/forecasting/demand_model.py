@@ -3,7 +3,7 @@
 The model learns by how much a day's units differ from the series' mean of the 28 days before the
 cut-off. Every feature is in units, or is an effect times the series' level, so one set of weights
 serves large and small sellers alike. A ridge penalty keeps the forecast near that mean where the
-evidence is weak. The table's last 28 days are held out.
+evidence is weak. Bulk orders are capped throughout. The table's last 28 days are held out.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,14 @@ from tillroll.operators.joins import never_broadcast
 from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
 from tillroll.operators.weekly_prices import price_histories
-from tillroll.plans.forecasting.holdout import HORIZON, YEAR, actuals, last_known, report_scores
+from tillroll.plans.forecasting.holdout import (
+    HORIZON,
+    YEAR,
+    actuals,
+    last_known,
+    report_scores,
+    without_bulk_orders,
+)
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
@@ -65,7 +72,8 @@ def forecast_demand(
     *training_cutoffs, last_cutoff = range(LOOKBACK_DAYS, len(days), HORIZON)
     recent_prices = prices.where(F.col("week") >= calendar.day(days[YEAR]).week)
     histories = never_broadcast(price_histories(recent_prices, calendar))
-    series = checkpoint(daily_series(units, days).join(histories, list(PAIR), "left"))
+    regular = without_bulk_orders(daily_series(units, days), last_cutoff)
+    series = checkpoint(regular.join(histories, list(PAIR), "left"))
 
     held_out = _examples(series, _periods(calendar, days, [last_cutoff]))
     if series.isEmpty():
@@ -79,9 +87,10 @@ def forecast_demand(
         predicted = LinearRegressionModel.load(f"{path}/model").transform(held_out)
 
     scored = predicted.withColumn("model", F.expr("greatest(mean_28 + prediction, 0D)"))
+    forecasts = {"model": "model", "last_week": "final_week[ahead % 7]", "mean_28": "mean_sold"}
     errors = {
-        f"{method}_error": F.avg((F.col(method) - F.col("actual_units")) ** 2)
-        for method in ("model", "last_week", "mean_28")
+        f"{method}_error": F.avg((F.expr(forecast) - F.col("actual_units")) ** 2)
+        for method, forecast in forecasts.items()
     }
     report_scores(scored, path, errors)
     return scored.selectExpr(*PAIR, "day.day_no", "actual_units", "model as forecast_units")
@@ -119,14 +128,13 @@ def _examples(series: DataFrame, periods: Column) -> DataFrame:
         .selectExpr(
             "*",
             "actuals[ahead] as actual_units",
-            "final_week[ahead % 7] as last_week",
             "(mean_28 + mean_quarter) / 2 as level",
             "ln(coming_prices[ahead]) - usual_log_price as price_move",
         )
         .withColumns(
             {
                 "features": array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")),
-                "label": F.expr("actual_units - mean_28"),
+                "label": F.expr("coming_units[ahead] - mean_28"),
                 "weight": F.expr(WEIGHT),
             }
         )
@@ -156,8 +164,10 @@ def _state_at_cutoff(periods: DataFrame) -> DataFrame:
         *PAIR,
         "days_ahead",
         "by_weekday",
-        actuals().alias("actuals"),
-        last_known(7).alias("final_week"),
+        actuals(of="sold").alias("actuals"),
+        last_known(7, of="sold").alias("final_week"),
+        arrays.mean(last_known(28, of="sold")).alias("mean_sold"),
+        actuals().alias("coming_units"),
         arrays.mean(last_known(7)).alias("mean_7"),
         arrays.mean(last_known(28)).alias("mean_28"),
         mean_since_launch(QUARTER).alias("mean_quarter"),

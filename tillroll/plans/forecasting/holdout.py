@@ -1,6 +1,6 @@
 """What the forecasts share: their horizon, and the scoring on held-out days.
 
-The expressions read the array ``units`` of a series, in which ``cutoff`` is the position of the
+The expressions read a series' array of daily units, in which ``cutoff`` is the position of the
 last day that a forecast may know.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import arrays
 from tillroll.functions.literals import constant
 from tillroll.sources.calendar import DAYS_PER_WEEK
 from tillroll.sources.files import Folder
@@ -21,20 +22,42 @@ HORIZON = 28
 YEAR = 52 * DAYS_PER_WEEK
 SCORES_FILE = "held_out_scores.json"
 
+# A bulk order is more than four times the size that nine in ten of a series' sales stay within.
+BULK_FACTOR = 4
+LARGE_SALE_QUANTILE = 0.9
+
+
+def without_bulk_orders(series: DataFrame, n_known: int) -> DataFrame:
+    """Cap the ``units`` at the limit of a bulk order, and keep the true ones as ``sold``.
+
+    One such day, or one typing error, would otherwise lift a forecast for months. The limit is set
+    from the first ``n_known`` days alone.
+    """
+    sizes = F.sort_array(arrays.sale_sizes(F.slice("units", 1, n_known)))
+    large_sale = F.get("sizes", (LARGE_SALE_QUANTILE * (F.size("sizes") - 1)).cast("int"))
+    capped = F.transform("units", lambda sold: F.least(sold, "limit"))
+    regular = F.when(F.array_max("units") > F.col("limit"), capped).otherwise(F.col("units"))
+    return (
+        series.withColumn("sizes", sizes)
+        .withColumn("limit", BULK_FACTOR * large_sale)
+        .withColumns({"sold": F.col("units"), "units": regular})
+        .drop("sizes", "limit")
+    )
+
 
 def at_cutoffs(series: DataFrame, cutoffs: Iterable[int]) -> DataFrame:
     """Each series once for every ``cutoff``."""
     return series.withColumn("cutoff", F.explode(constant(list(cutoffs), "int")))
 
 
-def last_known(n_days: int, days_ago: int = 0) -> Column:
+def last_known(n_days: int, days_ago: int = 0, of: str = "units") -> Column:
     """The units of each of the ``n_days`` that end ``days_ago`` before the cut-off."""
-    return F.slice("units", F.col("cutoff") - (days_ago + n_days - 1), n_days)
+    return F.slice(of, F.col("cutoff") - (days_ago + n_days - 1), n_days)
 
 
-def actuals() -> Column:
+def actuals(of: str = "units") -> Column:
     """The units of each day of the horizon after the cut-off."""
-    return F.slice("units", F.col("cutoff") + 1, HORIZON)
+    return F.slice(of, F.col("cutoff") + 1, HORIZON)
 
 
 def report_scores(held_out: DataFrame, path: str, scores: Mapping[str, Column]) -> None:

@@ -16,6 +16,7 @@ from tillroll.plans.forecasting.holdout import (
     at_cutoffs,
     last_known,
     report_scores,
+    without_bulk_orders,
 )
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
@@ -42,7 +43,7 @@ def plan_stock(
     """
     days = last_days(units, LOOKBACK_DAYS + (training_periods + 1) * HORIZON)
     *training_cutoffs, last_cutoff = range(LOOKBACK_DAYS, len(days), HORIZON)
-    series = checkpoint(daily_series(units, days))
+    series = checkpoint(without_bulk_orders(daily_series(units, days), last_cutoff))
     factors = _safety_factors(_outlooks(series, training_cutoffs), service_level)
     margin = constant(factors, "double")[F.col("band")] * F.col("spread")
     level = F.greatest(F.col("expected") + margin, F.lit(0.0)).alias("stock_level")
@@ -73,11 +74,12 @@ def _outlooks(series: DataFrame, cutoffs: list[int]) -> DataFrame:
         .select(
             *PAIR,
             last_known(LOOKBACK_DAYS).alias("past"),
-            arrays.total(last_known(HORIZON)).alias("recent_units"),
-            arrays.total(actuals()).alias("actual_units"),
+            arrays.total(last_known(HORIZON)).alias("recent_demand"),
+            arrays.total(last_known(HORIZON, of="sold")).alias("recent_units"),
+            arrays.total(actuals(of="sold")).alias("actual_units"),
         )
         .withColumn("on_sale", F.slice("past", launch, LOOKBACK_DAYS))
-        .withColumn("expected", (F.col("recent_units") + HORIZON * arrays.mean("on_sale")) / 2)
+        .withColumn("expected", (F.col("recent_demand") + HORIZON * arrays.mean("on_sale")) / 2)
         .withColumn("spread", F.sqrt(HORIZON * daily_variance + (DRIFT * expected) ** 2))
         .withColumn("band", F.least(band, F.lit(N_VOLUME_BANDS - 1)))
     )
