@@ -9,7 +9,7 @@ from tests.support import assert_rows
 from tillroll.sources.calendar import MAX_CALENDAR_ROWS, SalesCalendar
 from tillroll.sources.csv_files import has_line_breaks, read_csv, write_csv, write_single_csv
 from tillroll.sources.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder
-from tillroll.sources.sliced_table import Groups, SlicedTable
+from tillroll.sources.sliced_table import MAX_SLICES, Groups, SlicedTable
 
 CALENDAR = "d string, wm_yr_wk int"
 SLICED = "id int, week int"
@@ -133,6 +133,12 @@ def test_additions_store_each_id_once_and_are_compacted(reopen, frame):
     assert len({path.rpartition("/")[0] for path in week.inputFiles()}) <= 2
 
 
+def test_an_addition_to_very_many_slices_is_taken_whole(reopen, spark):
+    rows = spark.range(1, MAX_SLICES + 2).selectExpr("int(id) as id", "int(id) as week")
+    assert reopen().add_new(rows, "id") is None
+    assert reopen().read().count() == MAX_SLICES + 1
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_path(spark, "trial")
 

@@ -12,7 +12,7 @@ BLOCK_DAYS = 28
 
 
 def sum_by_day(
-    wide: DataFrame, days: range, by: Sequence[str], *, net: bool = False, step: int = 1
+    wide: DataFrame, days: Sequence[int], by: Sequence[str], *, net: bool = False, step: int = 1
 ) -> DataFrame:
     """One row per group, with the array ``units`` of its totals for every ``step`` days.
 

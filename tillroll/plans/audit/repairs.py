@@ -11,12 +11,7 @@ from tillroll.operators.periods import weekly_sales
 from tillroll.operators.ranking import rank_all
 from tillroll.operators.reshape import all_days, first_days, select_days
 from tillroll.operators.revenue import total_revenue, weekly_earnings
-from tillroll.operators.weekly_prices import (
-    price_histories,
-    price_stretches,
-    priced_weeks,
-    weekly_price_blocks,
-)
+from tillroll.operators.weekly_prices import price_stretches, priced_weeks, weekly_price_blocks
 from tillroll.plans.audit.id_spellings import normal_form
 from tillroll.plans.reports.rankings import REPORT_DAYS
 from tillroll.sources.calendar import SalesCalendar
@@ -55,7 +50,10 @@ def repaired_units(units: DataFrame, days: range) -> DataFrame:
 
 def repaired_prices(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """One clean price per week under ids in normal form. Gaps take the last known price."""
-    stretches = price_stretches(price_histories(_with_normal_ids(prices), calendar))
+    # Ids are rewritten once per block rather than once per week.
+    respelt = blocks.unpack(_with_normal_ids(weekly_price_blocks(prices, calendar)), "week_no")
+    merged = blocks.pack(respelt, PAIR, "week_no", prices="max(prices)")
+    stretches = price_stretches(blocks.concatenate(merged, PAIR, len(calendar.weeks)))
     return stretches.withColumn("weeks_on", F.expr("explode(sequence(0, n_weeks - 1))")).select(
         *PAIR,
         calendar.week_code("week_no + weeks_on").alias("week"),

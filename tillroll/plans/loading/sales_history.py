@@ -18,13 +18,15 @@ from tillroll.sources.tables import RetailTables
 
 DAY_FIELDS = "day string, week int, cal_date date"
 HISTORY_SCHEMA = f"store_id string, item_id string, {DAY_FIELDS}, unit_sales int, sales_year int"
+# Spark's own _SUCCESS marker won't do, because clusters often turn it off.
+MARKER = "_FINISHED"
 
 
 class SalesHistory:
     """A Parquet table with one row per sale, partitioned by ``sales_year``.
 
-    Each year is its own write, which reads only that year's day columns and needs no shuffle. The
-    ``_SUCCESS`` marker that Spark leaves tells finished years from those a stop interrupted.
+    Each year is its own write, which reads only that year's day columns and needs no shuffle. A
+    marker, written last, tells finished years from those that a stop interrupted.
     """
 
     def __init__(self, units: DataFrame, calendar: SalesCalendar, path: str):
@@ -41,7 +43,7 @@ class SalesHistory:
         return [
             year
             for year in self._days_by_year
-            if not self._folder.exists(f"sales_year={year}/_SUCCESS")
+            if not self._folder.exists(f"sales_year={year}/{MARKER}")
         ]
 
     def write_years(self, years: Iterable[int]) -> None:
@@ -72,6 +74,7 @@ class SalesHistory:
             .select(*PAIR, "label.*", "unit_sales")
         )
         sales.write.mode("overwrite").parquet(f"{self._folder.path}/sales_year={year}")
+        self._folder.publish_text(f"sales_year={year}/{MARKER}", "")
 
 
 def sales_history_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,23 +58,25 @@ def weekday_indexes(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
 def event_effects(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """Each category's units on the days of each event, against the same weekday nearby.
 
-    An event day is compared with the mean of the event-free days one and two weeks around it.
+    An event day is compared with the mean of the event-free days one and two weeks around it. No
+    other days are read.
     """
 
     def measured(event: Column) -> Column:
-        nearby_units = F.transform(event.nearby, lambda day_no: F.element_at("units", day_no))
-        return F.struct(
-            event.event_name.alias("event_name"),
-            F.element_at("units", event.day_no).alias("sold"),
-            arrays.mean(nearby_units).alias("baseline"),
-        )
-
-    days = all_days(units)
-    fields = "event_name string, day_no int, nearby array<int>"
-    events = constant(_event_days(calendar, days), f"struct<{fields}>")
+        sold = F.transform(event.places, lambda place: F.get("units", place))
+        baseline = arrays.mean(F.slice(sold, 2, len(COMPARISON_OFFSETS)))
+        return event.withField("sold", sold[0]).withField("baseline", baseline)
+
+    events = _event_days(calendar, all_days(units))
+    days = sorted({day_no for _, own in events for day_no in own}) or [1]
+    place_of = {day_no: place for place, day_no in enumerate(days)}
+    placed = constant(
+        [{"event_name": name, "places": [*map(place_of.get, own)]} for name, own in events],
+        "struct<event_name string, places array<int>>",
+    )
     return (
         sum_by_day(units, days, ["cat_id"])
-        .select("cat_id", F.inline(F.transform(events, measured)))
+        .select("cat_id", F.inline(F.transform(placed, measured)))
         .groupBy("event_name", "cat_id")
         .agg(
             F.count("*").cast("int").alias("n_days"),
@@ -85,11 +87,12 @@ def event_effects(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
     )
 
 
-def _event_days(calendar: SalesCalendar, days: range) -> list[dict]:
+def _event_days(calendar: SalesCalendar, days: range) -> list[tuple[str, list[int]]]:
+    """Each event's name with its own day and then its comparison days, if it has any."""
     names = {day_no: calendar.day(day_no).event_name for day_no in days}
     ordinary = {day_no for day_no, name in names.items() if name is None}
     return [
-        {"event_name": name, "day_no": day_no, "nearby": nearby}
+        (name, [day_no, *nearby])
         for day_no, name in names.items()
         if name is not None
         and (nearby := [day_no + step for step in COMPARISON_OFFSETS if day_no + step in ordinary])
