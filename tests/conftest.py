@@ -42,6 +42,11 @@ class Outcome(NamedTuple):
     plan: str
 
 
+def pytest_collection_modifyitems(items):
+    """Tests of whole jobs come last, so that those jobs run while the other tests do."""
+    items.sort(key=lambda test: "outcome" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
@@ -96,7 +101,7 @@ def folders(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def outcomes(request, spark, folders):
     """Starts the jobs that the selected tests look at, several at once, and runs each only once."""
 

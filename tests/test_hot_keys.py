@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_rows, week_of
+from tests.support import assert_rows, plan_of, week_of
+from tillroll.operators.joins import splittable
 from tillroll.operators.series import daily_series
 from tillroll.plans.audit.price_coverage import repeated_prices
 from tillroll.plans.estimates.sale_values import value_histogram
@@ -44,3 +45,17 @@ def test_sale_values_are_counted_without_being_listed(inputs):
 
 def test_a_series_takes_any_number_of_rows(units):
     assert_rows(daily_series(units), [("N", "TEA", [3 * N_ROWS // 2])])
+
+
+def test_a_hot_key_is_split_only_in_a_join_with_splittable_totals(many_tasks):
+    many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    many_tasks.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    many_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = many_tasks.range(20_000, numPartitions=4).selectExpr("id", "if(id < 50, id, 0) as key")
+    totals = rows.groupBy("key").count()
+
+    plain, prepared = rows.join(totals, "key"), rows.join(splittable(totals), "key")
+
+    assert_rows(prepared, plain)
+    assert "skew=true" in plan_of(prepared)
+    assert "skew=true" not in plan_of(plain)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """Mark a growing table for a sort-merge join, which spills instead of running out of memory.
 
-    Spark judges a table by its file size, and weekly prices compress to about one byte a row. Left
+    Spark sizes up a table by its files, and weekly prices compress to about one byte a row. Left
     alone, it would broadcast ten million of them. The join's other side should be unhinted.
     """
     return frame.hint("merge")

@@ -10,7 +10,8 @@ WITH unit_flags AS (
 ),
 price_flags AS (
     SELECT store_id IS NULL OR item_id IS NULL OR week IS NULL AS null_key,
-           NOT null_key AND count(*) OVER (PARTITION BY store_id, item_id, week) > 1 AS repeated_key,
+           NOT null_key AND count(*) OVER (PARTITION BY store_id, item_id, week) > 1
+               AS repeated_key,
            sell_price IS NULL AS null_price,
            sell_price <= 0 AS non_positive_price,
            week NOT IN (SELECT week FROM weeks) AS unknown_week,

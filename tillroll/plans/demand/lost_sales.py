@@ -22,7 +22,7 @@ def stock_outs(
 ) -> DataFrame:
     """One row for each spell without sales that low demand can't explain, with what it lost.
 
-    A spell lies between two sales and is judged against the eight weeks on either side:
+    A spell lies between two sales and is compared with the eight weeks on either side:
 
     * Its length is counted in ``trading_days``, weighted by how much the store's other items sold.
       Days on which the whole store was shut or quiet are no sign of an empty shelf.

@@ -5,7 +5,8 @@ WITH launches AS (
     FROM sales GROUP BY store_id, item_id HAVING launch > 28
 ),
 periods AS (
-    SELECT store_id, item_id, cohort_start, (day_no - launch) // 28 AS age_period, sum(units) AS units
+    SELECT store_id, item_id, cohort_start, (day_no - launch) // 28 AS age_period,
+           sum(units) AS units
     FROM series JOIN launches USING (store_id, item_id)
     WHERE day_no >= launch GROUP BY ALL HAVING count(*) = 28
 )

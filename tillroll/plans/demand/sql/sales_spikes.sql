@@ -1,6 +1,7 @@
 -- The days more than five standard deviations above the mean of the 28 days before.
 WITH compared AS (
-    SELECT *, sum(units) OVER prior AS total, sum(CAST(units AS HUGEINT) * units) OVER prior AS squares
+    SELECT *, sum(units) OVER prior AS total,
+           sum(CAST(units AS HUGEINT) * units) OVER prior AS squares
     FROM series
     WINDOW prior AS (
         PARTITION BY store_id, item_id ORDER BY day_no ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)

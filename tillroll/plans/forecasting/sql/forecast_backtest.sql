@@ -17,5 +17,6 @@ errors AS (
            list_avg([pow(u[c + h] - u[c + h - 364], 2) FOR h IN range(1, 29)]) AS last_year
     FROM scaled
 )
-SELECT store_id, c AS cutoff_day, method, count(*) AS n_series, avg(sqrt(error / scale)) AS mean_score
+SELECT store_id, c AS cutoff_day, method, count(*) AS n_series,
+       avg(sqrt(error / scale)) AS mean_score
 FROM errors UNPIVOT (error FOR method IN (last_week, mean_28, last_year)) GROUP BY ALL

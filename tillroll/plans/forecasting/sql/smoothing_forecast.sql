@@ -1,6 +1,7 @@
 -- Simple exponential smoothing from each series' first sale, with the best of five alphas.
 WITH launched AS (
-    SELECT * FROM series QUALIFY max(units) OVER (PARTITION BY store_id, item_id ORDER BY day_no) > 0
+    SELECT * FROM series
+    QUALIFY max(units) OVER (PARTITION BY store_id, item_id ORDER BY day_no) > 0
 ),
 histories AS (
     SELECT store_id, item_id, list(CAST([units, 0] AS DOUBLE[]) ORDER BY day_no) AS history,

@@ -7,6 +7,7 @@ WITH RECURSIVE links AS (
 reached AS (
     SELECT store_id, store_id AS other_id FROM weekly_prices
     UNION
-    SELECT reached.store_id, links.other_id FROM reached JOIN links ON links.store_id = reached.other_id
+    SELECT reached.store_id, links.other_id
+    FROM reached JOIN links ON links.store_id = reached.other_id
 )
 SELECT store_id, min(other_id) AS zone_id, count(*) AS zone_size FROM reached GROUP BY store_id

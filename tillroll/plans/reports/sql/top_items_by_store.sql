@@ -5,5 +5,6 @@ WITH totals AS (
     FROM unit_rows
 )
 SELECT store_id, item_id, CAST(total AS INTEGER) AS sum_n_days_item_sales,
-       CAST(rank() OVER (PARTITION BY store_id ORDER BY total DESC NULLS LAST) AS INTEGER) AS item_rank
+       CAST(rank() OVER (PARTITION BY store_id ORDER BY total DESC NULLS LAST) AS INTEGER)
+           AS item_rank
 FROM totals QUALIFY item_rank <= 2

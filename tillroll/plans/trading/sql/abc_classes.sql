@@ -9,6 +9,7 @@ placed AS (
 )
 SELECT item_id, CAST(earned AS DOUBLE) AS revenue,
        CAST(at_least AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
-       CASE WHEN 100 * above < 80 * total THEN 'A' WHEN 100 * above < 95 * total THEN 'B' ELSE 'C' END
-           AS abc_class
+       CASE WHEN 100 * above < 80 * total THEN 'A'
+            WHEN 100 * above < 95 * total THEN 'B'
+            ELSE 'C' END AS abc_class
 FROM placed

@@ -8,7 +8,8 @@ monthly AS (
     FROM earnings SEMI JOIN whole_months USING (month_start) GROUP BY ALL HAVING sum(earned) > 0
 )
 SELECT this.state_id, this.month_start, count(*) AS n_stores,
-       CAST(sum(this.earned) AS DOUBLE) AS revenue, CAST(sum(earlier.earned) AS DOUBLE) AS prior_revenue,
+       CAST(sum(this.earned) AS DOUBLE) AS revenue,
+       CAST(sum(earlier.earned) AS DOUBLE) AS prior_revenue,
        revenue / prior_revenue AS growth_ratio
 FROM monthly this JOIN monthly earlier
   ON earlier.state_id IS NOT DISTINCT FROM this.state_id AND earlier.store_id = this.store_id

@@ -49,9 +49,9 @@ spellings AS (
     UNPIVOT (spelling FOR id_column IN (store_id, item_id))
 ),
 normal_forms AS (
-    SELECT DISTINCT spelling,
-           translate(trim(spelling, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
-               AS normal_form
+    SELECT DISTINCT spelling, translate(
+        trim(spelling, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+    ) AS normal_form
     FROM spellings
 ),
 whole_weeks AS (SELECT week FROM calendar GROUP BY week HAVING max(day_no) <= 1913),
@@ -76,7 +76,8 @@ reports AS (
 ),
 winning_reports AS (
     SELECT *, count(*) OVER (PARTITION BY store_id, item_id, day) AS n_reports FROM reports
-    WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND unit_sales IS NOT NULL AND week IS NOT NULL
+    WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND unit_sales IS NOT NULL
+      AND week IS NOT NULL
     QUALIFY 1 = row_number() OVER (
         PARTITION BY store_id, item_id, day ORDER BY reported_at DESC, report_id DESC)
 )
