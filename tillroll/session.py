@@ -38,6 +38,19 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting at a value for the actions in a block, unless the user has set it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame's rows for the actions in a block. Lost parts are computed again."""

@@ -9,7 +9,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import SPLIT_HOT_KEYS, setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,4 +34,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with setting(frame.sparkSession, SPLIT_HOT_KEYS, "true"):
+        return frame.checkpoint()
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, for large frames: compressed Parquet that can be read by column.
+
+    The shuffle files behind the frame are released once it is written, so a job of several such
+    steps needs local disk for its largest step only.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, purpose)
+    with setting(spark, SPLIT_HOT_KEYS, "true"), setting(spark, FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
