@@ -120,3 +120,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of many ranges, one range after the other."""
     shifts = (starts - lengths.cumsum() + lengths).repeat(lengths)
     return shifts + np.arange(len(shifts))
+
+
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of row numbers, in order."""
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    return np.divmod(pairs[run_starts(pairs)], 1 << 32)

@@ -1,17 +1,34 @@
-"""Each operator applied to the tables of a corpus folder, with its production parameters."""
+"""Each operator applied to the tables of a corpus folder, with its production parameters.
+
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Where an
+operator returns texts or spans, these reports reduce them to counts and digests. Each classifier
+keeps one fold of the documents out of its training, and marks it, so that its accuracy can be checked.
+"""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import find_contamination
+from tillroll.llm.language_id import fit_languages, identify_languages
 from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.nearest_neighbours import build_index, nearest_neighbours
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.pii import examples_from, find_personal_data, fit_pii
+from tillroll.llm.pii_candidates import KINDS
+from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.simhash import near_duplicate_groups
+from tillroll.llm.spans import total_length
 from tillroll.llm.substring_dedup import remove_repeated_substrings
+from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.llm.training import fold_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+# A classifier predicts label 1 from this score up.
+MIN_SCORE = 0.3
+QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,11 +43,61 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn ``labels.quality`` from four folds of five, and judge all documents."""
+    held_out = fold_of(5) == 0
+    model = fit_quality(docs, _training_labels(labels, "quality", held_out))
+    return _verdicts(score_quality(docs, model), held_out)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the ``lang`` of four folds of five."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of(5) == 0
+    found = identify_languages(docs, fit_languages(docs, _training_labels(docs, "lang", held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text."""
+    return quality_verdicts(*[read_table(spark, data_dir, name) for name in ("documents", "labels")])
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in a certain form."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_pii(examples_from(docs)))
+    base = F.filter("spans", lambda span: span.is_base)
+    counts = [F.size(base) - F.size(F.array_remove(base.kind, kind)) for kind in KINDS]
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *[count.cast("long").alias(f"n_{kind}") for kind, count in zip(KINDS, counts)],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark."""
+    tables = [read_table(spark, data_dir, name) for name in ("documents", "benchmark")]
+    return find_contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -43,17 +110,35 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all vectors, of every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 100 bytes that occurred earlier are cut out."""
-    cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"))
-    return cleaned.select(
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
-        _total_length("removed").alias("n_removed"),
+        total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
-def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, as learned from three folds of four, and its spans."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of(4) == 2
+    labels = _training_labels(read_table(spark, data_dir, "labels"), "toxic", held_out)
+    return _verdicts(score_toxicity(docs, fit_toxicity(docs, labels)), held_out)
+
+
+def _training_labels(table: DataFrame, column: str, held_out: Column) -> DataFrame:
+    return table.where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    others = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *others)

@@ -26,3 +26,7 @@ def without_spans(data: str, spans: str) -> Column:
     # Only strings can be joined in one step. The casts relabel the bytes without decoding them.
     gaps = F.transform(F.sequence(F.lit(0), F.size(spans)), gap_before)
     return F.array_join(gaps, "").cast("binary")
+
+
+def total_length(spans: Column | str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)

@@ -1,6 +1,10 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import json
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -8,12 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillroll.llm.batches import Columns, byte_strings, flat_bytes, map_texts, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1 << 20
-WORDS_PER_CALL = 256
+# Latin letters, perhaps after a line feed or a space, perhaps followed by punctuation.
+PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:;?]*)")
+LAST_LATIN_LETTER = ord("ɏ")
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -48,8 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, without adding special tokens.
 
-    A plain byte-level tokenizer never merges across the space that follows a word. Texts are cut
-    there, and each distinct word is tokenised once per task. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges across the white space that follows a word. Texts are
+    cut there, and each distinct word is tokenised once per task. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,15 +64,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_spellings = [spell(chr(code))[0][0] for code in range(LAST_LATIN_LETTER + 1)]
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that divide them."""
         if not self._by_word:
-            return self._encode_whole(texts)
+            return _joined(map(self._text_ids, texts.to_pylist()))
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = byte_strings(data, cuts).dictionary_encode()
@@ -74,14 +80,6 @@ class Encoder:
         n_ids = self._offsets[entries + 1] - starts
         return self._ids[ranges(starts, n_ids)], offsets_of(n_ids)[cuts.searchsorted(offsets)]
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [
-            np.array(encode([text], add_special_tokens=False)[0].ids, ID_TYPE)
-            for text in texts.cast(pa.large_string()).to_pylist()
-        ]
-        return np.concatenate([np.empty(0, ID_TYPE), *ids]), offsets_of(list(map(len, ids)))
-
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The numbers of distinct words among the remembered ones, to which the new are added."""
         if len(self._words) > MAX_REMEMBERED_WORDS:
@@ -89,49 +87,63 @@ class Encoder:
         entries = np.full(len(words), -1)
         found = pc.index_in(self._words, words)
         entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        is_new = entries < 0
-        entries[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._remember(words.filter(is_new))
-        return entries
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-    def _remember(self, words: pa.Array) -> None:
-        """Tokenise many words per call, joined where they would be cut apart again."""
-        data, offsets = flat_bytes(words)
-        joinable = np.isin(offsets, _word_cuts(data, offsets[:0]), kind="table")
-        joinable[::WORDS_PER_CALL] = False
-        ids, _ = self._encode_whole(byte_strings(data, offsets[~joinable]))
-        ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets[1:])
-        self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+        ids, offsets = _joined(self._word_ids(new.cast(pa.large_string()).to_pylist()))
+        self._words = pa.concat_arrays([self._words, new])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])
+        return entries
+
+    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
+        """Words whose parts are evident go straight to the merges, which halves their cost."""
+        merge, spellings = self._tokenizer.model.tokenize, self._byte_spellings
+        mark_ids = cache(self._text_ids)
+        for word in words:
+            if plain := PLAIN_WORD.fullmatch(word):
+                before, letters, after = plain.groups()
+                ids = [token.id for token in merge(letters.translate(spellings))]
+                yield mark_ids(before) + ids + mark_ids(after) if before or after else ids
+            else:
+                yield self._text_ids(word)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._ids, self._offsets = _joined([])
+
+
+def _joined(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), [0]
+    for more in id_lists:
+        ids.fromlist(more)
+        offsets.append(len(ids))
+    return np.array(ids, ID_TYPE), np.array(offsets)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether words are tokenised independently, into tokens of one character per byte."""
-    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    """Whether the tokenizer splits by the usual byte-level pattern, with nothing that spans words."""
+    splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            token["content"].isascii() and " " not in token["content"]
-            and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"<\S*", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets, and every space after a character that is certainly not white space."""
+    """The offsets, and every space or line feed after a character that can't be white space."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:] = (data > 0x20) & (data < 0x7F)
     is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    is_cut &= np.append(data == 0x20, False)
+    is_cut &= np.append((data == ord(" ")) | (data == ord("\n")), False)
     is_cut[offsets] = True
     return is_cut.nonzero()[0]
