@@ -2,6 +2,10 @@
 
 Each stage gets all that the one before it kept. Its result is written as Parquet to the shared folder
 and read back, so a lost executor never costs more than one stage.
+
+All stages but the last pass on the columns they are given, whatever their names and nulls. Rows
+without a ``doc_id`` go, and of rows that share one, that with the greatest text stays. A null text
+counts as empty and stays null. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +14,35 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import one_row_per
 from tillroll.llm.decontamination import decontaminate, find_contamination
 from tillroll.llm.line_dedup import remove_repeated_lines
-from tillroll.llm.queries import packed_pieces, quality_verdicts, read_table
+from tillroll.llm.quality import quality_of
+from tillroll.llm.queries import MIN_SCORE, packed_pieces, quality_model, read_table
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.sources.scratch import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and empty ones among them."""
-    verdicts = quality_verdicts(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, verdicts.where("predicted = 1").select("doc_id"))
+    model = quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return _identified(docs).where(quality_of("text", model).score >= MIN_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that repeat an earlier one, and drop the documents that had no others."""
     cleaned = remove_repeated_lines(docs)
     emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return _kept(docs, cleaned.where(~emptied).select("doc_id", "text"))
+    return _with_texts(docs, cleaned.where(~emptied))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group. Null and blank texts are one group."""
-    return _kept(docs, near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id"))
+    copies = near_duplicate_groups(docs).where("doc_id != component_id").alias("copies")
+    return _identified(docs).alias("docs").join(copies, F.expr("docs.doc_id = copies.doc_id"), "anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the contaminated documents, and cut any benchmark passage out of the others."""
     report = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _kept(docs, decontaminate(docs, report))
+    return _with_texts(docs, decontaminate(docs, report))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,22 +67,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose ids are among the decisions, with all their columns and any new ``text``.
-
-    Rows without an id go, and of rows that share one, that with the greatest text stays. A null text
-    stays null. ``n_chars`` follows a text that has changed.
-    """
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    rows = one_row_per(docs.select("doc_id", "text", *map(docs.__getitem__, others)), "doc_id")
-    if "text" not in decisions.columns:
-        return rows.join(decisions, "doc_id", "semi").select(docs.columns)
-    joined = rows.alias("old").join(decisions.alias("new"), "doc_id")
-    changed = F.col("old.text") != F.col("new.text")
-    updates = {"text": F.col("new.text"), "n_chars": F.length("new.text")}
-
-    def column(name: str):
-        old = F.col(f"old.`{name}`")
-        return F.when(changed, updates[name]).otherwise(old).alias(name) if name in updates else old
-
-    return joined.select(*map(column, docs.columns))
+def _identified(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``, with all its columns."""
+    return one_row_per(docs, "doc_id", greatest=F.struct("text", F.to_json(F.struct("*"))))
+
+
+def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents that ``texts`` has, with its ``text``. ``n_chars`` follows a shortened one."""
+    # The old texts stay out of the join: their lengths tell whether anything was cut.
+    old = _identified(docs).select(
+        "doc_id",
+        F.octet_length("text").alias("n_bytes"),
+        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
+    )
+    row = F.col("row").withField("text", F.when(F.isnotnull("n_bytes"), F.col("text")))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        was_cut = F.octet_length("text") < F.col("n_bytes")
+        row = row.withField("n_chars", F.when(was_cut, n_chars).otherwise(F.col("row.n_chars")))
+    return old.join(texts, "doc_id").select(row.alias("row")).select("row.*")

@@ -1,29 +1,25 @@
 """The one reading of a table of documents that all operators share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def documents(docs: DataFrame, *other_columns: str) -> DataFrame:
-    """``doc_id, text`` and the named columns, with one row per document and no null text.
+def documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, text``, with one row per document and no null text.
 
     Rows without a ``doc_id`` are left out. Of rows that share one, that with the greatest text
-    stands for the document.
+    stands for the document. Other columns are ignored.
     """
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        *other_columns,
-    )
-    return one_row_per(rows, "doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), F.ifnull("text", F.lit("")).alias("text"))
+    return one_row_per(rows.toDF("doc_id", "text"), "doc_id", greatest="text")
 
 
-def one_row_per(rows: DataFrame, key: str) -> DataFrame:
-    """The greatest row of each key other than null.
+def one_row_per(rows: DataFrame, key: str, greatest: Column | str) -> DataFrame:
+    """For each key other than null, the row with the greatest value of an expression.
 
     The keys alone are counted first, so a table without repeats is never shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), greatest).alias("row")).select("row.*")

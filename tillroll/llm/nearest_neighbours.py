@@ -163,7 +163,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     # NaN sorts above infinity, and null below everything.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     is_whole = F.get(F.sort_array("embedding"), 0).isNotNull()
-    return one_row_per(rows.where(is_whole & (largest > 0) & (largest < float("inf"))), "vec_id")
+    usable = rows.where(is_whole & (largest > 0) & (largest < float("inf")))
+    return one_row_per(usable, "vec_id", greatest="embedding")
 
 
 def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):

@@ -6,14 +6,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Columns, map_texts
+from tillroll.llm.batches import structs
 from tillroll.llm.corpus import documents
 from tillroll.llm.training import Calibration, SampleBound, labelled_sample
 
 COMPRESSION_LEVEL = 3
+# Texts are compressed in blocks. A long one would otherwise soon be its own best dictionary.
+BLOCK_BYTES = 2048
 CALIBRATION_FOLDS = 5
 # Added to a text's length, so that the few bytes saved on a tiny text count for little.
 LENGTH_PRIOR = 64
@@ -59,14 +61,21 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has no difference and score 0. A model that saw no labels scores all other
     texts one half. The other odd inputs are as in ``corpus.documents``.
     """
+    measured = documents(docs).withColumn("quality", quality_of("text", model))
+    return measured.select("doc_id", "quality.*")
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        texts = batch["text"].cast(pa.binary()).to_pylist()
+
+def quality_of(text: Column | str, model: QualityModel) -> Column:
+    """``score`` and ``size_difference`` as a struct, to filter any table without a shuffle."""
+
+    @F.arrow_udf("score double, size_difference double")
+    def measure(batch: pa.Array) -> pa.Array:
+        texts = batch.cast(pa.binary()).fill_null(b"").to_pylist()
         scores = compression_scores(texts, model.good, model.bad)
         chances = model.calibration(scores) * list(map(bool, texts))
-        return {"doc_id": batch["doc_id"], "score": chances, "size_difference": scores[:, 0]}
+        return structs(score=chances, size_difference=scores[:, 0])
 
-    return map_texts(documents(docs), score, "doc_id long, score double, size_difference double")
+    return measure(text)
 
 
 def compression_scores(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
@@ -88,13 +97,20 @@ def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
         write_content_size=False,
         write_dict_id=False,
     ).compress
-    return np.array([len(compress(text)) for text in texts])
+    return np.array([sum(len(compress(block)) for block in _blocks(text)) for text in texts])
+
+
+def _blocks(text: bytes) -> list[bytes]:
+    """The whole text, in as few and as equal blocks as can be."""
+    n_blocks = -(-len(text) // BLOCK_BYTES)
+    return [text[i * len(text) // n_blocks : (i + 1) * len(text) // n_blocks] for i in range(n_blocks)]
 
 
 def _dictionary(texts: Sequence[bytes], n_bytes: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
+    blocks = [block for text in texts for block in _blocks(text)]
     try:
-        trained = zstandard.train_dictionary(n_bytes, list(texts), k=64, d=6, level=COMPRESSION_LEVEL)
+        trained = zstandard.train_dictionary(n_bytes, blocks, k=64, d=6, level=COMPRESSION_LEVEL)
     except zstandard.ZstdError:
         return b"\n".join(texts)
     return trained.as_bytes()

@@ -17,7 +17,7 @@ from tillroll.llm.nearest_neighbours import build_index, nearest_neighbours
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.pii import examples_from, find_personal_data, fit_pii
 from tillroll.llm.pii_candidates import KINDS
-from tillroll.llm.quality import fit_quality, score_quality
+from tillroll.llm.quality import QualityModel, fit_quality, score_quality
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.spans import total_length
 from tillroll.llm.substring_dedup import remove_repeated_substrings
@@ -43,11 +43,9 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn ``labels.quality`` from four folds of five, and judge all documents."""
-    held_out = fold_of(5) == 0
-    model = fit_quality(docs, _training_labels(labels, "quality", held_out))
-    return _verdicts(score_quality(docs, model), held_out)
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn ``labels.quality`` from four folds of five."""
+    return fit_quality(docs, _training_labels(labels, "quality", fold_of(5) == 0))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good text."""
-    return quality_verdicts(*[read_table(spark, data_dir, name) for name in ("documents", "labels")])
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_model(docs, read_table(spark, data_dir, "labels"))
+    return _verdicts(score_quality(docs, model), fold_of(5) == 0)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,12 @@ from tillroll.llm.words import Words, split_words
 STEM_BYTES = range(4, WORD_BYTES + 1)
 TRAINING_BATCH_BYTES = 1 << 17
 MIN_CUE_PRECISION = 0.7
-MIN_SURPRISE = 1
+# Of all features of one frequency, about so many may pass for cues by chance.
+CHANCE_CUES = 3
 MAX_VOTES_PER_DOCUMENT = 3
-SHARE_PER_CUE = 0.3
+SHARE_PER_CUE = 0.1
 # In documents: the search ends when no cue accounts for this much.
-MIN_CUE_GAIN = 0.25
+MIN_CUE_GAIN = 0.15
 
 SCORES = "doc_id long, score double, spans array<struct<start: int, end: int, chance: double>>"
 
@@ -142,7 +143,7 @@ def _cue_merit(
     usual = (toxic.sum() + 1) / (len(toxic) + 2)
     surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
     # The more features there are of a frequency, the more surprising one of them has to be.
-    unlikely = n_votes * surprise > np.log(np.bincount(n_votes)[n_votes]) + MIN_SURPRISE
+    unlikely = n_votes * surprise > np.log(np.bincount(n_votes)[n_votes] / CHANCE_CUES)
     return precision**2 * (unlikely & (precision >= MIN_CUE_PRECISION))
 
 
