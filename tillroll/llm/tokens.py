@@ -2,9 +2,9 @@
 
 import json
 import re
+import string
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Container, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +18,9 @@ from tillroll.llm.batches import Columns, byte_strings, flat_bytes, map_texts, o
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1 << 20
-# Latin letters, perhaps after a line feed or a space, perhaps followed by punctuation.
-PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:;?]*)")
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 LAST_LATIN_LETTER = ord("ɏ")
+PUNCTUATION = b".,;:!?#$%&*)\""
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -55,8 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, without adding special tokens.
 
-    A plain byte-level tokenizer never merges across the white space that follows a word. Texts are
-    cut there, and each distinct word is tokenised once per task. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges across the end of a word. Texts are cut there,
+    and each distinct word is tokenised once per task. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -90,23 +90,21 @@ class Encoder:
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        ids, offsets = _joined(self._word_ids(new.cast(pa.large_string()).to_pylist()))
+        ids, offsets = _joined(self._word_ids(new.cast(pa.large_string())))
         self._words = pa.concat_arrays([self._words, new])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
-        """Words whose parts are evident go straight to the merges, which halves their cost."""
-        merge, spellings = self._tokenizer.model.tokenize, self._byte_spellings
-        mark_ids = cache(self._text_ids)
-        for word in words:
-            if plain := PLAIN_WORD.fullmatch(word):
-                before, letters, after = plain.groups()
-                ids = [token.id for token in merge(letters.translate(spellings))]
-                yield mark_ids(before) + ids + mark_ids(after) if before or after else ids
-            else:
-                yield self._text_ids(word)
+    def _word_ids(self, words: pa.Array) -> Iterator[list[int]]:
+        """Words that need no further splitting go straight to the merges, at a third of the cost."""
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        plain = "\0".join(words.filter(is_plain).to_numpy(zero_copy_only=False))
+        spelt = plain.translate(self._byte_spellings).split(self._byte_spellings[0])
+        merged = map(self._tokenizer.model.tokenize, spelt)
+        others = map(self._text_ids, words.filter(pc.invert(is_plain)).to_pylist())
+        for flag in is_plain.to_numpy(zero_copy_only=False).tolist():
+            yield [token.id for token in next(merged)] if flag else next(others)
 
     def _text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -133,17 +131,30 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
         and all(
-            re.fullmatch(r"<\S*", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"<[\w|/>]*", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets, and every space or line feed after a character that can't be white space."""
+    """The offsets, and places where the byte-level pattern splits whatever else the text holds.
+
+    These are between a letter and punctuation, between a visible character and a space or line feed,
+    and after a line feed that stands between two visible characters.
+    """
+    raw = data.tobytes()
+
+    def among(members: Container[int]) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
+
+    # No character that begins with one of these two-byte leads is white space.
+    visible, lead, line_feed = among(range(0x21, 0x7F)), among(range(0xC3, 0xE0)), among(b"\n")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:] = (data > 0x20) & (data < 0x7F)
-    is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    is_cut &= np.append((data == ord(" ")) | (data == ord("\n")), False)
+    is_cut[1:] = visible
+    is_cut[2:] |= lead[:-1]
+    is_cut[:-1] &= among(b" \n")
+    is_cut[1:-1] |= is_cut[:-2] & line_feed[:-1] & (visible | lead)[1:]
+    is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(PUNCTUATION)[1:]
     is_cut[offsets] = True
     return is_cut.nonzero()[0]
