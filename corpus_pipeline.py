@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage gets all that the one before it kept. Its result is written as Parquet to the shared folder
-and read back, so a lost executor never costs more than one stage.
+Each stage gets all that the one before it kept. Its result is written as Parquet to the shared
+folder and read back, so a lost executor never costs more than one stage.
 
 All stages but the last pass on the columns they are given, whatever their names and nulls. Rows
 without a ``doc_id`` go, and of rows that share one, that with the greatest text stays. A null text
@@ -36,7 +36,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group. Null and blank texts are one group."""
     copies = near_duplicate_groups(docs).where("doc_id != component_id").alias("copies")
-    return _identified(docs).alias("docs").join(copies, F.expr("docs.doc_id = copies.doc_id"), "anti")
+    return _identified(docs).alias("docs").join(
+        copies, F.expr("docs.doc_id = copies.doc_id"), "anti"
+    )
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ SYLLABLES = {
 
 def prose(seed: int, n_words: int, language: str = "north") -> str:
     draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words)
+    )
     return " ".join(words)
 
 

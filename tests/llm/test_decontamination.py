@@ -42,17 +42,23 @@ def expected_rows(texts: dict[int, str], items, window: int) -> list[tuple]:
 
 
 @repeatable
-@given(st.lists(st.integers(1, 4), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 4), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(text, pattern):
     index = FmIndex(np.array(text), n_symbols=6, sample_rate=5)
     (first,), (n_rows,) = index.search(np.array([[NO_SYMBOL, *pattern]]))
-    expected = [start for start in range(len(text)) if text[start : start + len(pattern)] == pattern]
+    expected = [
+        start for start in range(len(text)) if text[start : start + len(pattern)] == pattern
+    ]
     assert sorted(index.locate(np.arange(first, first + n_rows))) == expected
 
 
 def test_suffixes_are_sorted_with_symbols_too_wide_to_pack():
     text = [*random.Random(1).choices([1, 2**25, 2**25 + 1], k=60), 0]
-    assert sorted_suffixes(np.array(text)).tolist() == sorted(range(61), key=lambda start: text[start:])
+    assert sorted_suffixes(np.array(text)).tolist() == sorted(
+        range(61), key=lambda start: text[start:]
+    )
 
 
 @pytest.mark.parametrize(("shard_bytes", "block_bytes"), [(1 << 20, 1 << 20), (300, 200)])
@@ -60,11 +66,16 @@ def test_hits_are_exact_however_shards_and_blocks_are_cut(corpus, frame, shard_b
     draw = random.Random(2)
 
     def text(n_words: int) -> str:
-        return "".join(draw.choice(["a", "B", "b", "é", "É", "c1"]) + draw.choice(" ,_\n") for _ in range(n_words))
+        return "".join(
+            draw.choice(["a", "B", "b", "é", "É", "c1"]) + draw.choice(" ,_\n")
+            for _ in range(n_words)
+        )
 
     texts = [text(draw.randint(0, 90))[:-1] for _ in range(60)]
     items = [(number % 17, text(draw.randint(3, 9))) for number in range(25)]
-    report = find_contamination(corpus(texts), frame(BENCHMARK, items), 5, 5, shard_bytes, block_bytes)
+    report = find_contamination(
+        corpus(texts), frame(BENCHMARK, items), 5, 5, shard_bytes, block_bytes
+    )
     assert_rows(report.drop("spans"), expected_rows(dict(enumerate(texts)), items, 5))
 
 
@@ -75,10 +86,23 @@ def test_one_word_in_twenty_drops_a_document_and_less_is_cut_out(corpus, frame):
 
 
 def test_odd_documents_and_items(odd_docs, frame):
-    items = [(10, SHARED), (10, SHARED), (9, SHARED[:150]), (8, None), (7, "?!"), (None, "the"), (6, "12")]
+    items = [
+        (10, SHARED),
+        (10, SHARED),
+        (9, SHARED[:150]),
+        (8, None),
+        (7, "?!"),
+        (None, "the"),
+        (6, "12"),
+    ]
     benchmark = frame(BENCHMARK, items).selectExpr("*", "1 as doc_id")
-    assert_rows(find_contamination(odd_docs, benchmark).drop("spans"), expected_rows(ODD_TEXTS, items, 13))
-    assert_rows(find_contamination(odd_docs, benchmark.limit(0)).drop("spans"), expected_rows(ODD_TEXTS, [], 13))
+    assert_rows(
+        find_contamination(odd_docs, benchmark).drop("spans"), expected_rows(ODD_TEXTS, items, 13)
+    )
+    assert_rows(
+        find_contamination(odd_docs, benchmark.limit(0)).drop("spans"),
+        expected_rows(ODD_TEXTS, [], 13),
+    )
     assert find_contamination(odd_docs.limit(0), benchmark).isEmpty()
 
 

@@ -32,7 +32,9 @@ def plain_code_length(training: list[bytes], text: bytes, order: int) -> float:
         excluded = set()
         for length in range(order, -1, -1):
             context = text[at - length : at]
-            counts = Counter(t[i] for t in training for i in range(order, len(t)) if t[i - length : i] == context)
+            counts = Counter(
+                t[i] for t in training for i in range(order, len(t)) if t[i - length : i] == context
+            )
             if counts:
                 total = sum(n for byte, n in counts.items() if byte not in excluded) + len(counts)
                 bits -= math.log2((counts[text[at]] or len(counts)) / total)
@@ -48,7 +50,9 @@ def plain_code_length(training: list[bytes], text: bytes, order: int) -> float:
 def model(corpus, labels):
     languages = [*SYLLABLES] * 5
     texts = [prose(seed, 80, language) for seed, language in enumerate(languages)]
-    return fit_languages(corpus([*texts, "unlabelled", None]), labels([*languages, None, "north"], "string"))
+    return fit_languages(
+        corpus([*texts, "unlabelled", None]), labels([*languages, None, "north"], "string")
+    )
 
 
 @repeatable
@@ -61,7 +65,9 @@ def test_code_lengths_are_those_of_a_direct_coder(training, text, order):
 
 @pytest.mark.parametrize("context", [b"abr", b"xbr", b"xyz", b"\xff\xff\xff"])
 def test_the_chances_of_all_bytes_add_up_to_one(context):
-    bits = tree_of([b"abracadabra", b"brim"], 3).code_lengths(int.from_bytes(context) << 8 | np.arange(256))
+    bits = tree_of([b"abracadabra", b"brim"], 3).code_lengths(
+        int.from_bytes(context) << 8 | np.arange(256)
+    )
     assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
@@ -92,5 +98,7 @@ def test_odd_documents(odd_docs, labels, model):
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir, sample):
     rows, languages = language_id(spark, sample_dir).collect(), sample("documents", "lang")
-    assert {r.doc_id: r.held_out for r in rows} == {i: zlib.crc32(b"%d" % i) % 5 == 0 for i in languages}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        i: zlib.crc32(b"%d" % i) % 5 == 0 for i in languages
+    }
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.97

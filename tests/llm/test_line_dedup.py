@@ -64,7 +64,9 @@ def test_one_edit_is_found_anywhere_in_a_very_long_line(corpus):
 
 
 def test_thousands_of_lines_under_one_variant_leave_the_first(corpus):
-    texts = [f"copyright {chr(0x4E00 + number % 3000)} all rights reserved" for number in range(9000)]
+    texts = [
+        f"copyright {chr(0x4E00 + number % 3000)} all rights reserved" for number in range(9000)
+    ]
     assert_rows(remove_repeated_lines(corpus(texts)).where("text != ''"), [(0, texts[0], 1, [])])
 
 

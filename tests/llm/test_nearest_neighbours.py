@@ -15,7 +15,9 @@ VECTORS = "vec_id long, embedding array<double>"
 def recall(found, vectors: np.ndarray, query_ids: range) -> float:
     """The share of true neighbours found, after checking ranks and scores."""
     rows, n_found = rows_of(found), 0
-    assert [row[:2] for row in rows] == [(query, rank) for query in query_ids for rank in range(1, 11)]
+    assert [row[:2] for row in rows] == [
+        (query, rank) for query in query_ids for rank in range(1, 11)
+    ]
     for number, query in enumerate(query_ids):
         distances = np.linalg.norm(vectors - vectors[query], axis=1)
         distances[query] = np.inf
@@ -38,10 +40,14 @@ def test_estimates_are_unbiased_and_their_bounds_rule_out_most_vectors():
 @pytest.mark.parametrize(("n_dimensions", "tile_values"), [(64, 1 << 20), (13, 700)])
 def test_recall_holds_in_clusters_and_across_tiles(frame, n_dimensions, tile_values):
     draws = np.random.default_rng(n_dimensions)
-    vectors = 50 + draws.normal(0, 3, (6, n_dimensions)).repeat(250, axis=0) + draws.normal(size=(1500, n_dimensions))
+    vectors = 50 + draws.normal(0, 3, (6, n_dimensions)).repeat(250, axis=0) + draws.normal(
+        size=(1500, n_dimensions)
+    )
     vectors[::3] = vectors[0]
     rows = frame(VECTORS, enumerate(vectors.tolist()))
-    found = nearest_neighbours(build_index(rows), rows.where("vec_id % 20 = 0"), tile_values=tile_values)
+    found = nearest_neighbours(
+        build_index(rows), rows.where("vec_id % 20 = 0"), tile_values=tile_values
+    )
     assert recall(found, vectors, range(0, 1500, 20)) >= 0.98
 
 
@@ -62,4 +68,6 @@ def test_without_other_vectors_there_are_no_neighbours(frame, vectors):
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir, sample):
     vectors = np.array([vector for _, vector in sorted(sample("embeddings", "embedding").items())])
-    assert recall(embedding_neighbours(spark, sample_dir), vectors, range(0, len(vectors), 100)) >= 0.95
+    assert recall(
+        embedding_neighbours(spark, sample_dir), vectors, range(0, len(vectors), 100)
+    ) >= 0.95

@@ -67,7 +67,9 @@ def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     encoder, tokenizer = encoders
     for text in (prose(seed, 40) for seed in range(6)):
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(
+            text, add_special_tokens=False
+        ).ids
 
 
 @pytest.mark.parametrize(
@@ -82,7 +84,9 @@ def test_exchanges_empty_a_bin(bins, capacity):
     sizes = [size for items in bins for size in items]
     numbers = iter(range(len(sizes)))
     improved = improve([[next(numbers) for _ in items] for items in bins], sizes, capacity)
-    assert [sum(sizes[item] for item in items) for items in improved] == [capacity] * (sum(sizes) // capacity)
+    assert [
+        sum(sizes[item] for item in items) for items in improved
+    ] == [capacity] * (sum(sizes) // capacity)
 
 
 def test_the_search_closes_a_third_of_the_gap_that_best_fit_leaves_on_hard_sizes():
@@ -101,8 +105,14 @@ def test_the_search_ends_at_the_bound_or_where_no_exchange_helps(sizes):
     if len(bins) > -(-sum(sizes) // 30):
         for taker, giver in permutations([items for items in bins if sum(items) < 30], 2):
             for n_returned, n_taken in ((0, 1), (1, 1), (1, 2), (2, 1)):
-                growths = {sum(b) - sum(a) for a in combinations(taker, n_returned) for b in combinations(giver, n_taken)}
-                assert not any(max(sum(giver), sum(taker)) < sum(taker) + growth <= 30 for growth in growths)
+                growths = {
+                    sum(b) - sum(a)
+                    for a in combinations(taker, n_returned)
+                    for b in combinations(giver, n_taken)
+                }
+                assert not any(
+                    max(sum(giver), sum(taker)) < sum(taker) + growth <= 30 for growth in growths
+                )
 
 
 def test_odd_documents_come_back_whole_from_many_shards(odd_docs):
@@ -118,7 +128,10 @@ def test_odd_documents_come_back_whole_from_many_shards(odd_docs):
 
 def test_only_documents_beyond_the_limit_are_cut(corpus):
     pieces = pack_documents(corpus([" a" * n for n in (7, 8, 15)]), tokenizer_file(), END_ID, 8)
-    assert_rows(pieces.select("doc_id", "start", "length"), [(0, 0, 8), (1, 0, 1), (1, 1, 8), (2, 0, 8), (2, 8, 8)])
+    assert_rows(
+        pieces.select("doc_id", "start", "length"),
+        [(0, 0, 8), (1, 0, 1), (1, 1, 8), (2, 0, 8), (2, 8, 8)],
+    )
 
 
 def test_the_sample_corpus_is_packed_almost_without_room(spark, sample_dir, sample):

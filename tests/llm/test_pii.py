@@ -34,9 +34,13 @@ def plain_base_spans(text: str) -> list[tuple]:
         luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+        return {
+            "email": True, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15
+        }[kind]
 
-    matches = [(kind, m) for kind, pattern in enumerate(PATTERNS) for m in re.finditer(pattern, text)]
+    matches = [
+        (kind, m) for kind, pattern in enumerate(PATTERNS) for m in re.finditer(pattern, text)
+    ]
     return sorted((m.start(), kind, m.end()) for kind, m in matches if is_valid(KINDS[kind], m[0]))
 
 
@@ -66,7 +70,12 @@ def test_loose_forms_are_redacted_and_look_alikes_stay(corpus, model):
         "mistyped as 4242 4242 4242 4241 twice": "mistyped as [CARD] twice",
         "phone: 2025550143 about order 2025550143": "phone: [PHONE] about order 2025550143",
     }
-    harmless = ["on 2021-03-14 at 12:30:45", "isbn 978-3-161-48410-1", "1 250 000 people", "see it at example.com"]
+    harmless = [
+        "on 2021-03-14 at 12:30:45",
+        "isbn 978-3-161-48410-1",
+        "1 250 000 people",
+        "see it at example.com",
+    ]
     found = find_personal_data(corpus([*redactions, *harmless]), model)
     assert_rows(found.drop("spans"), enumerate([*redactions.values(), *harmless]))
 
@@ -75,16 +84,22 @@ def test_unseen_examples_are_found_far_beyond_the_certain_forms(corpus, model):
     texts, truths = zip(*planted_examples(prose(5, 500, "south").split(), 1500, seed=1))
     true = {(i, *span) for i, spans in enumerate(truths) for span in spans}
     rows = find_personal_data(corpus(texts), model).collect()
-    found = {(r.doc_id, s.start, KINDS.index(s.kind), s.end): s.is_base for r in rows for s in r.spans}
+    found = {
+        (r.doc_id, s.start, KINDS.index(s.kind), s.end): s.is_base for r in rows for s in r.spans
+    }
     added = {span for span, is_base in found.items() if not is_base}
-    assert found.keys() - added == {(i, *span) for i, text in enumerate(texts) for span in plain_base_spans(text)}
+    assert found.keys() - added == {
+        (i, *span) for i, text in enumerate(texts) for span in plain_base_spans(text)
+    }
     assert len(true & found.keys()) > 0.92 * len(true) > 2 * len(true - added)
     assert len(true & added) > 0.95 * len(added)
 
 
 def test_long_runs_take_linear_time(corpus, model):
     texts = ["a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "1 " * 3000, "a@" * 50_000]
-    found = find_personal_data(corpus(texts), model).selectExpr("exists(spans, span -> span.is_base)")
+    found = find_personal_data(corpus(texts), model).selectExpr(
+        "exists(spans, span -> span.is_base)"
+    )
     assert_rows(found, [(False,)] * 4)
 
 

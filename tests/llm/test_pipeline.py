@@ -35,7 +35,9 @@ def folder(frame, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     texts = [*CLEAN, *JUNK, *PLANTED]
     tables = {
-        "documents": frame(DOCUMENTS, [(i, text, None, "web", len(text)) for i, text in enumerate(texts)]),
+        "documents": frame(
+            DOCUMENTS, [(i, text, None, "web", len(text)) for i, text in enumerate(texts)]
+        ),
         "labels": frame("doc_id long, quality int", enumerate([1] * len(CLEAN) + [0] * 20)),
         "benchmark": frame("item_id long, text string", [(1, SHARED)]),
     }

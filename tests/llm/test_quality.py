@@ -14,7 +14,9 @@ from tillroll.llm.queries import quality_model, quality_scores
 def mixed_texts(seeds: range) -> list[str]:
     """Prose at odd seeds. At even ones, junk that is made from prose for this test."""
     spoil = (lambda text: text.upper().replace(" ", "!!! "), lambda text: text[:12] * 40)
-    return [prose(seed, 80) if seed % 2 else spoil[seed // 2 % 2](prose(seed, 80)) for seed in seeds]
+    return [
+        prose(seed, 80) if seed % 2 else spoil[seed // 2 % 2](prose(seed, 80)) for seed in seeds
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,9 @@ def test_odd_documents(odd_docs, model):
     assert score_quality(odd_docs.limit(0), model).isEmpty()
 
 
-@pytest.mark.parametrize(("values", "lowest", "highest"), [([None, 7], 0.5, 0.5), ([1] * 8, 0.7, 1), ([0], 0, 0.4)])
+@pytest.mark.parametrize(
+    ("values", "lowest", "highest"), [([None, 7], 0.5, 0.5), ([1] * 8, 0.7, 1), ([0], 0, 0.4)]
+)
 def test_with_one_label_or_none_every_text_scores_alike(corpus, labels, values, lowest, highest):
     docs = corpus([prose(seed, 50) for seed in range(8)])
     scores = score_quality(docs, fit_quality(docs, labels(values))).collect()
@@ -64,4 +68,6 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir, sample):
     assert sorted(row.doc_id for row in rows) == sorted(sample("documents", "text"))
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label, bar in ((0, 0.85), (1, 0.97)):
-        assert np.mean([r.predicted == label for r in rows if r.held_out and quality.get(r.doc_id) == label]) > bar
+        assert np.mean(
+            [r.predicted == label for r in rows if r.held_out and quality.get(r.doc_id) == label]
+        ) > bar

@@ -11,7 +11,12 @@ from xxhash import xxh64_intdigest
 from tests.llm.odd_corpus import ODD_TEXTS
 from tests.support import assert_rows
 from tillroll.llm.queries import simhash_dedup
-from tillroll.llm.simhash import chain_keys, fingerprint_groups, near_duplicate_groups, viable_chains
+from tillroll.llm.simhash import (
+    chain_keys,
+    fingerprint_groups,
+    near_duplicate_groups,
+    viable_chains,
+)
 
 
 def signed(bits: int) -> int:
@@ -40,7 +45,9 @@ def test_every_way_to_differ_keeps_one_key_and_its_chain(max_distance, n_fingerp
     differences = [sum(1 << 8 * segment + i for i, segment in enumerate(s)) for s in spreads]
     differences, found = np.array(differences, np.uint64), set()
     for first, mask in chain_keys(max_distance, n_fingerprints):
-        viable = viable_chains(differences >> 8 * first | differences << (64 - 8 * first) % 64, max_distance)
+        viable = viable_chains(
+            differences >> 8 * first | differences << (64 - 8 * first) % 64, max_distance
+        )
         found |= set(viable[differences[viable].view(np.int64) & mask == 0])
     assert len(found) == len(differences)
 
@@ -57,7 +64,9 @@ def test_groups_follow_chains_of_links_across_tiles(frame, max_distance, tile_si
     draw = random.Random(tile_size)
     bits = [draw.getrandbits(64) for _ in range(5)]
     while len(bits) < 400:
-        bits.append(draw.choice(bits) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 6))))
+        bits.append(
+            draw.choice(bits) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 6)))
+        )
     prints = dict(zip(draw.sample(range(400), 400), bits))
     rows = frame("doc_id long, fingerprint long", zip(prints, map(signed, bits)))
     found = fingerprint_groups(rows, max_distance, tile_size).drop("fingerprint")
@@ -68,11 +77,15 @@ def test_odd_documents(odd_docs):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in ODD_TEXTS.items()}
     groups = components(prints, 4)
     assert (groups[2], groups[3], groups[4]) == (1, 1, -(2**63))
-    assert_rows(near_duplicate_groups(odd_docs), [(i, signed(prints[i]), groups[i]) for i in prints])
+    assert_rows(
+        near_duplicate_groups(odd_docs), [(i, signed(prints[i]), groups[i]) for i in prints]
+    )
     assert near_duplicate_groups(odd_docs.limit(0)).isEmpty()
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_dir, sample):
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in sample("documents", "text").items()}
+    prints = {
+        doc_id: plain_fingerprint(text) for doc_id, text in sample("documents", "text").items()
+    }
     expected = [(i, f"{prints[i]:016x}", group) for i, group in components(prints, 4).items()]
     assert_rows(simhash_dedup(spark, sample_dir), expected)

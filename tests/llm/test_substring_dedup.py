@@ -18,7 +18,9 @@ from tillroll.llm.queries import substring_dedup
 from tillroll.llm.substring_dedup import remove_repeated_substrings
 from tillroll.llm.suffix_array import lyndon_groups, suffix_arrays
 
-repetitive_bytes = st.lists(st.sampled_from([b"a", b"ab", b"b", b"\0", b"\xff"]), max_size=40).map(b"".join)
+repetitive_bytes = st.lists(
+    st.sampled_from([b"a", b"ab", b"b", b"\0", b"\xff"]), max_size=40
+).map(b"".join)
 
 
 def expected_rows(texts: dict[int, str], window: int) -> list[tuple]:
@@ -31,7 +33,9 @@ def expected_rows(texts: dict[int, str], window: int) -> list[tuple]:
                 removed[start : start + window] = b"\1" * window
             seen.add(data[start : start + window])
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", removed)]
-        rows.append((doc_id, len(data), spans, bytes(b for b, gone in zip(data, removed) if not gone)))
+        rows.append(
+            (doc_id, len(data), spans, bytes(b for b, gone in zip(data, removed) if not gone))
+        )
     return rows
 
 
@@ -82,7 +86,9 @@ def test_removal_is_exact_however_small_the_shards(corpus, window, shard_bytes):
 
 def test_matches_neither_cross_documents_nor_count_below_the_length(corpus):
     found = remove_repeated_substrings(corpus(["abcde", "fghij", "cdefgh", "-abcde-bcde"]), 5)
-    assert_rows(found.select("doc_id", "kept"), enumerate([b"abcde", b"fghij", b"cdefgh", b"--bcde"]))
+    assert_rows(
+        found.select("doc_id", "kept"), enumerate([b"abcde", b"fghij", b"cdefgh", b"--bcde"])
+    )
 
 
 def test_odd_documents(odd_docs):

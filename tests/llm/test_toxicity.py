@@ -1,4 +1,4 @@
-"""The random field against a sum over all tag sequences, and toxicity against held-out documents."""
+"""The random field against all tag sequences, and toxicity against held-out documents."""
 
 import random
 import zlib
@@ -19,7 +19,9 @@ INSULTS = ["grubnose", "zogwit", "blatherfop", "snivelpuss"]
 
 def random_field(lengths: list[int]) -> tuple[Crf, Chains]:
     draws = np.random.default_rng(sum(lengths))
-    chains = Chains(draws.integers(0, 6, (4, 2)), draws.integers(0, 4, sum(lengths)), np.cumsum([0, *lengths]))
+    chains = Chains(
+        draws.integers(0, 6, (4, 2)), draws.integers(0, 4, sum(lengths)), np.cumsum([0, *lengths])
+    )
     return Crf(np.resize(draws.normal(size=6), N_WEIGHTS), draws.normal(size=(2, 2))), chains
 
 
@@ -71,7 +73,9 @@ def test_transitions_let_a_word_be_toxic_only_in_company():
 
 
 def test_spans_are_the_bytes_of_the_offending_words(corpus, model):
-    texts = [f"{prose(900, 20_000)} ZOGWIT, ö grubnose! {prose(901, 5)} snivelpuss", prose(902, 20_000)]
+    texts = [
+        f"{prose(900, 20_000)} ZOGWIT, ö grubnose! {prose(901, 5)} snivelpuss", prose(902, 20_000)
+    ]
     toxic, clean = sorted(score_toxicity(corpus(texts), model).collect())
     found = [texts[0].encode()[span.start : span.end] for span in toxic.spans]
     assert found == [b"ZOGWIT", b"grubnose", b"snivelpuss"]
@@ -88,11 +92,17 @@ def test_odd_documents(odd_docs, labels, model):
 
 def test_without_toxic_examples_nothing_is_toxic(corpus, labels):
     docs = corpus([prose(seed, 10 * seed) for seed in range(20)] + [prose(99, 50_000)])
-    assert score_toxicity(docs, fit_toxicity(docs, labels([0] * 20))).where("score < 0.1").count() == 21
+    assert score_toxicity(
+        docs, fit_toxicity(docs, labels([0] * 20))
+    ).where("score < 0.1").count() == 21
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir, sample):
     rows, toxic = toxicity_scores(spark, sample_dir).collect(), sample("labels", "toxic")
-    assert {r.doc_id: r.held_out for r in rows} == {i: zlib.crc32(b"%d" % i) % 4 == 2 for i in sample("documents", "text")}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        i: zlib.crc32(b"%d" % i) % 4 == 2 for i in sample("documents", "text")
+    }
     for label, bar in ((0, 0.97), (1, 0.85)):
-        assert np.mean([r.predicted == label for r in rows if r.held_out and toxic.get(r.doc_id) == label]) > bar
+        assert np.mean(
+            [r.predicted == label for r in rows if r.held_out and toxic.get(r.doc_id) == label]
+        ) > bar

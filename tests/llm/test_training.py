@@ -13,14 +13,20 @@ def test_a_sample_keeps_both_bounds_and_stands_for_all_documents(corpus, labels)
     arguments = labels([0] * 900 + [1] * 90 + [2, 2]), SampleBound(n_documents=20, n_bytes=200)
     sample = labelled_sample(corpus(texts), *arguments)
     sizes = sample.groupBy("label").agg({"*": "count", "weight": "sum"})
-    assert_rows(sizes.select("label", "count(1)", "sum(weight)"), [(0, 20, 900.0), (1, 5, 90.0), (2, 1, 2.0)])
+    assert_rows(
+        sizes.select("label", "count(1)", "sum(weight)"),
+        [(0, 20, 900.0), (1, 5, 90.0), (2, 1, 2.0)],
+    )
     assert_rows(labelled_sample(corpus(texts).repartition(5), *arguments), sample)
 
 
 def test_odd_labels(odd_docs, frame):
     rows = [(5, 0), (5, 1), (5, None), (6, None), (None, 1), (99, 1), (1, 0), (2, 0)]
     labels = frame("doc_id long, label int", rows).selectExpr("*", "'extra' as text")
-    assert_rows(labelled_sample(odd_docs, labels, SampleBound()), [(5, 1, 1.0, "the greatest text"), (1, 0, 2.0, "")])
+    assert_rows(
+        labelled_sample(odd_docs, labels, SampleBound()),
+        [(5, 1, 1.0, "the greatest text"), (1, 0, 2.0, "")],
+    )
 
 
 def test_too_many_labels_are_an_error(corpus, labels):
@@ -44,4 +50,6 @@ def test_no_group_is_split_between_two_calls(spark):
         return {"key": keys, "count": counts}
 
     rows = spark.range(60_000).selectExpr("if(id < 30000, 0, id % 700) as key")
-    assert_rows(map_groups(rows, "key", sizes, "key long, count long", 500), rows.groupBy("key").count())
+    assert_rows(
+        map_groups(rows, "key", sizes, "key long, count long", 500), rows.groupBy("key").count()
+    )

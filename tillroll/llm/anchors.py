@@ -1,8 +1,8 @@
 """Choose an anchor in every window of a text, so that equal windows choose equal anchors.
 
-This is mod-sampling (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024): the offset of a window's
-smallest hashed word, modulo the stride, is the offset of its anchor. Neighbouring windows mostly
-share an anchor, so a text has only about 1.5 anchors per stride.
+This is mod-sampling (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024): the offset of a
+window's smallest hashed word, modulo the stride, is the offset of its anchor. Neighbouring windows
+mostly share an anchor, so a text has only about 1.5 anchors per stride.
 """
 
 import numpy as np
@@ -29,7 +29,9 @@ def anchored_runs(
     anchors = np.arange(max(len(data) - window + 1, 0), dtype=np.int32)
     for start in range(0, len(anchors), SLICE_BYTES - window):
         part = anchors[start : start + SLICE_BYTES - window]
-        part += anchor_offsets[_smallest_word(words[start : start + len(part) + n_words - 1], n_words)]
+        part += anchor_offsets[
+            _smallest_word(words[start : start + len(part) + n_words - 1], n_words)
+        ]
     starts = window_starts(offsets, window)
     anchors = anchors[starts]
     firsts = run_starts(anchors)

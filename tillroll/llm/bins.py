@@ -63,7 +63,9 @@ class _Search:
     def sweep(self) -> bool:
         """Fill up each bin as far as possible, the fullest first. Tell whether anything changed."""
         n_entered = len(self.bins)
-        underfull = [n for n in range(n_entered) if self.bins[n] and self._fills[n] < self._capacity]
+        underfull = [
+            n for n in range(n_entered) if self.bins[n] and self._fills[n] < self._capacity
+        ]
         for taker in sorted(underfull, key=lambda number: -self._fills[number]):
             while self.bins[taker] and (exchange := self._best_exchange(taker)):
                 returned, giver, taken = exchange

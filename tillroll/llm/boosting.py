@@ -1,7 +1,7 @@
 """Gradient-boosted decision trees for a yes-or-no label, on features that are small integers.
 
-Each tree takes a Newton step on the logistic loss, with splits found from histograms (Friedman 2001;
-Chen and Guestrin 2016). A model is a few arrays, so it is cheap to apply inside a task.
+Each tree takes a Newton step on the logistic loss, with splits found from histograms (Friedman
+2001; Chen and Guestrin 2016). A model is a few arrays, so it is cheap to apply inside a task.
 """
 
 from typing import NamedTuple
@@ -28,7 +28,9 @@ class Tree(NamedTuple):
         return self.leaves[nodes - len(self.leaves)]
 
     def children(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return 2 * nodes + (rows[np.arange(len(rows)), self.features[nodes]] > self.thresholds[nodes])
+        return 2 * nodes + (
+            rows[np.arange(len(rows)), self.features[nodes]] > self.thresholds[nodes]
+        )
 
 
 def fit_trees(
@@ -48,7 +50,9 @@ def log_odds(trees: list[Tree], rows: np.ndarray) -> np.ndarray:
     return sum((tree.predict(rows) for tree in trees), np.zeros(len(rows)))
 
 
-def _grow(rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Tree:
+def _grow(
+    rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Tree:
     tree = Tree(np.zeros(2**depth, int), np.zeros(2**depth, int), np.zeros(2**depth))
     nodes, n_features = np.ones(len(rows), int), rows.shape[1]
     cells = rows + N_VALUES * np.arange(n_features)
@@ -67,6 +71,8 @@ def _grow(rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: i
         split = slice(n_nodes, 2 * n_nodes)
         tree.features[split], tree.thresholds[split] = np.divmod(best, N_VALUES - 1)
         nodes = tree.children(nodes, rows)
-    slope, curvature = [np.bincount(nodes - 2**depth, values, 2**depth) for values in (slopes, curvatures)]
+    slope, curvature = [
+        np.bincount(nodes - 2**depth, values, 2**depth) for values in (slopes, curvatures)
+    ]
     tree.leaves[:] = rate * slope / (curvature + RIDGE)
     return tree

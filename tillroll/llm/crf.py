@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with two tags, 0 for outside a span and 1 for inside.
 
-All texts of a batch form one chain. A token that is certainly outside stands between each two, which
-makes them independent, and gives the transitions at their ends.
+All texts of a batch form one chain. A token that is certainly outside stands between each two,
+which makes them independent, and gives the transitions at their ends.
 """
 
 from collections.abc import Sequence
@@ -36,7 +36,9 @@ class Crf(NamedTuple):
     def gradients(self, chains: Chains, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the log-likelihood of the tags: observed counts less expected counts."""
         emissions, forward, backward = self._forward_backward(chains)
-        before, after = [np.stack([np.ones_like(odds), odds]) for odds in (forward, emissions * backward)]
+        before, after = [
+            np.stack([np.ones_like(odds), odds]) for odds in (forward, emissions * backward)
+        ]
         pairs = before[:, None, :-1] * np.exp(self.transitions)[..., None] * after[None, :, 1:]
         pairs /= pairs.sum(axis=(0, 1))
         path = np.insert(tags.astype(int), chains.offsets, 0)
@@ -44,11 +46,13 @@ class Crf(NamedTuple):
 
         errors = np.delete(path - np.append(0, pairs[:, 1].sum(axis=0)), _dividers(chains))
         errors = np.bincount(chains.kinds, errors, len(chains.features))
-        by_feature = np.bincount(chains.features.ravel(), errors.repeat(chains.features.shape[1]), N_WEIGHTS)
+        by_feature = np.bincount(
+            chains.features.ravel(), errors.repeat(chains.features.shape[1]), N_WEIGHTS
+        )
         return by_feature, observed - pairs.sum(axis=2)
 
     def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The odds of tag 1 by emission, forward message and backward message, dividers included."""
+        """The odds of tag 1 by emission, forward and backward message, dividers included."""
         log_odds = self.weights[chains.features].sum(axis=1).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
         emissions = np.insert(np.exp(log_odds)[chains.kinds], chains.offsets, 0)
         moves = np.exp(self.transitions)
@@ -58,12 +62,16 @@ class Crf(NamedTuple):
         return emissions, forward, backward
 
 
-def fit_crf(batches: Sequence[tuple[Chains, np.ndarray]], n_steps: int = 160, rate: float = 1.0) -> Crf:
-    """Maximise the likelihood of each batch's tags in turn, by AdaGrad. It starts with rare spans."""
+def fit_crf(
+    batches: Sequence[tuple[Chains, np.ndarray]], n_steps: int = 160, rate: float = 1.0
+) -> Crf:
+    """Maximise the likelihood of each batch's tags in turn, by AdaGrad, from rare spans on."""
     crf = Crf(np.zeros(N_WEIGHTS), np.array([[0.0, -7.0], [0.0, -7.0]]))
     squares = [np.ones_like(parameters) for parameters in crf]
     for step in range(max(n_steps, len(batches)) if batches else 0):
-        for parameters, square, gradient in zip(crf, squares, crf.gradients(*batches[step % len(batches)])):
+        for parameters, square, gradient in zip(
+            crf, squares, crf.gradients(*batches[step % len(batches)])
+        ):
             used = gradient.nonzero()
             square[used] += gradient[used] ** 2
             parameters[used] += rate * gradient[used] / np.sqrt(square[used])
@@ -90,7 +98,9 @@ def _running_odds(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     (a0, b0, c0), (a1, b1, c1) = [[v[i : len(v) - 1 + i : 2] for v in (a, b, c)] for i in (0, 1)]
     scale = 1 / (c1 * b0 + 1)
     odds = np.empty(len(a))
-    odds[1::2] = _running_odds((a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale)
+    odds[1::2] = _running_odds(
+        (a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale
+    )
     before = np.append(0, odds[1:-1:2])
     odds[::2] = (a[::2] * before + b[::2]) / (c[::2] * before + 1)
     return odds

@@ -1,7 +1,8 @@
 """Find benchmark passages in training documents, with one FM-index per shard of the corpus.
 
 Each task indexes the words of the documents it reads, a few megabytes at a time, and searches the
-index for every window of the benchmark. Texts never move: only the spans that were hit are shuffled.
+index for every window of the benchmark. Texts never move: only the spans that were hit are
+shuffled.
 """
 
 from functools import partial, reduce
@@ -48,12 +49,12 @@ def find_contamination(
 
     A window is ``window_words`` consecutive words of an ``item_id, text`` row, or all of a shorter
     item. ``n_hit`` counts the words inside any occurrence of a window, ``spans`` are their merged
-    byte ranges, and ``items`` the sorted ids of the items found. A document is contaminated if it has
-    hits and they make up ``min_percent`` of its words.
+    byte ranges, and ``items`` the sorted ids of the items found. A document is contaminated if it
+    has hits and they make up ``min_percent`` of its words.
 
-    The benchmark goes to the tasks in blocks of about ``block_bytes``, with one pass over the corpus
-    for each. Null and empty texts have no words, items without an id are ignored, and rows that
-    share an id are one item. The other odd inputs are as in ``corpus.documents``.
+    The benchmark goes to the tasks in blocks of about ``block_bytes``, with one pass over the
+    corpus for each. Null and empty texts have no words, items without an id are ignored, and rows
+    that share an id are one item. The other odd inputs are as in ``corpus.documents``.
     """
     docs = documents(docs)
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna().distinct()
@@ -78,7 +79,9 @@ def find_contamination(
         _measured_in("byte").alias("spans"),
     )
     n_hit = F.col("n_hit")
-    return report.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
+    return report.withColumn(
+        "contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
+    )
 
 
 def decontaminate(docs: DataFrame, report: DataFrame) -> DataFrame:
@@ -89,7 +92,9 @@ def decontaminate(docs: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def _measured_in(unit: str) -> Column:
-    return F.transform("spans", lambda s: F.struct(s.start[unit].alias("start"), s.end[unit].alias("end")))
+    return F.transform(
+        "spans", lambda s: F.struct(s.start[unit].alias("start"), s.end[unit].alias("end"))
+    )
 
 
 def _windows(items: pa.Table, window_words: int) -> Windows:
@@ -126,7 +131,9 @@ def _search_shard(batch: pa.RecordBatch, windows: Windows) -> Columns:
     found = np.arange(len(n_occurrences)).repeat(n_occurrences)
     rows, found = distinct_pairs(rows, found)
     items = windows.items.take(found)
-    rows, items = distinct_pairs(rows[items.value_parent_indices().to_numpy()], items.flatten().to_numpy())
+    rows, items = distinct_pairs(
+        rows[items.value_parent_indices().to_numpy()], items.flatten().to_numpy()
+    )
     return {
         "doc_id": batch["doc_id"],
         "n_words": np.diff(words.offsets),

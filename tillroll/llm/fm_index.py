@@ -55,7 +55,9 @@ class WaveletTree:
             bits = children & 1
             # Added to a count of equal bits in the whole level, this gives a place in the child.
             sizes = np.diff(n_smaller[:: 2**shift]).reshape(-1, 2)
-            shifts = n_smaller[: -1 : 2**shift] - (sizes.cumsum(axis=0, dtype=np.int32) - sizes).ravel()
+            shifts = n_smaller[: -1 : 2**shift] - (
+                sizes.cumsum(axis=0, dtype=np.int32) - sizes
+            ).ravel()
             self._levels.append((shift, BitVector(bits.astype(bool)), shifts))
 
             ones = bits.cumsum(dtype=np.int32) - bits
@@ -112,7 +114,9 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
     rank, length = text.astype(np.int64), 1
     while len(tied):
         members = suffixes[tied]
-        keys, members = _sorted_together(rank[members] << n_bits | rank.take(members + length, mode="clip"), members, n_bits)
+        keys, members = _sorted_together(
+            rank[members] << n_bits | rank.take(members + length, mode="clip"), members, n_bits
+        )
         firsts = run_starts(keys)
         sizes = run_lengths(firsts, len(keys))
         suffixes[tied], rank[members] = members, tied[firsts].repeat(sizes)
@@ -120,8 +124,10 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _sorted_together(keys: np.ndarray, values: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by keys of ``2 * n_bits`` bits. It is several times faster if the values fit beside them."""
+def _sorted_together(
+    keys: np.ndarray, values: np.ndarray, n_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by keys of ``2 * n_bits`` bits. It is far faster if the values fit beside them."""
     if 3 * n_bits < 64:
         both = np.sort(keys << n_bits | values)
         return both >> n_bits, both & (2**n_bits - 1)

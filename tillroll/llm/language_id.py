@@ -34,7 +34,9 @@ def fit_languages(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     sample = labelled_sample(docs, labels.withColumn("label", F.col("label").cast("string")), bound)
-    counts = map_texts(sample, partial(_count_grams, order=order), "label string, gram long, n long")
+    counts = map_texts(
+        sample, partial(_count_grams, order=order), "label string, gram long, n long"
+    )
     counts = counts.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
     trees = {}
     for language in sorted(counts["label"].unique().to_pylist()):
@@ -48,8 +50,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``bits`` is the code length of the whole text under the best language, and ``score`` that
     language's posterior probability. A tie goes to the first name. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if no language was learned. The other odd inputs
-    are as in ``corpus.documents``.
+    letter is ``und`` with score 0, as is every text if no language was learned. The other odd
+    inputs are as in ``corpus.documents``.
     """
     schema = "doc_id long, lang_pred string, score double, bits double"
     return map_texts(documents(docs), partial(_identify, model=model), schema, batch_bytes=1 << 22)

@@ -7,8 +7,8 @@ the earliest of them only.
 
 A line has about twice as many variants per edit as it has characters, and nearly all of them match
 nothing. So holes start wide, deleting a whole stretch of the line, and are narrowed to single
-characters only where another line has the same wide variant. That loses no match, because lines that
-agree outside narrow holes also agree outside wider ones.
+characters only where another line has the same wide variant. That loses no match, because lines
+that agree outside narrow holes also agree outside wider ones.
 
 Everything here runs in the JVM, on DataFrame functions.
 """
@@ -43,7 +43,9 @@ def remove_repeated_lines(
     lines = lines.where(F.col("line").rlike(r"\S"))
     removed = stored(_exact_repeats(lines), "exact-lines")
     if max_edits:
-        long_lines = lines.where(F.length(F.left("line", F.lit(min_fuzzy_length))) == min_fuzzy_length)
+        long_lines = lines.where(
+            F.length(F.left("line", F.lit(min_fuzzy_length))) == min_fuzzy_length
+        )
         removed = removed.union(stored(_near_repeats(long_lines, removed, max_edits), "near-lines"))
     return _without_lines(docs, removed)
 
@@ -61,12 +63,16 @@ def _near_repeats(lines: DataFrame, copies: DataFrame, n_holes: int) -> DataFram
         shared = _shared(_narrowed(suspects, n_holes, n_parts)).join(copies, PLACE, "anti")
         by_line = shared.groupBy(PLACE).agg(F.collect_list("holes").alias("variants"))
         suspects = stored(suspects.drop("variants").join(by_line, PLACE), "suspect-lines")
-    return _verified(_with_earlier(_narrowed(suspects, n_holes, lambda width: width)), suspects, n_holes)
+    return _verified(
+        _with_earlier(_narrowed(suspects, n_holes, lambda width: width)), suspects, n_holes
+    )
 
 
 def _hole(start: Column, end: Column, is_gap: Column) -> Column:
     """A range of alignment columns with one edit in it. A gap is a column with no character."""
-    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"), is_gap.alias("gap"))
+    return F.struct(
+        start.cast("int").alias("start"), end.cast("int").alias("end"), is_gap.alias("gap")
+    )
 
 
 def _widest_variants(n_holes: int) -> Column:
@@ -101,7 +107,9 @@ def _variant_key(holes: list[Column]) -> Column:
     """A hash of the holes' columns and of the text between them."""
     parts, column, n_gaps = [], F.lit(0), F.lit(0)
     for hole in holes:
-        parts += [F.substring("line", column - n_gaps + 1, hole.start - column), hole.start, hole.end]
+        parts += [
+            F.substring("line", column - n_gaps + 1, hole.start - column), hole.start, hole.end
+        ]
         column, n_gaps = hole.end, n_gaps + hole.gap
     return F.xxhash64(*parts, F.substr("line", column - n_gaps + 1))
 

@@ -2,8 +2,9 @@
 
 The method is that of Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical
 Error Bound" (2024). A vector is kept as the signs of its rotated offset from the centre, with two
-numbers that correct for what the signs lose. They give an unbiased estimate of any inner product and
-a bound on its error. Exact distances are computed only where the bound leaves a vector in the race.
+numbers that correct for what the signs lose. They give an unbiased estimate of any inner product
+and a bound on its error. Exact distances are computed only where the bound leaves a vector in the
+race.
 """
 
 from collections.abc import Iterable, Iterator
@@ -53,7 +54,9 @@ def build_index(vectors: DataFrame, seed: int = 0) -> CodeIndex:
     vectors = vectors.where(F.size("embedding") == n_dimensions)
 
     centre = np.zeros(n_dimensions)
-    for dimension, mean in vectors.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect():
+    for dimension, mean in vectors.select(
+        F.posexplode("embedding")
+    ).groupBy("pos").avg("col").collect():
         centre[dimension] = mean
     n_bits = -(-n_dimensions // 8) * 8
     orthogonal, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_bits, n_bits)))
@@ -77,9 +80,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found for each ``vec_id, embedding``.
 
-    ``score`` is the exact Euclidean distance, and ties go to the smaller id. A query never finds the
-    row with its own id, and one that ``build_index`` would leave out finds nothing. ``confidence`` is
-    the width of the error bound in standard deviations; more of it trades time for recall.
+    ``score`` is the exact Euclidean distance, and ties go to the smaller id. A query never finds
+    the row with its own id, and one that ``build_index`` would leave out finds nothing.
+    ``confidence`` is the width of the error bound in standard deviations; more of it trades time
+    for recall.
 
     Every block of queries meets every shard of the index in a task of its own. Both hold about
     ``tile_values`` numbers.
@@ -94,11 +98,15 @@ def nearest_neighbours(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = _search_tile(shard, block, rotation, k, confidence) if shard and block else []
-        return pa.Table.from_batches([pa.record_batch(each, fields) for each in found], fields).combine_chunks()
+        return pa.Table.from_batches(
+            [pa.record_batch(each, fields) for each in found], fields
+        ).combine_chunks()
 
     matches = shards.cogroup(blocks).applyInArrow(search, MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return matches.select(
+        "query_id", rank.alias("rank"), "vec_id", "score"
+    ).where(F.col("rank") <= k)
 
 
 def quantise(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

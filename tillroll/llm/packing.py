@@ -25,8 +25,8 @@ def pack_documents(
 
     Pieces are those of ``tokens.token_pieces``. Those with one ``sequence_id`` fill it from offset
     0 without gaps, to ``max_tokens`` at most. They are dealt by hash to shards of about
-    ``shard_bytes`` of text, so that each shard sees the same mix of lengths and is packed on its own
-    by ``bins.pack``. Ties go by ``doc_id``: a repeated task packs its shard in the same way.
+    ``shard_bytes`` of text, so that each shard sees the same mix of lengths and is packed on its
+    own by ``bins.pack``. Ties go by ``doc_id``: a repeated task packs its shard in the same way.
 
     A null or empty text is one piece of just ``end_id``. The other odd inputs are as in
     ``corpus.documents``.

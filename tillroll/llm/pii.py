@@ -1,7 +1,8 @@
 """Find and redact e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Generous generators propose spans (``pii_candidates``). Those in a certain form are always taken.
-Boosted trees judge the others by format and context, and a calibrated threshold for each kind decides.
+Boosted trees judge the others by format and context, and a calibrated threshold for each kind
+decides.
 """
 
 from collections.abc import Sequence
@@ -37,7 +38,9 @@ class PiiModel(NamedTuple):
         return self.calibration(log_odds(self.trees, rows)[:, None]) if len(rows) else np.empty(0)
 
 
-def examples_from(docs: DataFrame, n_examples: int = 12000, n_documents: int = 200) -> list[Example]:
+def examples_from(
+    docs: DataFrame, n_examples: int = 12000, n_documents: int = 200
+) -> list[Example]:
     """Annotated texts that are made by planting values among the words of a sample of documents."""
     everything = docs.select("doc_id", F.lit(0).alias("label"))
     sample = labelled_sample(docs, everything, SampleBound(n_documents)).toArrow().sort_by("doc_id")
@@ -61,7 +64,9 @@ def fit_pii(examples: Sequence[Example], miss_cost: float = 2.0) -> PiiModel:
     held_out = np.array([i % CALIBRATION_EVERY == 0 for i, _ in proposed])
 
     trees = fit_trees(rows[~held_out], is_true[~held_out])
-    scores, is_true, kinds = log_odds(trees, rows[held_out])[:, None], is_true[held_out], kinds[held_out]
+    scores, is_true, kinds = log_odds(
+        trees, rows[held_out]
+    )[:, None], is_true[held_out], kinds[held_out]
     calibration = Calibration.fit(scores, is_true, np.ones(len(scores)))
 
     # Of equally good thresholds, the first is nearest to the one that theory suggests.
@@ -105,7 +110,9 @@ def _find(batch: pa.RecordBatch, model: PiiModel) -> Columns:
     return {"doc_id": batch["doc_id"], "redacted": redacted, "spans": found}
 
 
-def _select(line: str, chances: dict[Span, float], thresholds: list[float]) -> list[tuple[Span, float, bool]]:
+def _select(
+    line: str, chances: dict[Span, float], thresholds: list[float]
+) -> list[tuple[Span, float, bool]]:
     base = set(base_spans(line))
     chosen, covered = [], bytearray(len(line))
     for span in sorted(chances, key=lambda span: (span not in base, -chances[span])):

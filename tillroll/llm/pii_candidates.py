@@ -7,7 +7,8 @@ import regex
 
 KINDS = ("email", "ip", "card", "phone")
 
-# The certain forms. (*SKIP) changes no match; it stops a long run from being retried at each letter.
+# The certain forms. (*SKIP) changes no match; it stops a long run from being retried at each
+# letter.
 BASE_PATTERNS = {
     "email": regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]+){3}"),
@@ -45,7 +46,9 @@ CUE_WORDS = {
 _CUE_SETS = [set(words.split()) for words in CUE_WORDS.values()]
 _WORD = regex.compile(r"\p{L}+")
 _DIGITS = regex.compile(r"[0-9]+")
-_DATE = regex.compile(r"(19|20)\d\d[-./][01]?\d[-./][0-3]?\d\b|[0-3]?\d[-./][0-3]?\d[-./](19|20)\d\d\b")
+_DATE = regex.compile(
+    r"(19|20)\d\d[-./][01]?\d[-./][0-3]?\d\b|[0-3]?\d[-./][0-3]?\d[-./](19|20)\d\d\b"
+)
 
 
 class Span(NamedTuple):

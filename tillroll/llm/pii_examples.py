@@ -34,8 +34,19 @@ ANNOUNCED_FORMATS = {
     "phone": ("%#########", "%##-####", "%## ### ###", "0%#########", "%## ### ####"),
 }
 HARMLESS_FORMATS = (
-    "20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:2#:3#", "19##-20##", "978-#-###-#####-#",
-    "%.##.9##.####", "% ### ###", "%## ### ###", "%#.###.###", "%.##########", "%#.######", "%######",
+    "20##-0%-1#",
+    "1#.0%.19##",
+    "0%/2#/20##",
+    "20##-0%-2# 1#:2#:3#",
+    "19##-20##",
+    "978-#-###-#####-#",
+    "%.##.9##.####",
+    "% ### ###",
+    "%## ### ###",
+    "%#.###.###",
+    "%.##########",
+    "%#.######",
+    "%######",
     "%#########", "%############", "%##################", "% % %# % %# %# % % %#", "19## 19## 20##",
     "~~:~~:~~:~~:~~:~~", "~" * 40, "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "%####-####", "%##-####",
     "& at &.^", "& at &.&", "& @ %.##", "&_%#########",
@@ -46,7 +57,7 @@ Example = tuple[str, list[Span]]
 
 
 def planted_examples(words: Sequence[str], n_examples: int, seed: int = 0) -> list[Example]:
-    """Short texts of ``words`` with one or two planted values, and the spans of the personal ones."""
+    """Short texts of ``words`` with one or two planted values, and the personal ones' spans."""
     draw = random.Random(seed)
     words = words or [_name(draw) for _ in range(100)]
     examples = []
@@ -58,7 +69,9 @@ def planted_examples(words: Sequence[str], n_examples: int, seed: int = 0) -> li
             if kind in KINDS:
                 spans.append(Span(len(text), KINDS.index(kind), len(text) + len(value)))
             text += value + draw.choice((" ", " ", " ", ". ", ", ", "!! ", ") "))
-        examples.append((text + draw.choice(words) if draw.random() < 0.8 else text.rstrip(), spans))
+        examples.append(
+            (text + draw.choice(words) if draw.random() < 0.8 else text.rstrip(), spans)
+        )
     return examples
 
 
@@ -75,7 +88,9 @@ def _value(draw: random.Random) -> tuple[str, str, str]:
 
 
 def _filled(mark: str, draw: random.Random) -> str:
-    choices = {"#": string.digits, "%": string.digits[1:], "~": string.hexdigits[:16], "^": TOP_DOMAINS}
+    choices = {
+        "#": string.digits, "%": string.digits[1:], "~": string.hexdigits[:16], "^": TOP_DOMAINS
+    }
     return _name(draw) if mark == "&" else draw.choice(choices.get(mark, mark))
 
 

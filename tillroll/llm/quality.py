@@ -50,7 +50,9 @@ def fit_quality(
     folds = is_good.argsort(kind="stable").argsort() % CALIBRATION_FOLDS
     scores = np.zeros((len(texts), 2))
     for fold in np.unique(folds):
-        scores[folds == fold] = compression_scores(texts[folds == fold], *dictionaries(folds != fold))
+        scores[folds == fold] = compression_scores(
+            texts[folds == fold], *dictionaries(folds != fold)
+        )
     calibration = Calibration.fit(scores, is_good, sample["weight"].to_numpy())
     return QualityModel(*dictionaries(True), calibration)
 
@@ -103,7 +105,9 @@ def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
 def _blocks(text: bytes) -> list[bytes]:
     """The whole text, in as few and as equal blocks as can be."""
     n_blocks = -(-len(text) // BLOCK_BYTES)
-    return [text[i * len(text) // n_blocks : (i + 1) * len(text) // n_blocks] for i in range(n_blocks)]
+    return [
+        text[i * len(text) // n_blocks : (i + 1) * len(text) // n_blocks] for i in range(n_blocks)
+    ]
 
 
 def _dictionary(texts: Sequence[bytes], n_bytes: int) -> bytes:

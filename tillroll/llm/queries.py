@@ -2,7 +2,8 @@
 
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Where an
 operator returns texts or spans, these reports reduce them to counts and digests. Each classifier
-keeps one fold of the documents out of its training, and marks it, so that its accuracy can be checked.
+keeps one fold of the documents out of its training, and marks it, so that its accuracy can be
+checked.
 """
 
 import os
@@ -36,11 +37,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Sequences of 1,024 tokens by the tokenizer in ``$TOKENIZER_DIR``, with a checksum per piece."""
+    """Sequences of 1,024 tokens by the tokenizer in ``$TOKENIZER_DIR``, with checksums."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -68,14 +71,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those in a certain form."""
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, fit_pii(examples_from(docs)))
     base = F.filter("spans", lambda span: span.is_base)
     counts = [F.size(base) - F.size(F.array_remove(base.kind, kind)) for kind in KINDS]
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return found.select(
         "doc_id",
@@ -113,7 +118,9 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all vectors, of every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    return nearest_neighbours(
+        build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ equal windows always meet:
    can't be a repeat, and its bytes are never shuffled.
 2. An anchor's shard is the stretch of the corpus where it first occurs. A copied passage therefore
    travels in one piece to the shard of its original. Identical passages travel once.
-3. The passages of an overfull shard are dealt again, by longer anchors. In the last round the anchor
-   is the whole window, so that no shard can stay overfull.
+3. The passages of an overfull shard are dealt again, by longer anchors. In the last round the
+   anchor is the whole window, so that no shard can stay overfull.
 
 Hashes only route: bytes are removed only after they have been compared.
 """
@@ -47,7 +47,8 @@ def remove_repeated_substrings(
     A byte of the UTF-8 text goes if it lies in a string of ``min_length`` bytes that also starts
     earlier in the input: in a document with a smaller id, or further left in the same one.
     ``removed`` lists the maximal ``start, end`` runs of such bytes. ``kept`` is binary, because a
-    run may end within a character. ``shard_bytes`` bounds a suffix array and never alters the result.
+    run may end within a character. ``shard_bytes`` bounds a suffix array and never alters the
+    result.
 
     Null, empty and short texts lose nothing. The other odd inputs are as in ``corpus.documents``.
     """
@@ -61,7 +62,9 @@ def remove_repeated_substrings(
     ends = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")]
     by_doc = repeats.groupBy("doc_id").agg(*ends)
     by_doc = by_doc.select("doc_id", merged_spans("starts", "ends").alias("removed"))
-    joined = docs.join(by_doc, "doc_id", "left").withColumn("removed", F.ifnull("removed", F.array()))
+    joined = docs.join(by_doc, "doc_id", "left").withColumn(
+        "removed", F.ifnull("removed", F.array())
+    )
     return joined.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -84,7 +87,9 @@ def _deal(docs: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, Da
 
         # No window occurs twice in one passage, so a shard of one passage holds no repeat.
         overfull = (F.sum(F.length("text")) > shard_bytes) & F.lit(number < len(rounds))
-        sizes = passages.groupBy("shard").agg(F.count("*").alias("size"), overfull.alias("overfull"))
+        sizes = passages.groupBy("shard").agg(
+            F.count("*").alias("size"), overfull.alias("overfull")
+        )
         sizes = stored(sizes.where("size > 1"), "shard-sizes")
         shards.append(passages.join(sizes.where("not overfull"), "shard", "semi"))
         if sizes.where("overfull").isEmpty():
@@ -150,7 +155,9 @@ def _distinct_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
     passages = texts.join(by_text, ["doc_id", "base"])
     passages = passages.select("doc_id", F.inline(F.transform("spans", passage)))
-    firsts = passages.groupBy("shard", "text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    firsts = passages.groupBy("shard", "text").agg(
+        F.min(F.struct("doc_id", "start")).alias("first")
+    )
     return firsts.select("shard", "first.*", "text")
 
 

@@ -21,7 +21,9 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     bounds = offsets + np.arange(n_texts + 1)
     group, previous_smaller = lyndon_groups(symbols, bounds)
     order = _emit_groups(group, previous_smaller, bounds)
-    return np.delete(order, bounds[:-1]) - np.arange(n_texts, dtype=np.int32).repeat(np.diff(offsets))
+    return np.delete(order, bounds[:-1]) - np.arange(
+        n_texts, dtype=np.int32
+    ).repeat(np.diff(offsets))
 
 
 def lyndon_groups(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,9 @@ class _Groups:
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray):
         n = len(symbols)
-        self.of, self.ending_at, self._size, self._first, self._n_listed = np.empty((5, n), np.int32)
+        self.of, self.ending_at, self._size, self._first, self._n_listed = np.empty(
+            (5, n), np.int32
+        )
         # A group lists its members once, when it is made. There is at most one move per suffix.
         self._lists = np.empty(2 * n, np.int32)
         self._n_used = 0

@@ -97,7 +97,7 @@ class Encoder:
         return entries
 
     def _word_ids(self, words: pa.Array) -> Iterator[list[int]]:
-        """Words that need no further splitting go straight to the merges, at a third of the cost."""
+        """Words that need no splitting go straight to the merges, at a third of the cost."""
         is_plain = pc.match_substring_regex(words, PLAIN_WORD)
         plain = "\0".join(words.filter(is_plain).to_numpy(zero_copy_only=False))
         spelt = plain.translate(self._byte_spellings).split(self._byte_spellings[0])
@@ -123,7 +123,7 @@ def _joined(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether the tokenizer splits by the usual byte-level pattern, with nothing that spans words."""
+    """Whether the tokenizer splits by the usual byte-level pattern, and nothing spans words."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -131,7 +131,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
         and all(
-            re.fullmatch(r"<[\w|/>]*", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"<[\w|/>]*", token["content"])
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
@@ -140,8 +141,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets, and places where the byte-level pattern splits whatever else the text holds.
 
-    These are between a letter and punctuation, between a visible character and a space or line feed,
-    and after a line feed that stands between two visible characters.
+    These are between a letter and punctuation, between a visible character and a space or line
+    feed, and after a line feed that stands between two visible characters.
     """
     raw = data.tobytes()
 

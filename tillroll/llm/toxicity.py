@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.anchors import MULTIPLIER, WORD_BYTES, words_at
-from tillroll.llm.batches import Columns, distinct_pairs, flat_bytes, lists_by_row, map_texts, run_lengths, run_starts, structs
+from tillroll.llm.batches import (
+    Columns,
+    distinct_pairs,
+    flat_bytes,
+    lists_by_row,
+    map_texts,
+    run_lengths,
+    run_starts,
+    structs,
+)
 from tillroll.llm.corpus import documents
 from tillroll.llm.crf import N_WEIGHTS, Chains, Crf, fit_crf
 from tillroll.llm.training import Calibration, SampleBound, labelled_sample
@@ -38,7 +47,9 @@ class ToxicityModel(NamedTuple):
     calibration: Calibration
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
+) -> ToxicityModel:
     """Tag the tokens of a bounded sample, fit the field to them, and calibrate its document scores.
 
     ``labels`` has ``doc_id, label``, with 1 for toxic and 0 for clean; other labels are ignored.
@@ -134,10 +145,13 @@ def _cue_merit(
 ) -> np.ndarray:
     """Each feature's squared precision; zero if that is low, or could well be chance.
 
-    The arguments have one entry for each feature and document, with the distinct words that have it.
+    The arguments have one entry for each feature and document, with the distinct words that have
+    it.
     """
     votes = np.minimum(counts, MAX_VOTES_PER_DOCUMENT)
-    precision = np.bincount(features, votes * weights * toxic) / np.bincount(features, votes * weights)
+    precision = np.bincount(
+        features, votes * weights * toxic
+    ) / np.bincount(features, votes * weights)
     n_votes = np.bincount(features, votes).astype(int)
     share = (np.bincount(features, votes * toxic) / n_votes).clip(1e-9, 1 - 1e-9)
     usual = (toxic.sum() + 1) / (len(toxic) + 2)

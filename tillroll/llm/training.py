@@ -28,7 +28,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     """``doc_id, label, weight, text`` of a repeatable random sample of each label's documents.
 
     ``labels`` has ``doc_id, label``. Null labels are ignored, and of several for one document the
-    greatest counts. Equal texts are taken once. A label's weights add up to its number of documents.
+    greatest counts. Equal texts are taken once. A label's weights add up to its number of
+    documents.
     """
     docs = documents(docs)
     labels = labels.groupBy("doc_id").agg(F.max("label").alias("label")).dropna()
@@ -50,7 +51,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     texts = texts.groupBy("label", "count", "text").agg(
         F.min("doc_id").alias("doc_id"), F.min("draw").alias("draw")
     )
-    texts = texts.withColumn("used", F.sum(n_bytes).over(by_draw)).where(F.col("used") <= bound.n_bytes)
+    texts = texts.withColumn("used", F.sum(n_bytes).over(by_draw)).where(
+        F.col("used") <= bound.n_bytes
+    )
     weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
     return texts.select("doc_id", "label", weight.alias("weight"), "text")
 
@@ -66,7 +69,7 @@ class Calibration(NamedTuple):
 
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Calibration":
-        """Fit rows of scores by Newton's method. Without any rows, every probability is one half."""
+        """Fit rows of scores by Newton's method. Without rows, every probability is one half."""
         if not len(labels):
             return cls(np.zeros(scores.shape[1]), 0.0)
         n_ones = labels.sum()
@@ -80,7 +83,9 @@ class Calibration(NamedTuple):
         for _ in range(100):
             chances = sigmoid(design @ fitted)
             curvature = design.T * (weights * chances * (1 - chances)) @ design + ridge
-            step = np.linalg.solve(curvature, design.T @ (weights * (targets - chances)) - ridge @ fitted)
+            step = np.linalg.solve(
+                curvature, design.T @ (weights * (targets - chances)) - ridge @ fitted
+            )
             fitted += step / max(1, np.abs(step).max())
             if np.abs(step).max() < 1e-9:
                 break

@@ -13,7 +13,7 @@ LOWER_CASE = bytes(range(256)).lower()
 
 
 class Words(NamedTuple):
-    """``ids`` number the words in ``vocabulary``. Those of text i are ``offsets[i]:offsets[i + 1]``."""
+    """``ids`` number the words in ``vocabulary``. ``offsets`` divide them among the texts."""
 
     vocabulary: pa.Array
     ids: np.ndarray
@@ -38,4 +38,6 @@ def split_words(texts: pa.Array) -> Words:
     firsts = starts.searchsorted(offsets)
     rows = np.arange(len(texts)).repeat(np.diff(firsts))
     bases = offsets[rows]
-    return Words(words.dictionary, words.indices.to_numpy(), firsts, rows, starts - bases, ends - bases)
+    return Words(
+        words.dictionary, words.indices.to_numpy(), firsts, rows, starts - bases, ends - bases
+    )
