@@ -1,12 +1,13 @@
 """The Spark session, builders for small frames, and the results of whole jobs."""
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -87,27 +88,63 @@ def calendar(spark):
     return SalesCalendar(spark.createDataFrame(calendar_table(odd_chain.CALENDAR_DAYS)))
 
 
+class Folders(dict):
+    """The folder of tables of each dataset. Only a test that asks for a sample needs it."""
+
+    def __missing__(self, dataset: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """The folder of tables of each dataset."""
     tables = odd_chain.tables()
     without_rows = {
         name: table if name == "sales_calendar" else table[:0] for name, table in tables.items()
     }
-    return {
-        "odd": odd_chain.write(tables, tmp_path_factory.mktemp("odd")),
-        "empty": odd_chain.write(without_rows, tmp_path_factory.mktemp("empty")),
-        "sf0.01": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-    }
+    return Folders(
+        odd=odd_chain.write(tables, tmp_path_factory.mktemp("odd")),
+        empty=odd_chain.write(without_rows, tmp_path_factory.mktemp("empty")),
+    )
+
+
+@pytest.fixture(scope="session")
+def run_with_plans(spark):
+    """Runs a job, and gives its rows with the plans of its checkpoints, writes and result."""
+    recorded = threading.local()
+
+    def recording(method, frame_of):
+        def record(self, *arguments, **options):
+            result = method(self, *arguments, **options)
+            if getattr(recorded, "plans", None) is not None:
+                recorded.plans.append(plan_of(frame_of(self)))
+            return result
+
+        return record
+
+    def run(job, *arguments) -> Outcome:
+        recorded.plans = []
+        try:
+            result = job(*arguments)
+            return Outcome(result.toArrow(), "\n".join([*recorded.plans, plan_of(result)]))
+        finally:
+            recorded.plans = None
+
+    with pytest.MonkeyPatch.context() as patch:
+        frames = type(spark.range(0))
+        patch.setattr(frames, "checkpoint", recording(frames.checkpoint, lambda frame: frame))
+        patch.setattr(
+            DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda w: w._df)
+        )
+        yield run
 
 
 @pytest.fixture(scope="session", autouse=True)
-def outcomes(request, spark, folders):
+def outcomes(request, spark, folders, run_with_plans):
     """Starts the jobs that the selected tests look at, several at once, and runs each only once."""
 
     def run(job: str, dataset: str) -> Outcome:
-        result = jobs()[job](spark, folders[dataset])
-        return Outcome(result.toArrow(), plan_of(result))
+        # A session each, so that what one job sets for a step doesn't reach the others.
+        return run_with_plans(jobs()[job], spark.newSession(), folders[dataset])
 
     tests = [test for test in request.session.items if "outcome" in test.fixturenames]
     wanted = dict.fromkeys((t.callspec.params["job"], t.callspec.params["dataset"]) for t in tests)

@@ -47,6 +47,8 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
         "price_changes": _changes(chance),
         "price_csv_lines": _csv_lines(["store_id", "item_id", "wm_yr_wk", "sell_price"], chance),
         "units_csv_lines": _csv_lines(["store_id", "item_id", "d_1914", "d_007"], chance),
+        "shelf_checks": _shelf_checks(chance),
+        "online_sales": _online_sales(chance),
     }
 
 
@@ -170,6 +172,38 @@ def _changes(chance: random.Random) -> pa.Table:
     return _table(_with_copies(rows, chance), list(types), types)
 
 
+def _shelf_checks(chance: random.Random) -> pa.Table:
+    labels = [f"d_{day_no}" for day_no in range(0, N_DAYS, 40)] + ["D_40", None]
+    states = ["stocked", "stocked", "empty", "EMPTY", None]
+    rows = [(n, *map(chance.choice, (STORES, ITEMS, labels, states))) for n in range(3000)]
+    names = ["check_id", "store_id", "item_id", "d", "shelf_state"]
+    return _table(_with_copies(rows, chance), names, {"check_id": pa.int64()})
+
+
+def _online_sales(chance: random.Random) -> pa.Table:
+    def mostly(usual, *odd):
+        return usual if chance.random() < 0.98 else chance.choice(odd)
+
+    rows = [
+        (
+            store,
+            mostly(f"D_{n % 2}", None),
+            item,
+            mostly(week, None, -3),
+            mostly(price, None, 0.0),
+            mostly(sold, None, -1),
+        )
+        for store, (n, item), (week_no, week) in itertools.product(
+            STORES[4:], enumerate(ITEMS), enumerate(WEEKS[:60])
+        )
+        for price in [2.0 if (week_no + n) % 7 else 1.5]
+        for sold in [round(chance.uniform(0, 80) / price**2)]
+    ]
+    names = ["store_id", "dept_id", "item_id", "wm_yr_wk", "sell_price", "unit_sales"]
+    types = {"wm_yr_wk": pa.int32(), "sell_price": pa.float64(), "unit_sales": pa.int32()}
+    return _table(_with_copies(rows, chance), names, types)
+
+
 def _csv_lines(names: list[str], chance: random.Random) -> pa.Table:
     headers = {
         "plain": names,

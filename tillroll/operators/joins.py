@@ -25,6 +25,18 @@ def splittable(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold a large share, so that Spark is free to split that key.
+
+    Adaptive execution leaves a hot key whole if the steps before or after the join could share its
+    partitioning. They can't if the join is also on a derived column, which changes no match.
+    """
+    sides = [side.withColumn("_key_hash", F.hash(*on)) for side in (rows, lookup)]
+    return sides[0].join(sides[1], [*on, "_key_hash"], how).drop("_key_hash")
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR
-from tillroll.operators.joins import splittable
+from tillroll.operators.joins import join_skewed, splittable
 from tillroll.operators.series import selling_spans
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
@@ -32,7 +32,7 @@ def fitted_effects(units: DataFrame, tolerance: float = 0.001, max_sweeps: int =
     stores = store_ids.selectExpr("store_id", "1D as store_factor", "1D as last_fit")
     run_up = 0
     for _ in range(max_sweeps):
-        fitted = _fit_items(cells.join(stores, "store_id"))
+        fitted = _fit_items(join_skewed(cells, stores, ["store_id"]))
         refitted, progress = _fit_stores(fitted)
         if progress["error"] < tolerance:
             return fitted.select(*cells.columns, "store_factor", "item_factor", "expected_units")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import DECIMAL_NUMBER, UNIT_COUNT, WEEK_CODE
 from tillroll.keys import PAIR
+from tillroll.operators.joins import join_skewed
 from tillroll.sources.deliveries import DeliveryStore, data_lines, header_lines
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
@@ -77,11 +78,8 @@ def _layouts(lines: DataFrame, needed: tuple[str, ...]) -> DataFrame:
 
 
 def _fields_by_name(lines: DataFrame, layouts: DataFrame, needed: tuple[str, ...]) -> DataFrame:
-    return (
-        data_lines(lines)
-        .join(layouts, "file_name", "left")
-        .selectExpr("*", *[f"get(fields, {name}_at) as {name}" for name in needed])
-    )
+    placed = join_skewed(data_lines(lines), layouts, ["file_name"], "left")
+    return placed.selectExpr("*", *[f"get(fields, {name}_at) as {name}" for name in needed])
 
 
 def _status(key: tuple[str, ...], bad_number: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER
+from tillroll.operators.joins import join_skewed
 from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.deliveries import data_lines, header_lines
 from tillroll.sources.scratch import scratch_path
@@ -29,9 +30,9 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .when(value.rlike(DECIMAL_NUMBER), WIDENING_TYPES.index("double"))
         .otherwise(WIDENING_TYPES.index("string"))
     )
+    sizes = headers.selectExpr("file_name", "size(header) as n_fields")
     observed = (
-        data_lines(lines)
-        .join(headers.selectExpr("file_name", "size(header) as n_fields"), "file_name")
+        join_skewed(data_lines(lines), sizes, ["file_name"])
         .selectExpr("*", "posexplode(if(size(fields) = n_fields, fields, null)) as (i, value)")
         .groupBy("file_name", "i")
         .agg(F.count(value).alias("n_values"), F.max(width).alias("width"))

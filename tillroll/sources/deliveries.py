@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import split_line
+from tillroll.operators.joins import join_skewed
 from tillroll.session import run_together
 from tillroll.sources.sliced_table import SlicedTable
 
@@ -72,5 +73,5 @@ class DeliveryStore:
     def _current(self, table: str) -> DataFrame:
         reader = self._spark.read.schema(f"{LINE_FIELDS}, {self._fields[table]}, load_id string")
         every_load = reader.parquet(f"{self._path}/{table}")
-        current = every_load.join(self._register.read(), ["file_name", "load_id"], "left_semi")
+        current = join_skewed(every_load, self._register.read(), ["file_name", "load_id"], "semi")
         return current.drop("load_id")
