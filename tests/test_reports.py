@@ -151,6 +151,9 @@ def test_a_run_replaces_stale_and_unfinished_reports_and_nothing_else(spark, csv
         (SALES_FILE, "store_id,item_id,d_1\n", "lacks 1 column.*d_2"),
         (SALES_FILE, "store_id,item_id,d_1,d_2\nN,TEA,1,n/a\n", "MALFORMED_RECORD"),
         (SALES_FILE, "store_id,item_id,d_1,d_2\nN,TEA,1,2147483647\n", "overflow"),
+        (SALES_FILE, "id,item_id,store_id,d_1,d_2,d_3\nx,OIL,N,7,1,000,1,1\n", "MALFORMED_RECORD"),
+        (SALES_FILE, "id,item_id,store_id,d_1,d_2,d_3\nx,JAM,N,90\n", "MALFORMED_RECORD"),
+        (PRICES_FILE, "store_id,item_id,wm_yr_wk,sell_price\nN,TEA\n", PRICES_FILE),
         (PRICES_FILE, "store_id,item_id,wm_yr_wk\n", "lacks 1 column.*sell_price"),
         (CALENDAR_FILE, "d,wm_yr_wk\nd_1,1\n", "d_2 is missing"),
     ],

@@ -7,9 +7,9 @@ import pytest
 
 from tests.support import assert_rows
 from tillroll.sources.calendar import MAX_CALENDAR_ROWS, SalesCalendar
-from tillroll.sources.csv_files import has_line_breaks, read_csv, write_csv, write_single_csv
-from tillroll.sources.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder
-from tillroll.sources.sliced_table import MAX_SLICES, Groups, SlicedTable
+from tillroll.sources.csv_files import export_csv, read_csv, write_csv, write_single_csv
+from tillroll.sources.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder, stored
+from tillroll.sources.sliced_table import Groups, SlicedTable
 
 CALENDAR = "d string, wm_yr_wk int"
 SLICED = "id int, week int"
@@ -50,9 +50,8 @@ def test_awkward_values_survive_a_round_trip(spark, frame, tmp_path, breaks):
     instants = [datetime(1, 1, 2, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999999, UTC)]
     rows = [(text, 2**63 - 1, 1e21 / 3, at) for text in texts for at in instants] + [(None,) * 4]
     table = frame("text string, id bigint, price double, at timestamp", rows)
-    assert has_line_breaks(table) == bool(breaks)
 
-    write_csv(table, str(tmp_path))
+    assert export_csv(table, str(tmp_path)) == bool(breaks)
 
     assert_rows(read_csv(spark, str(tmp_path), table.schema, multiline=bool(breaks)), rows)
 
@@ -133,10 +132,16 @@ def test_additions_store_each_id_once_and_are_compacted(reopen, frame):
     assert len({path.rpartition("/")[0] for path in week.inputFiles()}) <= 2
 
 
-def test_an_addition_to_very_many_slices_is_taken_whole(reopen, spark):
-    rows = spark.range(1, MAX_SLICES + 2).selectExpr("int(id) as id", "int(id) as week")
-    assert reopen().add_new(rows, "id") is None
-    assert reopen().read().count() == MAX_SLICES + 1
+def test_an_addition_names_its_slices_however_many_they_are(reopen, spark):
+    rows = spark.range(1, 6001).selectExpr("int(id) as id", "int(id) as week")
+    assert reopen().add_new(rows, "id") == list(range(1, 6001))
+    assert reopen().read().count() == 6001
+
+
+def test_a_stored_frame_leaves_the_session_as_it_was(many_tasks):
+    before = many_tasks.conf.getAll
+    assert_rows(stored(many_tasks.range(3).distinct(), "numbers"), zip(range(3)))
+    assert many_tasks.conf.getAll == before
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):

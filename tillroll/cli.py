@@ -6,20 +6,14 @@ from collections.abc import Sequence
 from tillroll.plans.reports.job import ReportFolders, run_report_job
 from tillroll.plans.reports.rankings import REPORT_DAYS, REPORT_ITEMS, REPORT_STORES
 from tillroll.session import command_session
-from tillroll.sources.datasets import (
-    CALENDAR_FILE,
-    PRICES_FILE,
-    SALES_FILE,
-    CsvDataset,
-    ParquetDataset,
-)
+from tillroll.sources.datasets import TABLE_FILES, CsvDataset, ParquetDataset
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog="tillroll", description=__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
     )
-    parser.add_argument("dataset", help=f"folder with {SALES_FILE}, {CALENDAR_FILE}, {PRICES_FILE}")
+    parser.add_argument("dataset", help=f"folder with {', '.join(TABLE_FILES.values())}")
     parser.add_argument("output", help="folder in which the two report folders are replaced")
     parser.add_argument("--days", type=int, default=REPORT_DAYS, help="days covered, from d_1 on")
     parser.add_argument("--stores", type=int, default=REPORT_STORES, help="stores to list")
@@ -41,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if arguments.parquet:
             dataset = ParquetDataset(spark, arguments.dataset)
         else:
-            dataset = CsvDataset(spark, arguments.dataset, arguments.multiline)
+            multiline = TABLE_FILES.values() if arguments.multiline else ()
+            dataset = CsvDataset(spark, arguments.dataset, multiline)
         output = ReportFolders(spark, arguments.output)
         run_report_job(dataset, output, arguments.days, arguments.stores, arguments.items)

@@ -9,17 +9,19 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.keys import PAIR
+from tillroll.sources.scratch import stored
 
 DAY_COLUMN = re.compile(r"d_([0-9]+)", re.IGNORECASE)
 STRIP_DAYS = 364
 
 # Where a row lies in a Parquet table. Unlike its ids, this tells repeated rows apart.
-ROW_PLACE = ("file_path", "row_index")
+ROW_PLACE = {"file_hash": "xxhash64(_metadata.file_path)", "row_index": "_metadata.row_index"}
 
 
 def day_label(day_no: int) -> str:
@@ -90,9 +92,18 @@ def day_strips(wide: DataFrame, days: Sequence[int], keep: Sequence[str] = PAIR)
     return _strips(wide, days, _quoted(keep))
 
 
-def placed_strips(stored: DataFrame, days: Sequence[int], keep: Sequence[str] = PAIR) -> DataFrame:
-    """``day_strips`` of a table read straight from Parquet, with the ``ROW_PLACE`` of their row."""
-    return _strips(stored, days, [*_quoted(keep), *[f"_metadata.{name}" for name in ROW_PLACE]])
+def placed_strips(wide: DataFrame, days: Sequence[int], keep: Sequence[str] = PAIR) -> DataFrame:
+    """``day_strips`` with the ``ROW_PLACE`` of their row.
+
+    A frame that doesn't come straight from Parquet is stored first. That gives its rows a place,
+    and spares a CSV file from being parsed once per strip.
+    """
+    place = [f"{value} as {name}" for name, value in ROW_PLACE.items()]
+    try:
+        wide.selectExpr(*place)
+    except AnalysisException:
+        wide = stored(select_days(wide, days, keep), "wide-rows")
+    return _strips(wide, days, [*_quoted(keep), *place])
 
 
 def day_cells(wide: DataFrame, days: range, keep: Sequence[str] = PAIR) -> DataFrame:

@@ -31,10 +31,7 @@ CHECKS = {
 
 
 def quality_checks(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
-    """``bad_rows`` and ``total_rows`` for each of the ``CHECKS``, from one pass over each table.
-
-    ``units`` comes straight from Parquet.
-    """
+    """``bad_rows`` and ``total_rows`` for each of the ``CHECKS``, from one pass over each table."""
     counts = _unit_row_counts(units).unionByName(
         _price_row_counts(prices, calendar), allowMissingColumns=True
     )

@@ -70,15 +70,15 @@ def top_items(
     return top_n(row_totals(units, n_days), ITEM_TOTAL, n_items, "item_rank", by=["store_id"])
 
 
-def early_and_overall_totals(stored: DataFrame, n_days: int = REPORT_DAYS) -> DataFrame:
+def early_and_overall_totals(units: DataFrame, n_days: int = REPORT_DAYS) -> DataFrame:
     """``row_totals`` beside the total of all days, and the number of unknown cells that void it.
 
-    ``stored`` comes straight from Parquet. Only three numbers per row and year are shuffled.
+    Only three numbers per row and year are shuffled.
     """
     early = arrays.span_total("cells", 1, F.greatest(n_days - F.col("offset"), F.lit(0)))
     n_unknown = F.size("cells") - F.size(F.array_compact("cells"))
     return (
-        placed_strips(stored, all_days(stored))
+        placed_strips(units, all_days(units))
         .withColumns({"early": early, "overall": arrays.total("cells")})
         .withColumn("null_days", F.when(F.isnull("overall"), n_unknown).otherwise(0))
         .groupBy(*ROW_PLACE, *PAIR)

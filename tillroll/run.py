@@ -1,11 +1,13 @@
-"""Run one job on a folder of Parquet tables, and write its result to a new folder."""
+"""Run one job on Parquet tables or a CSV dataset, and write its result to a new folder."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from tillroll.catalog import jobs
+from tillroll.plans.loading.dataset_import import land_tables
 from tillroll.session import command_session
+from tillroll.sources.datasets import TABLE_FILES, CsvDataset
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -19,13 +21,23 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("job", choices=summaries, metavar="job", help="one of the jobs below")
     parser.add_argument("tables", help="folder with daily_units.parquet and the other tables")
     parser.add_argument("output", help="folder for the result as Parquet; it must not exist yet")
+    parser.add_argument(
+        "--csv", action="store_true", help=f"the folder holds {', '.join(TABLE_FILES.values())}"
+    )
+    parser.add_argument(
+        "--multiline", action="store_true", help="allow line breaks inside quoted CSV fields"
+    )
     return parser.parse_args(argv)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     with command_session(arguments.job) as spark:
-        jobs()[arguments.job](spark, arguments.tables).write.parquet(arguments.output)
+        tables = arguments.tables
+        if arguments.csv:
+            multiline = TABLE_FILES.values() if arguments.multiline else ()
+            tables = land_tables(CsvDataset(spark, tables, multiline))
+        jobs()[arguments.job](spark, tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -32,12 +32,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that is too small to give each core a split. A larger one isn't shuffled."""
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
-
-
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a session setting at a value for the actions in a block, unless the user has set it."""

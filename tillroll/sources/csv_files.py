@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,6 +14,7 @@ DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -30,11 +31,19 @@ def write_single_csv(frame: DataFrame, path: str, order: Sequence[str] = ()) ->
     write_csv(gathered.sortWithinPartitions(*order) if order else gathered, path)
 
 
-def has_line_breaks(frame: DataFrame) -> bool:
-    """Whether any text holds a line break, so that its CSV has to be read with ``multiline``."""
+def export_csv(frame: DataFrame, path: str) -> bool:
+    """``write_csv``, telling from the same pass whether reading needs ``multiline``."""
     texts = [frame[name] for name, data_type in frame.dtypes if data_type == "string"]
     breaks = [text.contains(mark) for text in texts for mark in "\n\r"]
-    return not frame.where(reduce(operator.or_, breaks, F.lit(False))).isEmpty()
+    seen = Observation()
+    n_broken = F.count_if(reduce(operator.or_, breaks, F.lit(False))).alias("n_broken")
+    write_csv(frame.observe(seen, n_broken), path)
+    return seen.get["n_broken"] > 0
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder, in lower case."""
+    return [name.lower() for name in spark.read.options(**DIALECT).csv(path).columns]
 
 
 def read_csv(
@@ -47,21 +56,27 @@ def read_csv(
     """Read a CSV file or folder. Empty fields are null.
 
     ``columns`` are found by header name, in any case and order, and the others are skipped. A
-    missing column, a value of the wrong type or a part file with another header is an error.
-    Without ``columns`` all are returned, with types that Spark infers in an extra pass.
+    missing column, a record with too few or too many fields, a value of the wrong type or a part
+    file with another header is an error that names the file. Without ``columns`` all are returned,
+    with types that Spark infers in an extra pass.
 
     ``multiline`` allows line breaks inside quoted fields. Spark then can't split a file between
     tasks, so large inputs should come as many files.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline)
+    # With pruning, the parser would stop at the last wanted field and never count them all.
+    reader = spark.read.options(
+        **DIALECT, multiLine=multiline, mode="FAILFAST", columnPruning=False
+    )
     if columns is None:
         return reader.csv(path, inferSchema=True)
 
     wanted = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     fields = {field.name.lower(): field for field in wanted}
-    header = {name.lower(): StructField(name, StringType()) for name in reader.csv(path).columns}
+    header = {name: StructField(name, StringType()) for name in csv_header(spark, path)}
     if missing := [name for name in fields if name not in header]:
         raise ValueError(f"{path} lacks {len(missing)} column(s): {', '.join(missing[:10])}")
     schema = StructType(list((header | fields).values()))
-    typed = reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+    typed = reader.csv(path, schema=schema, enforceSchema=False)
+    # The parser doesn't check the records that a filter rejects. None is pushed past this one.
+    typed = typed.where(F.input_file_name() != "")
     return typed.selectExpr(*[f"`{name}`" for name in wanted.names])

@@ -1,29 +1,43 @@
 """The report job's input: a folder with sales, calendar and prices, as CSV or as Parquet."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.reshape import day_label, select_days
-from tillroll.session import on_all_cores, run_together
+from tillroll.operators.reshape import DAY_COLUMN, day_label, select_days
+from tillroll.session import run_together
 from tillroll.sources.calendar import SalesCalendar
-from tillroll.sources.csv_files import has_line_breaks, read_csv, write_csv
+from tillroll.sources.csv_files import csv_header, export_csv, read_csv
 from tillroll.sources.tables import RetailTables
 
 # The names of the three inputs inside a dataset folder. Each can be a file or a folder of files.
 SALES_FILE = "sales_train_validation.csv"
 CALENDAR_FILE = "calendar.csv"
 PRICES_FILE = "sell_prices.csv"
+TABLE_FILES = {
+    "daily_units": SALES_FILE, "sales_calendar": CALENDAR_FILE, "sell_prices": PRICES_FILE
+}
+
+# Each table's columns in their usual order, apart from the days; and the types that aren't text.
+TABLE_COLUMNS = {
+    "daily_units": ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id"),
+    "sales_calendar": ("d", "wm_yr_wk", "cal_date", "event_name", "event_type"),
+    "sell_prices": ("store_id", "item_id", "wm_yr_wk", "sell_price"),
+}
+COLUMN_TYPES = {"wm_yr_wk": "int", "cal_date": "date", "sell_price": "double"}
+ESSENTIAL_COLUMNS = {"store_id", "item_id", "d", "wm_yr_wk", "sell_price"}
 
 
 @dataclass(frozen=True)
 class CsvDataset:
-    """Reads the columns that the reports need, typed and by header name."""
+    """Reads the inputs typed and by header name. Files in ``multiline`` may hold line breaks."""
 
     spark: SparkSession
     path: str
-    multiline: bool = False
+    multiline: Collection[str] = ()
 
     def units(self, days: range) -> DataFrame:
         day_fields = ", ".join(f"{day_label(day_no)} int" for day_no in days)
@@ -36,8 +50,22 @@ class CsvDataset:
         columns = "store_id string, item_id string, wm_yr_wk int, sell_price double"
         return self._read(PRICES_FILE, columns).withColumnRenamed("wm_yr_wk", "week")
 
+    def table(self, name: str) -> DataFrame:
+        """All columns of one of the ``TABLE_FILES``: the usual, others as text, the days."""
+        header = set(csv_header(self.spark, f"{self.path}/{TABLE_FILES[name]}"))
+        usual = [column for column in TABLE_COLUMNS[name] if column in header | ESSENTIAL_COLUMNS]
+        days = sorted(filter(DAY_COLUMN.fullmatch, header), key=lambda day: (len(day), day))
+        others = sorted(header.difference(usual, days))
+        types = {column: COLUMN_TYPES.get(column, "string") for column in usual + others}
+        fields = [
+            f"`{column}` {kind}" for column, kind in (types | dict.fromkeys(days, "int")).items()
+        ]
+        return self._read(TABLE_FILES[name], ", ".join(fields))
+
     def _read(self, name: str, columns: str) -> DataFrame:
-        return read_csv(self.spark, f"{self.path}/{name}", columns, multiline=self.multiline)
+        return read_csv(
+            self.spark, f"{self.path}/{name}", columns, multiline=name in self.multiline
+        )
 
 
 @dataclass(frozen=True)
@@ -62,18 +90,7 @@ def export_dataset(
 ) -> CsvDataset:
     """Write the Parquet tables of ``data_dir``, unchanged, as a CSV dataset at ``path``."""
     tables = RetailTables(spark, data_dir)
-    files = {SALES_FILE: tables.units}
-    if not sales_only:
-        files[CALENDAR_FILE] = tables.read("sales_calendar")
-        files[PRICES_FILE] = tables.read("sell_prices")
-
-    def export(name: str) -> None:
-        rows = on_all_cores(files[name]) if name == SALES_FILE else files[name]
-        write_csv(rows, f"{path}/{name}")
-
-    def needs_multiline() -> bool:
-        return any(map(has_line_breaks, files.values()))
-
-    exports = [partial(export, name) for name in files]
-    multiline, *_ = run_together(spark, [needs_multiline, *exports])
-    return CsvDataset(spark, path, multiline)
+    files = {"daily_units": SALES_FILE} if sales_only else TABLE_FILES
+    exports = [partial(export_csv, tables.read(table), f"{path}/{files[table]}") for table in files]
+    has_line_breaks = run_together(spark, exports)
+    return CsvDataset(spark, path, list(compress(files.values(), has_line_breaks)))

@@ -18,9 +18,6 @@ from tillroll.functions.literals import one_of
 from tillroll.operators.joins import splittable
 from tillroll.sources.files import Folder
 
-# A change that touches more slices than this is treated as touching the whole table.
-MAX_SLICES = 5_000
-
 # Values of the slicing column; None stands for the whole table.
 Slices = list[int] | None
 
@@ -49,9 +46,9 @@ class Groups(NamedTuple):
 
 
 def distinct_slices(rows: DataFrame, column: str) -> Slices:
-    """The values in a column of whole numbers; None if they are too many or include null."""
-    values = [row[0] for row in rows.select(column).distinct().take(MAX_SLICES + 1)]
-    return None if len(values) > MAX_SLICES or None in values else sorted(values)
+    """The days or weeks in a column. Rows without one lie in no slice, so a null gives None."""
+    values = [value for (value,) in rows.select(column).distinct().collect()]
+    return None if None in values else sorted(values)
 
 
 def within_slices(rows: DataFrame, column: str, slices: Slices) -> DataFrame:
@@ -94,6 +91,13 @@ class SlicedTable:
         rows = reduce(DataFrame.union, scans) if scans else self._scan([], ()).limit(0)
         return within_slices(rows, self._slice_by, slices)
 
+    def slices_from(self, first: int) -> Slices:
+        """The slices from ``first`` on that hold rows, as far as the manifest tells."""
+        written = [segment.written for segment in self._segments]
+        return None if None in written else sorted(
+            {n for own in written for n in own if n >= first}
+        )
+
     def replace(self, rows: DataFrame, slices: Slices = None) -> None:
         """Make ``rows``, which must lie within the slices, their whole content."""
         if slices is None:
