@@ -6,15 +6,17 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import PRICES, assert_rows, query, runs
+from tests.support import PRICES, assert_rows, query, realistic, runs
 from tillroll.operators.hierarchy import GEO_LEVELS, PRODUCT_LEVELS
+from tillroll.operators.series import daily_series
 from tillroll.plans.forecasting.backtest import baseline_scores
 from tillroll.plans.forecasting.demand_model import forecast_demand
 from tillroll.plans.forecasting.holdout import SCORES_FILE
 from tillroll.plans.forecasting.reconciliation import coherent_forecasts
+from tillroll.plans.forecasting.replenishment import replayed_stock
+from tillroll.plans.forecasting.smoothing import croston_rates, smoothed_levels
 from tillroll.plans.forecasting.stock_levels import plan_stock
-
-realistic = pytest.mark.parametrize("dataset", ["sf0.01"])
+from tillroll.sources.tables import RetailTables
 
 
 def series_of(data_dir: str) -> dict[tuple, np.ndarray]:
@@ -58,7 +60,7 @@ def test_the_demand_model_beats_both_baselines(result, data_dir):
 def test_the_demand_model_learns_weekdays_but_not_held_out_days(wide, frame, calendar, tmp_path):
     usual, tenfold = (
         forecast_demand(
-            wide(weekly_rhythm(factor)), calendar, frame(PRICES, []), f"{tmp_path}/{factor}", 1
+            wide(weekly_rhythm(factor)), calendar, frame(PRICES, []), f"{tmp_path}/{factor}"
         )
         for factor in (1, 10)
     )
@@ -91,7 +93,7 @@ def test_stock_levels_cover_about_nine_in_ten_at_a_lower_loss(result):
 
 def test_held_out_days_move_the_reported_coverage_but_not_the_stock(wide, tmp_path):
     usual, tenfold = (
-        plan_stock(wide(weekly_rhythm(factor)), f"{tmp_path}/{factor}", training_periods=3)
+        plan_stock(wide(weekly_rhythm(factor)), f"{tmp_path}/{factor}")
         for factor in (1, 10)
     )
     assert_rows(tenfold.drop("actual_units"), usual.drop("actual_units"))
@@ -101,17 +103,83 @@ def test_held_out_days_move_the_reported_coverage_but_not_the_stock(wide, tmp_pa
 
 
 @runs("reconciled_forecast")
-def test_all_levels_of_a_reconciled_forecast_have_one_total(result):
+def test_all_levels_of_a_reconciled_forecast_have_one_total(result, dataset):
     totals = defaultdict(Counter)
     for row in result.to_pylist():
         assert row["reconciled_forecast"] >= 0
         level = row["geo_level"], row["product_level"]
         totals[row["weeks_ahead"]][level] += row["reconciled_forecast"]
+    assert len(totals) == (0 if dataset == "empty" else 4)
     for by_level in totals.values():
         assert len(by_level) == len(GEO_LEVELS) * len(PRODUCT_LEVELS)
         assert min(by_level.values()) == pytest.approx(max(by_level.values()))
 
 
+def test_reconciled_forecasts_beat_their_base_and_the_mean_on_held_out_weeks(spark, folders):
+    tables = RetailTables(spark, folders["sf0.01"])
+    known = tables.units.drop(*[f"d_{day_no}" for day_no in range(1886, 1914)])
+    leaves = "geo_level = 'store' and product_level = 'item'"
+    rows = coherent_forecasts(known, tables.calendar).where(leaves).dropna().toPandas()
+    weekly = {
+        key: u[-56:].reshape(8, 7).sum(axis=1) for key, u in series_of(folders["sf0.01"]).items()
+    }
+    weeks = np.array([weekly[key] for key in zip(rows.geo_id, rows.product_id)])
+    actual = weeks[range(len(rows)), 3 + rows.weeks_ahead]
+    forecasts = (rows.reconciled_forecast, rows.base_forecast, weeks[:, :4].mean(axis=1))
+    reconciled, *others = [np.mean((forecast - actual) ** 2) for forecast in forecasts]
+    assert len(rows) == 4 * len(weekly) and reconciled < min(others)
+
+
+def test_both_forecasts_learn_from_the_early_years(wide, frame, calendar, tmp_path):
+    def forecasts(early_rates: list[int]) -> tuple[float, float]:
+        rates = np.concatenate([np.resize(early_rates, 700), np.full(1213, 5)])
+        units, path = wide([("N", "TEA", rates.tolist())]), f"{tmp_path}/{len(early_rates)}"
+        daily = forecast_demand(units, calendar, frame(PRICES, []), f"{path}/daily").toPandas()
+        return daily.forecast_units.std(), plan_stock(units, f"{path}/stock").first().stock_level
+
+    steady, lively = forecasts([5]), forecasts([15, 15, 1, 1, 1, 1, 1] * 4 + [1] * 56)
+    assert steady[0] < 0.01 < lively[0]
+    assert steady[1] < lively[1]
+
+
+def test_a_bulk_order_lifts_the_stock_only_if_it_is_left_uncapped(wide, tmp_path):
+    capped, uncapped = (
+        plan_stock(wide(weekly_rhythm()), f"{tmp_path}/{factor}", bulk_factor=factor)
+        .where("item_id = 'I0'")
+        .first()
+        for factor in (4, None)
+    )
+    assert capped.stock_level < 100 < 5000 < uncapped.stock_level
+
+
+@runs("replenishment_replay")
+def test_the_replay_follows_the_rule_day_by_day(result, data_dir):
+    expected = []
+    for key, demand in series_of(data_dir).items():
+        demand, orders, served, closing = [0, *demand.tolist()], {}, [], [0]
+        for day in range(14, 1914):
+            if day >= 17:
+                stock = closing[-1] + orders.get(day - 3, 0)
+                served.append(min(stock, demand[day]))
+                closing.append(stock - served[-1])
+            if day % 7 == 0 and (lacking := sum(demand[day - 13 : day + 1]) - closing[-1]) > 0:
+                orders[day] = lacking
+        if wanted := sum(demand[17:]):
+            n_short = sum(sold < asked for sold, asked in zip(served, demand[17:]))
+            expected.append(
+                (*key, wanted, sum(served), n_short, np.mean(closing[1:]), len(orders), closing[-1])
+            )
+    assert_rows(result, expected)
+
+
+def test_orders_on_their_way_are_not_placed_again(wide):
+    # Day 2 orders 6 for day 11. Day 9 tops that up to 8, and day 16 finds 2 on order for 3.
+    series = daily_series(wide([("N", "TEA", [3, 3, 0, 0, 0, 0, 0, 4, 4, 9, 1, 0, 0, 4, 3, 0])]))
+    assert_rows(
+        replayed_stock(series, cover_days=2, lead_days=9), [("N", "TEA", 8, 6, 1, 16 / 6, 3, 0)]
+    )
+
+
 def test_reconciliation_hands_the_chains_season_down_to_thin_series(wide, calendar):
     # Demand doubles for four weeks, as it did 52 weeks earlier.
     rates = np.where((np.arange(448) - 56) % 364 < 28, 4, 2)
@@ -132,6 +200,16 @@ def test_reconciliation_hands_the_chains_season_down_to_thin_series(wide, calend
     assert ((leaves.reconciled_forecast - actual) ** 2).mean() < 0.5 * base_error
 
 
+def test_smoothing_starts_at_the_first_sale_and_takes_the_best_alpha(wide):
+    levels = smoothed_levels(daily_series(wide([("N", "TEA", [0, 4, 8, 8])])), alphas=(0.1, 0.5))
+    assert_rows(levels, [("N", "TEA", 0.5, 4.0**2 + 2.0**2, 7.0)])
+
+
+def test_crostons_rate_starts_at_the_second_sale_and_holds_after_the_last(wide):
+    units = wide([("N", "TEA", [9, 0, 4, 0, 0, 0, 8, 0]), ("N", "ONCE", [0] * 7 + [3])])
+    assert_rows(croston_rates(daily_series(units), alpha=0.5), [("N", "TEA", 6.0, 3.0, 2.0)])
+
+
 def test_too_short_a_history_is_an_error(wide):
     with pytest.raises(ValueError, match="needs 448 days of sales; the table has 3"):
         baseline_scores(wide([("N", "TEA", [1, 2, 3])]))

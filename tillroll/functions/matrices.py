@@ -5,6 +5,7 @@ the tasks, so they need NumPy and PyArrow but not this library.
 """
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -120,9 +121,10 @@ def best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(scores)), n), columns.ravel()
 
 
-def centres_by_distance(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, the numbers of all centres from the nearest to the farthest."""
-    return np.argsort((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1, kind="stable")
+def sides_of_planes(points: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """For each point, one bit for its side of each of 64 random planes through the origin."""
+    planes = np.random.default_rng(seed).normal(size=(points.shape[1], 64))
+    return np.packbits(points @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
 
 
 def window_totals(series: np.ndarray, length: int) -> np.ndarray:
@@ -144,3 +146,33 @@ def smooth(series: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarr
         squared_errors += errors * errors
         levels += alphas[:, None] * errors
     return levels, squared_errors
+
+
+def replay_orders(
+    demand: np.ndarray, cover_days: int, lead_days: int, review_days: int
+) -> dict[str, np.ndarray]:
+    """Step through the days of an order-up-to rule with lost sales, for all rows at once."""
+    stock, served, stock_days = np.zeros((3, len(demand)), np.int64)
+    short_days, n_orders = np.zeros((2, len(demand)), np.int32)
+    first_day, due = cover_days + lead_days, {}
+    for day in range(cover_days, demand.shape[1] + 1):
+        stock += due.pop(day, 0)
+        if day >= first_day:
+            sold = np.minimum(stock, demand[:, day - 1])
+            short_days += sold < demand[:, day - 1]
+            served += sold
+            stock -= sold
+            stock_days += stock
+        if (day - cover_days) % review_days == 0:
+            target = demand[:, day - cover_days : day].sum(axis=1)
+            due[day + lead_days] = order = np.maximum(target - stock - sum(due.values()), 0)
+            n_orders += order > 0
+    counted = demand[:, first_day - 1 :]
+    return {
+        "demand_units": counted.sum(axis=1),
+        "served_units": served,
+        "short_days": short_days,
+        "mean_stock": stock_days / counted.shape[1],
+        "n_orders": n_orders,
+        "final_stock": stock,
+    }

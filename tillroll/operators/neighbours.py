@@ -1,123 +1,95 @@
-"""Approximate nearest neighbours of unit vectors, through an inverted file of k-means cells.
+"""Approximate nearest neighbours of unit vectors, by sorting them along random planes.
 
-Each vector is compared only with those in its nearest cells. How many cells that takes depends on
-the data, so it is measured: a fixed-size sample is searched exactly, and as many cells are probed
-as hold the wanted share of the sample's true neighbours.
+Vectors at a small angle lie on the same side of most planes, so sorting by sides tends to put them
+next to each other (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
+Each ordering is cut into cells of a fixed size, and only vectors in one cell are compared. The work
+of an ordering is therefore linear, whatever the number of vectors and however many are equal.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.matrices import as_matrix, best_columns, centres_by_distance
-from tillroll.operators.clustering import fit_k_means
+from tillroll.functions.matrices import as_matrix, best_columns, sides_of_planes
 from tillroll.operators.ranking import first_n
 from tillroll.sources.scratch import checkpoint
 
-MAX_CELLS = 2048
-TRAINING_POINTS_PER_CELL = 256
-CALIBRATION_POINTS = 400
-SHARD_POINTS = 2048
+ORDERINGS_PER_PASS = 8
+SCORE_DECIMALS = 12
 
 
 def nearest_neighbours(
-    vectors: DataFrame, n: int, recall: float = 0.9, cell_size: int = 1024, seed: int = 0
+    vectors: DataFrame, n: int, recall: float = 0.9, cell_size: int = 128, seed: int = 0
 ) -> DataFrame:
     """``id, neighbour_id, score, neighbour_rank``: ``n`` others for each row ``id, vector``.
 
-    ``score`` is the pair's exact dot product. About the share ``recall`` of the rows, or more, are
-    among the true ``n`` best. Up to ``cell_size`` vectors make one cell, and then all rows are.
+    ``score`` is the pair's exact dot product. Orderings are added until the earlier half of them
+    had already found the share ``recall`` of the result. That is measured on all rows, and all
+    orderings together miss fewer true neighbours than their earlier half.
     """
     points = checkpoint(vectors)
-    centres = _cell_centres(points, n, cell_size, seed)
-    n_probes = _probes_needed(points, centres, n, recall, seed) if len(centres) > 1 else 1
+    n_points = points.count()
+    best, n_orderings = None, 0
+    while True:
+        orderings = range(n_orderings, n_orderings + ORDERINGS_PER_PASS)
+        n_orderings = orderings.stop
+        found = _search_cells(_ordered(points, orderings, seed), n, cell_size)
+        best = checkpoint(
+            _best(found if best is None else found.union(best.select(found.columns)), n)
+        )
+        n_rows, n_early = best.agg(
+            F.count("*"), F.count_if(2 * best.ordering < n_orderings)
+        ).first()
+        if n_rows == n_points * min(n, n_points - 1) and n_early >= recall * n_rows:
+            return best.drop("ordering")
+
+
+def _ordered(points: DataFrame, orderings: range, seed: int) -> DataFrame:
+    """A sorted copy of the points for each ``ordering``. Each shuffles the equal ones anew."""
 
     @F.arrow_udf("array<bigint>")
-    def nearest_cells(vector: pa.Array) -> pa.Array:
-        return pa.array(list(centres_by_distance(as_matrix(vector), centres)[:, :n_probes]))
-
-    cells = nearest_cells("vector") if len(centres) > 1 else F.array(F.lit(0))
-    placed = checkpoint(points.withColumn("cells", cells))
-    # Of equal vectors, any beyond n + 1 could only tie with those kept.
-    members = first_n(placed, ["id"], n + 1, "copy_no", by=["vector"])
-    candidates = _search_cells(
-        placed.select("id", "vector", F.explode("cells").alias("cell")),
-        members.select("id", "vector", F.col("cells")[0].alias("cell")),
-        n + 1,
-    )
-    others = candidates.where("id != neighbour_id")
-    return first_n(others, [F.desc("score"), "neighbour_id"], n, "neighbour_rank", by=["id"])
+    def sides(vector: pa.Array) -> pa.Array:
+        codes = np.column_stack([sides_of_planes(as_matrix(vector), (seed, n)) for n in orderings])
+        return pa.ListArray.from_arrays(range(0, codes.size + 1, len(orderings)), codes.ravel())
 
+    copies = points.select("*", F.posexplode(sides("vector")).alias("ordering", "sides"))
+    copies = copies.withColumn("ordering", F.col("ordering") + orderings.start)
+    return copies.orderBy("ordering", "sides", F.xxhash64("ordering", "id"))
 
-def _cell_centres(points: DataFrame, n: int, cell_size: int, seed: int) -> np.ndarray:
-    """Centres of cells that each hold well over ``n`` points; none if one cell is enough."""
-    n_points = points.count()
-    n_cells = min(MAX_CELLS, math.ceil(n_points / cell_size))
-    if n_cells < 2:
-        return np.empty(0)
-    one_in = max(1, n_points // (n_cells * TRAINING_POINTS_PER_CELL))
-    training = points.where(F.pmod(F.xxhash64("id", F.lit(seed)), one_in) == 0)
-    model = fit_k_means(training, "vector", k=n_cells, maxIter=8, seed=seed)
-    if model is None:
-        return np.empty(0)
-    centres = zip(model.clusterCenters(), model.summary.clusterSizes)
-    return np.array([centre for centre, size in centres if size > 2 * n])
-
-
-def _probes_needed(points: DataFrame, centres: np.ndarray, n: int, recall: float, seed: int) -> int:
-    sample = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(CALIBRATION_POINTS).toArrow()
-    ids, probes = sample["id"].to_numpy(), as_matrix(sample["vector"])
-    cell_turns = centres_by_distance(probes, centres).argsort(axis=1)
-
-    def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _search_cells(ordered: DataFrame, n: int, cell_size: int) -> DataFrame:
+    """``id, neighbour_id, score, ordering`` of each point's ``n`` best in each of its cells."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = as_matrix(batch["vector"])
-            itself = ids[:, None] == batch["id"].to_numpy(zero_copy_only=False)
-            scores = np.where(itself, -np.inf, probes @ matrix.T)
-            rows, columns = best_columns(scores, n)
-            turns = cell_turns[rows, centres_by_distance(matrix[columns], centres)[:, 0]]
-            yield pa.record_batch({"probe": rows, "score": scores[rows, columns], "turn": turns})
-
-    found = points.mapInArrow(best_of_each_batch, "probe bigint, score double, turn bigint")
-    true_neighbours = first_n(found, [F.desc("score"), "turn"], n, "place", by=["probe"])
-    return math.ceil(true_neighbours.agg(F.percentile("turn", recall)).first()[0]) + 1
-
-
-def _search_cells(queries: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """Each query's ``n`` best members in each shard of its cell. Crowded cells get more shards."""
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        rows = columns = np.empty(0, dtype=int)
-        scores = np.empty((0, 0))
-        if len(asking) and len(offered):
-            scores = as_matrix(asking["vector"]) @ as_matrix(offered["vector"]).T
-            rows, columns = best_columns(scores, n)
-        ids = {"id": asking["id"].take(rows), "neighbour_id": offered["id"].take(columns)}
-        return pa.table({**ids, "score": scores[rows, columns]})
-
-    sides = {"query": queries, "member": members}
-    query_shards, member_shards = (
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_POINTS).alias(f"{side}_shards"))
-        for side, rows in sides.items()
-    )
-    # One row per cell, so at most MAX_CELLS.
-    shards = F.broadcast(query_shards.join(member_shards, "cell"))
-    asking, offered = (
-        sides[side]
-        .join(shards, "cell")
-        .selectExpr(
-            "id as id",
-            "vector as vector",
-            "cell as cell",
-            f"pmod(xxhash64(id), {side}_shards) as {side}_shard",
-            f"explode(sequence(0, {other}_shards - 1)) as {other}_shard",
-        )
-        .groupBy("cell", "query_shard", "member_shard")
-        for side, other in (("query", "member"), ("member", "query"))
+            vectors, found = as_matrix(batch["vector"]), []
+            _, starts = np.unique(batch["ordering"], return_index=True)
+            for start, stop in pairwise([*starts, len(batch)]):
+                for cell in np.array_split(
+                    range(start, stop), math.ceil((stop - start) / cell_size)
+                ):
+                    scores = vectors[cell] @ vectors[cell].T
+                    rows, columns = best_columns(scores, n + 1)
+                    found.append((cell[rows], cell[columns], scores[rows, columns]))
+            rows, columns, scores = map(np.concatenate, zip(*found))
+            ids = {"id": batch["id"].take(rows), "neighbour_id": batch["id"].take(columns)}
+            yield pa.record_batch(
+                {**ids, "score": scores, "ordering": batch["ordering"].take(rows)}
+            )
+
+    schema = "id string, neighbour_id string, score double, ordering int"
+    return ordered.mapInArrow(search, schema).where("id != neighbour_id")
+
+
+def _best(found: DataFrame, n: int) -> DataFrame:
+    """Each point's ``n`` best, with the first ordering that found them. The earlier wins a tie."""
+    pairs = found.groupBy("id", "neighbour_id").agg(
+        F.round(F.max("score"), SCORE_DECIMALS).alias("score"), F.min("ordering").alias("ordering")
     )
-    schema = "id string, neighbour_id string, score double"
-    return asking.cogroup(offered).applyInArrow(search, schema)
+    order = [F.desc("score"), "ordering", "neighbour_id"]
+    return first_n(pairs, order, n, "neighbour_rank", by=["id"])

@@ -3,7 +3,7 @@
 The model learns by how much a day's units differ from the series' mean of the 28 days before the
 cut-off. Every feature is in units, or is an effect times the series' level, so one set of weights
 serves large and small sellers alike. A ridge penalty keeps the forecast near that mean where the
-evidence is weak. Bulk orders are capped throughout. The table's last 28 days are held out.
+evidence is weak. It learns from the whole history but the table's last 28 days, which are held out.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -15,17 +15,20 @@ from tillroll.functions import arrays
 from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
 from tillroll.operators.joins import never_broadcast
-from tillroll.operators.reshape import last_days
+from tillroll.operators.reshape import all_days
 from tillroll.operators.series import daily_series
 from tillroll.operators.weekly_prices import price_histories
 from tillroll.plans.forecasting.holdout import (
+    BULK_FACTOR,
     HORIZON,
     YEAR,
     actuals,
+    all_cutoffs,
     last_known,
     report_scores,
     without_bulk_orders,
 )
+from tillroll.session import shuffle_partitions
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
 from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.tables import RetailTables
@@ -37,8 +40,9 @@ USUAL_DAYS = USUAL_WEEKS * DAYS_PER_WEEK
 SEASON_DAYS = 6 * DAYS_PER_WEEK
 LOOKBACK_DAYS = YEAR + USUAL_DAYS
 RIDGE_PENALTY = 0.3
-# A price that more than halves or doubles is taken for a typing error.
-MAX_LOG_PRICE_MOVE = 0.7
+# The log of a price's move, fading out smoothly where it is so large that it must be a typing
+# error.
+PRICE_MOVE = "ifnull(price_move * exp(-price_move * price_move), 0)"
 
 FEATURES = {
     "last week against the mean": "mean_7 - mean_28",
@@ -47,7 +51,7 @@ FEATURES = {
     "return after four weeks without sales": "if(mean_28 = 0, mean_quarter, 0)",
     "the series' own weekday pattern": "by_weekday[ahead % 7] - mean_weekday",
     "the season a year ago": "level * season",
-    "price move": f"if(abs(price_move) < {MAX_LOG_PRICE_MOVE}, level * price_move, 0)",
+    "price move": f"level * {PRICE_MOVE}",
     "price withdrawn": "if(usual_log_price is not null and price_move is null, level, 0)",
     "event day": "if(day.is_event, level, 0)",
     **{f"weekday {n}": f"level * (int(day.weekday_no = {n}) - 1 / 7)" for n in range(1, 8)},
@@ -61,19 +65,23 @@ def forecast_demand(
     calendar: SalesCalendar,
     prices: DataFrame,
     path: str,
-    training_periods: int = 6,
+    bulk_factor: int | None = BULK_FACTOR,
 ) -> DataFrame:
     """``actual_units`` and ``forecast_units`` of every series on each of the last 28 days.
 
-    The model is trained on the periods before them, saved under the new folder ``path``, and used
+    The model is trained on all periods before them, saved under the new folder ``path``, and used
     from there. Its mean squared error and that of two baselines are reported beside it.
+    ``bulk_factor`` is that of ``without_bulk_orders``.
     """
-    days = last_days(units, LOOKBACK_DAYS + (training_periods + 1) * HORIZON)
-    *training_cutoffs, last_cutoff = range(LOOKBACK_DAYS, len(days), HORIZON)
-    recent_prices = prices.where(F.col("week") >= calendar.day(days[YEAR]).week)
-    histories = never_broadcast(price_histories(recent_prices, calendar))
-    regular = without_bulk_orders(daily_series(units, days), last_cutoff)
-    series = checkpoint(regular.join(histories, list(PAIR), "left"))
+    days = all_days(units)
+    *training_cutoffs, last_cutoff = all_cutoffs(units, LOOKBACK_DAYS)
+    histories = never_broadcast(price_histories(prices, calendar))
+    regular = without_bulk_orders(daily_series(units), last_cutoff, bulk_factor)
+    regular = regular.withColumn("launch", arrays.first_selling_day("units"))
+    # Spark would merge these tasks for their few bytes, though each row becomes a thousand
+    # examples.
+    priced = regular.join(histories, list(PAIR), "left")
+    series = checkpoint(priced.repartition(shuffle_partitions(units.sparkSession), F.hash(*PAIR)))
 
     held_out = _examples(series, _periods(calendar, days, [last_cutoff]))
     if series.isEmpty():
@@ -156,7 +164,7 @@ def _state_at_cutoff(periods: DataFrame) -> DataFrame:
     usual_prices = F.array_compact(F.slice("prices", F.col("usual_from") + 1, USUAL_WEEKS))
     measured = periods.withColumns(
         {
-            "age": cutoff - arrays.first_selling_day(F.slice("units", 1, cutoff)),
+            "age": F.when(F.col("launch") <= cutoff, cutoff - F.col("launch")),
             "by_weekday": F.transform(F.lit(list(range(DAYS_PER_WEEK))), weekday_mean),
         }
     )
@@ -180,13 +188,13 @@ def _state_at_cutoff(periods: DataFrame) -> DataFrame:
 
 
 def _season() -> Column:
-    """The log of how sales moved at this time last year, within a half and twice.
+    """The log of how sales moved at this time last year, damped where it is large.
 
     Half a unit a day is added to both sides, so that thin series get almost no season.
     """
     coming = arrays.mean(last_known(SEASON_DAYS, days_ago=YEAR - SEASON_DAYS)) + 0.5
     usual = arrays.mean(last_known(USUAL_DAYS, days_ago=YEAR)) + 0.5
-    return F.ln(F.greatest(F.lit(0.5), F.least(F.lit(2.0), coming / usual)))
+    return F.tanh(F.ln(coming / usual))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

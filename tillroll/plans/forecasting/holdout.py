@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
 from tillroll.functions.literals import constant
+from tillroll.operators.reshape import last_days
 from tillroll.sources.calendar import DAYS_PER_WEEK
 from tillroll.sources.files import Folder
 
@@ -22,16 +23,16 @@ HORIZON = 28
 YEAR = 52 * DAYS_PER_WEEK
 SCORES_FILE = "held_out_scores.json"
 
-# A bulk order is more than four times the size that nine in ten of a series' sales stay within.
+# By default, a bulk order is over four times the size that nine in ten of a series' sales keep to.
 BULK_FACTOR = 4
 LARGE_SALE_QUANTILE = 0.9
 
 
-def without_bulk_orders(series: DataFrame, n_known: int) -> DataFrame:
+def without_bulk_orders(series: DataFrame, n_known: int, bulk_factor: int | None) -> DataFrame:
     """Cap the ``units`` at the limit of a bulk order, and keep the true ones as ``sold``.
 
-    One such day, or one typing error, would otherwise lift a forecast for months. The limit is set
-    from the first ``n_known`` days alone.
+    One such day, or one typing error, would otherwise lift a forecast for months. The limit is
+    ``bulk_factor`` times a large sale of the first ``n_known`` days. With None there is no limit.
     """
     sizes = F.sort_array(arrays.sale_sizes(F.slice("units", 1, n_known)))
     large_sale = F.get("sizes", (LARGE_SALE_QUANTILE * (F.size("sizes") - 1)).cast("int"))
@@ -39,12 +40,18 @@ def without_bulk_orders(series: DataFrame, n_known: int) -> DataFrame:
     regular = F.when(F.array_max("units") > F.col("limit"), capped).otherwise(F.col("units"))
     return (
         series.withColumn("sizes", sizes)
-        .withColumn("limit", BULK_FACTOR * large_sale)
+        .withColumn("limit", F.lit(bulk_factor) * large_sale)
         .withColumns({"sold": F.col("units"), "units": regular})
         .drop("sizes", "limit")
     )
 
 
+def all_cutoffs(units: DataFrame, lookback_days: int) -> range:
+    """Every cut-off that the table allows, a horizon apart. The last holds one horizon out."""
+    last_day = last_days(units, lookback_days + 2 * HORIZON)[-1]
+    return range(last_day - HORIZON, lookback_days - 1, -HORIZON)[::-1]
+
+
 def at_cutoffs(series: DataFrame, cutoffs: Iterable[int]) -> DataFrame:
     """Each series once for every ``cutoff``."""
     return series.withColumn("cutoff", F.explode(constant(list(cutoffs), "int")))

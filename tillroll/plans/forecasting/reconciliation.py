@@ -1,80 +1,155 @@
 """Forecasts at all twelve levels of the hierarchies, adjusted so that the levels add up.
 
 High levels see the season clearly and low levels see who sells what. Each level's own forecasts are
-shared out over the single series, and the twelve versions are averaged. This is the combination of
-level-conditional coherent forecasts of Hollyman, Petropoulos and Tipping (2021). It needs no matrix
-over all series, and never gives a negative forecast.
+shared out over the single series, which gives twelve coherent versions (Hollyman, Petropoulos and
+Tipping, 2021). They are combined with the weights that would have done best at all earlier
+cut-offs. That needs no matrix over all series, and never gives a negative forecast.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations_with_replacement, product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
+from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
-from tillroll.operators.hierarchy import NODE, PARENT_IDS, at_every_level
-from tillroll.operators.joins import join_groups
-from tillroll.operators.reshape import last_days
+from tillroll.operators.hierarchy import (
+    GEO_LEVELS,
+    NODE,
+    PARENT_IDS,
+    PRODUCT_LEVELS,
+    at_every_level,
+)
+from tillroll.operators.joins import join_groups, splittable
+from tillroll.operators.reshape import all_days, last_days
 from tillroll.operators.series import sum_by_day
-from tillroll.plans.forecasting.holdout import YEAR
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
-LEVEL_WEEKS = 8
-# Weekly units added to both sides of last year's ratio, so that thin groups get almost no season.
+YEAR_WEEKS = 52
+# A series' level is the average of its means over these numbers of weeks.
+LEVEL_WEEKS = (4, 13)
+MIN_WEEKS = YEAR_WEEKS + min(LEVEL_WEEKS)
+# Weekly units added to both sides of the season's ratio, so that thin groups get almost no season.
 SEASON_SMOOTHING_UNITS = 500
-BASE_FORECAST = f"""recent_level * (a_year_ago + {SEASON_SMOOTHING_UNITS})
-    / (level_a_year_ago + {SEASON_SMOOTHING_UNITS})"""
+# How strongly the weights are drawn towards equal ones, in units of weighted squared error.
+WEIGHT_PENALTY = 100.0
+
+LEAF = (*PAIR, *PARENT_IDS)
+CASE = ("cutoff", "weeks_ahead")
+VERSIONS = [f"{geo}_{goods}" for geo, goods in product(GEO_LEVELS, PRODUCT_LEVELS)]
 
 
 def coherent_forecasts(units: DataFrame, calendar: SalesCalendar, n_weeks: int = 4) -> DataFrame:
     """Units for each group of each level in the ``n_weeks`` after the table's last day.
 
-    ``base_forecast`` is the group's own: its mean of the last eight weeks, moved as it moved a year
-    ago. ``reconciled_forecast`` adds up across all levels. Groups that sold nothing in those eight
-    weeks are forecast 0.
+    ``base_forecast`` is the group's own: its recent level, moved as it moved at this time in all
+    earlier years. ``reconciled_forecast`` adds up across all levels. Groups that sold nothing in
+    the last 13 weeks are forecast 0.
     """
-    days = last_days(units, YEAR + LEVEL_WEEKS * DAYS_PER_WEEK)
-    leaf = [*PAIR, *PARENT_IDS]
-    node_week = [*NODE, "weeks_ahead"]
-    inputs = {
-        "recent_level": arrays.mean(F.slice("units", -LEVEL_WEEKS, LEVEL_WEEKS)),
-        "level_a_year_ago": arrays.mean(F.slice("units", 1, LEVEL_WEEKS)),
-        "a_year_ago": F.element_at("units", LEVEL_WEEKS + F.col("weeks_ahead")),
-    }
-    leaves = checkpoint(
-        sum_by_day(units, days, leaf, step=DAYS_PER_WEEK)
-        .withColumn("weeks_ahead", F.expr(f"explode(sequence(1, {n_weeks}))"))
-        .withColumns(inputs)
-        .drop("units")
-        .withColumn("leaf_forecast", F.expr(BASE_FORECAST))
-    )
-    nodes = checkpoint(
-        at_every_level(leaves)
-        .groupBy(*node_week)
-        .agg(*[F.sum(name).alias(name) for name in (*inputs, "leaf_forecast")])
-        .withColumn("base_forecast", F.expr(BASE_FORECAST))
-        .withColumn("ratio", F.try_divide("base_forecast", "leaf_forecast"))
-        .select(*node_week, "base_forecast", "ratio")
-    )
-    combined = (
-        join_groups(at_every_level(leaves.where("leaf_forecast > 0")), nodes, node_week)
-        .groupBy(*leaf, "weeks_ahead")
-        .agg(F.expr("avg(leaf_forecast * ratio)").alias("forecast"))
+    if not 0 < n_weeks < YEAR_WEEKS:
+        raise ValueError(f"The forecast must be for 1 to {YEAR_WEEKS - 1} weeks")
+    n_known = max(len(all_days(units)) // DAYS_PER_WEEK, MIN_WEEKS)
+    days = last_days(units, n_known * DAYS_PER_WEEK)
+    weekly = sum_by_day(units, days, LEAF, step=DAYS_PER_WEEK)
+    leaves = checkpoint(_at_each_case(weekly, n_known, n_weeks))
+    weights = _best_weights(_versions(leaves.where(F.col("cutoff") < n_known)))
+
+    coming = leaves.where(F.col("cutoff") == n_known)
+    forecast = sum(weight * F.col(version) for version, weight in zip(VERSIONS, weights))
+    combined = at_every_level(_versions(coming)).groupBy(*NODE, *CASE).agg(
+        F.sum(forecast).alias("total")
     )
-    reconciled = at_every_level(combined).groupBy(*node_week).agg(F.sum("forecast").alias("total"))
     return (
-        join_groups(nodes, reconciled, node_week, "left")
+        join_groups(_seasons(coming), combined, [*NODE, *CASE], "left")
         .withColumn("first_day", days.stop + DAYS_PER_WEEK * (F.col("weeks_ahead") - 1))
         .select(
-            *node_week,
+            *NODE,
+            "weeks_ahead",
             calendar.date_of("first_day").alias("week_start"),
-            "base_forecast",
+            F.expr("group_level * season").alias("base_forecast"),
             F.coalesce("total", F.lit(0.0)).alias("reconciled_forecast"),
         )
     )
 
 
+def _at_each_case(weekly: DataFrame, n_known: int, n_weeks: int) -> DataFrame:
+    """Each series for every coming week, and for one of the weeks after each earlier cut-off."""
+    earlier = enumerate(range(n_known - n_weeks, MIN_WEEKS - 1, -n_weeks))
+    cases = [(cutoff, 1 + turn % n_weeks) for turn, cutoff in earlier]
+    cases += [(n_known, ahead) for ahead in range(1, n_weeks + 1)]
+    listed = constant(
+        [dict(zip(CASE, case)) for case in cases], "struct<cutoff int, weeks_ahead int>"
+    )
+    cutoff, ahead = map(F.col, CASE)
+
+    def mean_until(week: Column, length: int) -> Column:
+        length = F.least(week, F.lit(length))
+        return arrays.span_total("units", week - length + 1, length) / length
+
+    def level_at(week: Column) -> Column:
+        return sum(mean_until(week, length) for length in LEVEL_WEEKS) / len(LEVEL_WEEKS)
+
+    years_ago = F.sequence(cutoff - YEAR_WEEKS, F.lit(min(LEVEL_WEEKS)), F.lit(-YEAR_WEEKS))
+    followed = F.transform(years_ago, lambda week: mean_until(week + ahead + 1, 3))
+    return weekly.select("*", F.inline(listed)).select(
+        *LEAF,
+        *CASE,
+        level_at(cutoff).alias("level"),
+        arrays.float_total(F.transform(years_ago, level_at)).alias("levels_then"),
+        arrays.float_total(followed).alias("units_then"),
+        F.try_element_at("units", cutoff + ahead).alias("actual"),
+    )
+
+
+def _seasons(leaves: DataFrame) -> DataFrame:
+    """For each group and case, its level and the factor by which that moved in earlier years."""
+    then, before = (F.sum(name) + SEASON_SMOOTHING_UNITS for name in ("units_then", "levels_then"))
+    groups = at_every_level(leaves).groupBy(*NODE, *CASE)
+    return groups.agg(F.sum("level").alias("group_level"), (then / before).alias("season"))
+
+
+def _versions(leaves: DataFrame) -> DataFrame:
+    """Each selling series with its share of the forecast of its group at each of the levels."""
+    members = at_every_level(leaves.where("level > 0"))
+    return (
+        join_groups(members, splittable(_seasons(leaves)), [*NODE, *CASE])
+        .withColumn("version", F.concat_ws("_", "geo_level", "product_level"))
+        .groupBy(*LEAF, *CASE, "level", "actual")
+        .agg(
+            *[
+                F.expr(f"max(level * season) filter (where version = '{v}') as {v}")
+                for v in VERSIONS
+            ]
+        )
+    )
+
+
+def _best_weights(versions: DataFrame) -> list[float]:
+    """Non-negative least squares, by coordinate descent on the sums of products that Spark adds up.
+
+    Noise grows with a series' level, so its squared error is divided by that level.
+    """
+    columns = [*VERSIONS, "actual"]
+    sums = [
+        F.expr(f"sum({a} / (1 + level) * {b})")
+        for a, b in combinations_with_replacement(columns, 2)
+    ]
+    moments = np.zeros((len(columns), len(columns)))
+    moments[np.triu_indices(len(columns))] = [total or 0 for total in versions.agg(*sums).first()]
+    moments += np.triu(moments, 1).T
+
+    weights = np.full(len(VERSIONS), 1 / len(VERSIONS))
+    gram = moments[:-1, :-1] + WEIGHT_PENALTY * np.eye(len(VERSIONS))
+    targets = moments[-1, :-1] + WEIGHT_PENALTY * weights
+    for _, i in product(range(5000), range(len(weights))):
+        weights[i] = max(0, weights[i] + (targets[i] - gram[i] @ weights) / gram[i, i])
+    return weights.tolist()
+
+
 def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next four weeks' units at every level of the store and product hierarchies."""
     tables = RetailTables(spark, data_dir)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillroll.functions import arrays
 from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
-from tillroll.operators.reshape import last_days
 from tillroll.operators.series import daily_series
 from tillroll.plans.forecasting.holdout import (
+    BULK_FACTOR,
     HORIZON,
     actuals,
+    all_cutoffs,
     at_cutoffs,
     last_known,
     report_scores,
@@ -26,13 +27,14 @@ LOOKBACK_DAYS = 6 * HORIZON
 DRIFT = 0.2
 # Series are banded by expected units: under 4, under 16, under 64, under 256, and more.
 N_VOLUME_BANDS = 5
-MIN_CASES_PER_BAND = 100
+# A factor is drawn towards a broader one, which counts as much as this many cases.
+PRIOR_CASES = 100
 
 
 def plan_stock(
-    units: DataFrame, path: str, service_level: float = 0.9, training_periods: int = 13
+    units: DataFrame, path: str, service_level: float = 0.9, bulk_factor: int | None = BULK_FACTOR
 ) -> DataFrame:
-    """Stock levels for the table's last 28 days, learnt from the periods before them.
+    """Stock levels for the table's last 28 days, learnt from all periods before them.
 
     A level is the expected demand plus a safety factor times the series' own spread. Demand is
     skewed, so the factor doesn't come from a normal table. It is the quantile of the standardised
@@ -40,10 +42,10 @@ def plan_stock(
 
     The share of held-out totals that were covered is reported in the folder ``path``, with the
     pinball loss of these levels and of simply stocking the recent units.
+    ``bulk_factor`` is that of ``without_bulk_orders``.
     """
-    days = last_days(units, LOOKBACK_DAYS + (training_periods + 1) * HORIZON)
-    *training_cutoffs, last_cutoff = range(LOOKBACK_DAYS, len(days), HORIZON)
-    series = checkpoint(without_bulk_orders(daily_series(units, days), last_cutoff))
+    *training_cutoffs, last_cutoff = all_cutoffs(units, LOOKBACK_DAYS)
+    series = checkpoint(without_bulk_orders(daily_series(units), last_cutoff, bulk_factor))
     factors = _safety_factors(_outlooks(series, training_cutoffs), service_level)
     margin = constant(factors, "double")[F.col("band")] * F.col("spread")
     level = F.greatest(F.col("expected") + margin, F.lit(0.0)).alias("stock_level")
@@ -86,16 +88,17 @@ def _outlooks(series: DataFrame, cutoffs: list[int]) -> DataFrame:
 
 
 def _safety_factors(training: DataFrame, service_level: float) -> list[float]:
-    """A factor for each volume band. Bands with few cases take that of all cases together."""
+    """A factor for each volume band, shrunk to that of all cases, and that to the normal one."""
     error = F.expr("(actual_units - expected) / spread")
     bands = training.rollup("band").agg(F.count("*"), F.percentile_approx(error, service_level))
-    learnt = {
-        band: factor
-        for band, n_cases, factor in bands.collect()
-        if band is None or n_cases >= MIN_CASES_PER_BAND
-    }
-    pooled = learnt.get(None, NormalDist().inv_cdf(service_level))
-    return [learnt.get(band, pooled) for band in range(N_VOLUME_BANDS)]
+    learnt = {band: (n_cases, factor) for band, n_cases, factor in bands.collect()}
+
+    def shrunk(band: int | None, prior: float) -> float:
+        n_cases, factor = learnt.get(band, (0, prior))
+        return (n_cases * factor + PRIOR_CASES * prior) / (n_cases + PRIOR_CASES)
+
+    pooled = shrunk(None, NormalDist().inv_cdf(service_level))
+    return [shrunk(band, pooled) for band in range(N_VOLUME_BANDS)]
 
 
 def stock_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
