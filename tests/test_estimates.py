@@ -1,10 +1,13 @@
 """Sketches and samples against the exact figures."""
 
 import math
+import re
 import random
 from collections import Counter
 
-from tests.support import PRICES, assert_rows, query, rows_of, runs, week_of
+import pyarrow.parquet as pq
+
+from tests.support import PRICES, assert_rows, query, realistic, rows_of, runs, week_of, wide_table
 from tillroll.plans.estimates.best_sellers import summarise_items
 from tillroll.plans.estimates.distinct_items import item_counts, monthly_item_sketches
 from tillroll.plans.estimates.sampled_revenue import estimated_revenue
@@ -88,13 +91,29 @@ def test_sampled_revenue_lies_within_its_sampling_error(result, data_dir):
         assert abs(estimate - true[2]) <= 18 * math.sqrt(true[3])
 
 
-def test_copies_are_drawn_on_their_own_and_row_order_does_not_matter(wide, frame, calendar):
+def test_copies_are_drawn_on_their_own_however_the_table_is_split(spark, frame, calendar, tmp_path):
     rows = [("N", "TEA", [1, 0])] * 3000 + [("N", "TEA", [0, 1])] * 1000
-    prices = frame(PRICES, [("N", "TEA", week_of(1), 2.0)])
+    pq.write_table(wide_table(rows), tmp_path / "units.parquet", row_group_size=500)
+
+    def estimate(split_bytes: str, seed: int = 0):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        prices = frame(PRICES, [("N", "TEA", week_of(1), 2.0)], session)
+        return estimated_revenue(
+            session.read.parquet(str(tmp_path)), calendar, prices, seed=seed
+        ).first()
 
-    (estimate,) = estimated_revenue(wide(rows), calendar, prices).collect()
+    whole = estimate("1g")
+    assert whole.n_sales == 4000
+    assert 300 < whole.n_sampled < 500
+    assert whole.estimated_revenue == 10 * 2.0 * whole.n_sampled
+    assert estimate("500") == whole != estimate("1g", seed=1)
 
-    assert estimate.n_sales == 4000
-    assert 300 < estimate.n_sampled < 500
-    assert estimate.estimated_revenue == 10 * 2.0 * estimate.n_sampled
-    assert_rows(estimated_revenue(wide(rows[::-1]).repartition(3), calendar, prices), [estimate])
+
+@realistic
+@runs("sampled_store_revenue")
+def test_sales_are_drawn_in_one_scan_before_any_shuffle(outcome):
+    assert len(
+        re.findall(r"FileScan parquet \[[^]]*\bd_1#", outcome.plan.split("Initial Plan")[0])
+    ) == 1
+    assert not re.search(r"(Exchange|Aggregate).*cells", outcome.plan)

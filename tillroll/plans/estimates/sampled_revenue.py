@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import to_amount
+from tillroll.functions.literals import one_of
+from tillroll.functions.money import to_amount, to_cents
 from tillroll.keys import PAIR
 from tillroll.operators import blocks
-from tillroll.operators.numbering import numbered_copies
-from tillroll.operators.reshape import all_days, day_strips
-from tillroll.operators.revenue import earnings
+from tillroll.operators.reshape import ROW_PLACE, all_days, placed_strips
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
 
@@ -24,32 +23,34 @@ def estimated_revenue(
 ) -> DataFrame:
     """Each store's exact number of sales, the number sampled, and their value over ``fraction``.
 
-    Every sale is drawn on its own by a hash of the seed and of its row's content, so the sample is
-    the same under any row order, partitioning or task retry. Equal rows are numbered first, to give
-    each copy its own draws.
+    Every sale is drawn on its own in the scan, by a hash of the seed, its row's place in the stored
+    table and its day. The sample of a table is therefore the same under any partitioning or task
+    retry, and equal rows get draws of their own. Only the drawn sales are shuffled.
     """
     days = all_days(units)
-    strips = day_strips(units, days)
-    distinct_strips = strips.groupBy(strips.columns).agg(F.count("*").alias("n_copies"))
-    content = F.to_json(F.struct(strips.columns))
-    drawn = F.pmod(F.xxhash64("strip_hash", "position"), DRAW_RANGE) < fraction * DRAW_RANGE
-    week = calendar.labels("week", days)[F.expr("offset + position")]
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *ROW_PLACE, "day"), DRAW_RANGE) < fraction * DRAW_RANGE
+    week = calendar.labels("week", days)[F.col("day")]
     # Sales that aren't drawn lose their item and week, and so shrink to one row per store.
     sample = (
-        numbered_copies(distinct_strips, "n_copies", "copy_no")
-        .withColumn("strip_hash", F.xxhash64(F.lit(seed), "copy_no", content))
+        placed_strips(units, days)
         .selectExpr("*", "posexplode_outer(cells) as (position, unit_sales)")
         .where("unit_sales > 0")
+        .withColumn("day", F.expr("offset + position"))
         .withColumns({"item_id": F.when(drawn, F.col("item_id")), "week": F.when(drawn, week)})
+        .groupBy(*PAIR, "week")
+        .agg(F.sum("unit_sales").alias("units"), F.count("*").alias("n_sales"))
     )
-    sold = blocks.pack(sample, PAIR, "week", units="sum(unit_sales)", n_sales="count(*)")
+    usable = prices.where(one_of("week", {calendar.day(day_no).week for day_no in days}))
+    in_cents = usable.withColumn("cents", to_cents("sell_price"))
+    listed = blocks.pack(in_cents, PAIR, "week", cents="sum(cents)")
+    value = F.expr("coalesce(sum(units * cents[slot]), 0)")
     return (
-        earnings(sold, prices)
+        blocks.join(blocks.with_slot(sample, "week"), listed)
         .groupBy("store_id")
         .agg(
             F.sum("n_sales").alias("n_sales"),
             F.expr("sum(if(week is null, 0, n_sales))").alias("n_sampled"),
-            to_amount(F.expr("coalesce(sum(cents), 0)") / fraction).alias("estimated_revenue"),
+            to_amount(value / fraction).alias("estimated_revenue"),
         )
     )
 
