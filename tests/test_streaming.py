@@ -111,10 +111,40 @@ def test_a_store_whose_only_sale_is_withdrawn_leaves_the_ranking(spark, frame, c
     assert_rows(job.read(), [("S", 10.0, 1)])
 
 
-def test_a_late_edit_between_two_others_withdraws_their_alert(spark, frame, tmp_path):
-    def edit(day: int, price: float) -> tuple:
-        return day, "N", "TEA", None, price, "set", datetime(2024, 5, day, tzinfo=UTC), None
+def edit(day: int, price: float, item: str = "TEA") -> tuple:
+    change_id = day if item == "TEA" else -day
+    return change_id, "N", item, None, price, "set", datetime(2024, 5, day, tzinfo=UTC), None
+
+
+def test_a_batch_in_order_neither_reads_nor_rewrites_the_history(spark, frame, tmp_path):
+    job = PriceJumpAlerts(spark, str(tmp_path))
+    job.apply(frame(PRICE_CHANGES_SCHEMA, [edit(1, 1.0), edit(2, 1.0, "JAM"), edit(3, 5.0, "JAM")]))
+    history = {
+        path: path.read_bytes()
+        for name in ("links", "alerts")
+        for path in (tmp_path / name).rglob("*.parquet")
+    }
+    for path in history:
+        path.write_text("Damaged on purpose, so that reading it fails.")
+
+    job.apply(frame(PRICE_CHANGES_SCHEMA, [edit(20, 2.0)]))
+
+    new_alerts = set((tmp_path / "alerts").rglob("*.parquet")) - history.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in new_alerts) == 1
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert_rows(job.read(), [(-3, "N", "JAM", 5.0, -2, 1.0), (20, "N", "TEA", 2.0, 1, 1.0)])
 
+
+def test_edits_that_come_one_by_one_in_any_order_find_their_neighbours(spark, frame, tmp_path):
+    job = PriceJumpAlerts(spark, str(tmp_path))
+    job.compact_every = 2
+    for day, price in [(5, 4.0), (20, 1.0), (25, 1.0), (1, 1.0), (12, 1.5), (9, 3.0), (20, 1.0)]:
+        job.apply(frame(PRICE_CHANGES_SCHEMA, [edit(day, price)]))
+    assert_rows(job.read().select("change_id", "previous_change_id"), [(5, 1), (12, 9)])
+
+
+def test_a_late_edit_between_two_others_withdraws_their_alert(spark, frame, tmp_path):
     job = PriceJumpAlerts(spark, str(tmp_path))
     job.apply(frame(PRICE_CHANGES_SCHEMA, [edit(1, 1.0), edit(3, 2.0)]))
     assert_rows(job.read(), [(3, "N", "TEA", 2.0, 1, 1.0)])

@@ -5,59 +5,92 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.instants import MICROS_PER_HOUR, period_number
+from tillroll.functions.instants import MICROS_PER_HOUR, period_number, utc_day
 from tillroll.keys import KNOWN_PAIR, PAIR, PRICE_KEY
 from tillroll.operators.as_of import with_previous
+from tillroll.operators.joins import splittable
 from tillroll.operators.price_edits import valid_changes
 from tillroll.operators.unit_reports import valid_reports
 from tillroll.session import persisted, run_together
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.sliced_table import Groups, SlicedTable
+from tillroll.sources.sliced_table import SlicedTable
 from tillroll.sources.tables import RetailTables
 from tillroll.streaming.feeds import PRICE_CHANGES, UNIT_REPORTS, replay
 
-
-def price_jumps(entries: DataFrame, factor: float = 2.0) -> DataFrame:
-    """The entered prices that are ``factor`` times above or below the pair's previous entry."""
-    timeline = entries.withColumn("entry", F.struct("changed_at", "change_id", "sell_price"))
-    price, previous_price = F.col("sell_price"), F.col("previous_price")
-    return (
-        with_previous(timeline, PAIR, ["changed_at", "change_id"], "entry")
-        .selectExpr(
-            *entries.columns,
-            "previous.change_id as previous_change_id",
-            "previous.sell_price as previous_price",
-        )
-        .where((price >= factor * previous_price) | (factor * price <= previous_price))
-    )
+# An entered price. Entries sort in the order in which they were made.
+ENTRY = "struct<changed_at timestamp, change_id bigint, sell_price double>"
 
 
 class PriceJumpAlerts:
-    """The current ``price_jumps``. A late edit takes its place, and can add or withdraw alerts.
+    """The entered prices that are ``factor`` times above or below the pair's previous entry.
 
-    An edit's predecessor can be of any age, so both tables are sliced by a hash of the pair rather
-    than by time, and only the pairs in a batch are ordered again.
+    Each entry is recorded with a link to its predecessor, in the slice of its day. A late edit can
+    only move a link to a later predecessor, so links and alerts are just appended, and of an
+    entry's rows the one with the latest predecessor holds. A row that is no jump withdraws an
+    alert.
+
+    A batch reads the slices from its earliest day on, and each pair's last entry. An older
+    predecessor is either that last entry or named by a link in those slices.
     """
 
     feeds = (PRICE_CHANGES,)
-    n_buckets = 256
+    compact_every = 16
 
-    def __init__(self, spark: SparkSession, path: str):
-        entry = """change_id bigint, store_id string, item_id string, sell_price double,
-            changed_at timestamp, bucket int"""
-        alert = f"{entry}, previous_change_id bigint, previous_price double"
-        self._entries = SlicedTable(spark, f"{path}/entries", entry, slice_by="bucket")
-        self._alerts = SlicedTable(spark, f"{path}/alerts", alert, slice_by="bucket")
+    def __init__(self, spark: SparkSession, path: str, factor: float = 2.0):
+        entry = f"store_id string, item_id string, entry {ENTRY}"
+        link = f"{entry}, previous {ENTRY}, day int, link_id array<bigint>"
+        self._last = SlicedTable(spark, f"{path}/last-entries", entry)
+        self._links = SlicedTable(spark, f"{path}/links", link, slice_by="day")
+        self._alerts = SlicedTable(spark, f"{path}/alerts", link, slice_by="day")
+        price, previous_price = F.col("entry.sell_price"), F.col("previous.sell_price")
+        self._is_jump = (price >= factor * previous_price) | (factor * price <= previous_price)
 
     def apply(self, changes: DataFrame) -> None:
         priced = changes.where(f"{KNOWN_PAIR} and change_kind = 'set' and sell_price > 0")
-        entered = priced.withColumn("bucket", F.pmod(F.hash(*PAIR), self.n_buckets))
-        pairs = Groups(self._entries.add_new(entered, "change_id"), entered.select(*PAIR))
-        self._alerts.replace_groups(price_jumps(self._entries.read_groups(pairs)), pairs)
+        (first_day,) = priced.agg(F.min(utc_day("changed_at"))).first()
+        if first_day is None:
+            return
+        entered = priced.selectExpr(*PAIR, "(changed_at, change_id, sell_price) as entry")
+        links = self._links_since(first_day, entered)
+        raised = self._alerts.read(self._alerts.slices_from(first_day)).select("entry")
+        revised = links.join(raised, "entry", "left_semi")
+        self._alerts.add_new(links.where(self._is_jump).unionByName(revised), "link_id")
+        self._links.add_new(links, "link_id")
+        # This comes last: once it is compacted, only the links still know the earlier entries.
+        if self._last.version % self.compact_every:
+            self._last.add_new(_last_entries(entered), "entry")
+        else:
+            self._last.replace(_last_entries(entered.union(self._last.read())))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("changed_at", "bucket")
+        current = self._alerts.read().groupBy(*PAIR, "entry").agg(
+            F.max("previous").alias("previous")
+        )
+        return current.where(self._is_jump).selectExpr(
+            "entry.change_id",
+            *PAIR,
+            "entry.sell_price",
+            "previous.change_id as previous_change_id",
+            "previous.sell_price as previous_price",
+        )
+
+    def _links_since(self, first_day: int, entered: DataFrame) -> DataFrame:
+        """The true links of all entries from that day on, for the pairs that were ``entered``."""
+        recent = self._links.read(self._links.slices_from(first_day))
+        linked = recent.selectExpr(*PAIR, "explode(array_compact(array(entry, previous))) as entry")
+        pairs = splittable(entered.select(*PAIR).distinct())
+        known = linked.union(self._last.read()).join(pairs, list(PAIR), "left_semi")
+        return (
+            with_previous(known.union(entered).distinct(), PAIR, ["entry"], "entry")
+            .withColumn("day", utc_day("entry.changed_at"))
+            .withColumn("link_id", F.array("entry.change_id", "previous.change_id"))
+            .where(F.col("day") >= first_day)
+        )
+
+
+def _last_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*PAIR).agg(F.max("entry").alias("entry"))
 
 
 def edits_after_sending(sales: DataFrame, edits: DataFrame, within_hours: int = 168) -> DataFrame:
