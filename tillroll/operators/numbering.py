@@ -1,9 +1,14 @@
 """Numbering rows and copies without funnelling them through one task."""
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.literals import constant
 from tillroll.session import shuffle_partitions
+from tillroll.sources.scratch import checkpoint
 
 COPIES_PER_TASK = 64
 NUMBERING_BUCKETS = 1024
@@ -29,3 +34,12 @@ def with_row_key(frame: DataFrame, unique_column: str, key: str) -> DataFrame:
     bucket = F.pmod(F.hash(unique_column), NUMBERING_BUCKETS)
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(unique_column))
     return frame.withColumn(key, place * NUMBERING_BUCKETS + bucket)
+
+
+def in_order(frame: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Add a ``number`` that runs from 0 along ``order``. Only one count per task is collected."""
+    ranged = checkpoint(frame.repartitionByRange(*order).withColumn("task", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("task").count().collect())
+    before = [0, *accumulate(sizes.get(task, 0) for task in range(max(sizes, default=0)))]
+    place = F.row_number().over(Window.partitionBy("task").orderBy(*order)) - 1
+    return ranged.withColumn(number, constant(before, "bigint")[F.col("task")] + place).drop("task")

@@ -1,8 +1,11 @@
-"""Exact comparison of all stores with each other, as a tiled matrix product.
+"""Exact comparison of stores with each other, as a tiled matrix product.
 
 Joining stores on the items they share would emit every pair of stores once per item. Instead the
-stores are put into panels, and each pair of panels is a tile whose totals are summed as one small
+stores are put into panels, and a pair of panels is a tile whose totals are summed as one small
 matrix. Only the few pairs that a tile picks ever become rows, and no task holds more than a tile.
+
+Like stores are seated together, so the tiles of neighbouring panels hold most pairs of interest. A
+job compares those first, and then only the distant tiles that it can't rule out by what it found.
 """
 
 import math
@@ -10,11 +13,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.matrices import Entries, as_entries
-from tillroll.operators.joins import never_broadcast
+from tillroll.operators.joins import join_skewed, never_broadcast
+from tillroll.operators.numbering import in_order
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import checkpoint
 
@@ -27,39 +31,78 @@ Pick = Callable[[np.ndarray], np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
 
-def compare_stores(
-    entries: DataFrame,
-    stores: DataFrame,
-    feature: Sequence[str],
-    measure: Measure,
-    pick: Pick,
-    panel_stores: int = PANEL_STORES,
-) -> DataFrame:
-    """``store_id, other_store_id, total`` for the picked pairs, in one or both directions.
+class Panels:
+    """Stores in panels of ``panel_stores``, in the order of their ``likeness``.
 
-    ``entries`` has one row per ``store_id`` and ``feature``, with equally long arrays ``values``;
-    ``stores`` lists those stores. ``measure`` turns two panels' entries for some features into
-    one or more store-by-store matrices, which are summed over all features. ``pick`` gets the
-    stack of a tile's finished matrices and marks the pairs to keep. ``total`` is a pair's figure
-    in the first matrix.
+    ``entries`` has one row per ``store_id`` and ``feature``, with equally long arrays ``values``.
+    ``likeness`` is an aggregate over a store's entries that tends to sort like stores together. It
+    decides how much work is saved, and never the result.
     """
-    seats, n_panels, width = _seat_stores(stores, panel_stores)
-    panels = (
-        entries.join(seats, "store_id")
-        .groupBy(*feature, "panel")
-        .agg(F.expr("collect_list(struct(slot, values))").alias("entries"))
-    )
-    n_shards = math.ceil(shuffle_partitions(entries.sparkSession) / math.comb(n_panels + 1, 2))
-    names = seats.select((F.col("panel") * width + F.col("slot")).alias("seat"), "store_id")
-    tiles = _panel_pairs(panels, feature, n_panels).select(
-        *TILE, "left", "right", F.pmod(F.xxhash64(*feature), n_shards).alias("shard")
-    )
-    return (
-        _picked_seats(tiles, n_shards, width, measure, pick)
-        .join(names, "seat")
-        .join(names.toDF("other_seat", "other_store_id"), "other_seat")
-        .select("store_id", "other_store_id", "total")
+
+    def __init__(
+        self, entries: DataFrame, feature: Sequence[str], likeness: Column, panel_stores: int
+    ):
+        stores = entries.groupBy("store_id").agg(likeness.alias("likeness"))
+        seats = checkpoint(in_order(stores, ["likeness", "store_id"], "seat").drop("likeness"))
+        n_stores = seats.count()
+        self._feature = list(feature)
+        self._width = max(min(n_stores, panel_stores), 1)
+        self.n_panels = math.ceil(n_stores / self._width)
+        self.seats = seats.withColumn("panel", F.expr(f"seat div {self._width}"))
+        self.entries = checkpoint(
+            join_skewed(entries, self.seats, ["store_id"])
+            .groupBy(*feature, "panel")
+            .agg(F.expr(f"collect_list((seat % {self._width} as slot, values)) as entries"))
+        )
+
+    def near_tiles(self) -> DataFrame:
+        """Each panel with itself and with the next."""
+        panels = self.seats.sparkSession.range(self.n_panels).toDF("left_panel")
+        tiles = panels.selectExpr("*", "explode(array(left_panel, left_panel + 1)) as right_panel")
+        return tiles.where(F.col("right_panel") < self.n_panels)
+
+    def has_distant_tiles(self) -> bool:
+        return self.n_panels > 2
+
+    def compare(self, tiles: DataFrame, measure: Measure, pick: Pick) -> DataFrame:
+        """``store_id, other_store_id, total`` of the picked pairs, in one or both directions.
+
+        ``measure`` turns two panels' entries for some features into one or more store-by-store
+        matrices, which are summed over all features. ``pick`` gets the stack of a tile's finished
+        matrices and marks the pairs to keep. ``total`` is a pair's figure in the first matrix.
+        """
+        tiles = checkpoint(tiles.select(*TILE))
+        n_shards = math.ceil(shuffle_partitions(tiles.sparkSession) / max(tiles.count(), 1))
+        left, right = (
+            self.entries.withColumnsRenamed({"panel": f"{side}_panel", "entries": side})
+            for side in ("left", "right")
+        )
+        # The panel is part of the key, so the tiles of an item that all stores have are spread out.
+        paired = join_skewed(left, tiles, ["left_panel"]).join(
+            never_broadcast(right), [*self._feature, "right_panel"]
+        )
+        shard = F.pmod(F.xxhash64(*self._feature), n_shards).alias("shard")
+        names = self.seats.select("seat", "store_id")
+        return (
+            _picked_seats(
+                paired.select(*TILE, "left", "right", shard), n_shards, self._width, measure, pick
+            )
+            .join(names, "seat")
+            .join(names.toDF("other_seat", "other_store_id"), "other_seat")
+            .select("store_id", "other_store_id", "total")
+        )
+
+
+def distant_tiles(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each two rows that agree ``on`` some columns and whose ``panel`` is neither equal nor next.
+
+    They are the structs ``left`` and ``right``, beside the ``TILE`` columns.
+    """
+    left, right = (
+        rows.select(*on, F.col("panel").alias(f"{side}_panel"), F.struct("*").alias(side))
+        for side in ("left", "right")
     )
+    return left.join(never_broadcast(right), list(on)).where("left_panel + 1 < right_panel")
 
 
 def _picked_seats(
@@ -98,25 +141,3 @@ def _picked_seats(
         return shards.applyInArrow(sum_and_pick, schema)
     sums = shards.applyInArrow(sum_features, "left_panel bigint, right_panel bigint, totals binary")
     return sums.groupBy(*TILE).applyInArrow(pick_pairs, schema)
-
-
-def _seat_stores(stores: DataFrame, panel_stores: int) -> tuple[DataFrame, int, int]:
-    """Each store's ``panel`` and ``slot`` in it, the number of panels, and their greatest size."""
-    n_panels = max(1, math.ceil(stores.count() / panel_stores))
-    seats = stores.select("store_id", F.pmod(F.xxhash64("store_id"), n_panels).alias("panel"))
-    slot = F.row_number().over(Window.partitionBy("panel").orderBy("store_id")) - 1
-    seats = checkpoint(seats.withColumn("slot", slot))
-    return seats, n_panels, (seats.agg(F.max("slot")).first()[0] or 0) + 1
-
-
-def _panel_pairs(panels: DataFrame, feature: Sequence[str], n_panels: int) -> DataFrame:
-    """For each feature, the entries of every two panels, or one panel twice, that share it."""
-    left = ["panel as left_panel", "entries as left"]
-    right = ["panel as right_panel", "entries as right"]
-    within = panels.where("size(entries) > 1").selectExpr(*feature, *left, *right)
-    if n_panels == 1:
-        return within
-    across = panels.selectExpr(*feature, *left).join(
-        never_broadcast(panels.selectExpr(*feature, *right)), list(feature)
-    )
-    return within.unionByName(across.where("left_panel < right_panel"))

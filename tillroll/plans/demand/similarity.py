@@ -1,13 +1,14 @@
 """Stores that sell the same mix of items, and items that sell in the same weeks."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
 from tillroll.functions.matrices import among_best, column_products
+from tillroll.operators.joins import join_skewed
 from tillroll.operators.neighbours import nearest_neighbours
-from tillroll.operators.pairwise import PANEL_STORES, compare_stores
+from tillroll.operators.pairwise import PANEL_STORES, TILE, Panels, distant_tiles
 from tillroll.operators.ranking import top_n
 from tillroll.operators.reshape import all_days
 from tillroll.operators.series import selling_spans, sum_by_day
@@ -16,6 +17,9 @@ from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
 SIMILARITY_DECIMALS = 9
+N_PLANES = 32
+# Far more than rounding can move a bound on a cosine.
+SLACK = 1e-5
 
 
 def closest_peers(
@@ -29,25 +33,78 @@ def closest_peers(
     def contenders(cosines: np.ndarray) -> np.ndarray:
         return among_best(cosines[0], n_peers, slack=2 * 10**-SIMILARITY_DECIMALS)
 
+    def ranked(pairs: DataFrame) -> DataFrame:
+        both_ways = "stack(2, store_id, other_store_id, other_store_id, store_id)"
+        peers = (
+            pairs.selectExpr(f"{both_ways} as (store_id, peer_store_id)", "total")
+            .groupBy("store_id", "peer_store_id")
+            .agg(F.round(F.max("total"), SIMILARITY_DECIMALS).alias("similarity"))
+        )
+        return top_n(peers, "similarity", n_peers, "peer_rank", by=["store_id"])
+
+    panels = Panels(_directions(units), ["item_id"], _sides_of_planes(), panel_stores)
+    pairs = checkpoint(panels.compare(panels.near_tiles(), column_products, contenders))
+    if panels.has_distant_tiles():
+        tiles = _tiles_within_reach(panels, ranked(pairs), n_peers)
+        pairs = pairs.union(panels.compare(tiles, column_products, contenders))
+    return ranked(pairs)
+
+
+def _directions(units: DataFrame) -> DataFrame:
+    """``store_id, item_id, values``: each store's units by item, scaled to length 1."""
     totals = checkpoint(selling_spans(units).selectExpr("store_id", "item_id", "double(units)"))
-    stores = checkpoint(totals.groupBy("store_id").agg(F.expr("sqrt(sum(units * units)) as norm")))
-    entries = totals.join(stores, "store_id").withColumn("values", F.expr("array(units / norm)"))
-    pairs = compare_stores(entries, stores, ["item_id"], column_products, contenders, panel_stores)
-    both_ways = "stack(2, store_id, other_store_id, other_store_id, store_id)"
-    peers = (
-        pairs.selectExpr(f"{both_ways} as (store_id, peer_store_id)", "total")
-        .groupBy("store_id", "peer_store_id")
-        .agg(F.round(F.max("total"), SIMILARITY_DECIMALS).alias("similarity"))
+    norms = totals.groupBy("store_id").agg(F.expr("sqrt(sum(units * units)) as norm"))
+    scaled = join_skewed(totals, norms, ["store_id"])
+    return checkpoint(scaled.selectExpr("store_id", "item_id", "array(units / norm) as values"))
+
+
+def _sides_of_planes() -> Column:
+    """A store's sides of some random planes. Stores at a small angle have mostly equal ones."""
+    heights = [F.sum(F.col("values")[0] * F.hash("item_id", F.lit(n))) for n in range(N_PLANES)]
+    return F.array([height > 0 for height in heights])
+
+
+def _tiles_within_reach(panels: Panels, peers: DataFrame, n_peers: int) -> DataFrame:
+    """The distant tiles in which some store could find a peer as close as its last one so far.
+
+    A panel lies within a ``radius`` of its centre. By the triangle inequality, the angle between
+    two stores is at least that between their panels' centres less both radii.
+    """
+    total = arrays.float_total(F.flatten("entries.values"))
+    centres = panels.entries.select("item_id", "panel", "entries", total.alias("centre"))
+    members = (
+        centres.select("panel", "centre", F.inline("entries"))
+        .groupBy("panel", "slot")
+        .agg(F.expr("sum(centre * values[0]) as along"))
+    )
+    spreads = members.groupBy("panel").agg(
+        F.expr("sqrt(sum(along)) as length"),
+        F.expr("acos(least(1, min(along) / sqrt(sum(along)))) as radius"),
+    )
+    last = F.when(F.count("*") >= n_peers, F.min("similarity")).alias("last")
+    bars = (
+        panels.seats.join(peers.groupBy("store_id").agg(last), "store_id", "left")
+        .groupBy("panel")
+        .agg(F.expr("min(ifnull(last, 0)) as bar"))
+    )
+    shapes = checkpoint(spreads.join(bars, "panel").select("panel", F.struct("*").alias("shape")))
+    return (
+        distant_tiles(centres.drop("entries"), ["item_id"])
+        .groupBy(*TILE)
+        .agg(F.expr("sum(left.centre * right.centre) as product"))
+        .join(shapes.toDF("left_panel", "a"), "left_panel")
+        .join(shapes.toDF("right_panel", "b"), "right_panel")
+        .withColumn("angle", F.expr("acos(least(1, product / a.length / b.length))"))
+        .where(f"cos(greatest(0, angle - a.radius - b.radius)) + {SLACK} >= least(a.bar, b.bar)")
     )
-    return top_n(peers, "similarity", n_peers, "peer_rank", by=["store_id"])
 
 
-def correlated_items(units: DataFrame, n_neighbours: int = 5, cell_size: int = 1024) -> DataFrame:
+def correlated_items(units: DataFrame, n_neighbours: int = 5) -> DataFrame:
     """For each item, others whose chain-wide weekly units correlate most with its own.
 
     Curves are centred and scaled to length 1, which makes their dot product the Pearson
-    correlation. Correlations are exact; the choice of neighbours is approximate beyond
-    ``cell_size`` items. Items that sell the same in every week have no correlation.
+    correlation. Correlations are exact; the choice of neighbours is approximate. Items that
+    sell the same in every week have no correlation.
     """
     history = all_days(units)
     days = history[: len(history) - len(history) % DAYS_PER_WEEK]
@@ -55,7 +112,7 @@ def correlated_items(units: DataFrame, n_neighbours: int = 5, cell_size: int = 1
     vectors = curves.where("array_min(units) < array_max(units)").select(
         F.col("item_id").alias("id"), arrays.standardised("units").alias("vector")
     )
-    return nearest_neighbours(vectors, n_neighbours, cell_size=cell_size).selectExpr(
+    return nearest_neighbours(vectors, n_neighbours).selectExpr(
         "id as item_id",
         "neighbour_id",
         "greatest(-1D, least(1D, score)) as correlation",

@@ -8,13 +8,14 @@ from tillroll.functions.matrices import column_agreements, spanning_links
 from tillroll.operators import blocks
 from tillroll.operators.components import component_roots
 from tillroll.operators.joins import splittable
-from tillroll.operators.pairwise import PANEL_STORES, compare_stores
+from tillroll.operators.pairwise import PANEL_STORES, TILE, Panels, distant_tiles
 from tillroll.operators.weekly_prices import weekly_price_blocks
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
 ITEM_WEEK = ("item_id", "week")
+PRICE_BLOCK = ("item_id", "block")
 
 
 def price_spreads(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
@@ -57,24 +58,65 @@ def shared_price_lists(
     Two stores are linked if they both price at least ``min_shared`` item weeks and agree in
     ``min_equal_percent`` of these. A zone holds all stores that a chain of links connects.
     """
+    if min(min_shared, min_equal_percent) < 1:
+        raise ValueError("A link must rest on at least one equal price")
 
     def linked(counts: np.ndarray) -> np.ndarray:
         shared, equal = counts
         return spanning_links((shared >= min_shared) & (100 * equal >= min_equal_percent * shared))
 
-    price_blocks = weekly_price_blocks(prices, calendar)
-    entries = checkpoint(price_blocks.withColumnRenamed("prices", "values"))
-    stores = checkpoint(entries.select("store_id").distinct())
-    feature = ["item_id", "block"]
-    links = compare_stores(entries, stores, feature, column_agreements, linked, panel_stores)
-    roots = component_roots(links.drop("total")).withColumnRenamed("node", "store_id")
-    zones = stores.join(roots, "store_id", "left").select(
-        "store_id", F.coalesce("root", "store_id").alias("zone_id")
+    def zones_of(links: DataFrame) -> DataFrame:
+        roots = component_roots(links).withColumnRenamed("node", "store_id")
+        seated = panels.seats.join(roots, "store_id", "left")
+        return seated.select("panel", "store_id", F.coalesce("root", "store_id").alias("zone_id"))
+
+    entries = checkpoint(
+        weekly_price_blocks(prices, calendar).withColumnRenamed("prices", "values")
     )
+    # Min-hashes: the more blocks of prices two stores share, the likelier each of these is equal.
+    likeness = F.array([F.min(F.xxhash64(F.lit(n), *PRICE_BLOCK, "values")) for n in range(8)])
+    panels = Panels(entries, PRICE_BLOCK, likeness, panel_stores)
+    zones = zones_of(panels.compare(panels.near_tiles(), column_agreements, linked).drop("total"))
+    if panels.has_distant_tiles():
+        tiles = _tiles_that_could_link(panels, zones, min_shared * min_equal_percent / 100)
+        links = panels.compare(tiles, column_agreements, linked).drop("total")
+        zones = zones_of(links.union(zones.drop("panel")))
     sizes = zones.groupBy("zone_id").agg(F.count("*").alias("zone_size"))
     return zones.join(splittable(sizes), "zone_id").select("store_id", "zone_id", "zone_size")
 
 
+def _tiles_that_could_link(panels: Panels, zones: DataFrame, min_equal: float) -> DataFrame:
+    """The distant tiles whose panels have enough prices in common, and aren't one zone already."""
+    offers = panels.entries.select(
+        *PRICE_BLOCK, "panel", F.explode(F.array_distinct("entries.values"))
+    )
+    offers = offers.select(
+        *PRICE_BLOCK, "panel", F.posexplode("col").alias("slot", "price")
+    ).dropna()
+    # Most prices are offered by the same few sets of panels, so each set is paired up only once.
+    circles = (
+        offers.groupBy(*PRICE_BLOCK, "slot", "price")
+        .agg(F.sort_array(F.collect_set("panel")).alias("panels"))
+        .groupBy("panels")
+        .agg(F.count("*").alias("n_prices"))
+        .select(
+            F.xxhash64("panels").alias("circle"), "n_prices", F.explode("panels").alias("panel")
+        )
+    )
+    only_zone = zones.groupBy("panel").agg(
+        F.expr("if(min(zone_id) = max(zone_id), min(zone_id), null)")
+    )
+    return (
+        distant_tiles(checkpoint(circles), ["circle"])
+        .groupBy(*TILE)
+        .agg(F.sum("left.n_prices").alias("n_common"))
+        .where(F.col("n_common") >= min_equal)
+        .join(only_zone.toDF("left_panel", "left_zone"), "left_panel")
+        .join(only_zone.toDF("right_panel", "right_zone"), "right_panel")
+        .where("(left_zone = right_zone) is not true")
+    )
+
+
 def price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each item's price differs between stores, week by week."""
     tables = RetailTables(spark, data_dir)
