@@ -1,14 +1,23 @@
 """Price histories, zones and responses, on cases planted at the edge of their rules."""
 
 import math
+import re
+from datetime import UTC, datetime
 
+import numpy as np
 import pytest
 
-from tests.support import PRICES, assert_rows, runs, week_of
+from tests.support import PRICES, assert_rows, realistic, runs, week_of
 from tillroll.plans.pricing.across_stores import shared_price_lists
 from tillroll.plans.pricing.cannibalisation import cannibalised_shares
-from tillroll.plans.pricing.history import filled_weeks, validity_periods
+from tillroll.plans.pricing.history import (
+    filled_weeks,
+    store_price_levels,
+    validity_periods,
+    value_as_sent,
+)
 from tillroll.plans.pricing.response import elasticities, price_cuts, prices_and_units
+from tillroll.sources.tables import PRICE_CHANGES_SCHEMA, UNIT_REPORTS_SCHEMA
 
 
 def price_rows(store: str, item: str, weekly: list[float | None]) -> list[tuple]:
@@ -33,6 +42,34 @@ def test_periods_and_gaps_run_on_across_the_end_of_a_year(frame, calendar):
     )
 
 
+def test_a_new_item_does_not_move_the_price_index(frame, calendar):
+    lists = {"TEA": [1.0, 4.0, None, 4.0], "JAM": [2.0, 2.0, None, 1.0], "NEW": [None, 50.0]}
+    rows = [row for item, weekly in lists.items() for row in price_rows("N", item, weekly)]
+    assert_rows(
+        store_price_levels(frame(PRICES, rows), calendar).drop("store_id"),
+        [
+            (11901, 0, 1.0, 100.0),
+            (11902, 2, 2.0, 200.0),
+            (11903, 0, 1.0, 200.0),
+            (11904, 0, 1.0, 200.0),
+        ],
+    )
+
+
+def test_an_edit_applies_from_its_own_instant_on(frame, calendar):
+    hours = [datetime(2024, 5, 1, hour, tzinfo=UTC) for hour in range(3)]
+    reports = frame(
+        UNIT_REPORTS_SCHEMA, [(n, "N", "TEA", "d_1", 2, at, at) for n, at in enumerate(hours)]
+    )
+    edits = [
+        (7, "N", "TEA", 11901, 5.0, "set", hours[1], None),
+        (8, "N", "TEA", 11901, None, "remove", hours[2], None),
+    ]
+    prices = frame(PRICES, [("N", "TEA", 11901, 1.0), ("N", "TEA", 11901, 1.5)])
+    valued = value_as_sent(reports, frame(PRICE_CHANGES_SCHEMA, edits), calendar, prices)
+    assert_rows(valued, [(0, None, 1.5, 3.0), (1, 7, 5.0, 10.0), (2, 8, None, None)])
+
+
 def test_a_cut_of_exactly_ten_percent_counts(wide, frame, calendar):
     units = wide([("N", item, sold_weekly([1, 2, 3, 2, 6])) for item in ("AT", "ABOVE")])
     rows = price_rows("N", "AT", [3.3] * 4 + [2.97]) + price_rows("N", "ABOVE", [3.3] * 4 + [2.98])
@@ -75,9 +112,53 @@ def test_a_planted_share_of_cannibalised_sales_is_recovered(wide, frame, calenda
     assert [row.cannibalised_share for row in estimates] == pytest.approx([0.4, 0.4], abs=0.02)
 
 
-@runs("markdown_cannibalisation")
-def test_each_department_with_a_cut_gets_one_finite_estimate(result):
+@pytest.mark.parametrize(("share", "spread"), [(0, 0), (0.4, 0), (0.4, 0.15)])
+def test_noisy_shares_are_recovered_with_honest_errors(wide, frame, calendar, share, spread):
+    draws = np.random.default_rng(8)
+    truths, rows, prices = draws.normal(share, spread, 40), [], []
+    for number, own_share in enumerate(truths):
+        cut = (np.arange(150) + number) % 7 == 0
+        size = draws.choice([5, 20, 80]) * draws.lognormal(0, 0.1, 150)
+        rates = {
+            ("TEA", "FOOD"): 1 + cut, ("JAM", "FOOD"): 3 - own_share * cut, ("SOAP", "HOME"): 9
+        }
+        for (item, dept), rate in rates.items():
+            rows.append((str(number), item, dept, sold_weekly(draws.poisson(size * rate).tolist())))
+            prices += price_rows(str(number), item, (2.0 - cut * (item == "TEA")).tolist())
+    units = wide(rows, ("store_id", "item_id", "dept_id"))
+
+    estimates = cannibalised_shares(units, calendar, frame(PRICES, prices)).toPandas()
+
+    (pooled,) = estimates[estimates.store_id.isna()].itertuples()
+    assert abs(pooled.cannibalised_share - share) < 0.03 + spread / 2
+    stores = estimates.dropna()
+    errors = stores.cannibalised_share - truths[stores.store_id.astype(int)]
+    assert len(stores) == 40 and np.sqrt(np.mean(errors**2)) < 0.04 + spread / 2
+    assert np.mean(errors.abs() < 2 * stores.standard_error) >= 0.85
+    assert stores.standard_error.median() < 0.12
+
+
+@realistic
+@runs("online_cannibalisation")
+def test_web_shop_buyers_are_seen_to_switch(result):
+    rows = result.to_pandas().dropna(subset="cannibalised_share")
+    assert rows.cannibalised_share.between(-0.1, 1).mean() > 0.9
+    assert (rows.cannibalised_share > 3 * rows.standard_error).any()
+
+
+@realistic
+@runs("price_known_at_report", "repaired_store_revenue")
+def test_every_scan_of_prices_is_limited_to_some_weeks(outcome):
+    scans = [line for line in outcome.plan.splitlines() if "sell_prices.parquet" in line]
+    assert scans and all(
+        re.search(r"PushedFilters.*(In|LessThanOrEqual)\(wm_yr_wk", scan) for scan in scans
+    )
+
+
+@runs("markdown_cannibalisation", "online_cannibalisation")
+def test_each_department_with_a_cut_gets_one_finite_estimate(result, dataset):
     rows = result.to_pylist()
+    assert any(row["cannibalised_share"] is not None for row in rows) == (dataset != "empty")
     assert len({(row["store_id"], row["dept_id"]) for row in rows}) == len(rows)
     for row in rows:
         assert row["n_cuts"] > 0

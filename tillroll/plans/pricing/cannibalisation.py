@@ -6,6 +6,10 @@ department's steady-priced items a ``loss``. A busy week raises the one and lowe
 they aren't compared directly. Both are regressed on the ``pull`` of the week's cuts, their depth
 times their usual units, which is fixed before the week begins. The ratio of the two slopes is the
 instrumental-variable estimate of the share.
+
+One store's cuts say little, so its share is drawn towards that of its department in all stores, the
+more the less precise it is. How much stores truly differ is estimated from the data, as in a
+random-effects meta-analysis (DerSimonian and Laird, 1986).
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,60 +17,114 @@ from pyspark.sql import functions as F
 
 from tillroll.keys import PAIR
 from tillroll.operators import blocks
-from tillroll.operators.joins import never_broadcast
+from tillroll.operators.joins import join_skewed, never_broadcast
 from tillroll.plans.pricing.response import PRIOR_WEEKS, compared_weeks, prices_and_units
 from tillroll.sources.calendar import SalesCalendar
+from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
 DEPARTMENT = ("store_id", "dept_id")
 # Units added to both sides of a traffic ratio, which pull it towards 1 where sales are thin.
 TRAFFIC_SMOOTHING_UNITS = 20
 
+# Sums over the weeks of one store and department, which add up over stores.
+MOMENTS = {
+    "n_cuts": "sum(n_cuts)",
+    "extra_units": "sum(extra_units)",
+    "pull_gain": "regr_sxy(gain, pull)",
+    "pull_loss": "regr_sxy(loss, pull)",
+    "gain_noise": "regr_sxx(gain, pull) * var_pop(gain)",
+    "loss_noise": "regr_sxx(gain, pull) * var_pop(loss)",
+    "joint_noise": "regr_sxx(gain, pull) * covar_pop(gain, loss)",
+}
+
 
 def cannibalised_shares(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
+    """``shares_by_department`` for the sales in the stores."""
+    departments = units.groupBy(*PAIR).agg(F.min("dept_id").alias("dept_id")).dropna()
+    traded = prices_and_units(units, calendar, prices)
+    histories = blocks.concatenate(traded, PAIR, len(calendar.weeks))
+    return shares_by_department(histories.join(never_broadcast(departments), list(PAIR)), calendar)
+
+
+def web_shop_histories(online: DataFrame, calendar: SalesCalendar) -> DataFrame:
+    """Arrays of weekly ``prices`` and ``units`` from the web shops' rows.
+
+    Rows with a null, without a positive price or with negative units are taken as unknown weeks.
+    Of several rows for a week, the highest price and the mean units count.
+    """
+    ids = [*PAIR, "dept_id"]
+    known = online.dropna(subset=ids).where("sell_price > 0 and unit_sales >= 0")
+    numbered = known.withColumnRenamed("wm_yr_wk", "week").join(calendar.week_numbers(), "week")
+    packed = blocks.pack(
+        numbered, ids, "week_no", prices="max(sell_price)", units="avg(unit_sales)"
+    )
+    return blocks.concatenate(packed, ids, len(calendar.weeks))
+
+
+def shares_by_department(histories: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """For each store and department, the share of the cuts' extra units that its other items lost.
 
-    A row with a null ``store_id`` pools a department over all stores, and is far more precise. The
-    share isn't clipped: a negative one means that cuts drew buyers to the other items too. Read it
-    with its ``standard_error``. Both are null where the cuts didn't raise sales.
+    A row with a null ``store_id`` pools a department over all stores. The share isn't clipped: a
+    negative one means that cuts drew buyers to the other items too. Read it with its
+    ``standard_error``. Both are null in a department whose cuts didn't raise sales.
     """
-    # Sums of products within a store, which add up over stores.
-    moments = {
-        "n_cuts": "sum(n_cuts)",
-        "extra_units": "sum(extra_units)",
-        "pull_gain": "regr_sxy(gain, pull)",
-        "pull_loss": "regr_sxy(loss, pull)",
-        "gain_noise": "regr_sxx(gain, pull) * var_pop(gain)",
-        "loss_noise": "regr_sxx(gain, pull) * var_pop(loss)",
-        "joint_noise": "regr_sxx(gain, pull) * covar_pop(gain, loss)",
-    }
-    noise = "abs(loss_noise - 2 * share * joint_noise + share * share * gain_noise)"
-    return (
-        _with_gain_and_loss(_department_weeks(units, calendar, prices))
-        .groupBy(*DEPARTMENT)
-        .agg(*[F.expr(sql).alias(name) for name, sql in moments.items()])
-        .groupingSets([DEPARTMENT, ["dept_id"]], *DEPARTMENT)
-        .agg(*[F.sum(name).alias(name) for name in moments])
-        .where("n_cuts > 0")
-        .withColumn("share", F.expr("if(pull_gain > 0, pull_loss / pull_gain, null)"))
-        .selectExpr(
-            *DEPARTMENT,
-            "n_cuts",
-            "extra_units",
-            "share * extra_units as cannibalised_units",
-            "share as cannibalised_share",
-            f"try_divide(sqrt({noise}), pull_gain) as standard_error",
+    weeks = _with_gain_and_loss(_department_weeks(histories, calendar))
+    moments = [F.expr(sql).alias(name) for name, sql in MOMENTS.items()]
+    stores = checkpoint(weeks.groupBy(*DEPARTMENT).agg(*moments).where("n_cuts > 0"))
+
+    def with_department(rows: DataFrame, **figures: str) -> DataFrame:
+        totals = rows.groupBy("dept_id").agg(
+            *[F.expr(sql).alias(name) for name, sql in figures.items()]
         )
+        return join_skewed(rows, totals, ["dept_id"])
+
+    # A store's surplus is its pull_gain times the distance of its share from the pooled one, plus
+    # noise.
+    stores = with_department(
+        stores, pooled="if(sum(pull_gain) > 0, sum(pull_loss) / sum(pull_gain), null)"
+    )
+    stores = stores.selectExpr(
+        "*",
+        "pull_loss - pooled * pull_gain as surplus",
+        "abs(loss_noise - 2 * pooled * joint_noise + pooled * pooled * gain_noise) + 1e-9 as noise",
+        "pull_gain * pull_gain as signal",
+    )
+    stores = with_department(
+        checkpoint(stores.selectExpr("*", "surplus * surplus / noise as misfit")),
+        excess="greatest(0, try_divide(sum(misfit) - count(*) + 1, sum(signal / noise)))",
+        doubt="ifnull(try_divide(sqrt(2 * (count(*) - 1)), sum(signal / noise)), 0)",
+        pooled_noise="try_divide(sum(noise), pow(sum(pull_gain), 2))",
+    ).selectExpr("*", "excess * signal / (excess * signal + noise) as trust")
+    # The spread between stores is itself uncertain, so the errors allow for one standard error
+    # more.
+    own = stores.selectExpr(
+        *DEPARTMENT,
+        "n_cuts",
+        "extra_units",
+        "pooled + excess * pull_gain * surplus / (excess * signal + noise) as share",
+        """(excess + doubt) * noise / ((excess + doubt) * signal + noise)
+            + pow(1 - trust, 2) * pooled_noise as variance""",
+    )
+    pooled = stores.groupBy("dept_id", F.col("pooled").alias("share")).agg(
+        F.sum("n_cuts").alias("n_cuts"),
+        F.sum("extra_units").alias("extra_units"),
+        F.max("pooled_noise").alias("variance"),
+    )
+    return own.unionByName(pooled, allowMissingColumns=True).selectExpr(
+        *DEPARTMENT,
+        "n_cuts",
+        "extra_units",
+        "share * extra_units as cannibalised_units",
+        "share as cannibalised_share",
+        "sqrt(variance) as standard_error",
     )
 
 
-def _department_weeks(units: DataFrame, calendar: SalesCalendar, prices: DataFrame) -> DataFrame:
+def _department_weeks(histories: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """What a department's cut and steady items sold in each week, and in the weeks before it."""
-    departments = units.groupBy(*PAIR).agg(F.min("dept_id").alias("dept_id")).dropna()
-    traded = prices_and_units(units, calendar, prices)
-    histories = blocks.concatenate(traded, PAIR, len(calendar.weeks))
     return (
-        compared_weeks(histories.join(never_broadcast(departments), list(PAIR)), calendar)
+        compared_weeks(histories, calendar)
         .groupBy(*DEPARTMENT, "week_no")
         .agg(
             F.expr("count_if(is_cut) as n_cuts"),
@@ -101,3 +159,10 @@ def markdown_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the price cuts' extra sales came from the same store and department."""
     tables = RetailTables(spark, data_dir)
     return cannibalised_shares(tables.units, tables.calendar, tables.prices)
+
+
+def online_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the web shops' price cuts' extra sales came from the same shop and department."""
+    tables = RetailTables(spark, data_dir)
+    histories = web_shop_histories(tables.read("online_sales"), tables.calendar)
+    return shares_by_department(histories, tables.calendar)

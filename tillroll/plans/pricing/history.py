@@ -11,6 +11,7 @@ from tillroll.operators.revenue import with_total_price
 from tillroll.operators.unit_reports import checked_reports
 from tillroll.operators.weekly_prices import price_histories, price_stretches, priced_weeks
 from tillroll.sources.calendar import SalesCalendar
+from tillroll.sources.sliced_table import distinct_slices, within_slices
 from tillroll.sources.tables import RetailTables
 
 
@@ -77,7 +78,7 @@ def value_as_sent(
     dated = checked_reports(reports, calendar)
     sent = dated.selectExpr(*PRICE_KEY, "report_id", "unit_sales", "reported_at as at").distinct()
     keyed = F.expr(f"{KNOWN_PAIR} and week is not null")
-    listed = _listed_prices(prices, dated.where(keyed).select(*PRICE_KEY).distinct())
+    listed = _listed_prices(prices, dated.where(keyed).select(*PRICE_KEY))
     events = (
         valid_changes(changes)
         .distinct()
@@ -97,9 +98,10 @@ def value_as_sent(
 
 
 def _listed_prices(prices: DataFrame, keys: DataFrame) -> DataFrame:
-    """The highest ``sell_price`` of each of the distinct ``keys``."""
-    listed = blocks.pack(prices, PAIR, "week", highest="max(sell_price)")
-    found = blocks.join(blocks.with_slot(keys, "week"), listed, "inner")
+    """The highest ``sell_price`` of each of the ``keys``. Only their weeks are read."""
+    wanted = within_slices(prices, "week", distinct_slices(keys, "week"))
+    listed = blocks.pack(wanted, PAIR, "week", highest="max(sell_price)")
+    found = blocks.join(blocks.with_slot(keys.distinct(), "week"), listed, "inner")
     return found.selectExpr(*PRICE_KEY, "highest[slot] as sell_price")
 
 
