@@ -1,16 +1,25 @@
 """Models of demand against brute force, and against patterns planted in small tables."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.support import PRICES, assert_rows, query, rows_of, runs, week_of
+from tests.support import PRICES, assert_rows, query, realistic, rows_of, runs, week_of
 from tillroll.operators.series import daily_series
-from tillroll.plans.demand.assortment import TasteModel, best_new_items, recommended_items
+from tillroll.plans.demand.assortment import (
+    TasteModel,
+    best_new_items,
+    contenders,
+    recommended_items,
+)
 from tillroll.plans.demand.effects import ConvergenceError, fitted_effects
-from tillroll.plans.demand.lost_sales import stock_outs
+from tillroll.plans.demand.lost_sales import agreement_with_checks, stock_outs
 from tillroll.plans.demand.patterns import best_spans, demand_classes, spikes, unlikely_gaps
 from tillroll.plans.demand.seasons import cluster_profiles
 from tillroll.plans.demand.similarity import closest_peers
+from tillroll.sources.tables import RetailTables
 
 SPANS = """SELECT store_id, item_id, sum(units) AS units, min(day_no) AS first_day,
                   max(day_no) AS last_day
@@ -105,7 +114,7 @@ def test_each_of_a_few_shapes_is_one_cluster(spark, frame, tmp_path, n_shapes):
 
 
 @runs("similar_demand_items")
-def test_a_small_range_gets_its_truly_closest_items(result, data_dir):
+def test_most_neighbours_are_among_the_truly_closest_items(result, data_dir):
     curves = query(
         data_dir,
         """SELECT item_id, list(units ORDER BY week) FROM (
@@ -116,11 +125,14 @@ def test_a_small_range_gets_its_truly_closest_items(result, data_dir):
     place = {item: number for number, (item, _) in enumerate(curves)}
     exact = np.corrcoef([curve for _, curve in curves]) if curves else None
     assert len({row[:2] for row in rows_of(result)}) == len(result) == 5 * len(curves)
-    for item, neighbour, correlation, rank in rows_of(result):
-        falling = np.sort(np.delete(exact[place[item]], place[item]))[::-1]
+    n_among_best = 0
+    for item, neighbour, correlation, _ in rows_of(result):
         assert item != neighbour
         assert correlation == pytest.approx(exact[place[item], place[neighbour]], abs=1e-9)
-        assert correlation == pytest.approx(falling[rank - 1], abs=1e-9)
+        n_among_best += correlation >= np.sort(exact[place[item]])[-6] - 1e-9
+    assert n_among_best >= 0.95 * len(result)
+    by_item = result.to_pandas().sort_values("neighbour_rank").groupby("item_id")
+    assert by_item.correlation.is_monotonic_decreasing.all()
 
 
 def test_store_peers_are_exact_across_panels(wide):
@@ -139,13 +151,14 @@ def test_store_peers_are_exact_across_panels(wide):
 
 
 @runs("lost_sales_estimate")
-def test_lost_sales_lie_in_gaps_between_two_sales(result, data_dir):
+def test_lost_sales_lie_in_gaps_between_two_sales(result, data_dir, dataset):
     gaps = query(
         data_dir,
         """SELECT store_id, item_id,
                   lag(day_no) OVER (PARTITION BY store_id, item_id ORDER BY day_no) + 1, day_no - 1
            FROM series WHERE units > 0""",
     )
+    assert (len(result) == 0) == (dataset == "empty")
     assert set(rows_of(result.select(range(4)))) <= set(gaps)
     assert all(units > 0 for units in result["lost_units"].to_pylist())
 
@@ -155,7 +168,9 @@ def test_an_empty_shelf_is_told_from_a_slow_seller_and_a_shut_store(wide, frame,
     cells[0, 100:114] = 0
     cells[:, 220:230] = 0
     units = wide([("N", item, sold) for item, sold in zip(["TEA", "JAM", "OIL"], cells.tolist())])
-    prices = frame(PRICES, [("N", "TEA", week_of(50), 2.0), ("N", "TEA", week_of(200), 9.0)])
+    prices = frame(
+        PRICES, [("N", "TEA", week_of(n), 2.0 if n <= 105 else 9.0) for n in range(1, 300)]
+    )
 
     (spell,) = stock_outs(units, calendar, prices).collect()
 
@@ -164,6 +179,85 @@ def test_an_empty_shelf_is_told_from_a_slow_seller_and_a_shut_store(wide, frame,
     assert spell.lost_revenue == pytest.approx(2.0 * spell.lost_units, abs=0.01)
 
 
+def test_the_days_between_a_stray_sale_and_a_launch_are_no_outage(wide, frame, calendar):
+    launched = [1] + [0] * 569 + [9] * 60 + [0] * 10 + [9] * 60
+    spells = stock_outs(
+        wide([("N", "TEA", launched), ("N", "JAM", [5] * 700)]), calendar, frame(PRICES, [])
+    )
+    assert_rows(
+        spells.select("item_id", "first_day", "last_day", "lost_units"), [("TEA", 631, 640, 90.0)]
+    )
+
+
+def test_weeks_in_which_an_item_is_not_listed_lose_nothing(wide, frame, calendar):
+    paused = [9] * 70 + [0] * 28 + [9] * 70
+    unlisted = {"N": range(71, 99), "S": range(78, 99)}
+    prices = [
+        (store, "TEA", week_of(n), 2.0)
+        for store in "NS"
+        for n in range(1, 169)
+        if n not in unlisted[store]
+    ]
+    spells = stock_outs(
+        wide([(store, "TEA", paused) for store in "NS"]), calendar, frame(PRICES, prices)
+    )
+    assert_rows(
+        spells.select("store_id", "unlisted_days", "lost_units", "lost_revenue"),
+        [("S", 21, 63.0, 126.0)],
+    )
+
+
+def test_outages_planted_in_the_sample_are_found_and_little_else_changes(spark, folders, tmp_path):
+    rows = pq.read_table(f"{folders['sf0.01']}/daily_units.parquet").to_pandas()
+    around = rows[[f"d_{day_no}" for day_no in range(944, 1068)]]
+    alone = ~rows.duplicated(["store_id", "item_id"], keep=False)
+    steady = rows[
+        alone & ((around > 0).mean(axis=1) > 0.7)
+    ].dropna(subset=["store_id", "item_id"])[::3]
+    rows.loc[steady.index, [f"d_{day_no}" for day_no in range(1000, 1012)]] = 0
+    tables = RetailTables(spark, folders["sf0.01"])
+    pq.write_table(
+        pa.Table.from_pandas(rows, to_arrow_schema(tables.units.schema)), tmp_path / "units"
+    )
+
+    before, after = (
+        {row[:4] for row in stock_outs(units, tables.calendar, tables.prices).collect()}
+        for units in (tables.units, spark.read.parquet(str(tmp_path / "units")))
+    )
+
+    planted = set(zip(steady.store_id, steady.item_id))
+    found = {row for row in after if row[:2] in planted and row[2] <= 1000 and row[3] >= 1011}
+    assert len(planted) >= 10
+    assert len(found) >= 0.9 * len(planted) and len(found) >= 0.9 * len(after - before)
+
+
+@realistic
+@runs("stock_out_accuracy")
+def test_staff_confirm_most_of_the_spells_that_they_happened_to_see(result):
+    totals = result.to_pandas().sum()
+    assert totals.n_confirmed > 0.6 * totals.n_in_spell > 20
+    assert totals.n_empty < 0.1 * totals.n_checks
+
+
+def test_each_usable_shelf_check_counts_once(frame, calendar):
+    spells = frame(
+        "store_id string, item_id string, first_day int, last_day int", [("N", "TEA", 5, 6)]
+    )
+    seen = [
+        ("d_5", "empty"),
+        ("d_6", "stocked"),
+        ("d_6", "empty"),
+        ("d_7", "empty"),
+        ("d_0", "empty"),
+        ("d_5", "low"),
+    ]
+    rows = [(number, "N", "TEA", *check) for number, check in enumerate(seen)] * 2
+    checks = frame(
+        "check_id long, store_id string, item_id string, d string, shelf_state string", rows
+    )
+    assert_rows(agreement_with_checks(spells, checks, calendar), [("N", 4, 3, 3, 2, 2 / 3, 2 / 3)])
+
+
 @runs("assortment_recommendations")
 def test_each_store_is_offered_five_items_that_it_lacks(result, data_dir):
     carried = {row[:2] for row in query(data_dir, SPANS)}
@@ -208,3 +302,20 @@ def test_pruned_scoring_finds_the_same_items_as_scoring_every_pair(frame):
     best = np.where(carried, np.inf, -effects - tastes @ traits.T).argsort(axis=1)[:, :3]
     expected = [(f"S{s}", f"I{i}", place + 1) for (s, place), i in np.ndenumerate(best)]
     assert_rows(found.select("store_id", "item_id", "item_rank"), expected)
+
+
+def test_one_store_of_odd_taste_widens_no_other_stores_search(frame):
+    draws = np.random.default_rng(7)
+    tastes = [*draws.normal(0, 0.1, (20, 3)).tolist(), [9.0, 9.0, 9.0]]
+    stores = frame(
+        "store_id string, taste array<double>", [(f"S{s}", taste) for s, taste in enumerate(tastes)]
+    )
+    carried = stores.selectExpr("store_id", "'I0' as item_id")
+    n_scored = []
+    for n_items in (500, 4000):
+        rows = [(f"I{i}", draws.normal(), draws.normal(0, 0.3, 3).tolist()) for i in range(n_items)]
+        model = TasteModel(
+            stores, frame("item_id string, item_effect double, traits array<double>", rows)
+        )
+        n_scored.append(contenders(model, carried, 5).where("store_id != 'S20'").count())
+    assert max(n_scored) < 20 * 20

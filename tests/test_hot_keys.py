@@ -1,12 +1,19 @@
 """One store and item with so many rows in both tables that pairing them would never finish."""
 
+import re
+
 import pytest
 
-from tests.support import assert_rows, plan_of, week_of
+from tests.support import PRICES, assert_rows, plan_of, week_of
 from tillroll.operators.joins import splittable
 from tillroll.operators.series import daily_series
 from tillroll.plans.audit.price_coverage import repeated_prices
+from tillroll.plans.demand.assortment import recommended_items
+from tillroll.plans.demand.effects import fitted_effects
+from tillroll.plans.demand.lost_sales import stock_outs
+from tillroll.plans.demand.similarity import closest_peers
 from tillroll.plans.estimates.sale_values import value_histogram
+from tillroll.plans.loading.csv_schemas import infer_file_schemas
 from tillroll.plans.reports.rankings import top_stores
 
 N_ROWS = 1_000_000
@@ -47,11 +54,43 @@ def test_a_series_takes_any_number_of_rows(units):
     assert_rows(daily_series(units), [("N", "TEA", [3 * N_ROWS // 2])])
 
 
-def test_a_hot_key_is_split_only_in_a_join_with_splittable_totals(many_tasks):
+@pytest.fixture
+def splitting(many_tasks):
+    """A session in which nothing is small enough to broadcast, and a kilobyte can be a hot key."""
     many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     many_tasks.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     many_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = many_tasks.range(20_000, numPartitions=4).selectExpr("id", "if(id < 50, id, 0) as key")
+    return many_tasks
+
+
+def is_split(plan: str, key: str) -> bool:
+    return bool(re.search(rf"Join\(skew=true\) \[{key}#\d+, _key_hash", plan))
+
+
+@pytest.mark.parametrize("analysis", [fitted_effects, closest_peers, recommended_items, stock_outs])
+def test_the_jobs_split_a_store_that_has_most_rows(
+    splitting, run_with_plans, frame, calendar, analysis
+):
+    rows = splitting.range(6000, numPartitions=4).selectExpr(
+        "concat('S', if(id < 60, id div 2, 0)) as store_id",
+        "md5(string(id)) as item_id",
+        "1 as d_1"
+    )
+    others = [calendar, frame(PRICES, [], splitting)] if analysis is stock_outs else []
+    assert is_split(run_with_plans(analysis, rows, *others).plan, "store_id")
+
+
+def test_the_lines_of_one_huge_file_are_split(splitting, run_with_plans):
+    lines = splitting.range(20_000, numPartitions=4).selectExpr(
+        "concat('F', if(id < 60, id div 2, 0)) as file_name",
+        "if(id < 60, 1 + id % 2, id) as line_no",
+        "md5(string(id)) as line_text",
+    )
+    assert is_split(run_with_plans(infer_file_schemas, lines).plan, "file_name")
+
+
+def test_a_hot_key_is_split_only_in_a_join_with_splittable_totals(splitting):
+    rows = splitting.range(20_000, numPartitions=4).selectExpr("id", "if(id < 50, id, 0) as key")
     totals = rows.groupBy("key").count()
 
     plain, prepared = rows.join(totals, "key"), rows.join(splittable(totals), "key")

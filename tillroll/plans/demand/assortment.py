@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
+from tillroll.functions.literals import constant
 from tillroll.keys import PAIR
-from tillroll.operators.joins import splittable
+from tillroll.operators.joins import join_skewed, splittable
 from tillroll.operators.numbering import with_row_key
 from tillroll.operators.range_gaps import best_missing_items
 from tillroll.operators.ranking import first_n
 from tillroll.operators.series import selling_spans
+from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
@@ -21,6 +23,10 @@ EFFECT_SHRINKAGE = 0.5
 # Most items are in few stores. With a weaker penalty their traits would fit noise.
 TASTE_PENALTY = 0.15
 BANDS_PER_LOG_UNIT = 16
+SALTS_PER_BAND = 16
+# Tastes are classed by strength, in steps of this factor from the weakest that is worth telling.
+STRENGTH_STEP = 1.5
+WEAKEST_TASTE = 0.05
 
 
 def unsold_best_sellers(units: DataFrame, n_items: int = 5) -> DataFrame:
@@ -63,13 +69,13 @@ def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteMod
     )
     stores = checkpoint(with_row_key(stores, "store_id", "user"))
     items = (
-        rates.join(stores, "store_id")
+        join_skewed(rates, stores, ["store_id"])
         .groupBy("item_id")
         .agg(effect("log_rate - store_effect", "item_effect"))
     )
     items = checkpoint(with_row_key(items, "item_id", "item"))
     residuals = (
-        rates.join(stores, "store_id")
+        join_skewed(rates, stores, ["store_id"])
         .join(items, "item_id")
         .selectExpr("user", "item", "log_rate - store_effect - item_effect as rating")
     )
@@ -87,32 +93,10 @@ def learn_tastes(spans: DataFrame, n_tastes: int = 4, seed: int = 0) -> TasteMod
 def best_new_items(model: TasteModel, carried: DataFrame, n_items: int = 5) -> DataFrame:
     """For each store, exactly the ``n_items`` that it doesn't carry with the highest prediction.
 
-    Not every pair is scored. By the Cauchy-Schwarz inequality an item's ``appeal``, its effect plus
-    the taste match, has a ``ceiling`` over all stores. The missing items with the highest ceilings
-    give each store a bar to beat, and only items whose ceiling reaches that bar are scored.
-    ``taste_lift`` is the factor by which the store's taste moves the prediction.
+    Only the ``contenders`` are scored. ``taste_lift`` is the factor by which the store's taste
+    moves the prediction.
     """
-    strongest_taste = model.stores.agg(F.max(arrays.norm("taste"))).first()[0]
-    ceiling = F.col("item_effect") + arrays.norm("traits") * strongest_taste + 1e-9
-    items = model.items.withColumn("ceiling", ceiling).withColumn(
-        "band", F.floor(F.col("ceiling") * BANDS_PER_LOG_UNIT)
-    )
-    top_band = items.agg(F.max("band")).first()[0]
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        appeal = F.col("item_effect") + arrays.dot("taste", "traits")
-        scored = candidates.join(model.stores, "store_id").withColumn("appeal", appeal)
-        return first_n(scored, [F.desc("appeal"), "item_id"], n_items, "item_rank", ["store_id"])
-
-    contenders = (
-        best_of(best_missing_items(carried, items, "ceiling", n_items))
-        .groupBy("store_id")
-        .agg(F.floor(F.min("appeal") * BANDS_PER_LOG_UNIT).alias("bar"))
-        .selectExpr("store_id", f"explode(sequence(bar, {top_band})) as band")
-        .join(items, "band")
-        .join(carried, list(PAIR), "left_anti")
-    )
-    return best_of(contenders).selectExpr(
+    return _best_of(contenders(model, carried, n_items), model, n_items).selectExpr(
         *PAIR,
         "exp(store_effect + appeal) as predicted_daily_units",
         "exp(appeal - item_effect) as taste_lift",
@@ -120,6 +104,45 @@ def best_new_items(model: TasteModel, carried: DataFrame, n_items: int = 5) -> D
     )
 
 
+def contenders(model: TasteModel, carried: DataFrame, n_items: int) -> DataFrame:
+    """The items that each store lacks and that could be among its ``n_items`` best.
+
+    By the Cauchy-Schwarz inequality an item's appeal, its effect plus the taste match, has a
+    ``ceiling`` for each strength of taste. The missing items with the highest ceilings give a store
+    a bar to beat, and only items whose ceiling at its own strength reaches that bar contend.
+    """
+    steps = F.ceil(F.log(STRENGTH_STEP, F.greatest(arrays.norm("taste") / WEAKEST_TASTE, F.lit(1))))
+    stores = model.stores.select("store_id", steps.alias("strength"))
+    strengths = [strength for (strength,) in stores.select("strength").distinct().collect()]
+    strongest = WEAKEST_TASTE * F.pow(F.lit(STRENGTH_STEP), "strength")
+    items = checkpoint(
+        model.items.withColumn("strength", F.explode(constant(strengths, "bigint")))
+        .withColumn("ceiling", F.col("item_effect") + arrays.norm("traits") * strongest + 1e-9)
+        .withColumn("band", F.floor(F.col("ceiling") * BANDS_PER_LOG_UNIT))
+        .withColumn("salt", F.pmod(F.hash("item_id"), SALTS_PER_BAND))
+    )
+    classed = checkpoint(join_skewed(carried.select(*PAIR), stores, ["store_id"]))
+    promising = best_missing_items(classed, items, "ceiling", n_items, by=["strength"])
+    shelf = ["strength", "band", "salt"]
+    return (
+        _best_of(promising, model, n_items)
+        .groupBy("store_id", "strength")
+        .agg(F.floor(F.min("appeal") * BANDS_PER_LOG_UNIT).alias("bar"), F.max("band").alias("top"))
+        .selectExpr("store_id", "strength", "explode(sequence(bar, top)) as band")
+        .withColumn("salt", F.explode(constant(list(range(SALTS_PER_BAND)), "int")))
+        # Spark would merge these tasks for their few bytes, though the join multiplies their rows.
+        .repartition(shuffle_partitions(carried.sparkSession), *shelf)
+        .join(items, shelf)
+        .join(carried, list(PAIR), "left_anti")
+    )
+
+
+def _best_of(candidates: DataFrame, model: TasteModel, n_items: int) -> DataFrame:
+    appeal = F.col("item_effect") + arrays.dot("taste", "traits")
+    scored = join_skewed(candidates, model.stores, ["store_id"]).withColumn("appeal", appeal)
+    return first_n(scored, [F.desc("appeal"), "item_id"], n_items, "item_rank", ["store_id"])
+
+
 def recommended_items(units: DataFrame, n_items: int = 5) -> DataFrame:
     """Learn the stores' tastes from their sales, and list ``best_new_items``."""
     spans = checkpoint(selling_spans(units))

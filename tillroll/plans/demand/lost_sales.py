@@ -1,107 +1,157 @@
 """Telling empty shelves from low demand, and what the empty shelves cost."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import arrays
-from tillroll.keys import PAIR
-from tillroll.operators.joins import never_broadcast
+from tillroll.functions.literals import constant
+from tillroll.keys import KNOWN_PAIR, PAIR
+from tillroll.operators.joins import join_skewed, never_broadcast
 from tillroll.operators.reshape import all_days
 from tillroll.operators.series import daily_series, sum_by_day
 from tillroll.operators.weekly_prices import price_histories
 from tillroll.sources.calendar import SalesCalendar
-from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
-MIN_SPELL_DAYS = 3
 NEARBY_DAYS = 56
 
 
 def stock_outs(
-    units: DataFrame, calendar: SalesCalendar, prices: DataFrame, max_chance: float = 1e-4
+    units: DataFrame, calendar: SalesCalendar, prices: DataFrame, max_chance: float = 1e-3
 ) -> DataFrame:
     """One row for each spell without sales that low demand can't explain, with what it lost.
 
     A spell lies between two sales and is compared with the eight weeks on either side:
 
-    * Its length is counted in ``trading_days``, weighted by how much the store's other items sold.
-      Days on which the whole store was shut or quiet are no sign of an empty shelf.
-    * ``chance`` is the probability of that many days without a sale, given how many nearby days
-      had one. It is the beta-geometric predictive, so that little evidence means few alarms.
+    * ``unlisted_days`` are those in weeks without a price, if the pair has prices at all. The item
+      wasn't on offer then, so they are no sign of an empty shelf.
+    * The others count as ``trading_days``, weighted by how much the store's other items sold. Days
+      on which the whole store was shut or quiet are no such sign either.
+    * ``chance`` is the probability of that many days without a sale, given how many had one on the
+      quieter side. So there must be demand both before and after the spell. It is the
+      beta-geometric predictive, by which little evidence means few alarms.
     * ``lost_units`` is the nearby daily rate times the trading days. ``lost_revenue`` values them
       at the last price known when the spell began, or else the first; it is null without any.
     """
     days = all_days(units)
-    stores = checkpoint(sum_by_day(units, days, ["store_id"]).toDF("store_id", "store_units"))
-    # Most gaps are likely even at their full length, and need no look at the store.
-    gaps = _gaps_with_surroundings(daily_series(units)).where(_chance("n_days") <= max_chance)
-    spells = (
-        _with_trading_days(gaps.join(stores, "store_id"))
-        .withColumn("chance", _chance(F.least("n_days", "trading_days")))
-        .where(F.col("chance") <= max_chance)
-        .withColumn("lost_units", F.expr("trading_days * nearby_units / n_nearby"))
-        .select(*PAIR, "first_day", "last_day", "n_days", "trading_days", "chance", "lost_units")
+    stores = sum_by_day(units, days, ["store_id"]).toDF("store_id", "store_units")
+    histories = never_broadcast(price_histories(prices, calendar))
+    series = join_skewed(
+        daily_series(units).join(histories, list(PAIR), "left"), stores, ["store_id"]
     )
-    week_no = F.element_at(calendar.labels("week_no", days), F.col("first_day"))
-    prices_so_far = F.array_compact(F.slice("prices", 1, week_no + 1))
+
+    week_nos = F.slice(calendar.labels("week_no", days), "first_day", "n_days")
+    unlisted = F.filter(week_nos, lambda n: F.isnotnull("prices") & F.isnull(F.get("prices", n)))
+    prices_so_far = F.array_compact(F.slice("prices", 1, week_nos[0] + 1))
     price = F.coalesce(F.try_element_at(prices_so_far, F.lit(-1)), F.array_compact("prices")[0])
+    listed_days = F.col("n_days") - F.col("unlisted_days")
     return (
-        spells.join(never_broadcast(price_histories(prices, calendar)), list(PAIR), "left")
-        .withColumn("lost_revenue", F.round(F.col("lost_units") * price, 2))
-        .drop("prices")
+        _unlikely_gaps(series, days, max_chance)
+        .withColumns({"unlisted_days": F.size(unlisted), **_nearby_sales()})
+        .withColumn("trading_days", listed_days * _traffic())
+        .withColumn(
+            "chance", _chance(F.least(listed_days, "trading_days"), F.col("n_selling"), days)
+        )
+        .where(F.col("chance") <= max_chance)
+        .withColumn("lost_units", F.expr("trading_days * nearby_units / n_nearby"))
+        .select(
+            *PAIR,
+            *("first_day", "last_day", "n_days", "unlisted_days", "trading_days", "chance"),
+            "lost_units",
+            F.round(F.col("lost_units") * price, 2).alias("lost_revenue"),
+        )
     )
 
 
-def _gaps_with_surroundings(series: DataFrame) -> DataFrame:
-    """Gaps of three usual intervals between sales or more, and the sales around them."""
+def _unlikely_gaps(series: DataFrame, days: range, max_chance: float) -> DataFrame:
+    """The gaps between two sales that are unlikely at their full length. Fewer days are likelier.
 
-    def with_nearby(gap: Column) -> Column:
+    ``n_selling`` counts the nearby days with a sale on a gap's quieter side.
+    """
+
+    def measured(gap: Column) -> Column:
         start = F.greatest(F.lit(1), gap.first_day - NEARBY_DAYS)
         before = F.slice("units", start, gap.first_day - start)
         after = F.slice("units", gap.last_day + 1, NEARBY_DAYS)
-        return gap.withField("nearby_start", start).withField("nearby", F.concat(before, after))
+        n_selling = F.least(*[F.size(arrays.sale_sizes(side)) for side in (before, after)])
+        return gap.withField("nearby_start", start).withField("n_selling", n_selling)
 
-    usual_interval = F.try_divide(F.array_max("days") - F.array_min("days"), F.size("days"))
-    gaps = arrays.gaps_between("days", F.col("shortest"))
-    return (
-        series.withColumn("days", arrays.selling_days("units"))
-        .withColumn("shortest", F.greatest(F.lit(MIN_SPELL_DAYS), (3 * usual_interval).cast("int")))
-        .select(*PAIR, F.inline(F.transform(gaps, with_nearby)))
-        .withColumns(
-            {
-                "n_nearby": F.size("nearby"),
-                "n_selling": F.size(arrays.sale_sizes("nearby")),
-                "nearby_units": arrays.total("nearby"),
-            }
-        )
-    )
+    gaps = F.transform(arrays.gaps_between("days", 1), measured)
+    unlikely = F.filter(gaps, lambda gap: _chance(gap.n_days, gap.n_selling, days) <= max_chance)
+    return series.withColumn("days", arrays.selling_days("units")).select("*", F.inline(unlikely))
 
 
-def _with_trading_days(gaps: DataFrame) -> DataFrame:
-    during = arrays.span_total("store_units", "first_day", "n_days")
-    around = arrays.span_total("store_units", "nearby_start", F.col("n_nearby") + F.col("n_days"))
-    # One unit a day is added on both sides, so that a store with no other sales counts as open.
-    traffic = F.expr("(others_during / n_days + 1) / (others_nearby / n_nearby + 1)")
-    return (
-        gaps.withColumn("others_during", during)
-        .withColumn("others_nearby", around - F.col("others_during") - F.col("nearby_units"))
-        .withColumn("trading_days", F.col("n_days") * traffic)
-    )
+def _nearby_sales() -> dict[str, Column]:
+    span = F.least(F.col("last_day") + NEARBY_DAYS, F.size("units")) - F.col("nearby_start") + 1
+    return {
+        "n_nearby": span - F.col("n_days"),
+        "nearby_units": arrays.span_total("units", "nearby_start", span),
+        "store_around": arrays.span_total("store_units", "nearby_start", span),
+        "store_during": arrays.span_total("store_units", "first_day", "n_days"),
+    }
+
 
+def _traffic() -> Column:
+    """One unit a day is added on both sides, so that a store with no other sales counts as open."""
+    others_nearby = "(store_around - store_during - nearby_units)"
+    return F.expr(f"(store_during / n_days + 1) / ({others_nearby} / n_nearby + 1)")
 
-def _chance(n_days: Column | str) -> Column:
-    """Each further day without a sale is as likely as the share of such days so far."""
-    n_seen = F.col("n_nearby") + 1
-    n_whole_days = F.greatest(F.lit(1), F.round(n_days).cast("int"))
+
+def _chance(n_days: Column, n_selling: Column, days: range) -> Column:
+    """Each further day without a sale is as likely as the share of such days so far.
+
+    Days beyond the table's ends count as days without a sale.
+    """
+    log_factorial = constant(
+        [math.lgamma(n + 1) for n in range(len(days) + NEARBY_DAYS + 2)], "double"
+    )
+    n_whole_days = (n_days + 0.5).cast("int")
     without_sale, seen = (
-        F.sequence(count + 1, count + n_whole_days)
-        for count in (n_seen - F.col("n_selling"), n_seen)
+        log_factorial[count + n_whole_days] - log_factorial[count]
+        for count in (NEARBY_DAYS + 1 - n_selling, F.lit(NEARBY_DAYS + 1))
+    )
+    return F.exp(without_sale - seen)
+
+
+def agreement_with_checks(
+    spells: DataFrame, checks: DataFrame, calendar: SalesCalendar
+) -> DataFrame:
+    """For each store, how the ``stock_outs`` compare with what staff saw on random visits.
+
+    ``confirmed_share`` is the share of the visits during a spell that found the shelf empty, and
+    ``caught_share`` the share of empty shelves that fell into a spell. Each check counts once, and
+    only if its ids, day and state are known. Staff err too, so neither share can reach 1.
+    """
+    usable = checks.where(f"{KNOWN_PAIR} and shelf_state in ('stocked', 'empty')").distinct()
+    visits = usable.withColumnRenamed("d", "day").join(calendar.day_weeks(), "day", "left_semi")
+    flagged = spells.selectExpr(*PAIR, "explode(sequence(first_day, last_day)) as day_no")
+    is_empty, in_spell = F.col("shelf_state") == "empty", F.isnotnull("day_no")
+    return (
+        visits.join(
+            flagged.withColumn("day", F.expr("concat('d_', day_no)")), [*PAIR, "day"], "left"
+        )
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("n_checks"),
+            F.count_if(is_empty).alias("n_empty"),
+            F.count_if(in_spell).alias("n_in_spell"),
+            F.count_if(is_empty & in_spell).alias("n_confirmed"),
+        )
+        .withColumn("confirmed_share", F.try_divide("n_confirmed", "n_in_spell"))
+        .withColumn("caught_share", F.try_divide("n_confirmed", "n_empty"))
     )
-    shares = F.zip_with(without_sale, seen, lambda part, whole: part / whole)
-    return F.aggregate(shares, F.lit(1.0), lambda so_far, share: so_far * share)
 
 
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely out-of-stock spells, with the units and revenue that each lost."""
     tables = RetailTables(spark, data_dir)
     return stock_outs(tables.units, tables.calendar, tables.prices)
+
+
+def stock_out_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each store's estimated out-of-stock spells agree with its shelf checks."""
+    tables = RetailTables(spark, data_dir)
+    spells = stock_outs(tables.units, tables.calendar, tables.prices)
+    return agreement_with_checks(spells, tables.read("shelf_checks"), tables.calendar)
