@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.literals import one_of
 from tillroll.functions.money import to_amount, to_cents
 from tillroll.keys import PAIR, PRICE_KEY
 from tillroll.operators import blocks
@@ -10,7 +11,7 @@ from tillroll.operators.joins import join_groups
 from tillroll.operators.periods import weekly_sales
 from tillroll.operators.ranking import rank_all
 from tillroll.operators.reshape import all_days, first_days, select_days
-from tillroll.operators.revenue import total_revenue, weekly_earnings
+from tillroll.operators.revenue import total_revenue, until_week, weekly_earnings
 from tillroll.operators.weekly_prices import price_stretches, priced_weeks, weekly_price_blocks
 from tillroll.plans.audit.id_spellings import normal_form
 from tillroll.plans.reports.rankings import REPORT_DAYS
@@ -48,17 +49,25 @@ def repaired_units(units: DataFrame, days: range) -> DataFrame:
     return _with_normal_ids(select_days(units, days)).distinct()
 
 
-def repaired_prices(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
-    """One clean price per week under ids in normal form. Gaps take the last known price."""
-    # Ids are rewritten once per block rather than once per week.
-    respelt = blocks.unpack(_with_normal_ids(weekly_price_blocks(prices, calendar)), "week_no")
-    merged = blocks.pack(respelt, PAIR, "week_no", prices="max(prices)")
-    stretches = price_stretches(blocks.concatenate(merged, PAIR, len(calendar.weeks)))
-    return stretches.withColumn("weeks_on", F.expr("explode(sequence(0, n_weeks - 1))")).select(
+def repaired_prices(prices: DataFrame, calendar: SalesCalendar, last_week: int) -> DataFrame:
+    """One clean price per week up to ``last_week``, under ids in normal form.
+
+    A gap takes the last known price. It is a gap, and not the end, if any later week has a price,
+    so all later weeks are reduced to one row per store and item that says so.
+    """
+    later_weeks = [week for week in calendar.weeks if week > last_week]
+    later = prices.where(one_of("week", later_weeks) & (F.col("sell_price") > 0)).select(*PAIR)
+    goes_on = {"week": F.lit(min(later_weeks, default=None)), "sell_price": F.lit(1.0)}
+    needed = until_week(prices, last_week).unionByName(later.distinct().withColumns(goes_on))
+    merged = weekly_price_blocks(_with_normal_ids(needed), calendar)
+    n_weeks = len(calendar.weeks) - len(later_weeks) + 1
+    stretches = price_stretches(blocks.concatenate(merged, PAIR, n_weeks))
+    weekly = stretches.withColumn("weeks_on", F.expr("explode(sequence(0, n_weeks - 1))")).select(
         *PAIR,
         calendar.week_code("week_no + weeks_on").alias("week"),
         F.coalesce("sell_price", "previous_price").alias("sell_price"),
     )
+    return until_week(weekly, last_week)
 
 
 def revenue_after_repairs(
@@ -71,9 +80,9 @@ def revenue_after_repairs(
         .groupBy(normal_form("store_id").alias("store_id"))
         .agg(total_revenue().alias("reported_revenue"))
     )
-    clean_units, clean_prices = repaired_units(units, days), repaired_prices(prices, calendar)
+    clean_prices = repaired_prices(prices, calendar, calendar.day(n_days).week)
     repaired = (
-        weekly_earnings(clean_units, calendar, clean_prices, days)
+        weekly_earnings(repaired_units(units, days), calendar, clean_prices, days)
         .groupBy("store_id")
         .agg(total_revenue().alias("repaired_revenue"))
     )
