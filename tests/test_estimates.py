@@ -7,7 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from tests.support import PRICES, assert_rows, query, realistic, rows_of, runs, week_of, wide_table
+from tests.support import PRICES, query, realistic, rows_of, runs, week_of, wide_table
 from tillroll.plans.estimates.best_sellers import summarise_items
 from tillroll.plans.estimates.distinct_items import item_counts, monthly_item_sketches
 from tillroll.plans.estimates.sampled_revenue import estimated_revenue

@@ -21,7 +21,11 @@ DAY_COLUMN = re.compile(r"d_([0-9]+)", re.IGNORECASE)
 STRIP_DAYS = 364
 
 # Where a row lies in a Parquet table. Unlike its ids, this tells repeated rows apart.
-ROW_PLACE = {"file_hash": "xxhash64(_metadata.file_path)", "row_index": "_metadata.row_index"}
+ROW_PLACE = {
+    "path_hash": "xxhash64(_metadata.file_path)",
+    "name_hash": "hash(_metadata.file_name)",
+    "row_index": "_metadata.row_index",
+}
 
 
 def day_label(day_no: int) -> str:

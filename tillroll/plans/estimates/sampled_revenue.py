@@ -7,7 +7,7 @@ from tillroll.functions.literals import one_of
 from tillroll.functions.money import to_amount, to_cents
 from tillroll.keys import PAIR
 from tillroll.operators import blocks
-from tillroll.operators.reshape import ROW_PLACE, all_days, placed_strips
+from tillroll.operators.reshape import all_days, placed_strips
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.tables import RetailTables
 
@@ -23,12 +23,13 @@ def estimated_revenue(
 ) -> DataFrame:
     """Each store's exact number of sales, the number sampled, and their value over ``fraction``.
 
-    Every sale is drawn on its own in the scan, by a hash of the seed, its row's place in the stored
-    table and its day. The sample of a table is therefore the same under any partitioning or task
-    retry, and equal rows get draws of their own. Only the drawn sales are shuffled.
+    Every sale is drawn on its own in the scan, by a hash of the seed, its file's name, its row's
+    number there and its day. The sample of a stored table is therefore the same in any folder and
+    under any partitioning or retry, and equal rows get draws of their own. Only drawn sales move.
     """
     days = all_days(units)
-    drawn = F.pmod(F.xxhash64(F.lit(seed), *ROW_PLACE, "day"), DRAW_RANGE) < fraction * DRAW_RANGE
+    draw = F.pmod(F.xxhash64(F.lit(seed), "name_hash", "row_index", "day"), DRAW_RANGE)
+    drawn = draw < fraction * DRAW_RANGE
     week = calendar.labels("week", days)[F.col("day")]
     # Sales that aren't drawn lose their item and week, and so shrink to one row per store.
     sample = (
