@@ -211,9 +211,8 @@ def test_outages_planted_in_the_sample_are_found_and_little_else_changes(spark,
     rows = pq.read_table(f"{folders['sf0.01']}/daily_units.parquet").to_pandas()
     around = rows[[f"d_{day_no}" for day_no in range(944, 1068)]]
     alone = ~rows.duplicated(["store_id", "item_id"], keep=False)
-    steady = rows[
-        alone & ((around > 0).mean(axis=1) > 0.7)
-    ].dropna(subset=["store_id", "item_id"])[::3]
+    steady = rows[alone & ((around > 0).mean(axis=1) > 0.7)]
+    steady = steady.dropna(subset=["store_id", "item_id"])[::3]
     rows.loc[steady.index, [f"d_{day_no}" for day_no in range(1000, 1012)]] = 0
     tables = RetailTables(spark, folders["sf0.01"])
     pq.write_table(

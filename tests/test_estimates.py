@@ -99,9 +99,8 @@ def test_copies_are_drawn_on_their_own_however_the_table_is_split(spark, frame,
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
         prices = frame(PRICES, [("N", "TEA", week_of(1), 2.0)], session)
-        return estimated_revenue(
-            session.read.parquet(str(tmp_path)), calendar, prices, seed=seed
-        ).first()
+        units = session.read.parquet(str(tmp_path))
+        return estimated_revenue(units, calendar, prices, seed=seed).first()
 
     whole = estimate("1g")
     assert whole.n_sales == 4000
@@ -113,7 +112,6 @@ def test_copies_are_drawn_on_their_own_however_the_table_is_split(spark, frame,
 @realistic
 @runs("sampled_store_revenue")
 def test_sales_are_drawn_in_one_scan_before_any_shuffle(outcome):
-    assert len(
-        re.findall(r"FileScan parquet \[[^]]*\bd_1#", outcome.plan.split("Initial Plan")[0])
-    ) == 1
+    final_plan = outcome.plan.split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bd_1#", final_plan)) == 1
     assert not re.search(r"(Exchange|Aggregate).*cells", outcome.plan)

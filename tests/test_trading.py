@@ -129,9 +129,8 @@ def test_an_event_is_not_compared_with_another_events_day(spark, wide):
 def test_a_null_store_is_a_group_of_its_own_below_the_chain(wide, priced_at, calendar):
     rows = [(store, "TEA", "UP", "FOOD", "D_1", [sold]) for store, sold in (("N", 2), (None, 3))]
     units = wide(rows, ("store_id", "item_id", "state_id", "cat_id", "dept_id"))
-    levels = rollup.yearly_rollup(
-        units, calendar, priced_at(("N", "TEA", 1.5))
-    ).where("product_level = 'all'")
+    prices = priced_at(("N", "TEA", 1.5))
+    levels = rollup.yearly_rollup(units, calendar, prices).where("product_level = 'all'")
     assert_rows(
         levels.select("geo_level", "geo_id", "units", "revenue"),
         [

@@ -42,9 +42,8 @@ def nearest_neighbours(
         best = checkpoint(
             _best(found if best is None else found.union(best.select(found.columns)), n)
         )
-        n_rows, n_early = best.agg(
-            F.count("*"), F.count_if(2 * best.ordering < n_orderings)
-        ).first()
+        is_early = 2 * F.col("ordering") < n_orderings
+        n_rows, n_early = best.agg(F.count("*"), F.count_if(is_early)).first()
         if n_rows == n_points * min(n, n_points - 1) and n_early >= recall * n_rows:
             return best.drop("ordering")
 

@@ -7,8 +7,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.periods import period_pieces
-from tillroll.operators.reshape import all_days
+from tillroll.functions import arrays
+from tillroll.functions.literals import constant
+from tillroll.operators.periods import group_days
+from tillroll.operators.reshape import STRIP_DAYS, all_days, chunks, day_strips
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
@@ -57,8 +59,7 @@ def yearly_heavy_hitters(
     ``estimated_units`` is too low by at most 1 / n_counters of the exact ``total_units``. Only the
     tasks' summaries are shuffled, however many items there are.
     """
-    known = units.dropna(subset="item_id")
-    sales = period_pieces(known, calendar, all_days(units), ["sales_year"], keep=["item_id"])
+    sales = _yearly_sums(units.dropna(subset="item_id"), calendar)
     counts = checkpoint(summarise_items(sales, n_counters))
     # One row per year of the calendar.
     totals = F.broadcast(counts.groupBy("sales_year").agg(F.sum("units").alias("total_units")))
@@ -71,6 +72,26 @@ def yearly_heavy_hitters(
     )
 
 
+def _yearly_sums(units: DataFrame, calendar: SalesCalendar) -> DataFrame:
+    """The sales of each row in each year, added up within the row's strips."""
+    days = all_days(units)
+    layout = [
+        [
+            {"sales_year": year, "start": positions[0] + 1, "n_days": len(positions)}
+            for (year,), positions in group_days(calendar, strip, ["sales_year"]).items()
+        ]
+        for strip in chunks(days, STRIP_DAYS)
+    ]
+    years = constant(layout, "array<struct<sales_year int, start int, n_days int>>")
+    sold = arrays.total(F.filter(F.slice("cells", "start", "n_days"), lambda cell: cell > 0))
+    return (
+        day_strips(units, days, ["item_id"])
+        .select("item_id", "cells", F.inline(years[F.expr(f"int(offset div {STRIP_DAYS})")]))
+        .withColumn("units", sold)
+        .where("units > 0")
+    )
+
+
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items with half a percent or more of the chain's units in each year."""
     tables = RetailTables(spark, data_dir)

@@ -90,9 +90,7 @@ def _tiles_that_could_link(panels: Panels, zones: DataFrame, min_equal: float) -
     offers = panels.entries.select(
         *PRICE_BLOCK, "panel", F.explode(F.array_distinct("entries.values"))
     )
-    offers = offers.select(
-        *PRICE_BLOCK, "panel", F.posexplode("col").alias("slot", "price")
-    ).dropna()
+    offers = offers.select("*", F.posexplode("col").alias("slot", "price")).dropna()
     # Most prices are offered by the same few sets of panels, so each set is paired up only once.
     circles = (
         offers.groupBy(*PRICE_BLOCK, "slot", "price")
