@@ -8,6 +8,9 @@ without a ``doc_id`` go, and of rows that share one, that with the greatest text
 counts as empty and stays null. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.quality import quality_of
 from tillroll.llm.queries import MIN_SCORE, packed_pieces, quality_model, read_table
 from tillroll.llm.simhash import near_duplicate_groups
+from tillroll.session import command_session
 from tillroll.sources.scratch import stored
 
 
@@ -88,3 +92,16 @@ def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
         was_cut = F.octet_length("text") < F.col("n_bytes")
         row = row.withField("n_chars", F.when(was_cut, n_chars).otherwise(F.col("row.n_chars")))
     return old.join(texts, "doc_id").select(row.alias("row")).select("row.*")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder for the packed pieces; it must not exist yet")
+    arguments = parser.parse_args(argv)
+    with command_session("corpus pipeline") as spark:
+        run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

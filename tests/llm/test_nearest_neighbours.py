@@ -68,6 +68,5 @@ def test_without_other_vectors_there_are_no_neighbours(frame, vectors):
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir, sample):
     vectors = np.array([vector for _, vector in sorted(sample("embeddings", "embedding").items())])
-    assert recall(
-        embedding_neighbours(spark, sample_dir), vectors, range(0, len(vectors), 100)
-    ) >= 0.95
+    found = embedding_neighbours(spark, sample_dir)
+    assert recall(found, vectors, range(0, len(vectors), 100)) >= 0.95

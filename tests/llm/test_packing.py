@@ -67,9 +67,8 @@ def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     encoder, tokenizer = encoders
     for text in (prose(seed, 40) for seed in range(6)):
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(
-            text, add_special_tokens=False
-        ).ids
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize(
@@ -84,9 +83,8 @@ def test_exchanges_empty_a_bin(bins, capacity):
     sizes = [size for items in bins for size in items]
     numbers = iter(range(len(sizes)))
     improved = improve([[next(numbers) for _ in items] for items in bins], sizes, capacity)
-    assert [
-        sum(sizes[item] for item in items) for items in improved
-    ] == [capacity] * (sum(sizes) // capacity)
+    fills = [sum(sizes[item] for item in items) for items in improved]
+    assert fills == [capacity] * (sum(sizes) // capacity)
 
 
 def test_the_search_closes_a_third_of_the_gap_that_best_fit_leaves_on_hard_sizes():

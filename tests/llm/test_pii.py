@@ -34,9 +34,9 @@ def plain_base_spans(text: str) -> list[tuple]:
         luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {
-            "email": True, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15
-        }[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [
         (kind, m) for kind, pattern in enumerate(PATTERNS) for m in re.finditer(pattern, text)

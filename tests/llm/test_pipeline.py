@@ -1,6 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage."""
 
 import os
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -46,9 +47,12 @@ def folder(frame, tmp_path_factory):
     return str(path)
 
 
-def test_the_sequences_hold_exactly_the_clean_text(spark, folder):
+def test_the_sequences_hold_exactly_the_clean_text(spark, folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(corpus_pipeline, "command_session", lambda job: nullcontext(spark))
+    corpus_pipeline.main([folder, f"{tmp_path}/out"])
+
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    pieces = corpus_pipeline.run(spark, folder).toPandas().sort_values("piece")
+    pieces = spark.read.parquet(f"{tmp_path}/out").toPandas().sort_values("piece")
     texts = {
         doc_id: tokenizer.decode(np.frombuffer(b"".join(own.ids), "<u4")[:-1])
         for doc_id, own in pieces.groupby("doc_id")

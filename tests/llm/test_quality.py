@@ -68,6 +68,5 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir, sample):
     assert sorted(row.doc_id for row in rows) == sorted(sample("documents", "text"))
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label, bar in ((0, 0.85), (1, 0.97)):
-        assert np.mean(
-            [r.predicted == label for r in rows if r.held_out and quality.get(r.doc_id) == label]
-        ) > bar
+        own = [row for row in rows if row.held_out and quality.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in own]) > bar

@@ -18,9 +18,8 @@ from tillroll.llm.queries import substring_dedup
 from tillroll.llm.substring_dedup import remove_repeated_substrings
 from tillroll.llm.suffix_array import lyndon_groups, suffix_arrays
 
-repetitive_bytes = st.lists(
-    st.sampled_from([b"a", b"ab", b"b", b"\0", b"\xff"]), max_size=40
-).map(b"".join)
+FRAGMENTS = [b"a", b"ab", b"b", b"\0", b"\xff"]
+repetitive_bytes = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map(b"".join)
 
 
 def expected_rows(texts: dict[int, str], window: int) -> list[tuple]:

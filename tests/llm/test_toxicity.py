@@ -92,9 +92,17 @@ def test_odd_documents(odd_docs, labels, model):
 
 def test_without_toxic_examples_nothing_is_toxic(corpus, labels):
     docs = corpus([prose(seed, 10 * seed) for seed in range(20)] + [prose(99, 50_000)])
-    assert score_toxicity(
-        docs, fit_toxicity(docs, labels([0] * 20))
-    ).where("score < 0.1").count() == 21
+    scores = score_toxicity(docs, fit_toxicity(docs, labels([0] * 20)))
+    assert scores.where("score < 0.1").count() == 21
+
+
+def test_annotated_spans_take_the_place_of_derived_tags(corpus, labels, frame):
+    texts = [f"{prose(seed, 30)} {'zogwit ö grubnose' * (seed % 2)}" for seed in range(60)]
+    starts = [(doc_id, text.encode().find(b"zogwit")) for doc_id, text in enumerate(texts)][1::2]
+    spans = frame("doc_id long, start int, end int", [(i, at, at + 6) for i, at in starts])
+    model = fit_toxicity(corpus(texts), labels([0, 1] * 30), spans)
+    found = score_toxicity(corpus(["grubnose kalo zogwit"]), model).first()
+    assert found.score > 0.9 and [span[:2] for span in found.spans] == [(14, 20)]
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir, sample):
@@ -103,6 +111,5 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir, sample):
         i: zlib.crc32(b"%d" % i) % 4 == 2 for i in sample("documents", "text")
     }
     for label, bar in ((0, 0.97), (1, 0.85)):
-        assert np.mean(
-            [r.predicted == label for r in rows if r.held_out and toxic.get(r.doc_id) == label]
-        ) > bar
+        own = [row for row in rows if row.held_out and toxic.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in own]) > bar

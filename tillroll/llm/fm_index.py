@@ -55,9 +55,8 @@ class WaveletTree:
             bits = children & 1
             # Added to a count of equal bits in the whole level, this gives a place in the child.
             sizes = np.diff(n_smaller[:: 2**shift]).reshape(-1, 2)
-            shifts = n_smaller[: -1 : 2**shift] - (
-                sizes.cumsum(axis=0, dtype=np.int32) - sizes
-            ).ravel()
+            in_earlier_nodes = (sizes.cumsum(axis=0, dtype=np.int32) - sizes).ravel()
+            shifts = n_smaller[: -1 : 2**shift] - in_earlier_nodes
             self._levels.append((shift, BitVector(bits.astype(bool)), shifts))
 
             ones = bits.cumsum(dtype=np.int32) - bits

@@ -12,13 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import arrow_schema, byte_strings, flat_bytes
 from tillroll.llm.corpus import one_row_per
+from tillroll.operators.ranking import first_n
+from tillroll.session import shuffle_partitions
 
-CODES = "vec_id long, embedding array<double>, code binary, radius double, alignment double"
+CODES = "code binary, radius double, alignment double"
 MATCHES = "query_id long, vec_id long, score double"
 # For each value of a code's byte, the signs of the eight dimensions that it stands for.
 BYTE_SIGNS = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0) - 1
@@ -53,14 +55,12 @@ def build_index(vectors: DataFrame, seed: int = 0) -> CodeIndex:
     n_dimensions, n_vectors = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
     vectors = vectors.where(F.size("embedding") == n_dimensions)
 
-    centre = np.zeros(n_dimensions)
-    for dimension, mean in vectors.select(
-        F.posexplode("embedding")
-    ).groupBy("pos").avg("col").collect():
-        centre[dimension] = mean
+    means = dict(vectors.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect())
+    centre = np.array([means.get(dimension, 0.0) for dimension in range(n_dimensions)])
     n_bits = -(-n_dimensions // 8) * 8
     orthogonal, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_bits, n_bits)))
-    rotation, fields = Rotation(centre, orthogonal[:n_dimensions]), arrow_schema(CODES)
+    schema = f"{vectors.schema.toDDL()}, {CODES}"
+    rotation, fields = Rotation(centre, orthogonal[:n_dimensions]), arrow_schema(schema)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,7 @@ def build_index(vectors: DataFrame, seed: int = 0) -> CodeIndex:
             codes = byte_strings(codes, np.arange(len(codes) + 1) * codes.shape[1])
             yield pa.record_batch([*batch.columns, codes, *scalars], fields)
 
-    return CodeIndex(rotation, vectors.mapInArrow(encode, CODES), n_vectors)
+    return CodeIndex(rotation, vectors.mapInArrow(encode, schema), n_vectors)
 
 
 def nearest_neighbours(
@@ -85,7 +85,7 @@ def nearest_neighbours(
     ``confidence`` is the width of the error bound in standard deviations; more of it trades time
     for recall.
 
-    Every block of queries meets every shard of the index in a task of its own. Both hold about
+    Every block of queries meets every shard of the index in a tile of its own. Both hold about
     ``tile_values`` numbers.
     """
     n_dimensions = len(index.rotation.centre)
@@ -98,15 +98,12 @@ def nearest_neighbours(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = _search_tile(shard, block, rotation, k, confidence) if shard and block else []
-        return pa.Table.from_batches(
-            [pa.record_batch(each, fields) for each in found], fields
-        ).combine_chunks()
+        batches = [pa.record_batch(columns, fields) for columns in found]
+        return pa.Table.from_batches(batches, fields).combine_chunks()
 
     matches = shards.cogroup(blocks).applyInArrow(search, MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return matches.select(
-        "query_id", rank.alias("rank"), "vec_id", "score"
-    ).where(F.col("rank") <= k)
+    nearest = first_n(matches, ["score", "vec_id"], k, "rank", by=["query_id"])
+    return nearest.select("query_id", "rank", "vec_id", "score")
 
 
 def quantise(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,11 +160,11 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     # NaN sorts above infinity, and null below everything.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     is_whole = F.get(F.sort_array("embedding"), 0).isNotNull()
@@ -175,8 +172,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per(usable, "vec_id", greatest="embedding")
 
 
-def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
     """Deal the rows to their own parts, and group a copy with each part of the other side."""
     dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), n_own))
     copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    return copies.groupBy("shard", "block")
+    # Spark would merge these tasks for their few bytes, though each tile is much work.
+    spread = copies.repartition(shuffle_partitions(rows.sparkSession), "shard", "block")
+    return spread.groupBy("shard", "block")

@@ -5,8 +5,9 @@ Boosted trees judge the others by format and context, and a calibrated threshold
 decides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,9 @@ from tillroll.llm.pii_candidates import KINDS, TRIGGER, Span, base_spans, candid
 from tillroll.llm.pii_examples import Example, planted_examples
 from tillroll.llm.training import Calibration, SampleBound, labelled_sample
 
-# Every so-manieth example is kept from the trees, to calibrate them.
+# One example in so many is kept from the trees, to calibrate them.
 CALIBRATION_EVERY = 4
+CANDIDATES_PER_STEP = 1 << 14
 
 FINDINGS = """doc_id long, redacted string,
     spans array<struct<kind: string, start: int, end: int, chance: double, is_base: boolean>>"""
@@ -34,14 +36,16 @@ class PiiModel(NamedTuple):
     calibration: Calibration
     thresholds: list[float]
 
-    def chances(self, rows: np.ndarray) -> np.ndarray:
-        return self.calibration(log_odds(self.trees, rows)[:, None]) if len(rows) else np.empty(0)
+    def chances(self, rows: Iterator[list[int]]) -> Iterator[float]:
+        """The chance that each candidate is personal data, from its features."""
+        while step := list(islice(rows, CANDIDATES_PER_STEP)):
+            yield from self.calibration(log_odds(self.trees, np.array(step))[:, None]).tolist()
 
 
 def examples_from(
     docs: DataFrame, n_examples: int = 12000, n_documents: int = 200
 ) -> list[Example]:
-    """Annotated texts that are made by planting values among the words of a sample of documents."""
+    """Annotated texts, made by planting values among the words of at most ``n_documents``."""
     everything = docs.select("doc_id", F.lit(0).alias("label"))
     sample = labelled_sample(docs, everything, SampleBound(n_documents)).toArrow().sort_by("doc_id")
     words = pc.list_flatten(pc.utf8_split_whitespace(sample["text"]))
@@ -64,9 +68,8 @@ def fit_pii(examples: Sequence[Example], miss_cost: float = 2.0) -> PiiModel:
     held_out = np.array([i % CALIBRATION_EVERY == 0 for i, _ in proposed])
 
     trees = fit_trees(rows[~held_out], is_true[~held_out])
-    scores, is_true, kinds = log_odds(
-        trees, rows[held_out]
-    )[:, None], is_true[held_out], kinds[held_out]
+    scores = log_odds(trees, rows[held_out])[:, None]
+    is_true, kinds = is_true[held_out], kinds[held_out]
     calibration = Calibration.fit(scores, is_true, np.ones(len(scores)))
 
     # Of equally good thresholds, the first is nearest to the one that theory suggests.
@@ -98,8 +101,8 @@ def _find(batch: pa.RecordBatch, model: PiiModel) -> Columns:
 
     lines = lines.take(suspect).to_pylist()
     proposed = [candidates(line) for line in lines]
-    described = [features(span, line) for line, spans in zip(lines, proposed) for span in spans]
-    chances = iter(model.chances(np.array(described)).tolist())
+    described = (features(span, line) for line, spans in zip(lines, proposed) for span in spans)
+    chances = model.chances(described)
     found: list[list[tuple]] = [[] for _ in range(len(batch))]
     for row, start, line, spans in zip(rows[suspect], starts[suspect].tolist(), lines, proposed):
         found[row] += [

@@ -21,9 +21,8 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     bounds = offsets + np.arange(n_texts + 1)
     group, previous_smaller = lyndon_groups(symbols, bounds)
     order = _emit_groups(group, previous_smaller, bounds)
-    return np.delete(order, bounds[:-1]) - np.arange(
-        n_texts, dtype=np.int32
-    ).repeat(np.diff(offsets))
+    n_terminators_before = np.arange(n_texts, dtype=np.int32).repeat(np.diff(offsets))
+    return np.delete(order, bounds[:-1]) - n_terminators_before
 
 
 def lyndon_groups(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,11 @@
 """Tag toxic spans with a conditional random field, and score documents from its marginals.
 
-The field learns from tagged tokens. Where only whole documents are labelled, ``weak_tags`` derives
-the tags: it looks for the few words and word stems that account for the toxic documents.
+The field learns from tagged tokens. Where only whole documents are labelled, the tags are
+derived: ``toxic_cues`` finds the few words and word stems that account for the toxic documents.
 """
 
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,27 +49,36 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: DataFrame | None = None,
+    bound: SampleBound = SampleBound(),
 ) -> ToxicityModel:
     """Tag the tokens of a bounded sample, fit the field to them, and calibrate its document scores.
 
     ``labels`` has ``doc_id, label``, with 1 for toxic and 0 for clean; other labels are ignored.
+    ``spans`` has annotators' byte ranges as ``doc_id, start, end``, and tags the words that begin
+    in them. Without it, the words of toxic documents that have a cue are tagged.
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), bound)
+    if spans is not None:
+        marked = F.collect_set(F.array("start", "end")).alias("marked")
+        by_document = spans.dropna(subset=["start", "end"]).groupBy("doc_id").agg(marked)
+        sample = sample.join(by_document, "doc_id", "left")
     sample = sample.toArrow().sort_by("doc_id")
-    texts = sample["text"].combine_chunks()
-    return fit_texts(texts, sample["label"].to_numpy() == 1, sample["weight"].to_numpy())
+    texts, weights = sample["text"].combine_chunks(), sample["weight"].to_numpy()
+    words, is_toxic = split_words(texts), sample["label"].to_numpy() == 1
+    if spans is None:
+        has_cue = np.isin(word_features(words.vocabulary), toxic_cues(words, is_toxic, weights))
+        tags = has_cue.any(axis=1)[words.ids] & is_toxic[words.rows]
+    else:
+        tags = _marked_tags(words, sample["marked"].to_pylist())
 
-
-def fit_texts(texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """``fit_toxicity`` for a sample that is already in memory."""
-    words = split_words(texts)
-    cues = toxic_cues(words, is_toxic, weights)
     n_batches = min(texts.nbytes // TRAINING_BATCH_BYTES + 1, len(texts))
-    batches = []
-    for first in range(n_batches):
-        part = split_words(texts[first::n_batches])
-        batches.append((_chains(part), weak_tags(part, is_toxic[first::n_batches], cues)))
+    batches = [
+        (_chains(split_words(texts[first::n_batches])), tags[words.rows % n_batches == first])
+        for first in range(n_batches)
+    ]
     crf = fit_crf(batches)
     evidence = _evidence(words, crf.marginals(_chains(words)))
     return ToxicityModel(crf, Calibration.fit(evidence, is_toxic, weights))
@@ -103,10 +113,12 @@ def word_features(vocabulary: pa.Array) -> np.ndarray:
     return mixed(np.column_stack([*[mixed(part(0, n)) + n for n in STEM_BYTES], whole]))
 
 
-def weak_tags(words: Words, is_toxic: np.ndarray, cues: np.ndarray) -> np.ndarray:
-    """Whether each token has a cue among its features and stands in a toxic document."""
-    has_cue = np.isin(word_features(words.vocabulary), cues).any(axis=1)
-    return has_cue[words.ids] & is_toxic[words.rows]
+def _marked_tags(words: Words, marked: list[list[list[int]] | None]) -> np.ndarray:
+    tags = np.zeros(len(words.ids), bool)
+    for (first, stop), spans in zip(pairwise(words.offsets), marked):
+        for begin, end in first + words.byte_starts[first:stop].searchsorted(spans or []):
+            tags[begin:end] = True
+    return tags
 
 
 def toxic_cues(words: Words, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -149,9 +161,8 @@ def _cue_merit(
     it.
     """
     votes = np.minimum(counts, MAX_VOTES_PER_DOCUMENT)
-    precision = np.bincount(
-        features, votes * weights * toxic
-    ) / np.bincount(features, votes * weights)
+    weighted = votes * weights
+    precision = np.bincount(features, weighted * toxic) / np.bincount(features, weighted)
     n_votes = np.bincount(features, votes).astype(int)
     share = (np.bincount(features, votes * toxic) / n_votes).clip(1e-9, 1 - 1e-9)
     usual = (toxic.sum() + 1) / (len(toxic) + 2)
