@@ -1,6 +1,8 @@
 """Score a text's quality by whether a dictionary of good or of bad text compresses it better."""
 
+import zlib
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,11 @@ from tillroll.llm.training import Calibration, SampleBound, labelled_sample
 
 COMPRESSION_LEVEL = 3
 # Texts are compressed in blocks. A long one would otherwise soon be its own best dictionary.
-BLOCK_BYTES = 2048
+BLOCK_BYTES = 512
+# A dictionary sees so many evenly spaced blocks of each text, so that long ones don't dominate it.
+BLOCKS_PER_TEXT = 4
+# It is made of short segments, which hold a style's habits rather than whole sentences.
+SEGMENT_BYTES = 16
 CALIBRATION_FOLDS = 5
 # Added to a text's length, so that the few bytes saved on a tiny text count for little.
 LENGTH_PRIOR = 64
@@ -30,7 +36,7 @@ class QualityModel(NamedTuple):
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
-    dictionary_bytes: int = 1 << 16,
+    dictionary_bytes: int = 1 << 15,
     bound: SampleBound = SampleBound(),
 ) -> QualityModel:
     """Build both zstandard dictionaries and their calibration from a bounded sample.
@@ -61,7 +67,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score, size_difference`` for every document; ``score`` is the chance of being good.
 
     A null or empty text has no difference and score 0. A model that saw no labels scores all other
-    texts one half. The other odd inputs are as in ``corpus.documents``.
+    texts one half. Long texts are processed whole, a repeated ``doc_id`` counts once with its
+    greatest text, and a null one not at all. Other columns are ignored, and an empty table gives no
+    rows.
     """
     measured = documents(docs).withColumn("quality", quality_of("text", model))
     return measured.select("doc_id", "quality.*")
@@ -112,9 +120,13 @@ def _blocks(text: bytes) -> list[bytes]:
 
 def _dictionary(texts: Sequence[bytes], n_bytes: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
-    blocks = [block for text in texts for block in _blocks(text)]
+    spaced = (own[:: len(own) // BLOCKS_PER_TEXT + 1] for own in map(_blocks, texts))
+    # The trainer picks a segment from each stretch of its input, so the texts are mixed first.
+    blocks = sorted(chain.from_iterable(spaced), key=zlib.crc32)
     try:
-        trained = zstandard.train_dictionary(n_bytes, blocks, k=64, d=6, level=COMPRESSION_LEVEL)
+        trained = zstandard.train_dictionary(
+            n_bytes, blocks, k=SEGMENT_BYTES, d=6, level=COMPRESSION_LEVEL
+        )
     except zstandard.ZstdError:
         return b"\n".join(texts)
     return trained.as_bytes()

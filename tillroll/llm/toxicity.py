@@ -32,13 +32,13 @@ from tillroll.llm.words import Words, split_words
 
 STEM_BYTES = range(4, WORD_BYTES + 1)
 TRAINING_BATCH_BYTES = 1 << 17
-MIN_CUE_PRECISION = 0.7
+MIN_CUE_PRECISION = 0.5
 # Of all features of one frequency, about so many may pass for cues by chance.
 CHANCE_CUES = 3
 MAX_VOTES_PER_DOCUMENT = 3
 SHARE_PER_CUE = 0.1
 # In documents: the search ends when no cue accounts for this much.
-MIN_CUE_GAIN = 0.15
+MIN_CUE_GAIN = 0.1
 
 SCORES = "doc_id long, score double, spans array<struct<start: int, end: int, chance: double>>"
 
@@ -89,7 +89,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_chance: float = 0.
 
     ``spans`` are the byte ranges of the runs of words that are toxic with at least ``min_chance``,
     each with its highest chance. A text that is null or has no words scores 0. A model that saw no
-    labels scores all others one half. The other odd inputs are as in ``corpus.documents``.
+    labels scores all others one half. Long texts are processed whole, a repeated ``doc_id`` counts
+    once with its greatest text, and a null one not at all. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return map_texts(documents(docs), partial(_score, model=model, min_chance=min_chance), SCORES)
 
@@ -155,7 +157,7 @@ def toxic_cues(words: Words, is_toxic: np.ndarray, weights: np.ndarray) -> np.nd
 def _cue_merit(
     features: np.ndarray, counts: np.ndarray, toxic: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Each feature's squared precision; zero if that is low, or could well be chance.
+    """Each feature's cubed precision; zero if that is low, or could well be chance.
 
     The arguments have one entry for each feature and document, with the distinct words that have
     it.
@@ -169,7 +171,7 @@ def _cue_merit(
     surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
     # The more features there are of a frequency, the more surprising one of them has to be.
     unlikely = n_votes * surprise > np.log(np.bincount(n_votes)[n_votes] / CHANCE_CUES)
-    return precision**2 * (unlikely & (precision >= MIN_CUE_PRECISION))
+    return precision**3 * (unlikely & (precision >= MIN_CUE_PRECISION))
 
 
 def _chains(words: Words) -> Chains:
