@@ -54,7 +54,9 @@ def find_contamination(
 
     The benchmark goes to the tasks in blocks of about ``block_bytes``, with one pass over the
     corpus for each. Null and empty texts have no words, items without an id are ignored, and rows
-    that share an id are one item. The other odd inputs are as in ``corpus.documents``.
+    that share an id are one item. Long texts are processed whole, a repeated ``doc_id`` counts once
+    with its greatest text, and a null one not at all. Other columns are ignored, and an empty table
+    gives no rows.
     """
     docs = documents(docs)
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna().distinct()

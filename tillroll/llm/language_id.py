@@ -50,8 +50,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``bits`` is the code length of the whole text under the best language, and ``score`` that
     language's posterior probability. A tie goes to the first name. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if no language was learned. The other odd
-    inputs are as in ``corpus.documents``.
+    letter is ``und`` with score 0, as is every text if no language was learned. Long texts are
+    processed whole, a repeated ``doc_id`` counts once with its greatest text, and a null one not at
+    all. Other columns are ignored, and an empty table gives no rows.
     """
     schema = "doc_id long, lang_pred string, score double, bits double"
     return map_texts(documents(docs), partial(_identify, model=model), schema, batch_bytes=1 << 22)

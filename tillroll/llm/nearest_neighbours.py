@@ -48,7 +48,7 @@ def build_index(vectors: DataFrame, seed: int = 0) -> CodeIndex:
 
     A row takes no part if its id is null, or its vector is null, zero, of another length than most,
     or has a null or non-finite component. Of rows that share an id, the greatest vector counts. All
-    other columns are ignored.
+    other columns are ignored, and an empty table gives an empty index.
     """
     vectors = _usable(vectors)
     sizes = vectors.groupBy(F.size("embedding").alias("size")).count()

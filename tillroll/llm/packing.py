@@ -9,6 +9,7 @@ from tillroll.llm.batches import offsets_of
 from tillroll.llm.bins import pack
 from tillroll.llm.corpus import documents
 from tillroll.llm.tokens import PIECES, token_pieces
+from tillroll.session import shuffle_partitions
 
 # What a document takes of a shard besides its text, so that empty ones count too.
 DOCUMENT_OVERHEAD_BYTES = 128
@@ -28,8 +29,9 @@ def pack_documents(
     ``shard_bytes`` of text, so that each shard sees the same mix of lengths and is packed on its
     own by ``bins.pack``. Ties go by ``doc_id``: a repeated task packs its shard in the same way.
 
-    A null or empty text is one piece of just ``end_id``. The other odd inputs are as in
-    ``corpus.documents``.
+    A null or empty text is one piece of just ``end_id``. Long texts are processed whole, a repeated
+    ``doc_id`` counts once with its greatest text, and a null one not at all. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
@@ -38,7 +40,8 @@ def pack_documents(
     n_shards = (n_bytes or 0) // shard_bytes + 1
     pieces = token_pieces(docs, tokenizer_file, max_tokens, end_id)
     pieces = pieces.withColumn("shard", F.pmod(F.hash("doc_id", "piece"), n_shards))
-    shards = pieces.repartitionById(n_shards, "shard").groupBy("shard")
+    n_tasks = min(n_shards, shuffle_partitions(docs.sparkSession))
+    shards = pieces.repartitionById(n_tasks, "shard").groupBy("shard")
     schema = f"{PIECES}, sequence_id long, offset long"
     return shards.applyInArrow(lambda shard: _pack_shard(shard, max_tokens), schema)
 

@@ -87,7 +87,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     All base spans are there, overlapping or not. The model's follow by falling chance, each only if
     it overlaps none before it. ``redacted`` has a tag such as ``[EMAIL]`` in the place of each.
 
-    A null or empty text has no spans. The other odd inputs are as in ``corpus.documents``.
+    A null or empty text has no spans. Long texts are processed whole, a repeated ``doc_id`` counts
+    once with its greatest text, and a null one not at all. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return map_texts(documents(docs), partial(_find, model=model), FINDINGS)
 
