@@ -14,7 +14,7 @@ Everything here runs in the JVM, on DataFrame functions.
 """
 
 from collections.abc import Callable
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from tillroll.operators.joins import splittable
 from tillroll.sources.scratch import stored
 
 PLACE = ["doc_id", "line_no"]
+# Lines whose SHA-256 digests agree in so many bytes are taken as equal.
+DIGEST_BYTES = 16
 
 
 def remove_repeated_lines(
@@ -34,38 +36,46 @@ def remove_repeated_lines(
     Lines end at line feeds and are numbered from 0. One goes if any earlier line of the input, by
     ``doc_id`` and then by number, is within ``max_edits`` inserted, deleted or replaced characters.
     Lines shorter than ``min_fuzzy_length`` match only exactly, and blank lines always stay. A null
-    or empty text is one blank line. The other odd inputs are as in ``corpus.documents``.
+    or empty text is one blank line. Long texts are processed whole, a repeated ``doc_id`` counts
+    once with its greatest text, and a null one not at all. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     docs = documents(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S"))
-    removed = stored(_exact_repeats(lines), "exact-lines")
+    is_fuzzy = F.lit(max_edits > 0) & (F.col("length") >= min_fuzzy_length)
+    wide_keys = F.array([_variant_key(holes) for holes in _wide_variants(max_edits)])
+    digest = F.substring(F.unhex(F.sha2("line", 256)), 1, DIGEST_BYTES)
+    digests = lines.withColumn("length", F.length("line")).select(
+        *PLACE, digest.alias("key"), F.when(is_fuzzy, wide_keys).alias("wide_keys")
+    )
+    digests = stored(digests, "line-digests")
+
+    # Exact copies are settled first, by the variant without a hole, so that none is searched twice.
+    removed = stored(_with_earlier(digests).select(PLACE), "copied-lines")
     if max_edits:
-        long_lines = lines.where(
-            F.length(F.left("line", F.lit(min_fuzzy_length))) == min_fuzzy_length
-        )
-        removed = removed.union(stored(_near_repeats(long_lines, removed, max_edits), "near-lines"))
+        originals = stored(digests.drop("key").join(removed, PLACE, "anti"), "distinct-lines")
+        removed = removed.union(stored(_near_repeats(lines, originals, max_edits), "near-lines"))
     return _without_lines(docs, removed)
 
 
-def _exact_repeats(lines: DataFrame) -> DataFrame:
-    """The places of all but the first copy of each line: the join on variants without a hole."""
-    keyed = stored(lines.select(*PLACE, F.unhex(F.md5("line")).alias("key")), "line-digests")
-    return _with_earlier(keyed).select(PLACE)
-
+def _near_repeats(lines: DataFrame, originals: DataFrame, n_holes: int) -> DataFrame:
+    """The places of the distinct lines that are close to an earlier one."""
+    wide = _shared(originals.select(*PLACE, F.posexplode("wide_keys").alias("number", "key")))
+    numbers = wide.groupBy(PLACE).agg(F.collect_list("number").alias("numbers"))
+    every = F.array([F.array(holes) for holes in _wide_variants(n_holes)])
+    variants = F.transform("numbers", lambda number: every[number]).alias("variants")
+    suspects = lines.join(numbers, PLACE).withColumn("length", F.length("line"))
+    suspects = stored(suspects.select(*PLACE, "line", variants), "suspect-lines")
 
-def _near_repeats(lines: DataFrame, copies: DataFrame, n_holes: int) -> DataFrame:
-    """The places of the lines, other than ``copies``, that are close to an earlier one."""
-    suspects = lines.withColumn("variants", _widest_variants(n_holes))
-    for n_parts in (lambda width: F.lit(n_holes + 1), lambda width: F.ceil(F.sqrt(width))):
-        shared = _shared(_narrowed(suspects, n_holes, n_parts)).join(copies, PLACE, "anti")
-        by_line = shared.groupBy(PLACE).agg(F.collect_list("holes").alias("variants"))
-        suspects = stored(suspects.drop("variants").join(by_line, PLACE), "suspect-lines")
-    return _verified(
-        _with_earlier(_narrowed(suspects, n_holes, lambda width: width)), suspects, n_holes
-    )
+    # A key costs a pass over its line, and the square root keeps those passes fewest.
+    narrower = _shared(_narrowed(suspects, n_holes, lambda width: F.ceil(F.sqrt(width))))
+    by_line = narrower.groupBy(PLACE).agg(F.collect_list("holes").alias("variants"))
+    suspects = stored(suspects.drop("variants").join(by_line, PLACE), "suspect-lines")
+    matches = _with_earlier(_narrowed(suspects, n_holes, lambda width: width))
+    return _verified(matches, suspects, n_holes)
 
 
 def _hole(start: Column, end: Column, is_gap: Column) -> Column:
@@ -75,49 +85,48 @@ def _hole(start: Column, end: Column, is_gap: Column) -> Column:
     )
 
 
-def _widest_variants(n_holes: int) -> Column:
-    """One variant for each choice of gaps, with holes that span the whole alignment."""
-    return F.array(
-        [
-            F.array([_hole(F.lit(0), F.length("line") + sum(gaps), F.lit(gap)) for gap in gaps])
-            for gaps in product((0, 1), repeat=n_holes)
+def _wide_variants(n_holes: int) -> list[list[Column]]:
+    """Every choice of gaps, with each hole spanning one of ``n_holes + 1`` parts of the line."""
+    n_parts, variants = n_holes + 1, []
+    for gaps in product((0, 1), repeat=n_holes):
+        n_columns = F.col("length").cast("long") + sum(gaps)
+        bounds = [n_columns * part / n_parts for part in range(n_parts + 1)]
+        variants += [
+            [_hole(bounds[part], bounds[part + 1], F.lit(gap)) for part, gap in zip(parts, gaps)]
+            for parts in combinations_with_replacement(range(n_parts), n_holes)
         ]
-    )
+    return variants
 
 
 def _narrowed(lines: DataFrame, n_holes: int, n_parts: Callable[[Column], Column]) -> DataFrame:
     """Every way to keep one of ``n_parts(width)`` parts of each hole, as keyed variants."""
-    rows = lines.select(*PLACE, "line", F.xxhash64("line").alias("line_hash"), "variants")
-    rows = rows.withColumn("wide", F.explode_outer("variants"))
+    rows = lines.withColumn("wide", F.explode("variants"))
     holes = [F.col(f"hole_{i}") for i in range(n_holes)]
     for i, hole in enumerate(holes):
-        wide = F.col("wide")[i]
+        wide, start = F.col("wide")[i], F.col("start")
         width = wide.end - wide.start
-        step = F.ceil(width / n_parts(width)).cast("int")
+        step = F.ceil(F.try_divide(width, n_parts(width))).cast("int")
         rows = rows.withColumn("start", F.explode(F.sequence(wide.start, wide.end - 1, step)))
-        start = F.col("start")
         rows = rows.withColumn(f"hole_{i}", _hole(start, F.least(start + step, wide.end), wide.gap))
         if i:
             rows = rows.where(holes[i - 1].start + 1 < hole.end)
-    key = _variant_key(holes).alias("key")
-    return rows.select(*PLACE, "line_hash", F.array(holes).alias("holes"), key)
+    return rows.select(*PLACE, F.array(holes).alias("holes"), _variant_key(holes).alias("key"))
 
 
 def _variant_key(holes: list[Column]) -> Column:
     """A hash of the holes' columns and of the text between them."""
     parts, column, n_gaps = [], F.lit(0), F.lit(0)
     for hole in holes:
-        parts += [
-            F.substring("line", column - n_gaps + 1, hole.start - column), hole.start, hole.end
-        ]
+        before = F.substring("line", column - n_gaps + 1, hole.start - column)
+        parts += [before, hole.start, hole.end]
         column, n_gaps = hole.end, n_gaps + hole.gap
     return F.xxhash64(*parts, F.substr("line", column - n_gaps + 1))
 
 
 def _shared(variants: DataFrame) -> DataFrame:
     """The variants whose key a different line has too."""
-    differ = (F.min("line_hash") != F.max("line_hash")).alias("differ")
-    keys = variants.groupBy("key").agg(differ).where("differ").select("key")
+    differ = (F.min("doc_id") != F.max("doc_id")) | (F.min("line_no") != F.max("line_no"))
+    keys = variants.groupBy("key").agg(differ.alias("differ")).where("differ").select("key")
     return variants.join(splittable(keys), "key", "semi")
 
 
