@@ -38,22 +38,21 @@ def stock_outs(
     days = all_days(units)
     stores = sum_by_day(units, days, ["store_id"]).toDF("store_id", "store_units")
     histories = never_broadcast(price_histories(prices, calendar))
-    series = join_skewed(
-        daily_series(units).join(histories, list(PAIR), "left"), stores, ["store_id"]
-    )
+    series = _with_unlikely_gaps(daily_series(units), days, max_chance)
+    priced = series.join(histories, list(PAIR), "left")
 
     week_nos = F.slice(calendar.labels("week_no", days), "first_day", "n_days")
     unlisted = F.filter(week_nos, lambda n: F.isnotnull("prices") & F.isnull(F.get("prices", n)))
     prices_so_far = F.array_compact(F.slice("prices", 1, week_nos[0] + 1))
     price = F.coalesce(F.try_element_at(prices_so_far, F.lit(-1)), F.array_compact("prices")[0])
     listed_days = F.col("n_days") - F.col("unlisted_days")
+    chance = _chance(F.least(listed_days, "trading_days"), F.col("n_selling"), days)
     return (
-        _unlikely_gaps(series, days, max_chance)
+        join_skewed(priced, stores, ["store_id"])
+        .select("*", F.inline_outer("gaps"))
         .withColumns({"unlisted_days": F.size(unlisted), **_nearby_sales()})
         .withColumn("trading_days", listed_days * _traffic())
-        .withColumn(
-            "chance", _chance(F.least(listed_days, "trading_days"), F.col("n_selling"), days)
-        )
+        .withColumn("chance", chance)
         .where(F.col("chance") <= max_chance)
         .withColumn("lost_units", F.expr("trading_days * nearby_units / n_nearby"))
         .select(
@@ -65,8 +64,8 @@ def stock_outs(
     )
 
 
-def _unlikely_gaps(series: DataFrame, days: range, max_chance: float) -> DataFrame:
-    """The gaps between two sales that are unlikely at their full length. Fewer days are likelier.
+def _with_unlikely_gaps(series: DataFrame, days: range, max_chance: float) -> DataFrame:
+    """Add the ``gaps`` between two sales that are unlikely at full length. Fewer days are likelier.
 
     ``n_selling`` counts the nearby days with a sale on a gap's quieter side.
     """
@@ -78,9 +77,14 @@ def _unlikely_gaps(series: DataFrame, days: range, max_chance: float) -> DataFra
         n_selling = F.least(*[F.size(arrays.sale_sizes(side)) for side in (before, after)])
         return gap.withField("nearby_start", start).withField("n_selling", n_selling)
 
-    gaps = F.transform(arrays.gaps_between("days", 1), measured)
+    def least_chance(n_days: int) -> float:
+        """That of a gap around which every day had a sale."""
+        return (NEARBY_DAYS + 1) / math.comb(NEARBY_DAYS + 1 + n_days, n_days + 1)
+
+    shortest = 1 + sum(least_chance(n_days) > max_chance for n_days in days)
+    gaps = F.transform(arrays.gaps_between("days", shortest), measured)
     unlikely = F.filter(gaps, lambda gap: _chance(gap.n_days, gap.n_selling, days) <= max_chance)
-    return series.withColumn("days", arrays.selling_days("units")).select("*", F.inline(unlikely))
+    return series.withColumn("days", arrays.selling_days("units")).withColumn("gaps", unlikely)
 
 
 def _nearby_sales() -> dict[str, Column]:
