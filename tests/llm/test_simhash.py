@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.odd_corpus import ODD_TEXTS
 from tests.support import assert_rows
+from tillroll.llm import simhash
 from tillroll.llm.queries import simhash_dedup
 from tillroll.llm.simhash import (
     chain_keys,
@@ -73,6 +74,20 @@ def test_groups_follow_chains_of_links_across_tiles(frame, max_distance, tile_si
     assert_rows(found, components(prints, max_distance).items())
 
 
+def test_a_large_group_of_near_copies_is_not_compared_in_all_its_pairs(frame, monkeypatch):
+    n_rows, map_groups = [], simhash.map_groups
+
+    def counting(rows, *arguments):
+        n_rows.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(simhash, "map_groups", counting)
+    prints = [sum((number >> bit & 1) << 5 * bit for bit in range(12)) for number in range(4096)]
+    rows = frame("doc_id long, fingerprint long", enumerate(prints))
+    assert_rows(fingerprint_groups(rows, 4, 64).select("component_id").distinct(), [(0,)])
+    assert n_rows == [8 * 4096, 0]
+
+
 def test_odd_documents(odd_docs):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in ODD_TEXTS.items()}
     groups = components(prints, 4)

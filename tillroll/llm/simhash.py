@@ -7,6 +7,9 @@ segment from which every chain of ``n`` consecutive segments differs in at most
 The principle is used twice. Within those budgets some segments of a chain must be equal, and they
 form the keys of buckets. Within a bucket, a pair is dropped as soon as its chain exceeds a budget,
 and only the rest has its full Hamming distance counted.
+
+A crowded bucket is mostly one group of near copies. It is cut into parts that are searched on their
+own, which connects that group. Only the members still outside it are then compared with all others.
 """
 
 from functools import partial
@@ -14,7 +17,7 @@ from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -40,8 +43,9 @@ def near_duplicate_groups(
     smallest ``doc_id`` reachable by links. Buckets beyond ``tile_size`` fingerprints are compared
     in tiles on many tasks, which never alters the result.
 
-    A null or blank text has fingerprint zero and links like any other. The other odd inputs are as
-    in ``corpus.documents``.
+    A null or blank text has fingerprint zero and links like any other. Long texts are processed
+    whole, a repeated ``doc_id`` counts once with its greatest text, and a null one not at all.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def fingerprints(batch: pa.RecordBatch) -> Columns:
@@ -67,9 +71,23 @@ def fingerprint_groups(prints: DataFrame, max_distance: int, tile_size: int) ->
     if not 0 <= max_distance < N_SEGMENTS:
         raise ValueError(f"max_distance must lie between 0 and {N_SEGMENTS - 1}")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    tiles = _tiles(nodes, chain_keys(max_distance, nodes.count()), tile_size)
+    entries = _bucket_entries(nodes, chain_keys(max_distance, nodes.count()))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = stored(sizes, "bucket-sizes")
     link = partial(_spanning_links, max_distance=max_distance)
-    roots = component_roots(map_groups(tiles, "tile", link, "node long, other long"))
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        rows = tiles.select("tile", "first", "fingerprint", "node")
+        return map_groups(rows, "tile", link, "node long, other long")
+
+    own_part = F.xxhash64("bucket", _part(F.ceil(F.col("size") / tile_size)))
+    roots = component_roots(links_in(entries.join(sizes, "bucket").withColumn("tile", own_part)))
+    crowded = sizes.where(F.col("size") > tile_size)
+    if not crowded.isEmpty():
+        merged = entries.join(crowded, "bucket").join(roots, "node", "left")
+        merged = stored(merged.withColumn("node", F.ifnull("root", "node")), "crowded-buckets")
+        links = stored(links_in(_outsider_tiles(merged, tile_size)), "links")
+        roots = roots if links.isEmpty() else component_roots(roots.union(links))
     groups = nodes.join(roots, "node", "left")
     groups = groups.select("fingerprint", F.ifnull("root", "node").alias("component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -108,25 +126,39 @@ def _segment_mask(segment: int) -> int:
     return int(np.int64(2**SEGMENT_BITS - 1) << SEGMENT_BITS * (segment % N_SEGMENTS))
 
 
-def _tiles(nodes: DataFrame, keys: list[tuple[int, int]], tile_size: int) -> DataFrame:
-    """``tile, first, fingerprint, node``: any two nodes of a bucket share a tile.
-
-    A large bucket is cut into parts, and each two parts make a tile.
-    """
+def _bucket_entries(nodes: DataFrame, keys: list[tuple[int, int]]) -> DataFrame:
+    """Each node once for every key, with its ``bucket`` and the ``first`` segment of the chain."""
     chains = [
         F.struct(F.lit(first).alias("first"), F.lit(mask).cast("long").alias("mask"))
         for first, mask in keys
     ]
     bucket = F.xxhash64("first", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    entries = nodes.select("*", F.inline(F.array(chains))).withColumn("bucket", bucket).drop("mask")
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    n_parts = F.ceil(F.col("count") / tile_size)
-    own = F.pmod(F.xxhash64("fingerprint"), n_parts)
-    other = (own + F.col("step")) % n_parts
-    steps = F.explode(F.sequence(F.lit(1), F.greatest(n_parts - 1, F.lit(1))))
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
-    sized = entries.join(splittable(sizes), "bucket")
-    return sized.withColumn("step", steps).select(tile, "first", "fingerprint", "node")
+    return nodes.select("*", F.inline(F.array(chains))).withColumn("bucket", bucket).drop("mask")
+
+
+def _part(n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), n_parts)
+
+
+def _outsider_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Tiles in which each entry outside its bucket's largest ``node`` meets all of that bucket.
+
+    The outsiders fill the first parts of a bucket, and a tile is such a part with any later one.
+    """
+    groups = entries.groupBy("bucket", "node").count().groupBy("bucket")
+    largest = groups.agg(F.max(F.struct("count", "node")).alias("largest"))
+    n_inner = F.ceil(F.col("largest.count") / tile_size)
+    n_outer = F.ceil((F.col("size") - F.col("largest.count")) / tile_size)
+    is_inside = F.col("node") == F.col("largest.node")
+    own = F.when(is_inside, n_outer + _part(n_inner)).otherwise(_part(n_outer))
+    n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
+    return (
+        entries.join(splittable(largest), "bucket")
+        .where(n_outer > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .where(own != F.col("other"))
+        .withColumn("tile", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
+    )
 
 
 def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> Columns:
