@@ -1,6 +1,6 @@
 """Arrow batches of bounded size, and NumPy views of the texts in them."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.session import shuffle_partitions
+
 BATCH_BYTES = 1 << 21
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -39,11 +41,13 @@ def map_groups(
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
     batch_bytes: int = BATCH_BYTES,
+    batch_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a function to batches of whole groups, each in the order of the other columns.
 
     Unlike ``applyInArrow`` it passes many groups in one call, which suits millions of small ones.
-    The key is an integer, and the caller must bound the size of a group.
+    The key is an integer, and the caller must bound the size of a group. Groups that are alike in
+    ``batch_by``, which is constant within each, tend to share a call.
     """
     fields = arrow_schema(schema)
 
@@ -51,7 +55,9 @@ def map_groups(
         for batch in _whole_groups(batches, key, batch_bytes):
             yield pa.RecordBatch.from_pydict(function(batch), fields)
 
-    return rows.repartition(key).sortWithinPartitions(key, *rows.columns).mapInArrow(apply, schema)
+    # Spark would merge these tasks for their few bytes, though each row is much work.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return spread.sortWithinPartitions(*batch_by, key, *rows.columns).mapInArrow(apply, schema)
 
 
 def _whole_groups(

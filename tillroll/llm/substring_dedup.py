@@ -5,9 +5,10 @@ the corpus would not fit anywhere, so the windows are first dealt to small shard
 equal windows always meet:
 
 1. Each window has an anchor that depends on its bytes alone. If no other window has that anchor, it
-   can't be a repeat, and its bytes are never shuffled.
+   can't be a repeat, and goes to no shard.
 2. An anchor's shard is the stretch of the corpus where it first occurs. A copied passage therefore
-   travels in one piece to the shard of its original. Identical passages travel once.
+   travels in one piece to the shard of its original. Of identical passages, all but the first are
+   repeats as a whole and go no further.
 3. The passages of an overfull shard are dealt again, by longer anchors. In the last round the
    anchor is the whole window, so that no shard can stay overfull.
 
@@ -19,7 +20,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import anchors
@@ -50,14 +51,18 @@ def remove_repeated_substrings(
     run may end within a character. ``shard_bytes`` bounds a suffix array and never alters the
     result.
 
-    Null, empty and short texts lose nothing. The other odd inputs are as in ``corpus.documents``.
+    Null, empty and short texts lose nothing. Long texts are processed whole, a repeated ``doc_id``
+    counts once with its greatest text, and a null one not at all. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < min_length <= anchors.MAX_WINDOW:
         raise ValueError(f"min_length must lie between 1 and {anchors.MAX_WINDOW}")
     docs = documents(docs).withColumn("text", F.col("text").cast("binary"))
     copies, shards = _deal(docs, min_length, shard_bytes)
     search = partial(_repeats_in_shards, window=min_length)
-    repeats = stored(map_groups(shards, "shard", search, SPANS).union(copies), "repeats")
+    # Shards are sorted in lockstep, so a call takes as many steps as its largest shard needs.
+    found = map_groups(shards, "shard", search, SPANS, batch_by=["n_bytes"])
+    repeats = stored(found.union(copies), "repeats")
 
     ends = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")]
     by_doc = repeats.groupBy("doc_id").agg(*ends)
@@ -86,15 +91,14 @@ def _deal(docs: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, Da
         copies.append(later.select("doc_id", "start", "end"))
 
         # No window occurs twice in one passage, so a shard of one passage holds no repeat.
-        overfull = (F.sum(F.length("text")) > shard_bytes) & F.lit(number < len(rounds))
-        sizes = passages.groupBy("shard").agg(
-            F.count("*").alias("size"), overfull.alias("overfull")
-        )
-        sizes = stored(sizes.where("size > 1"), "shard-sizes")
-        shards.append(passages.join(sizes.where("not overfull"), "shard", "semi"))
-        if sizes.where("overfull").isEmpty():
+        totals = F.count("*").alias("n_passages"), F.sum(F.length("text")).alias("n_bytes")
+        sizes = passages.groupBy("shard").agg(*totals).where("n_passages > 1").drop("n_passages")
+        sizes = stored(sizes, "shard-sizes")
+        overfull = (F.col("n_bytes") > shard_bytes) & F.lit(number < len(rounds))
+        shards.append(passages.join(sizes.where(~overfull), "shard"))
+        if sizes.where(overfull).isEmpty():
             break
-        texts = passages.join(sizes.where("overfull"), "shard", "semi")
+        texts = passages.join(sizes.where(overfull), "shard", "semi")
         texts = stored(texts.select("doc_id", "text", F.col("start").alias("base")), "overfull")
     return reduce(DataFrame.union, copies), reduce(DataFrame.union, shards)
 
@@ -149,7 +153,7 @@ def _distinct_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
     span_list = F.collect_list(F.struct("shard", "start", "end")).alias("spans")
     by_text = spans.groupBy("doc_id", "base").agg(span_list)
 
-    def passage(span):
+    def passage(span: Column) -> Column:
         text = F.substring("text", span.start - F.col("base") + 1, span.end - span.start)
         return F.struct(span.shard.alias("shard"), span.start.alias("start"), text.alias("text"))
 
