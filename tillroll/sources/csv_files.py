@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,14 +31,14 @@ def write_single_csv(frame: DataFrame, path: str, order: Sequence[str] = ()) ->
     write_csv(gathered.sortWithinPartitions(*order) if order else gathered, path)
 
 
-def export_csv(frame: DataFrame, path: str) -> bool:
-    """``write_csv``, telling from the same pass whether reading needs ``multiline``."""
+def has_line_breaks(frame: DataFrame) -> bool:
+    """Whether any text holds a line break, so that its CSV has to be read with ``multiline``.
+
+    This reads only the text columns. Observing them during a write makes a wide one far slower.
+    """
     texts = [frame[name] for name, data_type in frame.dtypes if data_type == "string"]
     breaks = [text.contains(mark) for text in texts for mark in "\n\r"]
-    seen = Observation()
-    n_broken = F.count_if(reduce(operator.or_, breaks, F.lit(False))).alias("n_broken")
-    write_csv(frame.observe(seen, n_broken), path)
-    return seen.get["n_broken"] > 0
+    return not frame.where(reduce(operator.or_, breaks, F.lit(False))).isEmpty()
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.reshape import DAY_COLUMN, day_label, select_days
 from tillroll.session import run_together
 from tillroll.sources.calendar import SalesCalendar
-from tillroll.sources.csv_files import csv_header, export_csv, read_csv
+from tillroll.sources.csv_files import csv_header, has_line_breaks, read_csv, write_csv
 from tillroll.sources.tables import RetailTables
 
 # The names of the three inputs inside a dataset folder. Each can be a file or a folder of files.
@@ -90,7 +90,8 @@ def export_dataset(
 ) -> CsvDataset:
     """Write the Parquet tables of ``data_dir``, unchanged, as a CSV dataset at ``path``."""
     tables = RetailTables(spark, data_dir)
-    files = {"daily_units": SALES_FILE} if sales_only else TABLE_FILES
-    exports = [partial(export_csv, tables.read(table), f"{path}/{files[table]}") for table in files]
-    has_line_breaks = run_together(spark, exports)
-    return CsvDataset(spark, path, list(compress(files.values(), has_line_breaks)))
+    names = ["daily_units"] if sales_only else TABLE_FILES
+    files = {TABLE_FILES[name]: tables.read(name) for name in names}
+    checks = [partial(has_line_breaks, table) for table in files.values()]
+    exports = [partial(write_csv, table, f"{path}/{name}") for name, table in files.items()]
+    return CsvDataset(spark, path, list(compress(files, run_together(spark, checks + exports))))
