@@ -13,7 +13,7 @@ that agree outside narrow holes also agree outside wider ones.
 Everything here runs in the JVM, on DataFrame functions.
 """
 
-from collections.abc import Callable
+import math
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,8 @@ from tillroll.sources.scratch import stored
 PLACE = ["doc_id", "line_no"]
 # Lines whose SHA-256 digests agree in so many bytes are taken as equal.
 DIGEST_BYTES = 16
+# A key costs a pass over its line, so a hole is cut into about so many parts at most in one step.
+MAX_PARTS = 64
 
 
 def remove_repeated_lines(
@@ -70,11 +72,12 @@ def _near_repeats(lines: DataFrame, originals: DataFrame, n_holes: int) -> DataF
     suspects = lines.join(numbers, PLACE).withColumn("length", F.length("line"))
     suspects = stored(suspects.select(*PLACE, "line", variants), "suspect-lines")
 
-    # A key costs a pass over its line, and the square root keeps those passes fewest.
-    narrower = _shared(_narrowed(suspects, n_holes, lambda width: F.ceil(F.sqrt(width))))
-    by_line = narrower.groupBy(PLACE).agg(F.collect_list("holes").alias("variants"))
-    suspects = stored(suspects.drop("variants").join(by_line, PLACE), "suspect-lines")
-    matches = _with_earlier(_narrowed(suspects, n_holes, lambda width: width))
+    (longest,) = suspects.agg(F.max(F.length("line"))).first()
+    for n_steps in range(math.ceil(math.log(longest or 1, MAX_PARTS)), 1, -1):
+        narrower = _shared(_narrowed(suspects, n_holes, n_steps))
+        by_line = narrower.groupBy(PLACE).agg(F.collect_list("holes").alias("variants"))
+        suspects = stored(suspects.drop("variants").join(by_line, PLACE), "suspect-lines")
+    matches = _with_earlier(_narrowed(suspects, n_holes, n_steps=1))
     return _verified(matches, suspects, n_holes)
 
 
@@ -98,14 +101,14 @@ def _wide_variants(n_holes: int) -> list[list[Column]]:
     return variants
 
 
-def _narrowed(lines: DataFrame, n_holes: int, n_parts: Callable[[Column], Column]) -> DataFrame:
-    """Every way to keep one of ``n_parts(width)`` parts of each hole, as keyed variants."""
+def _narrowed(lines: DataFrame, n_holes: int, n_steps: int) -> DataFrame:
+    """Every way to keep one part of each hole, so that ``n_steps`` such steps leave one column."""
     rows = lines.withColumn("wide", F.explode("variants"))
     holes = [F.col(f"hole_{i}") for i in range(n_holes)]
     for i, hole in enumerate(holes):
         wide, start = F.col("wide")[i], F.col("start")
-        width = wide.end - wide.start
-        step = F.ceil(F.try_divide(width, n_parts(width))).cast("int")
+        width = F.nullif(wide.end - wide.start, F.lit(0))
+        step = F.ceil(width ** (1 - 1 / n_steps)).cast("int")
         rows = rows.withColumn("start", F.explode(F.sequence(wide.start, wide.end - 1, step)))
         rows = rows.withColumn(f"hole_{i}", _hole(start, F.least(start + step, wide.end), wide.gap))
         if i:
