@@ -90,6 +90,11 @@ def test_matches_neither_cross_documents_nor_count_below_the_length(corpus):
     )
 
 
+def test_a_very_long_run_of_one_byte_leaves_its_first(corpus):
+    found = remove_repeated_substrings(corpus(["a" * 400_000]))
+    assert_rows(found, [(0, 400_000, [{"start": 1, "end": 400_000}], b"a")])
+
+
 def test_odd_documents(odd_docs):
     assert_rows(remove_repeated_substrings(odd_docs), expected_rows(ODD_TEXTS, 100))
     assert remove_repeated_substrings(odd_docs.limit(0)).isEmpty()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import Columns, distinct_pairs, lists_by_row, map_texts, ranges, structs
 from tillroll.llm.corpus import documents
 from tillroll.llm.fm_index import NO_SYMBOL, FmIndex
-from tillroll.llm.spans import merged_spans, total_length, without_spans
+from tillroll.llm.spans import merged_spans, span, total_length, without_spans
 from tillroll.llm.words import split_words
 from tillroll.sources.scratch import stored
 
@@ -94,9 +94,7 @@ def decontaminate(docs: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def _measured_in(unit: str) -> Column:
-    return F.transform(
-        "spans", lambda s: F.struct(s.start[unit].alias("start"), s.end[unit].alias("end"))
-    )
+    return F.transform("spans", lambda s: span(s.start[unit], s.end[unit]))
 
 
 def _windows(items: pa.Table, window_words: int) -> Windows:

@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def merged_spans(starts: str, ends: str) -> Column:
     """The union of spans as ``array<struct<start, end>>``, from their starts and their ends.
 
@@ -12,20 +16,26 @@ def merged_spans(starts: str, ends: str) -> Column:
     """
     opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
     closing = F.filter(ends, lambda end, i: F.ifnull(F.get(starts, i + 1) > end, F.lit(True)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return F.zip_with(opening, closing, span)
 
 
-def without_spans(data: str, spans: str) -> Column:
-    """What is left of a binary column after cutting out ordered, disjoint spans of bytes."""
+def bytes_of(data: str, spans: Column) -> Column:
+    """The bytes of each span of a binary column, as an array."""
 
-    def gap_before(i: Column) -> Column:
-        start = F.ifnull(F.get(spans, i - 1)["end"], F.lit(0))
-        end = F.ifnull(F.get(spans, i)["start"], F.length(data))
-        return F.substring(data, start + 1, end - start).cast("string")
+    def pieces(whole: Column) -> Column:
+        return F.transform(spans, lambda s: F.substring(whole, s.start + 1, s.end - s.start))
 
+    # The outer lambda binds the bytes, which would otherwise be copied for every span.
+    return F.flatten(F.transform(F.array(data), pieces))
+
+
+def without_spans(data: str, spans: str) -> Column:
+    """What is left of a binary column after cutting out ordered, disjoint spans of bytes."""
+    starts = F.array_prepend(F.col(spans).end, 0)
+    ends = F.array_append(F.col(spans).start, F.length(data))
+    gaps = bytes_of(data, F.zip_with(starts, ends, span))
     # Only strings can be joined in one step. The casts relabel the bytes without decoding them.
-    gaps = F.transform(F.sequence(F.lit(0), F.size(spans)), gap_before)
-    return F.array_join(gaps, "").cast("binary")
+    return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
 
 def total_length(spans: Column | str) -> Column:

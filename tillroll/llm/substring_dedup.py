@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import anchors
 from tillroll.llm.batches import Columns, flat_bytes, map_groups, map_texts, run_lengths, run_starts
 from tillroll.llm.corpus import documents
-from tillroll.llm.spans import merged_spans, without_spans
+from tillroll.llm.spans import bytes_of, merged_spans, span, without_spans
 from tillroll.llm.suffix_array import suffix_arrays
 from tillroll.operators.joins import splittable
 from tillroll.sources.scratch import stored
@@ -152,17 +152,16 @@ def _distinct_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``shard, doc_id, start, text`` of the first copy of each passage."""
     span_list = F.collect_list(F.struct("shard", "start", "end")).alias("spans")
     by_text = spans.groupBy("doc_id", "base").agg(span_list)
-
-    def passage(span: Column) -> Column:
-        text = F.substring("text", span.start - F.col("base") + 1, span.end - span.start)
-        return F.struct(span.shard.alias("shard"), span.start.alias("start"), text.alias("text"))
-
-    passages = texts.join(by_text, ["doc_id", "base"])
-    passages = passages.select("doc_id", F.inline(F.transform("spans", passage)))
-    firsts = passages.groupBy("shard", "text").agg(
-        F.min(F.struct("doc_id", "start")).alias("first")
+    base = F.col("base")
+    in_text = F.transform("spans", lambda s: span(s.start - base, s.end - base))
+    cut = F.inline(F.arrays_zip("spans", bytes_of("text", in_text))).alias("span", "text")
+    return (
+        texts.join(by_text, ["doc_id", "base"])
+        .select("doc_id", cut)
+        .groupBy("span.shard", "text")
+        .agg(F.min(F.struct("doc_id", "span.start")).alias("first"))
+        .select("shard", "first.*", "text")
     )
-    return firsts.select("shard", "first.*", "text")
 
 
 def _repeats_in_shards(batch: pa.RecordBatch, window: int) -> Columns:
