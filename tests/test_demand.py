@@ -1,5 +1,7 @@
 """Models of demand against brute force, and against patterns planted in small tables."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +18,13 @@ from tillroll.plans.demand.assortment import (
 )
 from tillroll.plans.demand.effects import ConvergenceError, fitted_effects
 from tillroll.plans.demand.lost_sales import agreement_with_checks, stock_outs
-from tillroll.plans.demand.patterns import best_spans, demand_classes, spikes, unlikely_gaps
+from tillroll.plans.demand.patterns import (
+    best_spans,
+    cohort_ageing,
+    demand_classes,
+    spikes,
+    unlikely_gaps,
+)
 from tillroll.plans.demand.seasons import cluster_profiles
 from tillroll.plans.demand.similarity import closest_peers
 from tillroll.sources.tables import RetailTables
@@ -48,6 +56,13 @@ def test_the_earliest_of_equal_spans_is_the_best(wide):
     assert_rows(best_spans(series, n_days=2), [("N", "TEA", 3, 5, 1)])
 
 
+def test_cohorts_count_only_new_series_and_only_their_full_periods(wide, calendar):
+    sold = {"OLD": [0, 1, 1, 1, 1, 1], "TEA": [0, 0, 4, 1, 0, 0], "JAM": [0, 0, 0, 2, 0, 9]}
+    series = daily_series(wide([("N", *row) for row in sold.items()]))
+    expected = [(date(2019, 1, 1), 0, 2, 2, 7), (date(2019, 1, 1), 1, 1, 0, 0)]
+    assert_rows(cohort_ageing(series, calendar, period_days=2), expected)
+
+
 @runs("store_item_effects")
 def test_fitted_units_add_up_for_every_store_and_item(result, data_dir):
     spans = [(*row[:3], row[4] - row[3] + 1) for row in query(data_dir, SPANS)]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import PRICES, assert_rows, realistic, runs, week_of
-from tillroll.plans.pricing.across_stores import shared_price_lists
+from tillroll.plans.pricing.across_stores import price_spreads, shared_price_lists
 from tillroll.plans.pricing.cannibalisation import cannibalised_shares
 from tillroll.plans.pricing.history import (
     filled_weeks,
@@ -42,6 +42,12 @@ def test_periods_and_gaps_run_on_across_the_end_of_a_year(frame, calendar):
     )
 
 
+def test_the_median_price_counts_each_store_once_at_its_highest_price(frame, calendar):
+    offers = [("B", 1.0), ("A", 1.0), ("C", 0.5), ("C", 2.0), ("D", 9.0), ("E", 0.0), (None, 0.1)]
+    prices = frame(PRICES, [(store, "TEA", 11901, price) for store, price in offers])
+    assert_rows(price_spreads(prices, calendar), [("TEA", 11901, 4, 1.0, 1.5, 9.0, "A")])
+
+
 def test_a_new_item_does_not_move_the_price_index(frame, calendar):
     lists = {"TEA": [1.0, 4.0, None, 4.0], "JAM": [2.0, 2.0, None, 1.0], "NEW": [None, 50.0]}
     rows = [row for item, weekly in lists.items() for row in price_rows("N", item, weekly)]

@@ -39,9 +39,8 @@ def nearest_neighbours(
         orderings = range(n_orderings, n_orderings + ORDERINGS_PER_PASS)
         n_orderings = orderings.stop
         found = _search_cells(_ordered(points, orderings, seed), n, cell_size)
-        best = checkpoint(
-            _best(found if best is None else found.union(best.select(found.columns)), n)
-        )
+        known = found if best is None else found.union(best.select(found.columns))
+        best = checkpoint(_best(known, n))
         is_early = 2 * F.col("ordering") < n_orderings
         n_rows, n_early = best.agg(F.count("*"), F.count_if(is_early)).first()
         if n_rows == n_points * min(n, n_points - 1) and n_early >= recall * n_rows:
@@ -69,9 +68,8 @@ def _search_cells(ordered: DataFrame, n: int, cell_size: int) -> DataFrame:
             vectors, found = as_matrix(batch["vector"]), []
             _, starts = np.unique(batch["ordering"], return_index=True)
             for start, stop in pairwise([*starts, len(batch)]):
-                for cell in np.array_split(
-                    range(start, stop), math.ceil((stop - start) / cell_size)
-                ):
+                n_cells = math.ceil((stop - start) / cell_size)
+                for cell in np.array_split(range(start, stop), n_cells):
                     scores = vectors[cell] @ vectors[cell].T
                     rows, columns = best_columns(scores, n + 1)
                     found.append((cell[rows], cell[columns], scores[rows, columns]))

@@ -71,33 +71,9 @@ def shares_by_department(histories: DataFrame, calendar: SalesCalendar) -> DataF
     """
     weeks = _with_gain_and_loss(_department_weeks(histories, calendar))
     moments = [F.expr(sql).alias(name) for name, sql in MOMENTS.items()]
-    stores = checkpoint(weeks.groupBy(*DEPARTMENT).agg(*moments).where("n_cuts > 0"))
-
-    def with_department(rows: DataFrame, **figures: str) -> DataFrame:
-        totals = rows.groupBy("dept_id").agg(
-            *[F.expr(sql).alias(name) for name, sql in figures.items()]
-        )
-        return join_skewed(rows, totals, ["dept_id"])
-
-    # A store's surplus is its pull_gain times the distance of its share from the pooled one, plus
-    # noise.
-    stores = with_department(
-        stores, pooled="if(sum(pull_gain) > 0, sum(pull_loss) / sum(pull_gain), null)"
-    )
-    stores = stores.selectExpr(
-        "*",
-        "pull_loss - pooled * pull_gain as surplus",
-        "abs(loss_noise - 2 * pooled * joint_noise + pooled * pooled * gain_noise) + 1e-9 as noise",
-        "pull_gain * pull_gain as signal",
-    )
-    stores = with_department(
-        checkpoint(stores.selectExpr("*", "surplus * surplus / noise as misfit")),
-        excess="greatest(0, try_divide(sum(misfit) - count(*) + 1, sum(signal / noise)))",
-        doubt="ifnull(try_divide(sqrt(2 * (count(*) - 1)), sum(signal / noise)), 0)",
-        pooled_noise="try_divide(sum(noise), pow(sum(pull_gain), 2))",
-    ).selectExpr("*", "excess * signal / (excess * signal + noise) as trust")
-    # The spread between stores is itself uncertain, so the errors allow for one standard error
-    # more.
+    stores = _against_department(weeks.groupBy(*DEPARTMENT).agg(*moments).where("n_cuts > 0"))
+    stores = stores.selectExpr("*", "excess * signal / (excess * signal + noise) as trust")
+    # The excess is itself uncertain, so the errors allow for its doubt too.
     own = stores.selectExpr(
         *DEPARTMENT,
         "n_cuts",
@@ -121,6 +97,33 @@ def shares_by_department(histories: DataFrame, calendar: SalesCalendar) -> DataF
     )
 
 
+def _against_department(stores: DataFrame) -> DataFrame:
+    """Each store's ``MOMENTS`` beside its department's ``pooled`` share and that one's variance.
+
+    A store's ``surplus`` is its ``pull_gain`` times the distance of its share from the pooled one,
+    plus an error of variance ``noise``. ``excess`` is the variance between the stores' true shares,
+    and ``doubt`` the standard error of that.
+    """
+
+    def with_department(rows: DataFrame, **figures: str) -> DataFrame:
+        rows, aggregates = checkpoint(rows), [F.expr(sql).alias(n) for n, sql in figures.items()]
+        return join_skewed(rows, rows.groupBy("dept_id").agg(*aggregates), ["dept_id"])
+
+    pooled = "if(sum(pull_gain) > 0, sum(pull_loss) / sum(pull_gain), null)"
+    compared = with_department(stores, pooled=pooled).selectExpr(
+        "*",
+        "pull_loss - pooled * pull_gain as surplus",
+        "abs(loss_noise - 2 * pooled * joint_noise + pooled * pooled * gain_noise) + 1e-9 as noise",
+        "pull_gain * pull_gain as signal",
+    )
+    return with_department(
+        compared.selectExpr("*", "surplus * surplus / noise as misfit"),
+        excess="greatest(0, try_divide(sum(misfit) - count(*) + 1, sum(signal / noise)))",
+        doubt="ifnull(try_divide(sqrt(2 * (count(*) - 1)), sum(signal / noise)), 0)",
+        pooled_noise="try_divide(sum(noise), pow(sum(pull_gain), 2))",
+    )
+
+
 def _department_weeks(histories: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """What a department's cut and steady items sold in each week, and in the weeks before it."""
     return (
