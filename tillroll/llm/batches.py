@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillroll.session import shuffle_partitions
 
 BATCH_BYTES = 1 << 21
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -23,7 +24,13 @@ def map_texts(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply a function to batches that hold at most ``batch_bytes`` of ``text``, plus one row."""
+    """Apply a function to batches that hold at most ``batch_bytes`` of ``text``, plus one row.
+
+    By default Spark sends 64 MB at a time, which the JVM and Python each hold more than once,
+    outside any memory limit. Unless the session has its own limit, this sets a lower one.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(TRANSFER_SETTING, settings.get(TRANSFER_SETTING, TRANSFER_BYTES))
     fields = arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             "ids": byte_strings(ids, offsets_of(length) * ID_TYPE.itemsize),
         }
 
-    return map_texts(docs, cut, PIECES, batch_bytes=1 << 22)
+    return map_texts(docs, cut, PIECES)
 
 
 class Encoder:
