@@ -37,10 +37,11 @@ def pack_documents(
         raise ValueError("max_tokens must be positive")
     docs = documents(docs)
     (n_bytes,) = docs.agg(F.sum(F.octet_length("text") + DOCUMENT_OVERHEAD_BYTES)).first()
-    n_shards = (n_bytes or 0) // shard_bytes + 1
+    n_wanted = (n_bytes or 0) // shard_bytes + 1
+    n_tasks = min(n_wanted, shuffle_partitions(docs.sparkSession))
+    n_shards = n_tasks * round(n_wanted / n_tasks)
     pieces = token_pieces(docs, tokenizer_file, max_tokens, end_id)
     pieces = pieces.withColumn("shard", F.pmod(F.hash("doc_id", "piece"), n_shards))
-    n_tasks = min(n_shards, shuffle_partitions(docs.sparkSession))
     shards = pieces.repartitionById(n_tasks, "shard").groupBy("shard")
     schema = f"{PIECES}, sequence_id long, offset long"
     return shards.applyInArrow(lambda shard: _pack_shard(shard, max_tokens), schema)
