@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import one_row_per
+from tillroll.llm.corpus import whole_documents
 from tillroll.llm.decontamination import decontaminate, find_contamination
-from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.line_dedup import without_repeated_lines
 from tillroll.llm.quality import quality_of
 from tillroll.llm.queries import MIN_SCORE, packed_pieces, quality_model, read_table
 from tillroll.llm.simhash import near_duplicate_groups
@@ -27,28 +27,24 @@ from tillroll.sources.scratch import stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and empty ones among them."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return _identified(docs).where(quality_of("text", model).score >= MIN_SCORE)
+    return whole_documents(docs).where(quality_of("text", model).score >= MIN_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that repeat an earlier one, and drop the documents that had no others."""
-    cleaned = remove_repeated_lines(docs)
-    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return _with_texts(docs, cleaned.where(~emptied))
+    return without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group. Null and blank texts are one group."""
     copies = near_duplicate_groups(docs).where("doc_id != component_id").alias("copies")
-    return _identified(docs).alias("docs").join(
-        copies, F.expr("docs.doc_id = copies.doc_id"), "anti"
-    )
+    is_copy = F.expr("docs.doc_id = copies.doc_id")
+    return whole_documents(docs).alias("docs").join(copies, is_copy, "anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the contaminated documents, and cut any benchmark passage out of the others."""
-    report = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _with_texts(docs, decontaminate(docs, report))
+    return decontaminate(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,27 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """One row for each ``doc_id``, with all its columns."""
-    return one_row_per(docs, "doc_id", greatest=F.struct("text", F.to_json(F.struct("*"))))
-
-
-def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents that ``texts`` has, with its ``text``. ``n_chars`` follows a shortened one."""
-    # The old texts stay out of the join: their lengths tell whether anything was cut.
-    old = _identified(docs).select(
-        "doc_id",
-        F.octet_length("text").alias("n_bytes"),
-        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
-    )
-    row = F.col("row").withField("text", F.when(F.isnotnull("n_bytes"), F.col("text")))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        was_cut = F.octet_length("text") < F.col("n_bytes")
-        row = row.withField("n_chars", F.when(was_cut, n_chars).otherwise(F.col("row.n_chars")))
-    return old.join(texts, "doc_id").select(row.alias("row")).select("row.*")
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")

@@ -1,8 +1,10 @@
-"""The one reading of a table of documents that all operators share."""
+"""The one reading of a table of documents that all operators share, and the one way to edit it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import stored
+
 
 def documents(docs: DataFrame) -> DataFrame:
     """``doc_id, text``, with one row per document and no null text.
@@ -14,6 +16,33 @@ def documents(docs: DataFrame) -> DataFrame:
     return one_row_per(rows.toDF("doc_id", "text"), "doc_id", greatest="text")
 
 
+def whole_documents(docs: DataFrame) -> DataFrame:
+    """The rows that ``documents`` chooses, unchanged and with all their columns."""
+    return one_row_per(docs, "doc_id", greatest=F.struct("text", F.to_json(F.struct("*"))))
+
+
+def rewritten(docs: DataFrame, edits: DataFrame, new_text: Column) -> DataFrame:
+    """``whole_documents``, with a new text for each ``doc_id`` that has a row in ``edits``.
+
+    ``new_text`` is an expression over ``text`` and the columns of ``edits``. Where it is null or
+    blank, the document goes. ``n_chars``, if the table has it, follows the new text. While the
+    edits are small enough for Spark to broadcast, no text is shuffled.
+    """
+
+    def row_with(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if "n_chars" not in docs.columns:
+            return row
+        return row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+
+    rows = whole_documents(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    rows = rows.join(edits.withColumn("is_edited", F.lit(True)), "doc_id", "left")
+    # In an array the new text is computed once. A filter on the rows would compute it again.
+    left = F.transform(F.filter(F.array(new_text), lambda text: text.rlike(r"\S")), row_with)
+    kept = F.when(F.col("is_edited"), left).otherwise(F.array("row"))
+    return rows.withColumn("text", F.col("row.text")).select(F.inline(kept))
+
+
 def one_row_per(rows: DataFrame, key: str, greatest: Column | str) -> DataFrame:
     """For each key other than null, the row with the greatest value of an expression.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, distinct_pairs, lists_by_row, map_texts, ranges, structs
-from tillroll.llm.corpus import documents
+from tillroll.llm.corpus import documents, rewritten
 from tillroll.llm.fm_index import NO_SYMBOL, FmIndex
 from tillroll.llm.spans import merged_spans, span, total_length, without_spans
 from tillroll.llm.words import split_words
@@ -87,10 +87,14 @@ def find_contamination(
 
 
 def decontaminate(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """``doc_id, text`` without the contaminated documents, and with the others' spans cut out."""
-    kept = documents(docs).join(report.where(~F.col("contaminated")), "doc_id")
-    kept = kept.withColumn("text", F.col("text").cast("binary"))
-    return kept.select("doc_id", without_spans("text", "spans").cast("string").alias("text"))
+    """The table without the contaminated documents, and with the others' spans cut out.
+
+    It keeps all its columns, and a document without hits stays as it is, even with a null text.
+    """
+    hits = report.where("n_hit > 0").select("doc_id", "spans", "contaminated")
+    cut = without_spans(F.col("text").cast("binary"), "spans").cast("string")
+    # Stored, the hits have a known size, by which Spark decides whether to broadcast them.
+    return rewritten(docs, stored(hits, "hit-documents"), F.when(~F.col("contaminated"), cut))
 
 
 def _measured_in(unit: str) -> Column:

@@ -19,7 +19,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import documents
+from tillroll.llm.corpus import documents, rewritten
 from tillroll.operators.joins import splittable
 from tillroll.sources.scratch import stored
 
@@ -42,9 +42,31 @@ def remove_repeated_lines(
     once with its greatest text, and a null one not at all. Other columns are ignored, and an empty
     table gives no rows.
     """
+    docs = documents(docs)
+    joined = docs.join(_repeated_lines(docs, max_edits, min_fuzzy_length), "doc_id", "left").select(
+        "doc_id",
+        F.split("text", "\n").alias("lines"),
+        F.ifnull("removed_lines", F.array()).alias("removed_lines"),
+    )
+    text = _kept_text(F.col("lines")).alias("text")
+    return joined.select("doc_id", text, F.size("lines").alias("n_lines"), "removed_lines")
+
+
+def without_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int = 10
+) -> DataFrame:
+    """The table with all its columns, and with the texts of ``remove_repeated_lines``.
+
+    A document goes if that leaves it blank. One that was null or blank before stays as it is.
+    """
+    edits = _repeated_lines(documents(docs), max_edits, min_fuzzy_length)
+    return rewritten(docs, edits, F.transform(F.array(F.split("text", "\n")), _kept_text)[0])
+
+
+def _repeated_lines(docs: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFrame:
+    """``doc_id, removed_lines`` of the documents that have repeated lines."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    docs = documents(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S"))
     is_fuzzy = F.lit(max_edits > 0) & (F.col("length") >= min_fuzzy_length)
@@ -60,7 +82,8 @@ def remove_repeated_lines(
     if max_edits:
         originals = stored(digests.drop("key").join(removed, PLACE, "anti"), "distinct-lines")
         removed = removed.union(stored(_near_repeats(lines, originals, max_edits), "near-lines"))
-    return _without_lines(docs, removed)
+    numbers = F.sort_array(F.collect_list("line_no"))
+    return removed.groupBy("doc_id").agg(numbers.alias("removed_lines"))
 
 
 def _near_repeats(lines: DataFrame, originals: DataFrame, n_holes: int) -> DataFrame:
@@ -157,15 +180,6 @@ def _verified(matches: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame
     return pairs.where(close).select(PLACE).distinct()
 
 
-def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    by_doc = removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("numbers"))
-    joined = docs.join(by_doc, "doc_id", "left").select(
-        "doc_id",
-        F.split("text", "\n").alias("lines"),
-        F.ifnull("numbers", F.array()).alias("removed_lines"),
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    return joined.select(
-        "doc_id", text.alias("text"), F.size("lines").alias("n_lines"), "removed_lines"
-    )
+def _kept_text(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")

@@ -19,7 +19,7 @@ def merged_spans(starts: str, ends: str) -> Column:
     return F.zip_with(opening, closing, span)
 
 
-def bytes_of(data: str, spans: Column) -> Column:
+def bytes_of(data: Column | str, spans: Column) -> Column:
     """The bytes of each span of a binary column, as an array."""
 
     def pieces(whole: Column) -> Column:
@@ -29,7 +29,7 @@ def bytes_of(data: str, spans: Column) -> Column:
     return F.flatten(F.transform(F.array(data), pieces))
 
 
-def without_spans(data: str, spans: str) -> Column:
+def without_spans(data: Column | str, spans: str) -> Column:
     """What is left of a binary column after cutting out ordered, disjoint spans of bytes."""
     starts = F.array_prepend(F.col(spans).end, 0)
     ends = F.array_append(F.col(spans).start, F.length(data))
