@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import whole_documents
 from tillroll.llm.decontamination import decontaminate, find_contamination
 from tillroll.llm.line_dedup import without_repeated_lines
-from tillroll.llm.quality import quality_of
+from tillroll.llm.quality import without_low_quality
 from tillroll.llm.queries import MIN_SCORE, packed_pieces, quality_model, read_table
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.session import command_session
@@ -27,7 +27,7 @@ from tillroll.sources.scratch import stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and empty ones among them."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return whole_documents(docs).where(quality_of("text", model).score >= MIN_SCORE)
+    return without_low_quality(docs, model, MIN_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,13 +24,8 @@ def map_texts(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply a function to batches that hold at most ``batch_bytes`` of ``text``, plus one row.
-
-    By default Spark sends 64 MB at a time, which the JVM and Python each hold more than once,
-    outside any memory limit. Unless the session has its own limit, this sets a lower one.
-    """
-    settings = rows.sparkSession.conf
-    settings.set(TRANSFER_SETTING, settings.get(TRANSFER_SETTING, TRANSFER_BYTES))
+    """Apply a function to batches that hold at most ``batch_bytes`` of ``text``, plus one row."""
+    limit_transfers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,6 +33,7 @@ def map_texts(
             offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
             for start, end in pairwise([*run_starts(offsets[:-1] // batch_bytes), len(batch)]):
                 yield pa.RecordBatch.from_pydict(function(batch[start:end]), fields)
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -61,12 +57,27 @@ def map_groups(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, key, batch_bytes):
             yield pa.RecordBatch.from_pydict(function(batch), fields)
+        release_memory()
 
     # Spark would merge these tasks for their few bytes, though each row is much work.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), key)
     return spread.sortWithinPartitions(*batch_by, key, *rows.columns).mapInArrow(apply, schema)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send smaller batches to Python, unless the session has a limit of its own.
+
+    By default it sends 64 MB at a time, which the JVM and Python each hold more than once, outside
+    any memory limit.
+    """
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, TRANSFER_BYTES))
+
+
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A worker would keep it while it idles."""
+    pa.default_memory_pool().release_unused()
+
+
 def _whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, batch_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Score a text's quality by whether a dictionary of good or of bad text compresses it better."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -11,8 +11,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import structs
-from tillroll.llm.corpus import documents
+from tillroll.llm.batches import limit_transfers, release_memory, structs
+from tillroll.llm.corpus import documents, whole_documents
 from tillroll.llm.training import Calibration, SampleBound, labelled_sample
 
 COMPRESSION_LEVEL = 3
@@ -71,21 +71,27 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     greatest text, and a null one not at all. Other columns are ignored, and an empty table gives no
     rows.
     """
-    measured = documents(docs).withColumn("quality", quality_of("text", model))
-    return measured.select("doc_id", "quality.*")
+    limit_transfers(docs.sparkSession)
+    return documents(docs).withColumn("quality", _quality(model)).select("doc_id", "quality.*")
 
 
-def quality_of(text: Column | str, model: QualityModel) -> Column:
-    """``score`` and ``size_difference`` as a struct, to filter any table without a shuffle."""
+def without_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
+    """The documents to which ``score_quality`` gives ``min_score`` or more, with all columns."""
+    limit_transfers(docs.sparkSession)
+    return whole_documents(docs).where(_quality(model).score >= min_score)
 
-    @F.arrow_udf("score double, size_difference double")
-    def measure(batch: pa.Array) -> pa.Array:
-        texts = batch.cast(pa.binary()).fill_null(b"").to_pylist()
-        scores = compression_scores(texts, model.good, model.bad)
-        chances = model.calibration(scores) * list(map(bool, texts))
-        return structs(score=chances, size_difference=scores[:, 0])
 
-    return measure(text)
+def _quality(model: QualityModel) -> Column:
+    @F.arrow_udf("score double, size_difference double")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = batch.cast(pa.binary()).fill_null(b"").to_pylist()
+            scores = compression_scores(texts, model.good, model.bad)
+            chances = model.calibration(scores) * list(map(bool, texts))
+            yield structs(score=chances, size_difference=scores[:, 0])
+        release_memory()
+
+    return measure("text")
 
 
 def compression_scores(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
