@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
-from tillroll.llm.corpus import rewritten
+from tillroll.llm.corpus import documents, rewritten
 from tillroll.llm.decontamination import decontaminate, find_contamination
 from tillroll.sources.scratch import stored
 
@@ -17,6 +17,14 @@ def n_shuffles(result: DataFrame) -> int:
     return len(re.findall(r"\bExchange hashpartitioning", plan_of(result)))
 
 
+def test_a_repeated_id_shuffles_its_own_rows_only(frame):
+    rows = frame("doc_id long, text string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    docs = documents(stored(rows, "documents"))
+    assert n_shuffles(docs) == 1
+    assert re.search(r"Exchange hashpartitioning.*LeftSemi", plan_of(docs), re.DOTALL)
+    assert_rows(docs, [(1, "b"), (2, "c")])
+
+
 def test_an_edit_changes_only_its_own_text_and_length(frame):
     texts = ["änder", "cut away", "dropped", " ", None]
     docs = frame(DOCUMENTS, [("extra", i, text, -1, None) for i, text in enumerate(texts)])

@@ -46,9 +46,15 @@ def rewritten(docs: DataFrame, edits: DataFrame, new_text: Column) -> DataFrame:
 def one_row_per(rows: DataFrame, key: str, greatest: Column | str) -> DataFrame:
     """For each key other than null, the row with the greatest value of an expression.
 
-    The keys alone are counted first, so a table without repeats is never shuffled.
+    The keys alone are counted first, and only the rows of the repeated ones are compared. While
+    those keys are few enough for Spark to broadcast, no other row is shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), greatest).alias("row")).select("row.*")
+    repeated = stored(repeated, "repeated-keys")
+    is_repeated = rows[key] == repeated[key]
+    rivals = rows.join(repeated, is_repeated, "semi").groupBy(key)
+    chosen = rivals.agg(F.max_by(F.struct("*"), greatest).alias("row")).select("row.*")
+    return rows.join(repeated, is_repeated, "anti").union(chosen)
