@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import whole_documents
 from tillroll.llm.decontamination import decontaminate, find_contamination
 from tillroll.llm.line_dedup import without_repeated_lines
+from tillroll.llm.packing import training_sequences
 from tillroll.llm.quality import without_low_quality
 from tillroll.llm.queries import MIN_SCORE, packed_pieces, quality_model, read_table
 from tillroll.llm.simhash import near_duplicate_groups
@@ -73,9 +74,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="folder for the packed pieces; it must not exist yet")
+    parser.add_argument("--sequences", action="store_true", help="write whole sequences instead")
     arguments = parser.parse_args(argv)
     with command_session("corpus pipeline") as spark:
-        run(spark, arguments.corpus).write.parquet(arguments.output)
+        pieces = run(spark, arguments.corpus)
+        result = training_sequences(pieces) if arguments.sequences else pieces
+        result.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

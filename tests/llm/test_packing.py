@@ -18,7 +18,7 @@ from tests.llm.odd_corpus import ODD_TEXTS, prose, repeatable
 from tests.support import assert_rows
 from tillroll.llm import tokens
 from tillroll.llm.bins import best_fit_decreasing, improve, pack
-from tillroll.llm.packing import pack_documents
+from tillroll.llm.packing import pack_documents, training_sequences
 from tillroll.llm.queries import TOKENIZER_FILE, sequence_packing
 
 END_ID = 2
@@ -132,6 +132,21 @@ def test_only_documents_beyond_the_limit_are_cut(corpus):
     )
 
 
+def test_a_sequence_holds_its_pieces_by_offset_whatever_their_bytes(frame):
+    def ids(*numbers: int) -> bytes:
+        return np.array(numbers, "<u4").tobytes()
+
+    pieces = frame(
+        "sequence_id long, offset long, doc_id long, ids binary",
+        [(7, 2, 1, ids(0xC3, 2)), (7, 0, 9, ids(0xFFFE, 2)), (8, 0, 4, ids(2))],
+    )
+    assert_rows(
+        training_sequences(pieces),
+        [(7, ids(0xFFFE, 2, 0xC3, 2), [9, 1], [0, 2]), (8, ids(2), [4], [0])],
+    )
+    assert training_sequences(pieces.limit(0)).isEmpty()
+
+
 def test_the_sample_corpus_is_packed_almost_without_room(spark, sample_dir, sample):
     pieces = sequence_packing(spark, sample_dir).toArrow()
     expected = expected_pieces(sample("documents", "text"), 1024)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import offsets_of
 from tillroll.llm.bins import pack
 from tillroll.llm.corpus import documents
+from tillroll.llm.spans import joined_bytes
 from tillroll.llm.tokens import PIECES, token_pieces
 from tillroll.session import shuffle_partitions
 
@@ -47,6 +48,21 @@ def pack_documents(
     return shards.applyInArrow(lambda shard: _pack_shard(shard, max_tokens), schema)
 
 
+def training_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per sequence of packed pieces: ``sequence_id, ids, doc_ids, offsets``.
+
+    ``ids`` are the pieces' ids in a row, unpadded. ``offsets`` tell where each piece begins, so
+    that a trainer can keep attention within documents. No pieces give no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return pieces.groupBy("sequence_id").agg(in_order).select(
+        "sequence_id",
+        joined_bytes(F.col("pieces.ids")).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _pack_shard(pieces: pa.Table, max_tokens: int) -> pa.Table:
     lengths = pieces["length"].to_numpy()
     by_id = np.lexsort([pieces["piece"].to_numpy(), pieces["doc_id"].to_numpy()])

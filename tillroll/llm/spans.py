@@ -33,9 +33,12 @@ def without_spans(data: Column | str, spans: str) -> Column:
     """What is left of a binary column after cutting out ordered, disjoint spans of bytes."""
     starts = F.array_prepend(F.col(spans).end, 0)
     ends = F.array_append(F.col(spans).start, F.length(data))
-    gaps = bytes_of(data, F.zip_with(starts, ends, span))
+    return joined_bytes(bytes_of(data, F.zip_with(starts, ends, span)))
+
+
+def joined_bytes(parts: Column) -> Column:
     # Only strings can be joined in one step. The casts relabel the bytes without decoding them.
-    return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
 def total_length(spans: Column | str) -> Column:
