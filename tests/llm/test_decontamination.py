@@ -85,6 +85,13 @@ def test_one_word_in_twenty_drops_a_document_and_less_is_cut_out(corpus, frame):
     assert_rows(decontaminate(docs, report), [(1, f"{prose(1, 38)}  é"), (2, "two"), (3, "words")])
 
 
+def test_a_template_of_many_items_is_not_listed_for_each_of_its_windows(corpus, frame):
+    template = prose(5, 212)
+    benchmark = frame(BENCHMARK, [(number, f"{template} q{number}") for number in range(1000)])
+    report = find_contamination(corpus([f"{template} q7"] * 600 + ["clean"]), benchmark)
+    assert_rows(report.selectExpr("n_hit", "size(items)"), [(213, 1000)] * 600 + [(0, 0)])
+
+
 def test_odd_documents_and_items(odd_docs, frame):
     items = [
         (10, SHARED),

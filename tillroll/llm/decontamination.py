@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Columns, distinct_pairs, lists_by_row, map_texts, ranges, structs
+from tillroll.llm.batches import (
+    Columns,
+    byte_strings,
+    distinct_pairs,
+    lists_by_row,
+    map_texts,
+    ranges,
+    structs,
+)
 from tillroll.llm.corpus import documents, rewritten
 from tillroll.llm.fm_index import NO_SYMBOL, FmIndex
 from tillroll.llm.spans import merged_spans, span, total_length, without_spans
@@ -29,10 +37,15 @@ HITS = f"doc_id long, n_words long, starts {EDGES}, ends {EDGES}, items array<st
 
 
 class Windows(NamedTuple):
-    """The distinct windows of some items, as rows of word numbers, and the items that have each."""
+    """The distinct windows of some items, as rows of word numbers, and the items that have each.
+
+    A window's stand-in is the first one with the same items. A template that thousands of items
+    share then lists them once for a document, and not once for each of its windows.
+    """
 
     vocabulary: pa.Array
     patterns: np.ndarray
+    stand_ins: np.ndarray
     items: pa.ListArray
     item_ids: pa.Array
 
@@ -111,8 +124,14 @@ def _windows(items: pa.Table, window_words: int) -> Windows:
     patterns = words.ids[np.maximum(places, 0)]
     patterns[places < words.offsets[owners, None]] = NO_SYMBOL
     patterns, numbers = np.unique(patterns, axis=0, return_inverse=True)
-    by_window = lists_by_row(numbers, len(patterns), pa.array(owners[numbers.argsort()]))
-    return Windows(words.vocabulary, patterns, by_window, items["item_id"].combine_chunks())
+    numbers, owners = distinct_pairs(numbers, owners)
+    by_window = lists_by_row(numbers, len(patterns), pa.array(owners))
+
+    owner_lists = byte_strings(owners, by_window.offsets.to_numpy() * owners.itemsize)
+    alike = owner_lists.dictionary_encode().indices.to_numpy()
+    stand_ins = np.unique(alike, return_index=True)[1][alike]
+    item_ids = items["item_id"].combine_chunks()
+    return Windows(words.vocabulary, patterns, stand_ins, by_window, item_ids)
 
 
 def _search_shard(batch: pa.RecordBatch, windows: Windows) -> Columns:
@@ -132,8 +151,7 @@ def _search_shard(batch: pa.RecordBatch, windows: Windows) -> Columns:
     starts = structs(word=first - words.offsets[span_rows], byte=words.byte_starts[first])
     ends = structs(word=last + 1 - words.offsets[span_rows], byte=words.byte_ends[last])
 
-    found = np.arange(len(n_occurrences)).repeat(n_occurrences)
-    rows, found = distinct_pairs(rows, found)
+    rows, found = distinct_pairs(rows, windows.stand_ins.repeat(n_occurrences))
     items = windows.items.take(found)
     rows, items = distinct_pairs(
         rows[items.value_parent_indices().to_numpy()], items.flatten().to_numpy()
