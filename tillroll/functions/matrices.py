@@ -37,6 +37,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one list for each row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 def as_entries(lists: pa.Array) -> Entries:
     """An Arrow column of lists of (column, values), as a sparse matrix without the null values.
 

@@ -1,5 +1,6 @@
 """Daily series: the rows of a store and item, or of any other group, added up day by day."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.keys import KNOWN_PAIR, PAIR
 from tillroll.operators.reshape import all_days, day_cells, day_strips
+from tillroll.operators.sizing import memory_size, spread
 
 BLOCK_DAYS = 28
 
@@ -19,22 +21,33 @@ def sum_by_day(
     Only positive cells count, unless ``net`` is set: then all cells do, and a day with nothing but
     null cells is null.
 
-    Rows are added up in blocks of four weeks by an ordinary aggregation with map-side combining,
-    so a group may have any number of rows. Only a group's summed blocks are gathered in one place.
+    Rows are added up in blocks of four weeks by an ordinary aggregation, so a group may have any
+    number of rows. Only a group's summed blocks are gathered in one place. Stores and items are
+    about as many as the rows, so their tasks are sized by a count of those.
     """
     if BLOCK_DAYS % step or len(days) % step:
         raise ValueError(f"A step of {step} days must divide both {BLOCK_DAYS} and {len(days)}")
     cell = "get(cells, start + {})" if net else "greatest(get(cells, start + {}), 0L)"
-    sums = [
-        "sum(" + " + ".join(cell.format(first + i) for i in range(step)) + ")"
+    steps = [
+        " + ".join(cell.format(first + i) for i in range(step)) + f" as from_{first}"
         for first in range(0, BLOCK_DAYS, step)
     ]
+    sums = [f"sum(from_{first})" for first in range(0, BLOCK_DAYS, step)]
     in_day_order = "flatten(sort_array(collect_list(struct(position, block))).block)"
-    return (
+    n_series = wide.count() if set(PAIR) <= set(by) else 0
+    n_bytes = memory_size(n_series * math.ceil(len(days) / BLOCK_DAYS), len(sums))
+    parts = (
         day_strips(wide, days, by)
         .selectExpr("*", f"explode(sequence(0, size(cells) - 1, {BLOCK_DAYS})) as start")
-        .groupBy(*by, F.expr("offset + start").alias("position"))
+        .select(*by, F.expr("offset + start as position"), *map(F.expr, steps))
+    )
+    summed = (
+        spread(parts, n_bytes, *by, "position")
+        .groupBy(*by, "position")
         .agg(F.expr(f"array({', '.join(sums)})").alias("block"))
+    )
+    return (
+        spread(summed, n_bytes, *by)
         .groupBy(*by)
         .agg(F.expr(f"slice({in_day_order}, 1, {len(days) // step})").alias("units"))
     )

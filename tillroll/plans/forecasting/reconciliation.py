@@ -4,16 +4,20 @@ High levels see the season clearly and low levels see who sells what. Each level
 shared out over the single series, which gives twelve coherent versions (Hollyman, Petropoulos and
 Tipping, 2021). They are combined with the weights that would have done best at all earlier
 cut-offs. That needs no matrix over all series, and never gives a negative forecast.
+
+A series travels as one row, with an array over all cut-offs for each of its figures. It becomes a
+row per cut-off only on its way into a sum, and no table of groups is ever broadcast.
 """
 
 from itertools import combinations_with_replacement, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import arrays
 from tillroll.functions.literals import constant
+from tillroll.functions.matrices import as_lists, as_matrix
 from tillroll.keys import PAIR
 from tillroll.operators.hierarchy import (
     GEO_LEVELS,
@@ -22,11 +26,12 @@ from tillroll.operators.hierarchy import (
     PRODUCT_LEVELS,
     at_every_level,
 )
-from tillroll.operators.joins import join_groups, splittable
+from tillroll.operators.joins import join_groups, never_broadcast
 from tillroll.operators.reshape import all_days, last_days
 from tillroll.operators.series import sum_by_day
+from tillroll.operators.sizing import memory_size, spread
 from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import stored
 from tillroll.sources.tables import RetailTables
 
 YEAR_WEEKS = 52
@@ -39,7 +44,11 @@ SEASON_SMOOTHING_UNITS = 500
 WEIGHT_PENALTY = 100.0
 
 LEAF = (*PAIR, *PARENT_IDS)
+# The series of a section are in the same group at every level above the item.
+SECTION = ("store_id", *PARENT_IDS)
 CASE = ("cutoff", "weeks_ahead")
+EARLIER_YEARS = ("units_then", "levels_then")
+FIGURES = ("level", "actual", *EARLIER_YEARS)
 VERSIONS = [f"{geo}_{goods}" for geo, goods in product(GEO_LEVELS, PRODUCT_LEVELS)]
 
 
@@ -55,75 +64,118 @@ def coherent_forecasts(units: DataFrame, calendar: SalesCalendar, n_weeks: int =
     n_known = max(len(all_days(units)) // DAYS_PER_WEEK, MIN_WEEKS)
     days = last_days(units, n_known * DAYS_PER_WEEK)
     weekly = sum_by_day(units, days, LEAF, step=DAYS_PER_WEEK)
-    leaves = checkpoint(_at_each_case(weekly, n_known, n_weeks))
-    weights = _best_weights(_versions(leaves.where(F.col("cutoff") < n_known)))
+    cutoffs = enumerate(range(n_known - n_weeks, MIN_WEEKS - 1, -n_weeks))
+    coming = [(n_known, ahead) for ahead in range(1, n_weeks + 1)]
+    cases = [(cutoff, 1 + turn % n_weeks) for turn, cutoff in cutoffs] + coming
+    leaves = stored(_at_each_case(weekly, cases), "series-cases")
+    weights = _best_weights(_versions(leaves, cases).where(f"cutoff < {n_known} and level > 0"))
 
-    coming = leaves.where(F.col("cutoff") == n_known)
+    latest = leaves.withColumns({name: F.slice(name, -n_weeks, n_weeks) for name in FIGURES})
     forecast = sum(weight * F.col(version) for version, weight in zip(VERSIONS, weights))
-    combined = at_every_level(_versions(coming)).groupBy(*NODE, *CASE).agg(
-        F.sum(forecast).alias("total")
-    )
     return (
-        join_groups(_seasons(coming), combined, [*NODE, *CASE], "left")
+        at_every_level(_versions(latest, coming).withColumn("forecast", forecast))
+        .groupBy(*NODE, "weeks_ahead")
+        .agg(
+            F.expr(f"sum(level) * ({_season('sum({})')})").alias("base_forecast"),
+            F.sum("forecast").alias("reconciled_forecast"),
+        )
         .withColumn("first_day", days.stop + DAYS_PER_WEEK * (F.col("weeks_ahead") - 1))
         .select(
             *NODE,
             "weeks_ahead",
             calendar.date_of("first_day").alias("week_start"),
-            F.expr("group_level * season").alias("base_forecast"),
-            F.coalesce("total", F.lit(0.0)).alias("reconciled_forecast"),
+            "base_forecast",
+            "reconciled_forecast",
         )
     )
 
 
-def _at_each_case(weekly: DataFrame, n_known: int, n_weeks: int) -> DataFrame:
-    """Each series for every coming week, and for one of the weeks after each earlier cut-off."""
-    earlier = enumerate(range(n_known - n_weeks, MIN_WEEKS - 1, -n_weeks))
-    cases = [(cutoff, 1 + turn % n_weeks) for turn, cutoff in earlier]
-    cases += [(n_known, ahead) for ahead in range(1, n_weeks + 1)]
-    listed = constant(
-        [dict(zip(CASE, case)) for case in cases], "struct<cutoff int, weeks_ahead int>"
-    )
-    cutoff, ahead = map(F.col, CASE)
-
-    def mean_until(week: Column, length: int) -> Column:
-        length = F.least(week, F.lit(length))
-        return arrays.span_total("units", week - length + 1, length) / length
-
-    def level_at(week: Column) -> Column:
-        return sum(mean_until(week, length) for length in LEVEL_WEEKS) / len(LEVEL_WEEKS)
-
-    years_ago = F.sequence(cutoff - YEAR_WEEKS, F.lit(min(LEVEL_WEEKS)), F.lit(-YEAR_WEEKS))
-    followed = F.transform(years_ago, lambda week: mean_until(week + ahead + 1, 3))
-    return weekly.select("*", F.inline(listed)).select(
-        *LEAF,
-        *CASE,
-        level_at(cutoff).alias("level"),
-        arrays.float_total(F.transform(years_ago, level_at)).alias("levels_then"),
-        arrays.float_total(followed).alias("units_then"),
-        F.try_element_at("units", cutoff + ahead).alias("actual"),
-    )
+def _at_each_case(weekly: DataFrame, cases: list[tuple[int, int]]) -> DataFrame:
+    """Each series with its ``FIGURES`` as arrays over the cases. A coming ``actual`` is NaN."""
+
+    @F.arrow_udf(", ".join(f"{name} array<double>" for name in FIGURES))
+    def figures(units: pa.Array) -> pa.Array:
+        weeks = as_matrix(units).T
+        running = np.pad(weeks.cumsum(axis=0), ((1, 0), (0, 0)))
+        unknown = np.full(len(units), np.nan)
+
+        def mean_until(week: int, length: int) -> np.ndarray:
+            length = min(week, length)
+            return (running[week] - running[week - length]) / length
+
+        def level_at(week: int) -> np.ndarray:
+            return sum(mean_until(week, length) for length in LEVEL_WEEKS) / len(LEVEL_WEEKS)
+
+        def at_case(cutoff: int, ahead: int) -> tuple[np.ndarray, ...]:
+            years_ago = range(cutoff - YEAR_WEEKS, min(LEVEL_WEEKS) - 1, -YEAR_WEEKS)
+            return (
+                level_at(cutoff),
+                weeks[cutoff + ahead - 1] if cutoff + ahead <= len(weeks) else unknown,
+                sum(mean_until(week + ahead + 1, 3) for week in years_ago),
+                sum(map(level_at, years_ago)),
+            )
+
+        by_figure = zip(*[at_case(*case) for case in cases])
+        lists = [as_lists(np.column_stack(figure)) for figure in by_figure]
+        return pa.StructArray.from_arrays(lists, FIGURES)
 
+    return weekly.select(*LEAF, figures("units").alias("figures")).select(*LEAF, "figures.*")
 
-def _seasons(leaves: DataFrame) -> DataFrame:
-    """For each group and case, its level and the factor by which that moved in earlier years."""
-    then, before = (F.sum(name) + SEASON_SMOOTHING_UNITS for name in ("units_then", "levels_then"))
-    groups = at_every_level(leaves).groupBy(*NODE, *CASE)
-    return groups.agg(F.sum("level").alias("group_level"), (then / before).alias("season"))
 
+def _season(total: str) -> str:
+    """The factor by which a group's level moved in earlier years. ``total`` sums a figure {}."""
+    then, before = (f"({total.format(name)} + {SEASON_SMOOTHING_UNITS})" for name in EARLIER_YEARS)
+    return f"{then} / {before}"
 
-def _versions(leaves: DataFrame) -> DataFrame:
-    """Each selling series with its share of the forecast of its group at each of the levels."""
-    members = at_every_level(leaves.where("level > 0"))
+
+def _by_case(sql: str, n_cases: int) -> Column:
+    """An array of the expression, with each case's position in place of ``[case]``."""
+    return F.expr(f"array({', '.join(sql.replace('[case]', f'[{n}]') for n in range(n_cases))})")
+
+
+def _seasons(leaves: DataFrame, n_cases: int) -> DataFrame:
+    """Add to each series, under the names of the ``VERSIONS``, its groups' seasons by case.
+
+    An item has one series per store, so its groups are summed in windows over one shuffle.
+    """
+    n_bytes = memory_size(leaves.count(), n_cases * len(FIGURES) * len(GEO_LEVELS))
+    by_item = spread(leaves, n_bytes, "item_id")
+    for geo, geo_id in GEO_LEVELS.items():
+        group = ", ".join(filter(None, ("item_id", geo_id)))
+        season = _season(f"sum({{}}[case]) over (partition by {group})")
+        by_item = by_item.withColumn(f"{geo}_item", _by_case(season, n_cases))
+    return join_groups(by_item, never_broadcast(_section_seasons(leaves, n_cases)), SECTION)
+
+
+def _section_seasons(leaves: DataFrame, n_cases: int) -> DataFrame:
+    """Each section with the seasons of its groups at the levels above the item."""
+    totals = [_by_case(f"sum({name}[case])", n_cases).alias(name) for name in EARLIER_YEARS]
+    sections = leaves.groupBy(*SECTION).agg(*totals).withColumn("item_id", F.lit(None))
+    members = at_every_level(sections).where("product_level != 'item'")
+    groups = members.groupBy(*NODE).agg(_by_case(_season("sum({}[case])"), n_cases).alias("season"))
+    above_item = [version for version in VERSIONS if not version.endswith("_item")]
     return (
-        join_groups(members, splittable(_seasons(leaves)), [*NODE, *CASE])
+        join_groups(members, never_broadcast(groups), NODE)
         .withColumn("version", F.concat_ws("_", "geo_level", "product_level"))
-        .groupBy(*LEAF, *CASE, "level", "actual")
-        .agg(
-            *[
-                F.expr(f"max(level * season) filter (where version = '{v}') as {v}")
-                for v in VERSIONS
-            ]
+        .groupBy(*SECTION)
+        .agg(*[F.expr(f"first(season) filter (where version = '{v}') as {v}") for v in above_item])
+    )
+
+
+def _versions(leaves: DataFrame, cases: list[tuple[int, int]]) -> DataFrame:
+    """Each series and case, with its share of the forecast of its group at each of the levels."""
+    listed = constant(
+        [{"position": n, **dict(zip(CASE, case))} for n, case in enumerate(cases)],
+        "struct<position int, cutoff int, weeks_ahead int>",
+    )
+    return (
+        _seasons(leaves, len(cases))
+        .select("*", F.inline(listed))
+        .selectExpr(
+            *LEAF,
+            *CASE,
+            *[f"{name}[position] as {name}" for name in FIGURES],
+            *[f"level[position] * {version}[position] as {version}" for version in VERSIONS],
         )
     )
 
