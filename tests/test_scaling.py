@@ -1,8 +1,13 @@
 """What a job broadcasts, shuffles or holds in one task must not outgrow its input."""
 
+import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from tests.support import PRICES
 from tillroll.plans.forecasting import reconciliation
+from tillroll.plans.forecasting.demand_features import stand_ins
+from tillroll.plans.forecasting.demand_model import forecast_demand
 
 
 def test_reconciliation_stores_a_series_once_and_broadcasts_no_groups(
@@ -23,3 +28,29 @@ def test_reconciliation_stores_a_series_once_and_broadcasts_no_groups(
 
     assert sizes == [4] and "Broadcast" not in plan
     assert max(result["reconciled_forecast"].to_pylist()) == pytest.approx(4 * 14)
+
+
+def test_a_few_stand_ins_have_the_sums_of_products_of_all_examples():
+    draws = np.random.default_rng(1)
+    examples = draws.normal(3, 1, (500, 5)) * [0, 1, 0, 100, 0.01] + [1, 0, 0, 0, 0]
+    moments = examples.T * draws.random(500) @ examples
+
+    points, weight = stand_ins(moments)
+
+    with_ones = np.column_stack([np.ones(len(points)), points])
+    assert np.allclose(weight * with_ones.T @ with_ones, moments, rtol=1e-10, atol=0)
+
+
+def test_the_demand_model_makes_no_row_per_example(wide, frame, calendar, tmp_path, monkeypatch):
+    seen, fit = [], LinearRegression.fit
+
+    def counting(self, rows):
+        seen.extend(rows.selectExpr("count(*)", "sum(weight)").first())
+        return fit(self, rows)
+
+    monkeypatch.setattr(LinearRegression, "fit", counting)
+    forecast_demand(wide([("N", "TEA", [3] * 588)]), calendar, frame(PRICES, []), str(tmp_path))
+
+    n_rows, weight = seen
+    n_examples = 5 * 28
+    assert n_rows < n_examples / 4 and weight == pytest.approx(n_examples * 4**-1.5)

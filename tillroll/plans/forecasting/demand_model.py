@@ -4,60 +4,49 @@ The model learns by how much a day's units differ from the series' mean of the 2
 cut-off. Every feature is in units, or is an effect times the series' level, so one set of weights
 serves large and small sellers alike. A ridge penalty keeps the forecast near that mean where the
 evidence is weak. It learns from the whole history but the table's last 28 days, which are held out.
+
+A series gives over a thousand examples, but least squares needs only their sums of products. Each
+task adds those up, so the training examples never become rows.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import arrays
-from tillroll.functions.literals import constant
+from tillroll.functions.matrices import as_lists, as_matrix
 from tillroll.keys import PAIR
 from tillroll.operators.joins import never_broadcast
 from tillroll.operators.reshape import all_days
 from tillroll.operators.series import daily_series
 from tillroll.operators.weekly_prices import price_histories
+from tillroll.plans.forecasting.demand_features import (
+    LOOKBACK_DAYS,
+    USUAL_DAYS,
+    USUAL_WEEKS,
+    Periods,
+    in_steps,
+    stand_ins,
+)
 from tillroll.plans.forecasting.holdout import (
     BULK_FACTOR,
     HORIZON,
-    YEAR,
-    actuals,
     all_cutoffs,
     last_known,
     report_scores,
     without_bulk_orders,
 )
-from tillroll.session import shuffle_partitions
-from tillroll.sources.calendar import DAYS_PER_WEEK, SalesCalendar
-from tillroll.sources.scratch import checkpoint, scratch_path
+from tillroll.sources.calendar import SalesCalendar
+from tillroll.sources.scratch import checkpoint, scratch_path, stored
 from tillroll.sources.tables import RetailTables
 
-QUARTER_WEEKS = 13
-QUARTER = QUARTER_WEEKS * DAYS_PER_WEEK
-USUAL_WEEKS = 8
-USUAL_DAYS = USUAL_WEEKS * DAYS_PER_WEEK
-SEASON_DAYS = 6 * DAYS_PER_WEEK
-LOOKBACK_DAYS = YEAR + USUAL_DAYS
 RIDGE_PENALTY = 0.3
-# The log of a price's move, fading out smoothly where it is so large that it must be a typing
-# error.
-PRICE_MOVE = "ifnull(price_move * exp(-price_move * price_move), 0)"
-
-FEATURES = {
-    "last week against the mean": "mean_7 - mean_28",
-    "last quarter against the mean": "mean_quarter - mean_28",
-    "last year against the mean, while selling": "if(mean_28 > 0, mean_year - mean_28, 0)",
-    "return after four weeks without sales": "if(mean_28 = 0, mean_quarter, 0)",
-    "the series' own weekday pattern": "by_weekday[ahead % 7] - mean_weekday",
-    "the season a year ago": "level * season",
-    "price move": f"level * {PRICE_MOVE}",
-    "price withdrawn": "if(usual_log_price is not null and price_move is null, level, 0)",
-    "event day": "if(day.is_event, level, 0)",
-    **{f"weekday {n}": f"level * (int(day.weekday_no = {n}) - 1 / 7)" for n in range(1, 8)},
-}
-# Noise grows with the level. Unweighted, a few staples would decide the fit.
-WEIGHT = "pow(1 + greatest(level, mean_year), -1.5)"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def forecast_demand(
@@ -77,124 +66,101 @@ def forecast_demand(
     *training_cutoffs, last_cutoff = all_cutoffs(units, LOOKBACK_DAYS)
     histories = never_broadcast(price_histories(prices, calendar))
     regular = without_bulk_orders(daily_series(units), last_cutoff, bulk_factor)
-    regular = regular.withColumn("launch", arrays.first_selling_day("units"))
-    # Spark would merge these tasks for their few bytes, though each row becomes a thousand
-    # examples.
-    priced = regular.join(histories, list(PAIR), "left")
-    series = checkpoint(priced.repartition(shuffle_partitions(units.sparkSession), F.hash(*PAIR)))
+    priced = regular.join(histories, list(PAIR), "left").withColumns(
+        {
+            "sold": F.slice("sold", -2 * HORIZON, 2 * HORIZON),
+            "prices": F.coalesce("prices", F.array_repeat(F.lit(None), len(calendar.weeks))),
+        }
+    )
+    series = stored(priced, "priced-series")
 
-    held_out = _examples(series, _periods(calendar, days, [last_cutoff]))
+    held_out = _held_out_examples(series, _periods(calendar, days, [last_cutoff]), days[-HORIZON:])
     if series.isEmpty():
         predicted = held_out.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(
             regParam=RIDGE_PENALTY, fitIntercept=False, solver="normal", weightCol="weight"
         )
-        training = _examples(series, _periods(calendar, days, training_cutoffs))
+        training = checkpoint(_training_rows(series, _periods(calendar, days, training_cutoffs)))
         regression.fit(training).save(f"{path}/model")
         predicted = LinearRegressionModel.load(f"{path}/model").transform(held_out)
 
-    scored = predicted.withColumn("model", F.expr("greatest(mean_28 + prediction, 0D)"))
-    forecasts = {"model": "model", "last_week": "final_week[ahead % 7]", "mean_28": "mean_sold"}
+    forecast = predicted.withColumn("model", F.expr("greatest(mean_28 + prediction, 0D)"))
+    scored = stored(forecast.drop("features", "mean_28", "prediction"), "forecasts")
+    forecasts = {"model": "model", "last_week": "last_week", "mean_28": "mean_sold"}
     errors = {
-        f"{method}_error": F.avg((F.expr(forecast) - F.col("actual_units")) ** 2)
-        for method, forecast in forecasts.items()
+        f"{method}_error": F.avg((F.col(column) - F.col("actual_units")) ** 2)
+        for method, column in forecasts.items()
     }
     report_scores(scored, path, errors)
-    return scored.selectExpr(*PAIR, "day.day_no", "actual_units", "model as forecast_units")
-
-
-def _periods(calendar: SalesCalendar, days: range, cutoffs: list[int]) -> Column:
-    """For each cut-off, the first of the weeks that set the usual price, and the days ahead."""
-
-    def describe(day_no: int) -> dict:
-        day = calendar.day(day_no)
-        return {
-            "day_no": day_no,
-            "week_no": day.week_no,
-            "weekday_no": day.weekday_no,
-            "is_event": day.event_name is not None,
-        }
-
-    periods = [
-        {
-            "cutoff": cutoff,
-            "usual_from": calendar.day(days[cutoff - USUAL_DAYS]).week_no,
-            "days_ahead": [describe(day_no) for day_no in days[cutoff : cutoff + HORIZON]],
-        }
-        for cutoff in cutoffs
-    ]
-    ahead = "array<struct<day_no int, week_no int, weekday_no int, is_event boolean>>"
-    return constant(periods, f"struct<cutoff int, usual_from int, days_ahead {ahead}>")
-
-
-def _examples(series: DataFrame, periods: Column) -> DataFrame:
-    """One row per series, cut-off and day ahead, with ``features``, ``label`` and ``weight``."""
-    return (
-        _state_at_cutoff(series.select("*", F.inline(periods)))
-        .selectExpr("*", "posexplode_outer(days_ahead) as (ahead, day)")
-        .selectExpr(
-            "*",
-            "actuals[ahead] as actual_units",
-            "(mean_28 + mean_quarter) / 2 as level",
-            "ln(coming_prices[ahead]) - usual_log_price as price_move",
-        )
-        .withColumns(
-            {
-                "features": array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")),
-                "label": F.expr("coming_units[ahead] - mean_28"),
-                "weight": F.expr(WEIGHT),
-            }
-        )
+    return scored.selectExpr(*PAIR, "day_no", "actual_units", "model as forecast_units")
+
+
+def _periods(calendar: SalesCalendar, days: range, cutoffs: list[int]) -> Periods:
+    ahead = [[calendar.day(n) for n in days[cutoff : cutoff + HORIZON]] for cutoff in cutoffs]
+    usual_from = [calendar.day(days[cutoff - USUAL_DAYS]).week_no for cutoff in cutoffs]
+    return Periods(
+        cutoff=np.array(cutoffs)[:, None],
+        usual_weeks=np.add.outer(usual_from, range(USUAL_WEEKS)),
+        week_no=np.array([[day.week_no for day in period] for period in ahead]),
+        weekday_no=np.array([[day.weekday_no for day in period] for period in ahead]),
+        is_event=np.array([[day.event_name is not None for day in period] for period in ahead]),
     )
 
 
-def _state_at_cutoff(periods: DataFrame) -> DataFrame:
-    """What is known of a series at a cut-off, and the ``actuals`` that followed."""
-    cutoff, age = F.col("cutoff"), F.col("age")
-
-    def mean_since_launch(n_days: int) -> Column:
-        n_days_on_sale = F.greatest(F.lit(28), F.least(F.lit(n_days), age + 1))
-        return arrays.total(last_known(n_days)) / n_days_on_sale
-
-    def weekday_mean(ahead: Column) -> Column:
-        same_weekdays = F.sequence(cutoff - QUARTER + ahead, cutoff - 1, F.lit(DAYS_PER_WEEK))
-        return arrays.total(F.transform(same_weekdays, lambda i: F.get("units", i))) / QUARTER_WEEKS
-
-    usual_prices = F.array_compact(F.slice("prices", F.col("usual_from") + 1, USUAL_WEEKS))
-    measured = periods.withColumns(
-        {
-            "age": F.when(F.col("launch") <= cutoff, cutoff - F.col("launch")),
-            "by_weekday": F.transform(F.lit(list(range(DAYS_PER_WEEK))), weekday_mean),
-        }
-    )
-    return measured.select(
+def _training_rows(series: DataFrame, periods: Periods) -> DataFrame:
+    """``features, label, weight``: a few rows per task that give the fit of all its examples."""
+
+    def condense(batches: Batches) -> Batches:
+        moments, buffer = 0, np.empty(0)
+        for _, found in in_steps(batches, periods):
+            columns, root = [1, *found.features.values(), found.label], np.sqrt(found.weight)
+            if buffer.shape[1:] != found.label.shape:
+                buffer = np.empty((len(columns), *found.label.shape))
+            for number, column in enumerate(columns):
+                buffer[number] = column * root
+            weighted = buffer.reshape(len(columns), -1)
+            moments += weighted @ weighted.T
+        if np.any(moments):
+            points, weight = stand_ins(moments)
+            rows = {"features": as_lists(points[:, :-1]), "label": points[:, -1]}
+            yield pa.record_batch({**rows, "weight": np.full(len(points), weight)})
+
+    schema = "features array<double>, label double, weight double"
+    condensed = series.select("units", "prices").mapInArrow(condense, schema)
+    return condensed.withColumn("features", array_to_vector("features"))
+
+
+def _held_out_examples(series: DataFrame, period: Periods, days: range) -> DataFrame:
+    """One row per series and day of the last period, with ``features`` and both baselines."""
+
+    def describe(batches: Batches) -> Batches:
+        for step, found in in_steps(batches, period):
+            before, actual = np.hsplit(as_matrix(step["sold"]), 2)
+            features = np.stack(np.broadcast_arrays(*found.features.values()), axis=-1)
+            owners = np.arange(len(step)).repeat(HORIZON)
+            yield pa.record_batch(
+                {
+                    **{name: step[name].take(owners) for name in PAIR},
+                    "actual_units": actual.ravel(),
+                    "day_no": np.tile(np.array(days, np.int32), len(step)),
+                    "features": as_lists(features.reshape(len(owners), -1)),
+                    "mean_28": found.mean_28.ravel()[owners],
+                    "mean_sold": before.mean(axis=1)[owners],
+                    "last_week": before[:, np.arange(HORIZON) % 7 - 7].ravel(),
+                }
+            )
+
+    schema = series.selectExpr(
         *PAIR,
-        "days_ahead",
-        "by_weekday",
-        actuals(of="sold").alias("actuals"),
-        last_known(7, of="sold").alias("final_week"),
-        arrays.mean(last_known(28, of="sold")).alias("mean_sold"),
-        actuals().alias("coming_units"),
-        arrays.mean(last_known(7)).alias("mean_7"),
-        arrays.mean(last_known(28)).alias("mean_28"),
-        mean_since_launch(QUARTER).alias("mean_quarter"),
-        mean_since_launch(YEAR).alias("mean_year"),
-        arrays.mean("by_weekday").alias("mean_weekday"),
-        F.when(age >= YEAR, _season()).otherwise(0).alias("season"),
-        arrays.mean(F.transform(usual_prices, F.ln)).alias("usual_log_price"),
-        F.transform("days_ahead", lambda day: F.get("prices", day.week_no)).alias("coming_prices"),
-    )
-
-
-def _season() -> Column:
-    """The log of how sales moved at this time last year, damped where it is large.
-
-    Half a unit a day is added to both sides, so that thin series get almost no season.
-    """
-    coming = arrays.mean(last_known(SEASON_DAYS, days_ago=YEAR - SEASON_DAYS)) + 0.5
-    usual = arrays.mean(last_known(USUAL_DAYS, days_ago=YEAR)) + 0.5
-    return F.tanh(F.ln(coming / usual))
+        "sold[0] as actual_units",
+        "0 as day_no",
+        "prices as features",
+        "0D as mean_28",
+        "0D as mean_sold",
+        "sold[0] as last_week",
+    ).schema
+    return series.mapInArrow(describe, schema).withColumn("features", array_to_vector("features"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
