@@ -1,10 +1,16 @@
 """What a job broadcasts, shuffles or holds in one task must not outgrow its input."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
-from tests.support import PRICES
+from tests.support import PRICES, assert_rows
+from tillroll.functions.matrices import column_agreements
+from tillroll.operators import pairwise
 from tillroll.plans.forecasting import reconciliation
 from tillroll.plans.forecasting.demand_features import stand_ins
 from tillroll.plans.forecasting.demand_model import forecast_demand
@@ -54,3 +60,24 @@ def test_the_demand_model_makes_no_row_per_example(wide, frame, calendar, tmp_pa
     n_rows, weight = seen
     n_examples = 5 * 28
     assert n_rows < n_examples / 4 and weight == pytest.approx(n_examples * 4**-1.5)
+
+
+def test_an_entry_is_moved_once_however_many_tiles_its_panel_is_in(frame, monkeypatch):
+    rows = [(f"S{s}", f"I{i}", [1.0, s % 2, None]) for s in range(8) for i in range(100)]
+    entries = frame("store_id string, item_id string, values array<double>", rows)
+    panels = pairwise.Panels(entries, ["item_id"], F.min("store_id"), 1)
+    tiles = list(combinations(range(8), 2))
+    moved, apply = [], GroupedData.applyInArrow
+
+    def counting(self, *arguments):
+        moved.append(self._df.count())
+        return apply(self, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    wanted = frame("left_panel bigint, right_panel bigint", tiles)
+    alike = panels.compare(wanted, column_agreements, lambda counts: counts[1] == 200)
+
+    assert max(moved) < 2 * len(rows)
+    assert_rows(alike, [(f"S{a}", f"S{b}", 200.0) for a, b in tiles if a % 2 == b % 2])
+    overlaps = [(a, b, 200.0 if a % 2 == b % 2 else 100.0) for a, b in tiles if a + 1 < b]
+    assert_rows(panels.distant_overlaps(), overlaps)

@@ -5,7 +5,7 @@ the tasks, so they need NumPy and PyArrow but not this library.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,23 +56,38 @@ def as_entries(lists: pa.Array) -> Entries:
 
 def column_products(left: Entries, right: Entries, width: int) -> np.ndarray:
     """The dot product of every column of ``left`` with every column of ``right``."""
+    totals = np.zeros((width, width))
+    if _is_sparse(left, right, width):
+        for cells, own, other in _meetings(left, right, width):
+            np.add.at(totals.reshape(-1), cells, own * other)
+        return totals
     left, right = (side.take(side.rows.argsort(kind="stable")) for side in (left, right))
-    first_partners = right.rows.searchsorted(left.rows)
-    n_partners = right.rows.searchsorted(left.rows, side="right") - first_partners
     n_rows = left.rows[-1] + 1
-    totals = np.zeros((width, width))
-    if n_partners.sum() * DENSE_SPEED_UP > n_rows * width**2:
-        for start in range(0, n_rows, DENSE_ROWS_PER_STEP):
-            stop = min(start + DENSE_ROWS_PER_STEP, n_rows)
-            totals += _dense(left, start, stop, width).T @ _dense(right, start, stop, width)
-    else:
-        for turn in range(n_partners.max()):
-            due = n_partners > turn
-            own, partners = left.take(due), right.take(first_partners[due] + turn)
-            np.add.at(totals, (own.columns, partners.columns), own.values * partners.values)
+    for start in range(0, n_rows, DENSE_ROWS_PER_STEP):
+        stop = min(start + DENSE_ROWS_PER_STEP, n_rows)
+        totals += _dense(left, start, stop, width).T @ _dense(right, start, stop, width)
     return totals
 
 
+def _is_sparse(left: Entries, right: Entries, width: int) -> bool:
+    n_rows = left.rows.max() + 1
+    n_meetings = np.bincount(right.rows, minlength=n_rows)[left.rows].sum()
+    return n_meetings * DENSE_SPEED_UP <= n_rows * width**2
+
+
+def _meetings(left: Entries, right: Entries, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every two entries of one row, in turns: their cell in a flat tile, and both their values."""
+    sizes = np.bincount(right.rows, minlength=left.rows.max() + 1)
+    left = left.take(sizes[left.rows].argsort(kind="stable"))
+    right = right.take(right.rows.argsort(kind="stable"))
+    n_partners, first_partners = sizes[left.rows], (sizes.cumsum() - sizes)[left.rows]
+    for turn in range(n_partners[-1]):
+        due = slice(n_partners.searchsorted(turn, side="right"), None)
+        partners = first_partners[due] + turn
+        cells = left.columns[due] * width + right.columns[partners]
+        yield cells, left.values[due], right.values[partners]
+
+
 def _dense(ordered: Entries, start: int, stop: int, width: int) -> np.ndarray:
     part = ordered.take(slice(*ordered.rows.searchsorted([start, stop])))
     matrix = np.zeros((stop - start, width))
@@ -82,6 +97,11 @@ def _dense(ordered: Entries, start: int, stop: int, width: int) -> np.ndarray:
 
 def column_agreements(left: Entries, right: Entries, width: int) -> np.ndarray:
     """For every two columns: in how many rows both have a value, and in how many the same one."""
+    if _is_sparse(left, right, width):
+        counts = np.zeros((width, width, 2))
+        for cells, own, other in _meetings(left, right, width):
+            np.add.at(counts.reshape(-1), 2 * cells + (own == other), 1.0)
+        return np.stack([counts[..., 0] + counts[..., 1], counts[..., 1]])
     _, value_nos = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
     rows = np.concatenate([left.rows, right.rows])
     _, row_values = np.unique(rows * len(value_nos) + value_nos, return_inverse=True)
@@ -96,6 +116,16 @@ def column_agreements(left: Entries, right: Entries, width: int) -> np.ndarray:
     return np.stack([overlaps(rows), overlaps(row_values)])
 
 
+def common_values(entries: Entries, width: int) -> np.ndarray:
+    """For every two columns, how many values of a row both hold. A cell may hold several."""
+    values, value_nos = np.unique(entries.values, return_inverse=True)
+    held = np.sort((entries.rows * len(values) + value_nos) * width + entries.columns)
+    row_values, columns = np.divmod(held[np.diff(held, prepend=-1) > 0], width)
+    labels = (np.diff(row_values, prepend=row_values[0]) > 0).cumsum()
+    marks = Entries(labels, columns, np.ones(len(labels)))
+    return column_products(marks, marks, width)
+
+
 def among_best(scores: np.ndarray, n: int, slack: float) -> np.ndarray:
     """Marks the positive scores within ``slack`` of the ``n`` best of their row or their column."""
     place = -min(n, len(scores))

@@ -2,7 +2,10 @@
 
 Joining stores on the items they share would emit every pair of stores once per item. Instead the
 stores are put into panels, and a pair of panels is a tile whose totals are summed as one small
-matrix. Only the few pairs that a tile picks ever become rows, and no task holds more than a tile.
+matrix. Only the few pairs that a tile picks ever become rows.
+
+The items are dealt into shards of a bounded size, and a shard adds its part to all tiles. So a
+comparison moves each entry once, however many tiles its panel is in.
 
 Like stores are seated together, so the tiles of neighbouring panels hold most pairs of interest. A
 job compares those first, and then only the distant tiles that it can't rule out by what it found.
@@ -13,18 +16,19 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillroll.functions.matrices import Entries, as_entries
+from tillroll.functions.matrices import Entries, as_entries, common_values
 from tillroll.operators.joins import join_skewed, never_broadcast
 from tillroll.operators.numbering import in_order
-from tillroll.session import shuffle_partitions
+from tillroll.operators.sizing import memory_size, tasks_for
 from tillroll.sources.scratch import checkpoint
 
 PANEL_STORES = 256
 FEATURES_PER_STEP = 256
 TILE = ("left_panel", "right_panel")
+TILE_TYPES = "left_panel bigint, right_panel bigint"
 
 Measure = Callable[[Entries, Entries, int], np.ndarray]
 Pick = Callable[[np.ndarray], np.ndarray]
@@ -36,7 +40,8 @@ class Panels:
 
     ``entries`` has one row per ``store_id`` and ``feature``, with equally long arrays ``values``.
     ``likeness`` is an aggregate over a store's entries that tends to sort like stores together. It
-    decides how much work is saved, and never the result.
+    decides how much work is saved, and never the result. Features that agree in their first
+    column stay in one shard.
     """
 
     def __init__(
@@ -45,6 +50,9 @@ class Panels:
         stores = entries.groupBy("store_id").agg(likeness.alias("likeness"))
         seats = checkpoint(in_order(stores, ["likeness", "store_id"], "seat").drop("likeness"))
         n_stores = seats.count()
+        n_entries, n_values = entries.agg(F.count("*"), F.max(F.size("values"))).first()
+        self._n_values = n_values or 0
+        self._n_shards = tasks_for(entries.sparkSession, memory_size(n_entries, self._n_values))
         self._feature = list(feature)
         self._width = max(min(n_stores, panel_stores), 1)
         self.n_panels = math.ceil(n_stores / self._width)
@@ -71,27 +79,52 @@ class Panels:
         matrices, which are summed over all features. ``pick`` gets the stack of a tile's finished
         matrices and marks the pairs to keep. ``total`` is a pair's figure in the first matrix.
         """
-        tiles = checkpoint(tiles.select(*TILE))
-        n_shards = math.ceil(shuffle_partitions(tiles.sparkSession) / max(tiles.count(), 1))
-        left, right = (
-            self.entries.withColumnsRenamed({"panel": f"{side}_panel", "entries": side})
-            for side in ("left", "right")
-        )
-        # The panel is part of the key, so the tiles of an item that all stores have are spread out.
-        paired = join_skewed(left, tiles, ["left_panel"]).join(
-            never_broadcast(right), [*self._feature, "right_panel"]
+        wanted = checkpoint(tiles.select(*TILE)).selectExpr(
+            "left_panel as panel",
+            "right_panel",
+            f"explode(sequence(0L, {self._n_shards - 1})) as shard",
         )
-        shard = F.pmod(F.xxhash64(*self._feature), n_shards).alias("shard")
+        shards = self._by_shard(self._sharded().unionByName(wanted, allowMissingColumns=True))
         names = self.seats.select("seat", "store_id")
         return (
-            _picked_seats(
-                paired.select(*TILE, "left", "right", shard), n_shards, self._width, measure, pick
-            )
+            _picked_seats(shards, self._width, measure, pick)
             .join(names, "seat")
             .join(names.toDF("other_seat", "other_store_id"), "other_seat")
             .select("store_id", "other_store_id", "total")
         )
 
+    def distant_overlaps(self) -> DataFrame:
+        """The distant tiles with ``n_common``: how many values both panels hold in one place."""
+        n_panels, n_values = self.n_panels, self._n_values
+
+        def count(batches: Batches) -> Batches:
+            shard = pa.Table.from_batches(batches)
+            features = shard["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
+            panels, lists = shard["panel"].to_numpy(), shard["entries"].combine_chunks()
+            steps, places = np.divmod(features.astype(np.int64), FEATURES_PER_STEP)
+            totals = np.zeros((n_panels, n_panels))
+            for step in range(steps.max() + 1):
+                rows = np.flatnonzero(steps == step)
+                entries = as_entries(lists.take(rows))
+                owners = rows[entries.rows // n_values]
+                spots = places[owners] * n_values + entries.rows % n_values
+                totals += common_values(Entries(spots, panels[owners], entries.values), n_panels)
+            tiles = np.triu(totals, 2).nonzero()
+            yield pa.record_batch({**dict(zip(TILE, tiles)), "n_common": totals[tiles]})
+
+        shards = self._by_shard(self._sharded())
+        parts = shards.applyInArrow(count, f"{TILE_TYPES}, n_common double")
+        return parts.groupBy(*TILE).agg(F.sum("n_common").alias("n_common"))
+
+    def _sharded(self) -> DataFrame:
+        shard = F.pmod(F.xxhash64(self._feature[0]), self._n_shards).alias("shard")
+        feature = F.to_json(F.struct(*self._feature)).alias("feature")
+        return self.entries.select(shard, feature, "panel", "entries")
+
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
+        # Spark would merge these tasks for their few bytes, though each shard is much work.
+        return rows.repartition(self._n_shards, "shard").groupBy("shard")
+
 
 def distant_tiles(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each two rows that agree ``on`` some columns and whose ``panel`` is neither equal nor next.
@@ -105,39 +138,49 @@ def distant_tiles(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return left.join(never_broadcast(right), list(on)).where("left_panel + 1 < right_panel")
 
 
-def _picked_seats(
-    tiles: DataFrame, n_shards: int, width: int, measure: Measure, pick: Pick
-) -> DataFrame:
-    """Sum each tile and pick its pairs. Tiles too few to fill the cluster are summed in shards."""
-
-    def sum_features(key: tuple, batches: Batches) -> Batches:
-        steps = (
-            batch.slice(start, FEATURES_PER_STEP)
-            for batch in batches
-            for start in range(0, len(batch), FEATURES_PER_STEP)
-        )
-        totals = sum(measure(as_entries(s["left"]), as_entries(s["right"]), width) for s in steps)
-        tile = {name: [panel.as_py()] for name, panel in zip(TILE, key)}
-        yield pa.record_batch({**tile, "totals": [totals.tobytes()]})
+def _picked_seats(shards: GroupedData, width: int, measure: Measure, pick: Pick) -> DataFrame:
+    """Sum each tile and pick its pairs. A shard's rows with a ``right_panel`` name the tiles."""
+
+    def sum_features(batches: Batches) -> Batches:
+        shard = pa.Table.from_batches(batches)
+        tiles = shard.select(["panel", "right_panel"]).drop_null()
+        shard = shard.drop_columns("right_panel").drop_null()
+        features = shard["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
+        panels, lists = shard["panel"].to_numpy(), shard["entries"].combine_chunks()
+        rows_of = {panel: np.flatnonzero(panels == panel) for panel in np.unique(panels)}
+        for tile in zip(*tiles.to_pydict().values()):
+            if not all(panel in rows_of for panel in tile):
+                continue
+            left, right = (rows_of[panel] for panel in tile)
+            _, own, other = np.intersect1d(features[left], features[right], return_indices=True)
+            if not len(own):
+                continue
+            cuts = range(FEATURES_PER_STEP, len(own), FEATURES_PER_STEP)
+            totals = sum(
+                measure(*[as_entries(lists.take(side)) for side in step], width)
+                for step in zip(np.split(left[own], cuts), np.split(right[other], cuts))
+            ).reshape(-1, width * width)
+            cells = np.flatnonzero(totals.any(axis=0)).astype(np.int32)
+            row = (*tile, cells.tobytes(), totals[:, cells].tobytes())
+            if len(cells):
+                yield pa.record_batch([[value] for value in row], [*TILE, "cells", "totals"])
 
     def pick_pairs(key: tuple, sums: Batches) -> Batches:
-        left_panel, right_panel = (panel.as_py() for panel in key[: len(TILE)])
-        parts = (np.frombuffer(part.as_buffer()) for batch in sums for part in batch["totals"])
-        totals = sum(parts).reshape(-1, width, width)
+        left_panel, right_panel = (panel.as_py() for panel in key)
+        totals = None
+        for batch in sums:
+            for listed, summed in zip(batch["cells"], batch["totals"]):
+                cells = np.frombuffer(listed.as_buffer(), np.int32)
+                part = np.frombuffer(summed.as_buffer()).reshape(-1, len(cells))
+                if totals is None:
+                    totals = np.zeros((len(part), width, width))
+                totals.reshape(len(part), -1)[:, cells] += part
         if left_panel == right_panel:
             totals[:, range(width), range(width)] = 0
         rows, columns = np.nonzero(pick(totals))
         seat_nos = {"seat": left_panel * width + rows, "other_seat": right_panel * width + columns}
         yield pa.record_batch({**seat_nos, "total": totals[0, rows, columns]})
 
-    def sum_and_pick(key: tuple, batches: Batches) -> Batches:
-        return pick_pairs(key, sum_features(key, batches))
-
+    sums = shards.applyInArrow(sum_features, f"{TILE_TYPES}, cells binary, totals binary")
     schema = "seat bigint, other_seat bigint, total double"
-    # Spark would merge these tasks for their few bytes, though each tile is much work.
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE, "shard")
-    shards = spread.groupBy(*TILE, "shard")
-    if n_shards == 1:
-        return shards.applyInArrow(sum_and_pick, schema)
-    sums = shards.applyInArrow(sum_features, "left_panel bigint, right_panel bigint, totals binary")
     return sums.groupBy(*TILE).applyInArrow(pick_pairs, schema)

@@ -8,7 +8,7 @@ from tillroll.functions.matrices import column_agreements, spanning_links
 from tillroll.operators import blocks
 from tillroll.operators.components import component_roots
 from tillroll.operators.joins import splittable
-from tillroll.operators.pairwise import PANEL_STORES, TILE, Panels, distant_tiles
+from tillroll.operators.pairwise import PANEL_STORES, Panels
 from tillroll.operators.weekly_prices import weekly_price_blocks
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint
@@ -87,27 +87,11 @@ def shared_price_lists(
 
 def _tiles_that_could_link(panels: Panels, zones: DataFrame, min_equal: float) -> DataFrame:
     """The distant tiles whose panels have enough prices in common, and aren't one zone already."""
-    offers = panels.entries.select(
-        *PRICE_BLOCK, "panel", F.explode(F.array_distinct("entries.values"))
-    )
-    offers = offers.select("*", F.posexplode("col").alias("slot", "price")).dropna()
-    # Most prices are offered by the same few sets of panels, so each set is paired up only once.
-    circles = (
-        offers.groupBy(*PRICE_BLOCK, "slot", "price")
-        .agg(F.sort_array(F.collect_set("panel")).alias("panels"))
-        .groupBy("panels")
-        .agg(F.count("*").alias("n_prices"))
-        .select(
-            F.xxhash64("panels").alias("circle"), "n_prices", F.explode("panels").alias("panel")
-        )
-    )
     only_zone = zones.groupBy("panel").agg(
         F.expr("if(min(zone_id) = max(zone_id), min(zone_id), null)")
     )
     return (
-        distant_tiles(checkpoint(circles), ["circle"])
-        .groupBy(*TILE)
-        .agg(F.sum("left.n_prices").alias("n_common"))
+        panels.distant_overlaps()
         .where(F.col("n_common") >= min_equal)
         .join(only_zone.toDF("left_panel", "left_zone"), "left_panel")
         .join(only_zone.toDF("right_panel", "right_zone"), "right_panel")
