@@ -1,5 +1,6 @@
 """What a job broadcasts, shuffles or holds in one task must not outgrow its input."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import PRICES, assert_rows
 from tillroll.functions.matrices import column_agreements
-from tillroll.operators import pairwise
+from tillroll.operators import neighbours, pairwise
 from tillroll.plans.forecasting import reconciliation
 from tillroll.plans.forecasting.demand_features import stand_ins
 from tillroll.plans.forecasting.demand_model import forecast_demand
@@ -81,3 +82,20 @@ def test_an_entry_is_moved_once_however_many_tiles_its_panel_is_in(frame, monkey
     assert_rows(alike, [(f"S{a}", f"S{b}", 200.0) for a, b in tiles if a % 2 == b % 2])
     overlaps = [(a, b, 200.0 if a % 2 == b % 2 else 100.0) for a, b in tiles if a + 1 < b]
     assert_rows(panels.distant_overlaps(), overlaps)
+
+
+def test_more_points_are_shuffled_in_no_more_orderings(frame, monkeypatch):
+    passes, ordered = Counter(), neighbours._ordered
+
+    def counting(*arguments):
+        passes[n_points] += 1
+        return ordered(*arguments)
+
+    monkeypatch.setattr(neighbours, "_ordered", counting)
+    for n_points in (400, 6400):
+        vectors = np.random.default_rng(2).normal(size=(n_points, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = zip(map(str, range(n_points)), vectors.tolist())
+        points = frame("id string, vector array<double>", rows)
+        neighbours.nearest_neighbours(points, 2, cell_size=25)
+    assert passes[6400] <= passes[400]

@@ -2,8 +2,9 @@
 
 Vectors at a small angle lie on the same side of most planes, so sorting by sides tends to put them
 next to each other (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
-Each ordering is cut into cells of a fixed size, and only vectors in one cell are compared. The work
-of an ordering is therefore linear, whatever the number of vectors and however many are equal.
+Each ordering is cut into cells, and only vectors in one cell are compared. An ordering shuffles all
+vectors, while comparing them is a cheap matrix product. So the cells grow with the number of
+vectors, up to what a task can hold, and the number of orderings needn't.
 """
 
 import math
@@ -20,6 +21,10 @@ from tillroll.operators.ranking import first_n
 from tillroll.sources.scratch import checkpoint
 
 ORDERINGS_PER_PASS = 8
+CELLS_PER_ORDERING = 16
+MAX_CELL_SIZE = 2**15
+MAX_TASK_POINTS = 2 * MAX_CELL_SIZE
+SCORES_PER_STEP = 2**22
 SCORE_DECIMALS = 12
 
 
@@ -30,15 +35,19 @@ def nearest_neighbours(
 
     ``score`` is the pair's exact dot product. Orderings are added until the earlier half of them
     had already found the share ``recall`` of the result. That is measured on all rows, and all
-    orderings together miss fewer true neighbours than their earlier half.
+    orderings together miss fewer true neighbours than their earlier half. ``cell_size`` is the size
+    that cells grow from.
     """
     points = checkpoint(vectors)
     n_points = points.count()
+    cell_size = max(cell_size, min(math.ceil(n_points / CELLS_PER_ORDERING), MAX_CELL_SIZE))
+    task_points = min(ORDERINGS_PER_PASS * cell_size, MAX_TASK_POINTS)
+    n_tasks = max(math.ceil(ORDERINGS_PER_PASS * n_points / task_points), 1)
     best, n_orderings = None, 0
     while True:
         orderings = range(n_orderings, n_orderings + ORDERINGS_PER_PASS)
         n_orderings = orderings.stop
-        found = _search_cells(_ordered(points, orderings, seed), n, cell_size)
+        found = _search_cells(_ordered(points, orderings, seed, n_tasks), n, cell_size)
         known = found if best is None else found.union(best.select(found.columns))
         best = checkpoint(_best(known, n))
         is_early = 2 * F.col("ordering") < n_orderings
@@ -47,7 +56,7 @@ def nearest_neighbours(
             return best.drop("ordering")
 
 
-def _ordered(points: DataFrame, orderings: range, seed: int) -> DataFrame:
+def _ordered(points: DataFrame, orderings: range, seed: int, n_tasks: int) -> DataFrame:
     """A sorted copy of the points for each ``ordering``. Each shuffles the equal ones anew."""
 
     @F.arrow_udf("array<bigint>")
@@ -57,28 +66,40 @@ def _ordered(points: DataFrame, orderings: range, seed: int) -> DataFrame:
 
     copies = points.select("*", F.posexplode(sides("vector")).alias("ordering", "sides"))
     copies = copies.withColumn("ordering", F.col("ordering") + orderings.start)
-    return copies.orderBy("ordering", "sides", F.xxhash64("ordering", "id"))
+    order = ("ordering", "sides", F.xxhash64("ordering", "id"))
+    return copies.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
 
 
 def _search_cells(ordered: DataFrame, n: int, cell_size: int) -> DataFrame:
     """``id, neighbour_id, score, ordering`` of each point's ``n`` best in each of its cells."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, found = as_matrix(batch["vector"]), []
-            _, starts = np.unique(batch["ordering"], return_index=True)
-            for start, stop in pairwise([*starts, len(batch)]):
-                n_cells = math.ceil((stop - start) / cell_size)
-                for cell in np.array_split(range(start, stop), n_cells):
-                    scores = vectors[cell] @ vectors[cell].T
-                    rows, columns = best_columns(scores, n + 1)
-                    found.append((cell[rows], cell[columns], scores[rows, columns]))
-            rows, columns, scores = map(np.concatenate, zip(*found))
-            ids = {"id": batch["id"].take(rows), "neighbour_id": batch["id"].take(columns)}
+    def search_cell(cell: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, vectors = cell["id"].combine_chunks(), as_matrix(cell["vector"])
+        # Single precision chooses twice as fast. The chosen pairs are then scored in full.
+        rough = vectors.astype(np.float32)
+        step = max(SCORES_PER_STEP // len(cell), 1)
+        for start in range(0, len(cell), step):
+            rows, columns = best_columns(rough[start : start + step] @ rough.T, n + 1)
+            rows += start
             yield pa.record_batch(
-                {**ids, "score": scores, "ordering": batch["ordering"].take(rows)}
+                {
+                    "id": ids.take(rows),
+                    "neighbour_id": ids.take(columns),
+                    "score": np.vecdot(vectors[rows], vectors[columns]),
+                    "ordering": pa.repeat(cell["ordering"][0], len(rows)),
+                }
             )
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        points = pa.Table.from_batches(batches)
+        _, starts = np.unique(points["ordering"], return_index=True)
+        for start, stop in pairwise([*starts, len(points)]):
+            n_cells = math.ceil((stop - start) / cell_size)
+            for cell in np.array_split(np.arange(start, stop), n_cells):
+                yield from search_cell(points.slice(cell[0], len(cell)))
+
     schema = "id string, neighbour_id string, score double, ordering int"
     return ordered.mapInArrow(search, schema).where("id != neighbour_id")
 
