@@ -9,12 +9,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tests.support import PRICES, assert_rows
+from tests.support import PRICES, assert_rows, week_of
 from tillroll.functions.matrices import column_agreements
-from tillroll.operators import neighbours, pairwise
+from tillroll.operators import neighbours, pairwise, sizing
 from tillroll.plans.forecasting import reconciliation
 from tillroll.plans.forecasting.demand_features import stand_ins
 from tillroll.plans.forecasting.demand_model import forecast_demand
+from tillroll.plans.pricing.across_stores import price_spreads
 
 
 def test_reconciliation_stores_a_series_once_and_broadcasts_no_groups(
@@ -99,3 +100,31 @@ def test_more_points_are_shuffled_in_no_more_orderings(frame, monkeypatch):
         points = frame("id string, vector array<double>", rows)
         neighbours.nearest_neighbours(points, 2, cell_size=25)
     assert passes[6400] <= passes[400]
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Lets a task hold 200 plain rows, and gives a number of tasks above the session's."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.memory_size(200))
+    return 2 * max(spark.sparkContext.defaultParallelism, 8)
+
+
+def price_rows(n_items: int) -> list[tuple]:
+    """Ten prices for each item."""
+    return [
+        (store, f"I{item}", week_of(7 * week + 1), price)
+        for item in range(n_items)
+        for store, price in (("N", 1.0), ("S", 2.0))
+        for week in range(5)
+    ]
+
+
+def most_in_a_task(rows) -> int:
+    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
+def test_price_spreads_are_sorted_in_bounded_tasks(frame, calendar, small_tasks):
+    rows = price_rows(20 * small_tasks)
+    spreads = price_spreads(frame(PRICES, rows), calendar)
+    assert most_in_a_task(spreads) <= 200
+    assert_rows(spreads, {(item, week, 2, 1.0, 1.5, 2.0, "N") for _, item, week, _ in rows})

@@ -9,25 +9,28 @@ from tillroll.operators import blocks
 from tillroll.operators.components import component_roots
 from tillroll.operators.joins import splittable
 from tillroll.operators.pairwise import PANEL_STORES, Panels
+from tillroll.operators.sizing import memory_size, spread
 from tillroll.operators.weekly_prices import weekly_price_blocks
 from tillroll.sources.calendar import SalesCalendar
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import RetailTables
 
-ITEM_WEEK = ("item_id", "week")
+ITEM_WEEK = ("item_id", "period", "week")
 PRICE_BLOCK = ("item_id", "block")
 
 
 def price_spreads(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
     """The exact lowest, median and highest price of each item and week with two or more stores.
 
-    Stores are first counted per price, so only an item's few distinct prices are sorted.
+    Prices are dealt out by item and ``period`` while they are still packed in blocks. All later
+    steps stay within such a period, so they need no further shuffle.
     """
+    packed = weekly_price_blocks(prices, calendar).withColumn("period", F.col("block"))
     offers = Window.partitionBy(*ITEM_WEEK)
     lower_middle = F.expr("min(if(2 * n_up_to >= n_stores, sell_price, null))")
     upper_middle = F.expr("min(if(2 * n_up_to > n_stores, sell_price, null))")
     return (
-        blocks.unpack(weekly_price_blocks(prices, calendar), "week_no")
+        blocks.unpack(spread(packed, memory_size(prices.count()), "item_id", "period"), "week_no")
         .where("prices is not null")
         .withColumns({"week": calendar.week_code("week_no"), "sell_price": F.col("prices")})
         .groupBy(*ITEM_WEEK, "sell_price")
@@ -43,6 +46,7 @@ def price_spreads(prices: DataFrame, calendar: SalesCalendar) -> DataFrame:
             F.max("sell_price").alias("max_price"),
             F.min_by("store_id", "sell_price").alias("cheapest_store_id"),
         )
+        .drop("period")
     )
 
 
