@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import PRICES, assert_rows, week_of
 from tillroll.functions.matrices import column_agreements
 from tillroll.operators import neighbours, pairwise, sizing
+from tillroll.plans.demand import lost_sales
 from tillroll.plans.forecasting import reconciliation
 from tillroll.plans.forecasting.demand_features import stand_ins
 from tillroll.plans.forecasting.demand_model import forecast_demand
@@ -128,3 +129,18 @@ def test_price_spreads_are_sorted_in_bounded_tasks(frame, calendar, small_tasks)
     spreads = price_spreads(frame(PRICES, rows), calendar)
     assert most_in_a_task(spreads) <= 200
     assert_rows(spreads, {(item, week, 2, 1.0, 1.5, 2.0, "N") for _, item, week, _ in rows})
+
+
+def test_stock_outs_take_no_daily_units_into_the_join_by_store(wide, frame, calendar, monkeypatch):
+    joined, join = [], lost_sales.join_skewed
+
+    def recording(rows, *arguments):
+        joined.extend(rows.columns)
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(lost_sales, "join_skewed", recording)
+    units = wide([("N", "TEA", [9] * 60 + [0] * 10 + [9] * 60)])
+    spells = lost_sales.stock_outs(units, calendar, frame(PRICES, []))
+
+    assert joined == ["store_id", "item_id", "gaps"]
+    assert_rows(spells.select("first_day", "last_day", "lost_units"), [(61, 70, 90.0)])

@@ -39,18 +39,14 @@ def stock_outs(
     stores = sum_by_day(units, days, ["store_id"]).toDF("store_id", "store_units")
     histories = never_broadcast(price_histories(prices, calendar))
     series = _with_unlikely_gaps(daily_series(units), days, max_chance)
-    priced = series.join(histories, list(PAIR), "left")
+    priced = _own_figures(series.join(histories, list(PAIR), "left"), calendar, days)
 
-    week_nos = F.slice(calendar.labels("week_no", days), "first_day", "n_days")
-    unlisted = F.filter(week_nos, lambda n: F.isnotnull("prices") & F.isnull(F.get("prices", n)))
-    prices_so_far = F.array_compact(F.slice("prices", 1, week_nos[0] + 1))
-    price = F.coalesce(F.try_element_at(prices_so_far, F.lit(-1)), F.array_compact("prices")[0])
     listed_days = F.col("n_days") - F.col("unlisted_days")
     chance = _chance(F.least(listed_days, "trading_days"), F.col("n_selling"), days)
     return (
         join_skewed(priced, stores, ["store_id"])
         .select("*", F.inline_outer("gaps"))
-        .withColumns({"unlisted_days": F.size(unlisted), **_nearby_sales()})
+        .withColumns(_nearby_sales())
         .withColumn("trading_days", listed_days * _traffic())
         .withColumn("chance", chance)
         .where(F.col("chance") <= max_chance)
@@ -59,7 +55,7 @@ def stock_outs(
             *PAIR,
             *("first_day", "last_day", "n_days", "unlisted_days", "trading_days", "chance"),
             "lost_units",
-            F.round(F.col("lost_units") * price, 2).alias("lost_revenue"),
+            F.round(F.col("lost_units") * F.col("price"), 2).alias("lost_revenue"),
         )
     )
 
@@ -87,12 +83,33 @@ def _with_unlikely_gaps(series: DataFrame, days: range, max_chance: float) -> Da
     return series.withColumn("days", arrays.selling_days("units")).withColumn("gaps", unlikely)
 
 
+def _own_figures(priced: DataFrame, calendar: SalesCalendar, days: range) -> DataFrame:
+    """Only the ids and ``gaps``, each with all that it needs of the series' units and prices.
+
+    Those arrays are then left behind, instead of being shuffled and sorted again by store.
+    """
+
+    def measured(gap: Column) -> Column:
+        week_nos = F.slice(calendar.labels("week_no", days), gap.first_day, gap.n_days)
+        unpriced = F.filter(week_nos, lambda n: F.isnull(F.get("prices", n)))
+        n_unlisted = F.when(F.isnull("prices"), 0).otherwise(F.size(unpriced))
+        prices_so_far = F.array_compact(F.slice("prices", 1, week_nos[0] + 1))
+        price = F.coalesce(F.try_element_at(prices_so_far, F.lit(-1)), F.array_compact("prices")[0])
+        span = F.least(gap.last_day + NEARBY_DAYS, F.size("units")) - gap.nearby_start + 1
+        return (
+            gap.withField("unlisted_days", n_unlisted)
+            .withField("price", price)
+            .withField("span", span)
+            .withField("nearby_units", arrays.span_total("units", gap.nearby_start, span))
+        )
+
+    return priced.select(*PAIR, F.transform("gaps", measured).alias("gaps"))
+
+
 def _nearby_sales() -> dict[str, Column]:
-    span = F.least(F.col("last_day") + NEARBY_DAYS, F.size("units")) - F.col("nearby_start") + 1
     return {
-        "n_nearby": span - F.col("n_days"),
-        "nearby_units": arrays.span_total("units", "nearby_start", span),
-        "store_around": arrays.span_total("store_units", "nearby_start", span),
+        "n_nearby": F.col("span") - F.col("n_days"),
+        "store_around": arrays.span_total("store_units", "nearby_start", "span"),
         "store_during": arrays.span_total("store_units", "first_day", "n_days"),
     }
 
