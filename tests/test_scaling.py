@@ -1,9 +1,11 @@
 """What a job broadcasts, shuffles or holds in one task must not outgrow its input."""
 
 from collections import Counter
+from datetime import UTC, datetime
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import GroupedData
@@ -16,7 +18,9 @@ from tillroll.plans.demand import lost_sales
 from tillroll.plans.forecasting import reconciliation
 from tillroll.plans.forecasting.demand_features import stand_ins
 from tillroll.plans.forecasting.demand_model import forecast_demand
+from tillroll.plans.loading.price_table import PriceTable
 from tillroll.plans.pricing.across_stores import price_spreads
+from tillroll.sources.tables import PRICE_CHANGES_SCHEMA
 
 
 def test_reconciliation_stores_a_series_once_and_broadcasts_no_groups(
@@ -144,3 +148,18 @@ def test_stock_outs_take_no_daily_units_into_the_join_by_store(wide, frame, cale
 
     assert joined == ["store_id", "item_id", "gaps"]
     assert_rows(spells.select("first_day", "last_day", "lost_units"), [(61, 70, 90.0)])
+
+
+def test_prices_are_loaded_and_merged_in_bounded_tasks(spark, frame, tmp_path, small_tasks):
+    rows = price_rows(20 * small_tasks)
+    edited_at = datetime(2024, 5, 1, tzinfo=UTC)
+    edits = [(n, *row[:3], None, "remove", edited_at, None) for n, row in enumerate(rows[:5])]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = PriceTable(session, str(tmp_path))
+
+    table.load(frame(PRICES, rows, session).coalesce(1))
+    table.merge(frame(PRICE_CHANGES_SCHEMA, edits, session))
+
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 400
+    assert_rows(table.read().drop("change_id"), rows[5:])

@@ -40,8 +40,9 @@ def winning_changes(valid: DataFrame) -> DataFrame:
 
 def untouched_prices(prices: DataFrame, valid: DataFrame) -> DataFrame:
     """The price rows whose store, item and week have no edit."""
-    edited_keys = splittable(valid.select(*PRICE_KEY).distinct())
-    return prices.join(edited_keys, list(PRICE_KEY), "left_anti")
+    edited_keys = splittable(valid.select(*PRICE_KEY).distinct()).withColumn("edited", F.lit(True))
+    # Spark would move an anti join ahead of the shuffle by which a caller has sized its tasks.
+    return prices.join(edited_keys, list(PRICE_KEY), "left").where("edited is null").drop("edited")
 
 
 def edited_prices(prices: DataFrame, valid: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """The stored price table, and merging the log of price edits into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.keys import PRICE_KEY
+from tillroll.keys import PAIR, PRICE_KEY
+from tillroll.operators.blocks import SLOT_BITS
 from tillroll.operators.price_edits import (
     rejected_changes,
     untouched_prices,
     valid_changes,
     winning_changes,
 )
+from tillroll.operators.sizing import memory_size, spread
 from tillroll.session import run_together
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.sliced_table import SlicedTable, distinct_slices
@@ -34,7 +37,9 @@ class PriceTable:
     def load(self, prices: DataFrame) -> None:
         """Start over from a full price list."""
         unedited = ("bigint(null) as change_id", "timestamp(null) as changed_at")
-        self._stored.replace(prices.selectExpr(*PRICE_KEY, "sell_price", *unedited))
+        # Each task sorts what it writes. Nearby weeks of an item stay together, to compress well.
+        rows = spread(prices, memory_size(prices.count()), *PAIR, F.shiftright("week", SLOT_BITS))
+        self._stored.replace(rows.selectExpr(*PRICE_KEY, "sell_price", *unedited))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the valid edits, rewriting only their weeks, and quarantine the others."""
@@ -59,7 +64,8 @@ class PriceTable:
         weeks = distinct_slices(valid, "week")
         stored = self._stored.read(weeks)
         winners = winning_changes(stored.where("change_id is not null").unionByName(valid))
-        untouched = untouched_prices(stored.where("change_id is null"), valid)
+        loaded = stored.where("change_id is null")
+        untouched = untouched_prices(spread(loaded, memory_size(stored.count()), *PRICE_KEY), valid)
         self._stored.replace(untouched.unionByName(winners), weeks)
 
 
