@@ -11,9 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tests.support import PRICES, assert_rows, week_of
+from tests.support import PRICES, assert_rows, plan_of, week_of
 from tillroll.functions.matrices import column_agreements
 from tillroll.operators import neighbours, pairwise, sizing
+from tillroll.operators.series import daily_series
 from tillroll.plans.demand import lost_sales
 from tillroll.plans.forecasting import reconciliation
 from tillroll.plans.forecasting.demand_features import stand_ins
@@ -163,3 +164,12 @@ def test_prices_are_loaded_and_merged_in_bounded_tasks(spark, frame, tmp_path, s
 
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 400
     assert_rows(table.read().drop("change_id"), rows[5:])
+
+
+@pytest.mark.parametrize(("n_copies", "n_shuffles"), [(1, 1), (500, 2)])
+def test_series_are_gathered_in_bounded_tasks(wide, small_tasks, n_copies, n_shuffles):
+    rows = [("N", f"I{item}", [item] * 56) for item in range(30 * small_tasks)]
+    series = daily_series(wide(rows + [("S", "TEA", [1] * 56)] * n_copies))
+    assert plan_of(series).count("Exchange") == n_shuffles
+    assert most_in_a_task(series) <= 60
+    assert_rows(series, [*rows, ("S", "TEA", [n_copies] * 56)])

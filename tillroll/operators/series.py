@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.keys import KNOWN_PAIR, PAIR
 from tillroll.operators.reshape import all_days, day_cells, day_strips
-from tillroll.operators.sizing import memory_size, spread
+from tillroll.operators.sizing import fits_a_task, memory_size, spread
 
 BLOCK_DAYS = 28
 
@@ -23,7 +23,8 @@ def sum_by_day(
 
     Rows are added up in blocks of four weeks by an ordinary aggregation, so a group may have any
     number of rows. Only a group's summed blocks are gathered in one place. Stores and items are
-    about as many as the rows, so their tasks are sized by a count of those.
+    about as many as the rows, so their tasks are sized by a count of those. Unless one of them
+    has too many rows for a task, they are shuffled only once, before they are cut into blocks.
     """
     if BLOCK_DAYS % step or len(days) % step:
         raise ValueError(f"A step of {step} days must divide both {BLOCK_DAYS} and {len(days)}")
@@ -34,13 +35,14 @@ def sum_by_day(
     ]
     sums = [f"sum(from_{first})" for first in range(0, BLOCK_DAYS, step)]
     in_day_order = "flatten(sort_array(collect_list(struct(position, block))).block)"
-    n_series = wide.count() if set(PAIR) <= set(by) else 0
+    n_series, most_rows = _group_sizes(wide, by) if set(PAIR) <= set(by) else (0, 0)
     n_bytes = memory_size(n_series * math.ceil(len(days) / BLOCK_DAYS), len(sums))
-    parts = (
-        day_strips(wide, days, by)
-        .selectExpr("*", f"explode(sequence(0, size(cells) - 1, {BLOCK_DAYS})) as start")
-        .select(*by, F.expr("offset + start as position"), *map(F.expr, steps))
-    )
+    strips = day_strips(wide, days, by)
+    if fits_a_task(memory_size(most_rows, len(days))):
+        # A task then holds its blocks twice, to sum and to gather them, and they move no more.
+        strips, n_bytes = spread(strips, 2 * n_bytes, *by), 0
+    starts = strips.selectExpr("*", f"explode(sequence(0, size(cells) - 1, {BLOCK_DAYS})) as start")
+    parts = starts.select(*by, F.expr("offset + start as position"), *map(F.expr, steps))
     summed = (
         spread(parts, n_bytes, *by, "position")
         .groupBy(*by, "position")
@@ -53,6 +55,12 @@ def sum_by_day(
     )
 
 
+def _group_sizes(wide: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of groups, and that of the rows in the largest."""
+    sizes = wide.groupBy(*by).agg(F.count("*").alias("n_rows"))
+    return sizes.selectExpr("count(*)", "ifnull(max(n_rows), 0)").first()
+
+
 def daily_series(wide: DataFrame, days: range | None = None) -> DataFrame:
     """``store_id, item_id, units``: the units sold on each day by every known store and item."""
     return sum_by_day(wide.where(KNOWN_PAIR), days or all_days(wide), PAIR)

@@ -21,6 +21,10 @@ def memory_size(n_rows: int, numbers_per_row: int = 0) -> int:
     return n_rows * (ROW_BYTES + NUMBER_BYTES * numbers_per_row)
 
 
+def fits_a_task(n_bytes: int) -> bool:
+    return n_bytes <= TASK_BYTES
+
+
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     """Enough tasks to hold ``n_bytes``. A join would shuffle fewer than the session's again."""
     return max(math.ceil(n_bytes / TASK_BYTES), shuffle_partitions(spark))
